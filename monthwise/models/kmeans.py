@@ -1,0 +1,76 @@
+"""K-means over a table of `zip` and a vector in `target`, one Spark job per pass.
+
+Seeds are chosen by hash, so the result does not depend on how the table is partitioned, and the
+passes stop by the share of points that still change cluster.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from monthwise.models.batches import as_matrix, in_blocks, sum_over
+
+# `spread_seeds` looks at this many sampled points per cluster.
+_SAMPLE_PER_SEED = 32
+
+
+def sample_rows(points: DataFrame, count: int, salt: int = 0) -> pa.RecordBatch:
+    """A repeatable uniform sample of at most `count` rows of a table that is not empty."""
+    sample = points.orderBy(F.xxhash64("zip", F.lit(salt))).limit(count).toArrow()
+    return sample.combine_chunks().to_batches()[0]
+
+
+def remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per point and centre, the squared distance less the point's own squared length."""
+    return np.einsum("ij,ij->i", centres, centres) - 2 * points @ centres.T
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each point's nearest centre."""
+    return remoteness(points, centres).argmin(axis=1)
+
+
+def spread_seeds(points: DataFrame, clusters: int) -> np.ndarray:
+    """Starting centres: each in turn is the sampled point that lowers the sample's error most."""
+    sample = as_matrix(sample_rows(points, _SAMPLE_PER_SEED * clusters)["target"])
+    costs, best, seeds = remoteness(sample, sample), np.full((len(sample), 1), np.inf), []
+    for _ in range(clusters):
+        seeds.append(np.minimum(costs, best).sum(axis=0).argmin())
+        best = np.minimum(best, costs[:, seeds[-1], None])
+    return np.unique(sample[seeds], axis=0)
+
+
+def _tally(batches: Iterator[pa.RecordBatch], old: np.ndarray, new: np.ndarray) -> Iterator[np.ndarray]:
+    """Per new centre: the sum of its points, their number, and how many had another old centre."""
+    for block in in_blocks(batches):
+        points = as_matrix(block["target"])
+        cluster = nearest(points, new)
+        sums = np.zeros((len(new), points.shape[1] + 2))
+        moved = cluster != nearest(points, old)
+        np.add.at(sums, cluster, np.column_stack([points, np.ones(len(points)), moved]))
+        yield sums.ravel()
+
+
+def refine(
+    points: DataFrame, seeds: np.ndarray, settled: float = 0.02, max_passes: int = 200
+) -> tuple[np.ndarray, np.ndarray]:
+    """Run Lloyd's passes, and return centres and the means of the points nearest to each.
+
+    Unless the passes run out, at most the share `settled` of the points is nearer to another
+    cluster's mean than to its own.
+    """
+    centres = means = seeds
+    for done in range(max_passes):
+        tally = partial(_tally, old=centres, new=means)
+        sums = sum_over(points, tally, seeds.size + 2 * len(seeds)).reshape(len(seeds), -1)
+        counts, moved = sums[:, -2:-1], sums[:, -1].sum()
+        if done and moved <= settled * counts.sum():
+            break
+        centres, means = means, np.where(counts > 0, sums[:, :-2] / np.maximum(counts, 1), means)
+    return centres, means

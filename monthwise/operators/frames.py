@@ -1,0 +1,105 @@
+"""Small relational steps that many operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from monthwise.functions.text import quoted
+
+
+def require_columns(found: Iterable[str], required: Iterable[str], source: str) -> None:
+    """Fail early, naming every required column that is absent. Case does not matter."""
+    names = {name.lower() for name in found}
+    missing = [name for name in required if name.lower() not in names]
+    if missing:
+        raise ValueError(f"{source} lacks required columns: {', '.join(missing)}")
+
+
+def summarize(rows: DataFrame, key: Sequence[str], *aggregates: str) -> DataFrame:
+    """Group by the named columns and compute aggregates given as expressions."""
+    return rows.groupBy(*map(quoted, key)).agg(*map(F.expr, aggregates))
+
+
+def summarize_levels(
+    rows: DataFrame, level: str, levels: dict[str, Sequence[str]], *aggregates: str
+) -> DataFrame:
+    """Compute the aggregates for several groupings in one pass.
+
+    Column `level` names each row's grouping, which tells a null label from a total.
+    """
+    columns = list(dict.fromkeys(name for key in levels.values() for name in key))
+    cases = []
+    for name, key in levels.items():
+        unused = "".join("0" if column in key else "1" for column in columns)
+        cases.append(f"WHEN {int(unused, 2)} THEN '{name}'")
+    label = f"CASE grouping_id() {' '.join(cases)} END AS {level}"
+    grouped = rows.groupingSets([list(key) for key in levels.values()], *columns)
+    return grouped.agg(*map(F.expr, (label, *aggregates)))
+
+
+def add_once(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Spark copies a projected expression into every later filter and lambda that mentions it, but
+    leaves the output of a generator alone.
+    """
+    fields = ", ".join(f"{value} AS {quoted(name)}" for name, value in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest version. A task sends on one row per key, however hot."""
+    others = [name for name in rows.columns if name not in key]
+    row, order = (f"struct({', '.join(map(quoted, names))})" for names in (others, version))
+    latest = summarize(rows, key, f"max_by({row}, {order}) AS latest")
+    return latest.selectExpr(*map(quoted, key), "latest.*")
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first `count` rows of each group, numbered from 1 in `place`.
+
+    Spark applies such a limit inside every task before it shuffles, so hot groups are harmless.
+    """
+    place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
+    return rows.selectExpr("*", f"{place} AS place").where(f"place <= {count}")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """An equi-join on like-named columns in which null matches null."""
+    aliases = {name: f"_right_{position}" for position, name in enumerate(key)}
+    condition = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
+    return joined.drop(*aliases.values())
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; absent columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan of few splits among the cores before costly per-row work.
+
+    A scan that already keeps half of them busy is left as it is, so large inputs never shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def in_time_order(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
+    """Cut rows into up to `parts` consecutive ranges of a time column, of about equal size.
+
+    Every row is in exactly one part; rows without a time are in the first.
+    """
+    if parts < 2:
+        return [rows]
+    shares = ", ".join(str(part / parts) for part in range(1, parts))
+    found = f"cast(percentile_approx({time}, array({shares}), 100) AS array<string>)"
+    cuts = dict.fromkeys(rows.selectExpr(found).first()[0] or [])
+    starts = ["true", *(f"{time} > '{cut}'" for cut in cuts)]
+    ends = [*(f"({time} IS NULL OR {time} <= '{cut}')" for cut in cuts), "true"]
+    return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]

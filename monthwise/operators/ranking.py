@@ -1,0 +1,78 @@
+"""Exact ranks and quantiles within groups of any size.
+
+A rank is 1 plus the number of the group's rows that sort strictly before, ascending by the order
+columns. Keyword arguments add aggregates of the whole group, such as `size="count(1)"`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from monthwise.functions.arrays import quantile_rank
+from monthwise.operators.frames import summarize
+from monthwise.operators.skew import Measured, group_row_limit, join_lookup, measure, split_crowded
+
+
+def rank_within(
+    rows: Measured, group: Sequence[str], order: Sequence[str], **totals: str
+) -> DataFrame:
+    """Add `rank`: by a window for ordinary groups, and across many tasks for crowded ones."""
+    ordinary, crowded = split_crowded(rows, group)
+    ranked = rank_ordinary(ordinary, group, order, **totals)
+    if crowded is None:
+        return ranked
+    return ranked.unionByName(rank_crowded(crowded, group, order, **totals))
+
+
+def rank_ordinary(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **totals: str
+) -> DataFrame:
+    """Add `rank` to groups that are known to fit one task."""
+    window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
+    whole = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return rows.selectExpr(
+        "*",
+        f"bigint(rank() OVER ({window})) AS rank",
+        *(f"{aggregate} OVER ({whole}) AS {name}" for name, aggregate in totals.items()),
+    )
+
+
+def rank_crowded(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **totals: str
+) -> DataFrame:
+    """Add `rank` without ever bringing a group together.
+
+    Ties are counted first, and the distinct sort keys are cut into ranges of equal size. A key's
+    rank is then its rank within its range plus the rows in the group's earlier ranges.
+    """
+    key, by_group, by_order = [*group, *order], ", ".join(group), ", ".join(order)
+    steps = measure(summarize(rows, key, "count(1) AS ties"))
+    ranged = steps.frame.repartitionByRange(steps.rows // group_row_limit(rows) + 1, *key)
+    # Range bounds are sampled anew by every job, so the assignment is fixed before it is reused.
+    ranged = measure(ranged.selectExpr("*", "spark_partition_id() AS part")).frame
+    offsets = summarize(ranged, [*group, "part"], "sum(ties) AS held").selectExpr(
+        *group, "part", f"sum(held) OVER (PARTITION BY {by_group} ORDER BY part) - held AS earlier"
+    )
+    running = f"sum(ties) OVER (PARTITION BY {by_group}, part ORDER BY {by_order})"
+    ranks = join_lookup(ranged, measure(offsets), [*group, "part"]).selectExpr(
+        *key, f"earlier + {running} - ties + 1 AS rank"
+    )
+    if totals:
+        sums = summarize(rows, group, *(f"{value} AS {name}" for name, value in totals.items()))
+        ranks = join_lookup(ranks, measure(sums), group)
+    return join_lookup(rows, measure(ranks), key)
+
+
+def value_at_rank(value: str, rank: str) -> str:
+    """An aggregate over ranked rows: the value at a position of the ascending order."""
+    return f"max(if(rank <= {rank}, {value}, NULL))"
+
+
+def exact_quantile(rows: Measured, group: Sequence[str], value: str, percent: int) -> DataFrame:
+    """Each group's `size` and `quantile`: its smallest value with `percent` at or below it."""
+    narrow = rows.narrowed(rows.frame.select(*group, value))
+    ranked = rank_within(narrow, group, [value], size="count(1)")
+    quantile = value_at_rank(value, quantile_rank("size", percent))
+    return summarize(ranked, group, "count(1) AS size", f"{quantile} AS quantile")

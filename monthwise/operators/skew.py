@@ -1,0 +1,126 @@
+"""Joins and splits that stay balanced when one key holds a large share of the rows.
+
+Two session settings steer them. They choose a plan and never change a result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from monthwise.functions.text import quoted
+from monthwise.operators.frames import join_null_safe, summarize, union_all
+from monthwise.sources.storage import checkpoint
+
+BROADCAST_BYTES_SETTING = "spark.monthwise.maxBroadcastBytes"
+GROUP_ROWS_SETTING = "spark.monthwise.maxGroupRows"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+DEFAULT_GROUP_ROWS = 250_000
+
+# A key outside the hottest 100,000 holds less than a 100,000th of the rows and needs no salt.
+MAX_SALTED_KEYS = 100_000
+
+
+def group_row_limit(rows: DataFrame) -> int:
+    """The most rows of one key that a single task is given."""
+    return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Checkpointed rows with upper bounds on their number and their size in bytes."""
+
+    frame: DataFrame
+    rows: int
+    size: int
+    metrics: dict[str, Any]
+
+    @property
+    def fits_broadcast(self) -> bool:
+        settings = self.frame.sparkSession.conf
+        return self.size <= int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+    def narrowed(self, frame: DataFrame) -> Measured:
+        """Carry the bounds over to a frame derived from this one that is no larger."""
+        return replace(self, frame=frame)
+
+
+def _bytes_per_row(schema: T.StructType) -> str:
+    terms = [f"{8 * (len(schema) + 1)}L"]
+    for field in schema:
+        name, kind = quoted(field.name), field.dataType
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            terms.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            terms.append(f"coalesce(8L * array_size({name}), 0)")
+        elif not isinstance(kind, T.AtomicType):
+            terms.append(f"coalesce(2L * octet_length(to_json({name})), 0)")
+    return " + ".join(terms)
+
+
+def measure(rows: DataFrame, **metrics: str) -> Measured:
+    """Checkpoint the rows and, in the same pass, size them and compute any further aggregates."""
+    wanted = {"rows": "count(1)", "size": f"sum({_bytes_per_row(rows.schema)})", **metrics}
+    observation = Observation()
+    aggregates = [F.expr(f"{value} AS {quoted(name)}") for name, value in wanted.items()]
+    frame = checkpoint(rows.observe(observation, *aggregates))
+    found = dict(observation.get)
+    return Measured(frame, found.pop("rows"), found.pop("size") or 0, found)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: Measured, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows to a lookup that has one row per key; null matches null.
+
+    A lookup that measures small is broadcast. Otherwise the rows of each hot key are dealt to
+    several tasks, and each of these gets a copy of the key's lookup row.
+    """
+    if lookup.fits_broadcast:
+        return join_null_safe(rows, F.broadcast(lookup.frame), key, how)
+
+    fingerprint = f"xxhash64({', '.join(map(quoted, key))}) AS _key"
+    tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ways = f"int(least(ceil(_rows / {group_row_limit(rows)}), {tasks})) AS _ways"
+    counts = summarize(rows.selectExpr(fingerprint), ["_key"], "count(1) AS _rows")
+    hot = counts.selectExpr("*", ways).where("_ways > 1").orderBy(F.desc("_rows"))
+    hot = F.broadcast(checkpoint(hot.limit(MAX_SALTED_KEYS).drop("_rows")))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.selectExpr("*", fingerprint).join(hot, "_key", "left")
+        return marked.selectExpr("*", f"{salt} AS _salt").drop("_key", "_ways")
+
+    # The partition number separates exact copies of a row, and a retried task repeats it.
+    dealt = salted(rows, "spark_partition_id() % coalesce(_ways, 1)")
+    copied = salted(lookup.frame, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+    return join_null_safe(dealt, copied, [*key, "_salt"], how).drop("_salt")
+
+
+def left_join_repeated(rows: DataFrame, other: Measured, key: Sequence[str]) -> DataFrame:
+    """A left join in which a key, never null, may repeat on both sides.
+
+    Adaptive execution splits a hot key on either side of an inner join but only on the left of
+    an outer one, so beyond broadcast size the matches and the leftovers are joined apart.
+    """
+    if other.fits_broadcast:
+        return rows.join(F.broadcast(other.frame), list(key), "left")
+    keys = measure(other.frame.select(*key).distinct())
+    return union_all([rows.join(other.frame, list(key)), join_lookup(rows, keys, key, "left_anti")])
+
+
+def split_crowded(rows: Measured, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that fit one task, and those of larger groups if there are any."""
+    limit = group_row_limit(rows.frame)
+    if rows.rows <= limit:
+        return rows.frame, None
+    crowded = measure(summarize(rows.frame, group, "count(1) AS _rows").where(f"_rows > {limit}"))
+    if not crowded.rows:
+        return rows.frame, None
+    marked = join_lookup(rows.frame, crowded, group)
+    ordinary, oversized = marked.where("_rows IS NULL"), marked.where("_rows IS NOT NULL")
+    return ordinary.drop("_rows"), oversized.drop("_rows")
