@@ -1,6 +1,5 @@
-"""Scalar and array expressions.
+"""Column expressions: months, numbers, text, lists of values and error measures.
 
-The functions take and return Spark SQL expression text, for `selectExpr`, `where` and `expr`.
-Text composes readably inside array lambdas and reaches the JVM in one call, however many month
-columns it mentions. Pass names that come from outside through `text.quoted`.
+All are built from Spark's own functions, so they run in the JVM. Like those, they take a column
+or the name of one.
 """

@@ -2,45 +2,76 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterable
+from typing import Any
 
-def length(values: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from monthwise.functions.columns import ColumnOrInt, ColumnOrName, as_column
+
+
+def constant_list(values: Iterable[Any], element_type: str) -> Column:
+    """A list of numbers, texts or structs (given as dicts) that is the same in every row."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def length(values: ColumnOrName) -> Column:
     """The number of elements; 0 for a null list."""
-    return f"coalesce(array_size({values}), 0)"
+    return F.coalesce(F.array_size(values), F.lit(0))
 
 
-def present(values: str) -> str:
+def present(values: ColumnOrName) -> Column:
     """The number of elements that are not null."""
-    return f"array_size(array_compact({values}))"
+    return F.array_size(F.array_compact(values))
+
 
+def present_positions(values: ColumnOrName) -> Column:
+    """The positions of the elements that are not null, ascending."""
+    return F.array_compact(F.transform(values, lambda value, at: F.when(value.isNotNull(), at)))
 
-def total(values: str, term: str = "element") -> str:
-    """The sum of `term`, an expression in `element`, over the elements that are not null."""
-    return f"aggregate({values}, 0D, (so_far, element) -> so_far + coalesce({term}, 0D))"
 
+def total(values: ColumnOrName, term: Callable[[Column], Column] = as_column) -> Column:
+    """The sum of `term` over the elements that are not null."""
+    zero = F.lit(0.0)
+    return F.aggregate(values, zero, lambda so_far, value: so_far + F.coalesce(term(value), zero))
 
-def head(values: str, count: str) -> str:
+
+def head(values: ColumnOrName, count: ColumnOrInt) -> Column:
     """The first `count` elements, or as many as there are."""
-    return f"slice({values}, 1, greatest({count}, 0))"
+    return F.slice(values, 1, F.greatest(F.lit(count), F.lit(0)))
+
+
+def nulls(count: Column) -> Column:
+    """A list of `count` missing values; empty if the count is not positive."""
+    return F.array_repeat(F.lit(None).cast("double"), count)
 
 
-def padded(values: str, count: str) -> str:
+def padded(values: ColumnOrName, count: Column) -> Column:
     """The list, extended with nulls to at least `count` elements."""
-    return f"concat({values}, array_repeat(double(NULL), ({count}) - array_size({values})))"
+    return F.concat(values, nulls(count - F.array_size(values)))
 
 
-def present_positions(values: str) -> str:
-    """The positions of the elements that are not null, ascending."""
-    return f"array_compact(transform({values}, (element, at) -> if(element IS NULL, NULL, at)))"
+def counting(first: ColumnOrInt, last: ColumnOrInt) -> Column:
+    """The whole numbers from `first` to `last`, inclusive."""
+    return F.sequence(F.lit(first), F.lit(last))
 
 
-def quantile_rank(count: str, percent: int) -> str:
+def quantile_rank(count: ColumnOrName, percent: int) -> Column:
     """The least rank, from 1, with `percent` of `count` values at or below it.
 
-    Whole-number arithmetic avoids the rank that 0.1 * 30 = 3.0000000000000004 would skip.
+    Multiplying whole numbers first avoids the rank that 0.1 * 30 = 3.0000000000000004 would skip.
     """
-    return f"((({count}) * {percent} + 99) div 100)"
+    return F.ceil(as_column(count) * percent / 100)
 
 
-def sorted_quantile(ascending: str, percent: int) -> str:
+def sorted_quantile(ascending: ColumnOrName, percent: int) -> Column:
     """The smallest element with `percent` of a sorted list at or below it; null if it is empty."""
-    return f"get({ascending}, int({quantile_rank(f'array_size({ascending})', percent)} - 1))"
+    return F.get(ascending, quantile_rank(F.array_size(ascending), percent).cast("int") - 1)
+
+
+def sorted_median(ascending: ColumnOrName) -> Column:
+    """The middle element of a sorted list, or the mean of its two middle elements."""
+    upper = F.get(ascending, F.shiftright(F.array_size(ascending), 1))
+    return sorted_quantile(ascending, 50) / 2 + upper / 2

@@ -6,69 +6,108 @@ month, such as a series or a monthly calendar, has that bound however large the
 
 from __future__ import annotations
 
+import datetime
 import re
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from monthwise.functions.columns import ColumnOrName, as_column
+
+YEAR = 12
+QUARTER = 3
+
 MONTH_PATTERN = "[0-9]{4}-(0[1-9]|1[0-2])"
 DATE_PATTERN = MONTH_PATTERN + "-[0-9]{2}"
 
+_MONTH_ENDINGS = [f"-{month:02d}" for month in range(1, YEAR + 1)]
+_MONTH_HEADER = re.compile(r"m_[0-9]{4}_[0-9]{2}_[0-9]{2}|[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
 
 def parse_month(label: str) -> int:
     """Month number of a yyyy-MM or yyyy-MM-dd setting."""
     if not re.fullmatch(f"{MONTH_PATTERN}|{DATE_PATTERN}", label):
         raise ValueError(f"not a month: {label!r}")
-    return int(label[:4]) * 12 + int(label[5:7]) - 1
+    return int(label[:4]) * YEAR + int(label[5:7]) - 1
 
 
 def format_month(number: int) -> str:
     """The yyyy-MM label of a month number."""
-    return f"{number // 12:04d}-{number % 12 + 1:02d}"
+    return f"{number // YEAR:04d}-{number % YEAR + 1:02d}"
+
+
+def month_columns(names: Iterable[str]) -> dict[str, int]:
+    """The month number of each column named after a real date, like m_1996_01_31 or 1996-01-31."""
+    months = {}
+    for name in filter(_MONTH_HEADER.fullmatch, names):
+        try:
+            day = datetime.date.fromisoformat(name.removeprefix("m_").replace("_", "-"))
+        except ValueError:
+            continue
+        months[name] = parse_month(day.isoformat())
+    return months
+
 
+def is_month(text: ColumnOrName) -> Column:
+    """Whether the text is exactly yyyy-MM; never null.
 
-def is_month(text: str) -> str:
-    """Whether the text is exactly yyyy-MM; never null."""
-    return f"(octet_length({text}) <=> 7 AND {text} RLIKE '^{MONTH_PATTERN}')"
+    Every panel row passes through this, and it costs a fraction of a regular expression: the
+    ending pins the month and the length, and the cast accepts only digits for the year.
+    """
+    is_date = as_column(text).try_cast("date").isNotNull()
+    return is_date & F.substr(text, F.lit(5)).isin(_MONTH_ENDINGS)
 
 
-def month_number(text: str) -> str:
+def month_of_date(date: ColumnOrName) -> Column:
+    """Month number of a date."""
+    return F.year(date) * YEAR + F.month(date) - 1
+
+
+def month_number(text: ColumnOrName) -> Column:
     """Month number of text that passes `is_month`."""
-    year, month = f"substr({text}, 1, 4)", f"substr({text}, 6, 2)"
-    return f"(try_cast({year} AS int) * 12 + try_cast({month} AS int) - 1)"
+    return month_of_date(as_column(text).try_cast("date"))
 
 
-def month_label(number: str) -> str:
-    """The yyyy-MM label of a month number; null stays null."""
-    label = f"format_string('%04d-%02d', ({number}) div 12, ({number}) % 12 + 1)"
-    return f"if(({number}) IS NULL, NULL, {label})"
+def month_or_null(text: ColumnOrName) -> Column:
+    """Month number of any text; null unless it is exactly yyyy-MM."""
+    return F.when(is_month(text), month_number(text))
 
 
-def month_start(number: str) -> str:
+def month_start(number: ColumnOrName) -> Column:
     """The first day of a numbered month."""
-    return f"make_date(int(({number}) div 12), int(({number}) % 12 + 1), 1)"
+    return F.add_months(F.expr("DATE '0000-01-01'"), number)
 
 
-def month_of_date(date: str) -> str:
-    """Month number of a date."""
-    return f"(year({date}) * 12 + month({date}) - 1)"
+def month_label(number: ColumnOrName) -> Column:
+    """The yyyy-MM label of a month number; null stays null."""
+    return F.substring_index(month_start(number).cast("string"), "-", 2)
 
 
-def real_date(text: str) -> str:
+def real_date(text: ColumnOrName) -> Column:
     """The date that the text spells exactly as yyyy-MM-dd, or null."""
-    exact = f"octet_length({text}) = 10 AND {text} RLIKE '^{DATE_PATTERN}'"
-    return f"if({exact}, try_cast({text} AS date), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(rf"^{DATE_PATTERN}\z"), text.try_cast("date"))
 
 
 class Cadence(NamedTuple):
-    """Templates that turn a date into a period number and a period number into its first day."""
+    """Turns a date into the number of its period, and such a number into the period's first day."""
 
-    period: str
-    first_day: str
+    period: Callable[[Column], Column]
+    first_day: Callable[[Column], Column]
 
 
 CADENCES = {
-    "day": Cadence("unix_date({0})", "date_from_unix_date({0})"),
+    "day": Cadence(F.unix_date, F.date_from_unix_date),
     # Weeks start on Monday, three days before the epoch.
-    "week": Cadence("int(floor((unix_date({0}) + 3) / 7))", "date_from_unix_date({0} * 7 - 3)"),
-    "month": Cadence(month_of_date("{0}"), month_start("{0}")),
-    "quarter": Cadence(f"int({month_of_date('{0}')} div 3)", month_start("{0} * 3")),
+    "week": Cadence(
+        lambda date: F.floor((F.unix_date(date) + 3) / 7).cast("int"),
+        lambda week: F.date_from_unix_date(week * 7 - 3),
+    ),
+    "month": Cadence(month_of_date, month_start),
+    "quarter": Cadence(
+        lambda date: F.year(date) * 4 + F.quarter(date) - 1,
+        lambda quarter: month_start(quarter * QUARTER),
+    ),
 }

@@ -1,33 +1,64 @@
-"""Which numbers count as values."""
+"""Which numbers count as values, and arithmetic that skips the missing ones."""
 
 from __future__ import annotations
 
+import math
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
-def is_finite(value: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from monthwise.functions.columns import ColumnOrName, as_column
+
+# exp() of anything within this distance of zero is finite and positive.
+MAX_LOG = 700.0
+
+
+def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
-    return f"(abs({value}) < double('inf'))"
+    return F.abs(value) < math.inf
 
 
-def is_positive(value: str) -> str:
+def is_positive(value: ColumnOrName) -> Column:
     """Whether the value is finite and above zero."""
-    return f"({value} > 0 AND {value} < double('inf'))"
+    value = as_column(value)
+    return (value > 0) & (value < math.inf)
 
 
-def finite(value: str) -> str:
+def finite_or_null(value: ColumnOrName) -> Column:
     """The value if it is finite, else null."""
-    return f"if({is_finite(value)}, {value}, NULL)"
+    return F.when(is_finite(value), as_column(value))
+
+
+def positive_or_null(value: ColumnOrName) -> Column:
+    """The value if it is finite and above zero, else null."""
+    return F.when(is_positive(value), as_column(value))
+
+
+def within_or_null(value: Column, limit: float) -> Column:
+    """The value if it is at most `limit` in size, else null."""
+    return F.when(F.abs(value) <= limit, value)
+
+
+def clamp(value: ColumnOrName, limit: float) -> Column:
+    """A value that is not null, limited to `limit` in size."""
+    return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
 
 
-def significant(value: str, digits: int = 12) -> str:
-    """The value cut to its leading digits, so that sums taken in different orders tie."""
-    return f"try_cast(format_string('%.{digits - 1}e', {value}) AS double)"
+def significant(value: ColumnOrName, digits: int = 12) -> Column:
+    """The value cut to its leading digits, so that equal sums taken in different orders tie."""
+    return F.format_string(f"%.{digits - 1}e", value).try_cast("double")
 
 
-def count_present(values: list[str]) -> str:
-    """How many of a fixed list of expressions are not null."""
-    return "(" + " + ".join(f"int({value} IS NOT NULL)" for value in values) + ")"
+def count_present(values: Sequence[Column]) -> Column:
+    """How many of a fixed number of values are not null."""
+    one, zero = F.lit(1), F.lit(0)
+    return reduce(operator.add, (F.nvl2(value, one, zero) for value in values))
 
 
-def sum_present(values: list[str]) -> str:
-    """The sum of those of a fixed list of expressions that are not null."""
-    return "(" + " + ".join(f"coalesce({value}, 0D)" for value in values) + ")"
+def sum_present(values: Sequence[Column]) -> Column:
+    """The sum of those of a fixed number of values that are not null."""
+    zero = F.lit(0.0)
+    return reduce(operator.add, (F.coalesce(value, zero) for value in values))

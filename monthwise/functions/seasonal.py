@@ -1,29 +1,50 @@
 """The seasonal baseline: repeat the last season, shifted by a quantile of past seasonal changes.
 
 `values` holds one element per month and `origin` is the position, from 0, of the last month that
-the forecast may use. It may lie outside the list. Nothing after it is read.
+the forecast may use. It may lie outside the list. Nothing after it reaches a forecast.
 """
 
 from __future__ import annotations
 
-YEAR = 12
+import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def seasonal_changes(values: str, origin: str, season: str | int, context: str | int) -> str:
-    """Value minus value one season earlier, where both exist, over the last `context` months."""
-    first = f"greatest({origin} - ({context}) + 1, {season})"
-    count = f"greatest({origin} - {first} + 1, 0)"
-    later = f"slice({values}, {first} + 1, {count})"
-    earlier = f"slice({values}, {first} + 1 - {season}, {count})"
-    return f"array_compact(zip_with({later}, {earlier}, (later, earlier) -> later - earlier))"
+from monthwise.functions.arrays import counting
+from monthwise.functions.columns import ColumnOrInt, ColumnOrName, as_column
 
 
-def seasonal_base(values: str, origin: str, season: str | int, step: str) -> str:
+def seasonal_changes(values: ColumnOrName, season: ColumnOrInt) -> Column:
+    """Per position, the value minus the value one season earlier, or NaN if either is missing.
+
+    A list without nulls can be sliced and sorted without boxing, which a backtest does many times.
+    """
+    unknown = F.lit(math.nan)
+    return F.transform(
+        values, lambda value, at: F.coalesce(value - F.get(values, at - season), unknown)
+    )
+
+
+def known_changes(changes: ColumnOrName, origin: ColumnOrName, context: ColumnOrInt) -> Column:
+    """The `seasonal_changes` that exist in the `context` months up to the origin."""
+    zero, end = F.lit(0), as_column(origin) + 1
+    first = F.greatest(end - context, zero)
+    return F.array_remove(F.slice(changes, first + 1, F.greatest(end - first, zero)), math.nan)
+
+
+def seasonal_base(
+    values: ColumnOrName, origin: ColumnOrName, season: ColumnOrInt, step: ColumnOrName
+) -> Column:
     """The value of the last season that step 1, 2, ... after the origin repeats."""
-    return f"get({values}, {origin} - {season} + 1 + ({step} - 1) % {season})"
+    return F.get(values, as_column(origin) - (season - 1) + (as_column(step) - 1) % season)
 
 
-def seasonal_path(values: str, origin: str, shift: str, horizon: int, season: int = YEAR) -> str:
+def seasonal_path(
+    values: ColumnOrName, origin: ColumnOrName, season: int, shift: ColumnOrName, horizon: int
+) -> Column:
     """The forecast for all steps as one list, null where the base or the shift is."""
-    base = seasonal_base(values, origin, season, "ahead")
-    return f"transform(sequence(1, {horizon}), ahead -> {base} + {shift})"
+    return F.transform(
+        counting(1, horizon),
+        lambda step: seasonal_base(values, origin, season, step) + as_column(shift),
+    )

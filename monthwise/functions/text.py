@@ -1,54 +1,55 @@
-"""Postal codes, identifiers and strict CSV fields."""
+"""Postal codes and strictly quoted CSV fields."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from monthwise.functions.columns import ColumnOrName, as_column
+
 ZIP_WIDTH = 5
 
 # What suppliers write in a CSV field that has no value.
-NULL_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
+NULL_WORDS = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null"]
 
 # Quantifiers are possessive so that lines of any length match without backtracking or recursion.
 _FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
 _DECIMAL = "[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_CELL = "|".join((_DECIMAL, *NULL_WORDS))
+_CELL = "|".join([_DECIMAL, *NULL_WORDS])
 
 
-def quoted(name: str) -> str:
-    """A column name made safe for use in an expression."""
-    return "`" + name.replace("`", "``") + "`"
+def pad_zip(code: ColumnOrName) -> Column:
+    """Restore a postal code's leading zeros. Longer codes stay whole; null counts as empty."""
+    text = F.coalesce(as_column(code).cast("string"), F.lit(""))
+    return F.lpad(text, F.greatest(F.length(text), F.lit(ZIP_WIDTH)), "0")
 
 
-def literal(text: str) -> str:
-    """A string constant made safe for use in an expression."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def without_null_words(text: ColumnOrName) -> Column:
+    """The text, or null if it is one of `NULL_WORDS`."""
+    text = as_column(text)
+    return F.when(~text.isin(NULL_WORDS), text)
 
 
-def pad_zip(code: str) -> str:
-    """Restore a postal code's leading zeros. Longer codes stay whole; null counts as empty."""
-    return f"lpad(coalesce({code}, ''), greatest({ZIP_WIDTH}, length({code})), '0')"
+def _terminated(line: ColumnOrName) -> Column:
+    return F.concat(line, F.lit(","))
 
 
-def without_null_words(text: str) -> str:
-    """The text, or null if it is one of `NULL_WORDS`."""
-    return f"if({text} IN ({', '.join(map(literal, NULL_WORDS))}), NULL, {text})"
+def is_well_quoted(line: ColumnOrName) -> Column:
+    """Whether each field of a CSV line is free of quotes, or enclosed in them (doubled inside)."""
+    return _terminated(line).rlike(f"^(?:(?:{_FIELD}),)++$")
 
 
-def is_well_quoted(line: str) -> str:
-    """Whether each field of a CSV line is free of quotes, or enclosed in them (doubled inside)."""
-    return f"(concat({line}, ',') RLIKE '^(?:(?:{_FIELD}),)++$')"
+def holds_only_numbers(line: ColumnOrName) -> Column:
+    """Whether each field of a CSV line, quoted or not, is a decimal number or a null word."""
+    return _terminated(line).rlike(f'^(?:(?:{_CELL}|"(?:{_CELL})"),)++$')
 
 
-def csv_fields(line: str) -> str:
+def csv_fields(line: ColumnOrName) -> Column:
     """The fields of a well-quoted line, with their quotes still on."""
-    return f"regexp_extract_all(concat({line}, ','), '({_FIELD}),', 1)"
+    return F.regexp_extract_all(_terminated(line), F.lit(f"({_FIELD}),"), 1)
 
 
-def unquote(field: str) -> str:
+def unquote(field: Column) -> Column:
     """The text that one of `csv_fields` stands for."""
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
-
-
-def are_numbers(fields: str) -> str:
-    """Whether a list of `csv_fields` holds only decimal numbers and null words."""
-    return f"""(concat(array_join({fields}, ','), ',') RLIKE '^(?:(?:{_CELL}|"(?:{_CELL})"),)++$')"""
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,2 +1,6 @@
-"""Fitted models. Spark assembles, partitions and aggregates the series; within a task, NumPy
-works on many series at once. Only parameters and sums of fixed size leave the executors."""
+"""Fitted models.
+
+Spark assembles, partitions and aggregates the series. Where a recurrence or a matrix product is
+needed, NumPy works on many series at once inside a task. Only parameters and sums of fixed size
+ever leave the executors.
+"""

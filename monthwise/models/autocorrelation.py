@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from monthwise.core.frames import explode_positions
 from monthwise.models.batches import Columns, as_lists, as_matrix, map_series
 from monthwise.operators.series import monthly_series
 from monthwise.settings import TIMELINE, Timeline
@@ -14,42 +18,56 @@ MIN_PAIRS = 3
 
 
 def _centred(values: np.ndarray, paired: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Paired values minus their mean, and 0 elsewhere. Taking off one of the values first makes
-    a constant row exactly zero."""
+    """Paired values minus their mean, and 0 elsewhere.
+
+    Taking off one of the values first makes a constant row exactly zero.
+    """
     anchor = values[np.arange(len(values)), paired.argmax(axis=1), None]
-    shifted = np.where(paired, values - anchor, 0.0)
-    return (shifted - (shifted.sum(axis=1) / np.maximum(pairs, 1))[:, None]) * paired
+    shifted = (values - anchor) * paired
+    shifted -= (shifted.sum(axis=1) / np.maximum(pairs, 1))[:, None]
+    shifted *= paired
+    return shifted
 
 
-def _correlate(later: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the number of complete pairs and their Pearson correlation, or NaN."""
-    paired = ~np.isnan(later + earlier)
+def _correlate(later: np.ndarray, earlier: np.ndarray, paired: np.ndarray) -> np.ndarray:
+    """Per row, the Pearson correlation over the cells where `paired` is 1, or NaN."""
     pairs = paired.sum(axis=1)
     a, b = _centred(later, paired, pairs), _centred(earlier, paired, pairs)
     spread = np.sqrt(np.einsum("ij,ij->i", a, a)) * np.sqrt(np.einsum("ij,ij->i", b, b))
     spread[(pairs < MIN_PAIRS) | (spread == 0)] = np.nan
-    return pairs, np.clip(np.einsum("ij,ij->i", a, b) / spread, -1, 1)
+    return np.clip(np.einsum("ij,ij->i", a, b) / spread, -1, 1)
 
 
-def change_autocorrelation(panel: DataFrame, timeline: Timeline = TIMELINE, lags: int = 36) -> DataFrame:
-    """Per zip and lag, the correlation of its training months' changes with earlier ones."""
+def _correlate_block(block: pa.RecordBatch, lags: int) -> Columns:
+    changes = np.diff(as_matrix(block["target"]), axis=1)
+    has_change = ~np.isnan(changes).all(axis=1)
+    known = (~np.isnan(changes[has_change])).astype(float)
+    changes = np.nan_to_num(changes[has_change])
+    pairs = np.zeros((len(changes), lags), np.int32)
+    correlations = np.full((len(changes), lags), np.nan)
+    for lag in range(1, min(lags + 1, changes.shape[1])):
+        paired = known[:, lag:] * known[:, :-lag]
+        pairs[:, lag - 1] = paired.sum(axis=1)
+        correlations[:, lag - 1] = _correlate(changes[:, lag:], changes[:, :-lag], paired)
+    return {
+        "zip": block["zip"].filter(has_change),
+        "pairs": as_lists(pairs),
+        "correlations": as_lists(correlations),
+    }
 
-    def correlate_block(block: pa.RecordBatch) -> Columns:
-        changes = np.diff(as_matrix(block["target"]), axis=1)
-        changing = ~np.isnan(changes).all(axis=1)
-        changes = changes[changing]
-        pairs, correlations = np.zeros((len(changes), lags)), np.full((len(changes), lags), np.nan)
-        for lag in range(1, min(lags + 1, changes.shape[1])):
-            pairs[:, lag - 1], correlations[:, lag - 1] = _correlate(changes[:, lag:], changes[:, :-lag])
-        return {
-            "zip": block["zip"].filter(changing),
-            "pairs": as_lists(pairs),
-            "correlations": as_lists(correlations),
-        }
-
-    series = monthly_series(panel, last=timeline.last_train)
-    schema = "zip string, pairs array<double>, correlations array<double>"
-    rows = map_series(series, correlate_block, schema).selectExpr(
-        "*", "posexplode(correlations) AS (position, correlation)"
+
+def change_autocorrelation(
+    panel: DataFrame, timeline: Timeline = TIMELINE, lags: int = 36
+) -> DataFrame:
+    """Per zip and lag, the correlation of its training months' changes with earlier ones."""
+    lists = map_series(
+        monthly_series(panel, last=timeline.last_train),
+        partial(_correlate_block, lags=lags),
+        "zip string, pairs array<int>, correlations array<double>",
+    )
+    return explode_positions(lists, "correlations", value="correlation").select(
+        "zip",
+        (F.col("position") + 1).alias("lag_months"),
+        F.get("pairs", "position").alias("pairs"),
+        "correlation",
     )
-    return rows.selectExpr("zip", "position + 1 AS lag_months", "int(pairs[position]) AS pairs", "correlation")

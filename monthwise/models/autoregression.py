@@ -5,28 +5,59 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from monthwise.operators.frames import add_once
-from monthwise.operators.series import series_with_features
+from monthwise.core.frames import add_once, constant_rows, explode_positions
+from monthwise.functions.numbers import within_or_null
+from monthwise.operators.series import nearby, series_with_features
 from monthwise.settings import TIMELINE, Timeline
 
-# An input counts as constant, and inputs count as dependent, below these relative sizes.
-_CONSTANT_BELOW = 1e-10
+# Inputs scaled to unit length count as dependent if a combination of them is about this short.
 _DEPENDENT_BELOW = 1e-11
 
 
-def _least_squares(means: np.ndarray, covariance: np.ndarray) -> list[float] | None:
-    """Intercept and weights for predicting the last variable, or None if they are not unique."""
-    scale = np.sqrt(np.diag(covariance)[:-1])
-    if (scale <= _CONSTANT_BELOW * np.abs(means[:-1])).any():
-        return None
-    correlation = covariance[:-1, :-1] / np.outer(scale, scale)
-    if np.linalg.eigvalsh(correlation)[0] < _DEPENDENT_BELOW:
-        return None
-    weights = np.linalg.solve(correlation, covariance[:-1, -1] / scale) / scale
-    return [means[-1] - weights @ means[:-1], *weights]
+def _growth_cases(
+    panel: DataFrame, lags: Sequence[int], max_growth: float, timeline: Timeline
+) -> DataFrame:
+    """One column per term and, last, the `growth`, for every month that has all of them."""
+
+    def growth(value: Column, at: Column) -> Column:
+        return within_or_null(F.ln(value / F.get("target", at - 1)), max_growth)
+
+    series = series_with_features(panel, ["cnt_holidays"], timeline.last_train, positive=True)
+    earlier = nearby((-lag for lag in lags), "growths")
+    return (
+        explode_positions(add_once(series, growths=F.transform("target", growth)), "growths")
+        .select(
+            F.lit(1.0).alias("intercept"),
+            *(column.alias(f"lag_{lag}") for lag, column in zip(lags, earlier)),
+            F.get("cnt_holidays", "position").alias("cnt_holidays"),
+            F.col("value").alias("growth"),
+        )
+        .dropna()
+    )
+
+
+def _summed_products(cases: DataFrame) -> np.ndarray:
+    """For every two columns, the sum of their products over all cases."""
+    columns = [F.col(name) for name in cases.columns]
+    upper = np.triu_indices(len(columns))
+    sums = (F.zeroifnull(F.sum(columns[i] * columns[j])) for i, j in zip(*upper))
+    products = np.zeros((len(columns), len(columns)))
+    products[upper] = products.T[upper] = cases.select(F.array(*sums)).first()[0]
+    return products
+
+
+def _least_squares(products: np.ndarray) -> list[float | None]:
+    """The weights that best predict the last column from the others; all None unless unique."""
+    inputs, with_target = products[:-1, :-1], products[:-1, -1]
+    scale = np.sqrt(np.diag(inputs))
+    if scale.all():
+        scaled = inputs / np.outer(scale, scale)
+        if np.linalg.eigvalsh(scaled)[0] > _DEPENDENT_BELOW:
+            return (np.linalg.solve(scaled, with_target / scale) / scale).tolist()
+    return [None] * len(scale)
 
 
 def fit_pooled_growth(
@@ -37,34 +68,13 @@ def fit_pooled_growth(
 ) -> DataFrame:
     """Regress log growth on its own lags and the holiday count by exact least squares.
 
-    Growth beyond `max_growth` is taken for a data error. One aggregate reduces all cases to
-    their means and covariances, from which the few coefficients follow.
+    Growth beyond `max_growth` is taken for a data error. One aggregate reduces all cases to the
+    normal equations, from which the few coefficients follow.
     """
-    series = series_with_features(panel, ["cnt_holidays"], timeline.last_train, positive=True)
-    raw = "transform(target, (value, at) -> ln(value / get(target, at - 1)))"
-    months = add_once(
-        series, growths=f"transform({raw}, growth -> if(abs(growth) <= {max_growth}D, growth, NULL))"
-    ).selectExpr("*", "posexplode(growths) AS (position, growth)")
-    cases = months.selectExpr(
-        *(f"get(growths, position - {lag}) AS lag_{lag}" for lag in lags),
-        "cnt_holidays[position] AS cnt_holidays",
-        "growth",
-    ).dropna()
-    names = cases.columns
-    upper = np.triu_indices(len(names))
-    count, means, moments = cases.selectExpr(
-        "count(1)",
-        f"array({', '.join(f'avg({name})' for name in names)})",
-        f"array({', '.join(f'covar_pop({names[i]}, {names[j]})' for i, j in zip(*upper))})",
-    ).first()
-    fit = None
-    if count >= len(names):
-        covariance = np.zeros((len(names), len(names)))
-        covariance[upper] = covariance.T[upper] = moments
-        fit = _least_squares(np.array(means), covariance)
-    terms = {
-        "term": ["intercept", *names[:-1]],
-        "coefficient": pa.array(fit or [None] * len(names), pa.float64()),
-        "cases": [count] * len(names),
-    }
-    return panel.sparkSession.createDataFrame(pa.table(terms))
+    cases = _growth_cases(panel, lags, max_growth, timeline)
+    products = _summed_products(cases)
+    terms = [
+        {"term": term, "coefficient": coefficient, "cases": int(products[0, 0])}
+        for term, coefficient in zip(cases.columns, _least_squares(products))
+    ]
+    return constant_rows(panel.sparkSession, terms, "term string, coefficient double, cases bigint")

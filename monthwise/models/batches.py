@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,7 @@ import monthwise
 # Tasks carry the functions that they run, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(monthwise)
 
+Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
 # The most list elements, padding included, in one block. It keeps a block's matrices in cache.
@@ -51,10 +53,10 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch], by: str = "target") -> Iterator[pa.RecordBatch]:
-    """Regroup rows by the length of a list, so that one long series never pads many short ones."""
+def in_blocks(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """Regroup rows, longest `target` first, so that one long series never pads many short ones."""
     for batch in batches:
-        lengths = lengths_of(batch[by])
+        lengths = lengths_of(batch["target"])
         order, done = np.argsort(-lengths, kind="stable"), 0
         while done < len(order):
             count = max(1, BLOCK_CELLS // max(1, lengths[order[done]]))
@@ -67,14 +69,12 @@ def _arrow_schema(schema: str | StructType) -> pa.Schema:
 
 
 def map_batches(
-    rows: DataFrame,
-    kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
-    schema: str | StructType,
+    rows: DataFrame, kernel: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Run a kernel that turns a task's batches into any number of sets of output columns."""
     fields = _arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for columns in kernel(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), schema=fields)
 
@@ -106,7 +106,7 @@ def _added(parts: Iterable[tuple[int, bytes]]) -> np.ndarray:
 
 
 def sum_over(
-    rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], size: int
+    rows: DataFrame, kernel: Callable[[Batches], Iterable[np.ndarray]], size: int
 ) -> np.ndarray:
     """The sum of all the vectors of `size` numbers that a kernel yields for a task's batches.
 
@@ -115,7 +115,7 @@ def sum_over(
     """
     schema = "task int, vector binary"
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def per_task(batches: Batches) -> Iterator[Columns]:
         vector = sum(kernel(batches), np.zeros(size))
         yield {"task": [TaskContext.get().partitionId()], "vector": [vector.tobytes()]}
 
@@ -125,6 +125,7 @@ def sum_over(
 
     sums, count = map_batches(rows, per_task, schema), rows.rdd.getNumPartitions()
     while count > FAN_IN:
-        branched = sums.selectExpr("*", f"int(task div {FAN_IN}) AS branch")
-        sums, count = map_groups(branched, ["branch"], per_branch, schema), math.ceil(count / FAN_IN)
+        branched = sums.withColumn("branch", F.floor(F.col("task") / FAN_IN).cast("int"))
+        sums = map_groups(branched, ["branch"], per_branch, schema)
+        count = math.ceil(count / FAN_IN)
     return np.zeros(size) + _added(sums.collect())

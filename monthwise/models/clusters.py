@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from monthwise.functions.seasonal import YEAR
-from monthwise.models import kmeans
-from monthwise.models.batches import Columns, as_matrix, map_series
+from monthwise.core.skew import measure
+from monthwise.functions.arrays import counting, present, total
+from monthwise.functions.months import YEAR
+from monthwise.functions.numbers import clamp
 from monthwise.operators.series import values_in
-from monthwise.operators.skew import measure
 from monthwise.settings import TIMELINE, Timeline
 
-_TYPES = "zip string, cluster_no int, distance double"
+_MAX_PASSES = 200
+# K-means has settled once no centre moves further than this, in log growth.
+_SETTLED = 5e-4
+
+
+def yearly_shapes(panel: DataFrame, years: int, max_growth: float, timeline: Timeline) -> DataFrame:
+    """`shape`, the log changes of the last `years` before the cut-off, of zips that have all."""
+    months = range(timeline.last_train - YEAR * years, timeline.last_train + 1, YEAR)
+    shape = F.transform(
+        counting(1, years),
+        lambda at: clamp(F.ln(F.get("target", at)) - F.ln(F.get("target", at - 1)), max_growth),
+    )
+    complete = values_in(panel, months, positive=True).where(present("target") == len(months))
+    return complete.select("zip", shape.alias("shape"))
 
 
 def market_types(
@@ -23,23 +37,21 @@ def market_types(
     max_growth: float = 0.3,
     timeline: Timeline = TIMELINE,
 ) -> DataFrame:
-    """Cluster the zips that have all `years` yearly log changes up to the cut-off, each limited
-    to `max_growth` in size. `distance` is measured from the mean shape of the zip's cluster."""
-    months = range(timeline.last_train - YEAR * years, timeline.last_train + 1, YEAR)
-    changes = (
-        f"least(greatest(ln(target[{year + 1}]) - ln(target[{year}]), -{max_growth}D), {max_growth}D)"
-        for year in range(years)
+    """Cluster zips by k-means on their yearly log changes, each limited to `max_growth` in size.
+
+    `distance` is measured from the mean shape of the zip's cluster.
+    """
+    shapes = measure(yearly_shapes(panel, years, max_growth, timeline))
+    placed = shapes.frame.withColumn("cluster_no", F.lit(0))
+    if shapes.rows:
+        points = shapes.frame.withColumn("features", array_to_vector("shape"))
+        kmeans = KMeans(k=types, maxIter=_MAX_PASSES, tol=_SETTLED, seed=0)
+        placed = kmeans.setPredictionCol("cluster_no").fit(points).transform(points)
+    mean_shape = F.array(*(F.avg(F.get("shape", year)) for year in range(years)))
+    # One row per market type.
+    centres = F.broadcast(placed.groupBy("cluster_no").agg(mean_shape.alias("centre")))
+    offsets = F.zip_with("shape", "centre", lambda own, mean: own - mean)
+    distance = F.sqrt(total(offsets, lambda offset: offset * offset))
+    return placed.join(centres, "cluster_no").select(
+        "zip", "cluster_no", distance.alias("distance")
     )
-    complete = values_in(panel, months, positive=True).where("forall(target, v -> v IS NOT NULL)")
-    shapes = measure(complete.selectExpr("zip", f"array({', '.join(changes)}) AS target"))
-    if not shapes.rows:
-        return panel.sparkSession.createDataFrame([], _TYPES)
-    centres, means = kmeans.refine(shapes.frame, kmeans.spread_seeds(shapes.frame, types))
-
-    def place_block(block: pa.RecordBatch) -> Columns:
-        points = as_matrix(block["target"])
-        cluster = kmeans.nearest(points, centres)
-        distance = np.linalg.norm(points - means[cluster], axis=1)
-        return {"zip": block["zip"], "cluster_no": cluster, "distance": distance}
-
-    return map_series(shapes.frame, place_block, _TYPES)

@@ -1,4 +1,8 @@
-"""Trials compared two at a time, on exactly the months that both forecast."""
+"""Trials compared two at a time, on exactly the months that both forecast.
+
+A zip's errors form a matrix of trials by months. Its products with itself give the sums for all
+pairs of trials at once, and tasks add these up, so no row per zip and pair is ever made.
+"""
 
 from __future__ import annotations
 
@@ -7,18 +11,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from monthwise.models.batches import Columns, as_matrix, lengths_of, map_batches
+from monthwise.functions.metrics import pooled_mean
+from monthwise.models.batches import Batches, Columns, as_matrix, lengths_of, map_batches
 from monthwise.operators.accuracy import series_errors, with_actuals
-from monthwise.operators.frames import summarize
 from monthwise.settings import TIMELINE, Timeline
 
-_SUMS = ("pairs", "squared_a", "squared_b", "wins_a", "wins_b", "zips")
+_SUMS = (
+    "trial_a bigint, trial_b bigint, pairs bigint, squared_a double, squared_b double, "
+    "wins_a bigint, wins_b bigint, draws bigint"
+)
 _MATRIX_CELLS = 2_000_000
 
 
 def _tally(zips: pa.ListArray, margin: float) -> Iterator[Columns]:
-    """Sum trial-by-trial matrices over some zips, so that no row per zip and pair is ever made."""
+    """The sums for every two trials over some zips, each a list of `trial_id` and `misses`."""
     entries = zips.flatten()
     trials, column = np.unique(entries.field("trial_id").to_numpy(), return_inverse=True)
     if len(zips) > 1 and len(zips) * len(trials) ** 2 > _MATRIX_CELLS:
@@ -33,46 +41,43 @@ def _tally(zips: pa.ListArray, margin: float) -> Iterator[Columns]:
     # [zip, a, b] sums trial a's figures over the months that trial b has scored too.
     shared, absolute = scored @ rival_scored, misses @ rival_scored
     squared = (misses**2 @ rival_scored).sum(axis=0)
-    wins = (absolute.transpose(0, 2, 1) - absolute > margin).sum(axis=0, dtype=float)
-    a, b = np.nonzero(np.triu(shared.sum(axis=0), 1))
+    wins = (absolute.transpose(0, 2, 1) - absolute > margin).sum(axis=0)
+    contests = (shared > 0).sum(axis=0)
+    a, b = np.nonzero(np.triu(contests, 1))
     yield {
         "trial_a": trials[a],
         "trial_b": trials[b],
-        "pairs": shared.sum(axis=0)[a, b],
+        "pairs": shared.sum(axis=0)[a, b].astype(np.int64),
         "squared_a": squared[a, b],
         "squared_b": squared[b, a],
         "wins_a": wins[a, b],
         "wins_b": wins[b, a],
-        "zips": (shared > 0).sum(axis=0, dtype=float)[a, b],
+        "draws": (contests - wins - wins.T)[a, b],
     }
 
 
 def compare_trials(
     forecasts: DataFrame, panel: DataFrame, margin: float = 0.001, timeline: Timeline = TIMELINE
 ) -> DataFrame:
-    """For every two trials: their RMSEs on shared months, and the zips on which each one's
-    absolute error is smaller by more than `margin`."""
+    """For every two trials: their RMSEs on shared months, and the zips that each wins.
+
+    A trial wins a zip if its absolute error there is smaller by more than `margin`.
+    """
 
-    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def tally_batches(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             yield from _tally(batch["trials"], margin)
 
     errors = series_errors(with_actuals(forecasts, panel, timeline))
     # One entry per trial of the search: repeated scorings are already gone.
-    zips = summarize(errors, ["zip"], "collect_list(struct(trial_id, misses)) AS trials").drop("zip")
-    schema = "trial_a bigint, trial_b bigint, " + ", ".join(f"{name} double" for name in _SUMS)
-    totals = summarize(
-        map_batches(zips, tally_batches, schema),
-        ["trial_a", "trial_b"],
-        *(f"sum({name}) AS {name}" for name in _SUMS),
-    )
-    return totals.selectExpr(
-        "trial_a",
-        "trial_b",
-        "bigint(pairs) AS pairs",
-        "sqrt(squared_a / pairs) AS rmse_a",
-        "sqrt(squared_b / pairs) AS rmse_b",
-        "bigint(wins_a) AS wins_a",
-        "bigint(wins_b) AS wins_b",
-        "bigint(zips - wins_a - wins_b) AS draws",
+    zips = errors.groupBy("zip").agg(F.collect_list(F.struct("trial_id", "misses")).alias("trials"))
+    return (
+        map_batches(zips.select("trials"), tally_batches, _SUMS)
+        .groupBy("trial_a", "trial_b")
+        .agg(
+            F.sum("pairs").alias("pairs"),
+            F.sqrt(pooled_mean("squared_a", "pairs")).alias("rmse_a"),
+            F.sqrt(pooled_mean("squared_b", "pairs")).alias("rmse_b"),
+            *(F.sum(name).alias(name) for name in ("wins_a", "wins_b", "draws")),
+        )
     )

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from monthwise.core.execution import checkpoint
+from monthwise.core.frames import join_null_safe
+from monthwise.core.skew import join_lookup, measure
+from monthwise.functions.arrays import counting
+from monthwise.functions.metrics import pooled_mean
 from monthwise.functions.months import month_start
-from monthwise.operators.frames import join_null_safe, summarize
+from monthwise.functions.numbers import MAX_LOG, clamp, within_or_null
 from monthwise.operators.series import (
     dense_series,
     monthly_series,
@@ -14,28 +20,29 @@ from monthwise.operators.series import (
     observed_spans,
     series_labels,
 )
-from monthwise.operators.skew import join_lookup, measure
-from monthwise.sources.storage import checkpoint
-
-# Keeps exp() finite and above zero.
-_LOG_LIMIT = 700
 
 
 def _peer_paths(series: DataFrame, prior_zips: float, max_growth: float) -> DataFrame:
-    """Per state, `path`: its cumulated log growth from `path_start`, in every month that any zip
-    anywhere has observed."""
-    growth = f"ln(value / {nearby(-1)})"
-    steps = observed_elements(series).selectExpr(
-        "state", "start + position AS month", f"if(abs({growth}) <= {max_growth}D, {growth}, NULL) AS growth"
+    """Per state, `path`: its cumulated log growth from `path_start` on.
+
+    It has a value in every month that any zip anywhere has observed.
+    """
+    (month_before,) = nearby([-1])
+    growth = within_or_null(F.ln(F.col("value") / month_before), max_growth)
+    moves = checkpoint(
+        observed_elements(series)
+        .groupBy("state", (F.col("start") + F.col("position")).alias("month"))
+        .agg(F.sum(growth).alias("moved"), F.count(growth).alias("zips"))
     )
-    moves = checkpoint(summarize(steps, ["state", "month"], "sum(growth) AS moved", "count(growth) AS zips"))
-    country = summarize(moves, ["month"], "coalesce(try_divide(sum(moved), sum(zips)), 0) AS country")
-    calendar = country.selectExpr("collect_list(struct(month, country))").scalar()
+    country = moves.groupBy("month").agg(pooled_mean("moved", "zips").alias("country"))
+    # One entry per month.
+    calendar = country.select(F.collect_list(F.struct("month", "country"))).scalar()
     spine = moves.select("state").distinct().withColumn("calendar", calendar)
-    shrunk = f"(coalesce(moved, 0) + {prior_zips}D * country) / (coalesce(zips, 0) + {prior_zips}D)"
+    pulled = F.zeroifnull("moved") + F.zeroifnull("country") * prior_zips
+    mean_growth = F.zeroifnull(F.try_divide(pulled, F.zeroifnull("zips") + prior_zips))
     levels = join_null_safe(
-        spine.selectExpr("state", "inline(calendar)"), moves, ["state", "month"], "left"
-    ).selectExpr("state", "month", f"sum({shrunk}) OVER (PARTITION BY state ORDER BY month) AS path")
+        spine.select("state", F.inline("calendar")), moves, ["state", "month"], "left"
+    ).withColumn("path", F.sum(mean_growth).over(Window.partitionBy("state").orderBy("month")))
     return dense_series(levels, ["state"], ["path"]).withColumnRenamed("start", "path_start")
 
 
@@ -47,20 +54,29 @@ def impute(panel: DataFrame, prior_zips: float = 3.0, max_growth: float = 0.2) -
     its state's path. Its distance from the path is interpolated across gaps, and held constant
     before its first and after its last observation.
     """
-    labelled = monthly_series(panel, positive=True).join(series_labels(panel, ["state"]), "zip")
-    series = checkpoint(labelled)
-    paths = measure(_peer_paths(series, prior_zips, max_growth))
-    spans = observed_spans(join_lookup(series, paths, ["state"])).selectExpr(
-        "*", "start - path_start + position AS here", "start - path_start + next_position AS there"
+    series = checkpoint(
+        monthly_series(panel, positive=True).join(series_labels(panel, ["state"]), "zip")
     )
-    covered = "sequence(if(position = 0, 0, here), coalesce(there, size(path)) - 1)"
-    months = spans.selectExpr("*", f"explode({covered}) AS at").where("path[at] IS NOT NULL")
-    surprise = "ln(next_value) - ln(value) - (path[there] - path[here])"
-    estimate = f"""ln(value) + path[at] - path[here]
-        + coalesce(({surprise}) * greatest(at - here, 0) / (there - here), 0)"""
-    return months.selectExpr(
-        "zip",
-        f"{month_start('path_start + at')} AS month_of",
-        "if(at = here, value, NULL) AS observed",
-        f"if(at = here, value, exp(least(greatest({estimate}, -{_LOG_LIMIT}), {_LOG_LIMIT}))) AS filled",
+    paths = measure(_peer_paths(series, prior_zips, max_growth))
+
+    # Places on the path: of an observation, of the next one, and of the month to estimate.
+    offset = F.col("start") - F.col("path_start")
+    here, there, at = offset + F.col("position"), offset + F.col("next_position"), F.col("at")
+    first = F.when(F.col("position") == 0, 0).otherwise(here)
+    last = F.coalesce(there, F.array_size("path")) - 1
+    gap_here = F.ln("value") - F.get("path", here)
+    gap_there = F.ln("next_value") - F.get("path", there)
+    drift = F.zeroifnull((gap_there - gap_here) * F.greatest(at - here, F.lit(0)) / (there - here))
+    estimate = F.exp(clamp(F.get("path", at) + gap_here + drift, MAX_LOG))
+    observed = F.when(at == here, F.col("value"))
+    return (
+        observed_spans(join_lookup(series, paths, ["state"]))
+        .withColumn("at", F.explode(counting(first, last)))
+        .where(F.get("path", at).isNotNull())
+        .select(
+            "zip",
+            month_start(F.col("path_start") + at).alias("month_of"),
+            observed.alias("observed"),
+            F.coalesce(observed, estimate).alias("filled"),
+        )
     )

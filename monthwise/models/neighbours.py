@@ -13,28 +13,34 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.models import kmeans
+from monthwise.core.execution import checkpoint
+from monthwise.core.frames import top_per_group, union_all
+from monthwise.core.skew import Measured, measure
+from monthwise.functions.arrays import counting
 from monthwise.models.batches import Columns, as_lists, as_matrix, map_groups, map_series
-from monthwise.operators.frames import summarize, top_per_group
 from monthwise.operators.series import values_in
-from monthwise.operators.skew import Measured, measure
 from monthwise.settings import TIMELINE, Timeline
-from monthwise.sources.storage import checkpoint
 
-MAX_CELLS = 32_768
+# Cells are made for at most about CELL_SIZE zips, as long as their centres fit in a task.
 CELL_SIZE = 2_000
+MAX_CELLS = 32_768
 # A crowded cell is searched in tiles of about this many candidates and seeking zips.
-TILE_CANDIDATES, TILE_SEEKERS = 4_000, 20_000
+TILE_CANDIDATES = 4_000
+TILE_SEEKERS = 20_000
 RECALL_SAMPLE = 400
-_SEEKERS_AT_ONCE = 512
 
+_SEEKERS_AT_ONCE = 512
+_VECTORS = "zip string, target array<double>"
 _MATCHES = "zip string, neighbour_zip string, similarity double"
 
 
 def _unit_changes(block: pa.RecordBatch) -> Columns:
+    """The changes of complete series that vary, centred and scaled to unit length."""
     changes = np.diff(as_matrix(block["target"]), axis=1)
     varying = np.isfinite(changes).all(axis=1) & (changes != changes[:, :1]).any(axis=1)
     centred = changes[varying] - changes[varying].mean(axis=1, keepdims=True)
@@ -43,11 +49,18 @@ def _unit_changes(block: pa.RecordBatch) -> Columns:
     return {"zip": block["zip"].filter(varying), "target": as_lists(unit)}
 
 
+def _remoteness(vectors: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
+    """Per vector and centre, the squared distance less the vector's own squared length."""
+    return np.einsum("ij,ij->i", centres, centres) - 2 * as_matrix(vectors["target"]) @ centres.T
+
+
 def _closest(
     seekers: pa.RecordBatch, candidates: pa.RecordBatch, count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Seeker row, candidate row and similarity of each seeker's best candidates. There is one
-    more than `count`, since a seeker may find itself."""
+) -> tuple[np.ndarray, np.ndarray, Columns]:
+    """The seeker row, the candidate row and the match, for each seeker's best candidates.
+
+    There is one more than `count`, since a seeker may find itself.
+    """
     count = min(count + 1, len(candidates))
     found, similarity = np.zeros((len(seekers), count), int), np.zeros((len(seekers), count))
     wanted, offered = as_matrix(seekers["target"]), as_matrix(candidates["target"])
@@ -56,60 +69,56 @@ def _closest(
         products = wanted[rows] @ offered.T
         found[rows] = np.argpartition(products, -count, axis=1)[:, -count:]
         similarity[rows] = np.take_along_axis(products, found[rows], axis=1)
-    return np.arange(len(seekers)).repeat(count), found.ravel(), similarity.ravel().clip(-1, 1)
+    seeker, candidate = np.arange(len(seekers)).repeat(count), found.ravel()
+    matches = {
+        "zip": seekers["zip"].take(seeker),
+        "neighbour_zip": candidates["zip"].take(candidate),
+        "similarity": similarity.ravel().clip(-1, 1),
+    }
+    return seeker, candidate, matches
 
 
 def _search_tile(tile: pa.RecordBatch, count: int) -> Columns:
     seeks = tile["seeks"].to_numpy(zero_copy_only=False)
-    seekers, candidates = tile.filter(seeks), tile.filter(~seeks)
-    seeker, candidate, similarity = _closest(seekers, candidates, count)
-    return {
-        "zip": seekers["zip"].take(seeker),
-        "neighbour_zip": candidates["zip"].take(candidate),
-        "similarity": similarity,
-    }
+    _, _, matches = _closest(tile.filter(seeks), tile.filter(~seeks), count)
+    return matches
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
-    others = matches.where("zip <> neighbour_zip")
-    return top_per_group(others, ["zip"], "similarity DESC, neighbour_zip", count)
+    others = matches.where(F.col("zip") != F.col("neighbour_zip"))
+    return top_per_group(others, ["zip"], [F.desc("similarity"), "neighbour_zip"], count)
 
 
 def _with_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     """Add `cells`, the numbers of each vector's `count` nearest centres."""
 
     def file_block(block: pa.RecordBatch) -> Columns:
-        distances = kmeans.remoteness(as_matrix(block["target"]), centres)
-        cells = np.argpartition(distances, count - 1, axis=1)[:, :count].astype(np.int32)
+        cells = np.argpartition(_remoteness(block, centres), count - 1, axis=1)[:, :count]
         return {"zip": block["zip"], "target": block["target"], "cells": as_lists(cells)}
 
-    return map_series(vectors, file_block, "zip string, target array<double>, cells array<int>")
+    return map_series(vectors, file_block, f"{_VECTORS}, cells array<bigint>")
 
 
 def _cell_centres(candidates: Measured) -> np.ndarray:
-    cells = math.ceil(max(math.sqrt(candidates.rows) / 2, candidates.rows / CELL_SIZE))
-    seeds = as_matrix(kmeans.sample_rows(candidates.frame, min(cells, MAX_CELLS))["target"])
-    return kmeans.refine(candidates.frame, seeds, max_passes=2)[1]
+    cells = math.ceil(max(2, math.sqrt(candidates.rows) / 2, candidates.rows / CELL_SIZE))
+    kmeans = KMeans(k=min(cells, MAX_CELLS), initMode="random", maxIter=2, seed=0)
+    points = candidates.frame.select(array_to_vector("target").alias("features"))
+    return np.array(kmeans.fit(points).clusterCenters())
 
 
 def _cells_to_search(
     vectors: DataFrame, filed: DataFrame, centres: np.ndarray, count: int, recall: float
 ) -> int:
     """The number of nearest cells that holds the share `recall` of a sample's true neighbours."""
-    sample = kmeans.sample_rows(vectors, RECALL_SAMPLE, salt=1)
+    drawn = vectors.orderBy(F.xxhash64("zip")).limit(RECALL_SAMPLE).toArrow()
+    (sample,) = drawn.combine_chunks().to_batches()
 
     def search_block(block: pa.RecordBatch) -> Columns:
-        seeker, candidate, similarity = _closest(sample, block, count)
-        return {
-            "zip": sample["zip"].take(seeker),
-            "neighbour_zip": block["zip"].take(candidate),
-            "similarity": similarity,
-            "seeker": seeker,
-            "cell": block["cells"].flatten().take(candidate),
-        }
+        seeker, candidate, matches = _closest(sample, block, count)
+        return {**matches, "seeker": seeker, "cell": block["cells"].flatten().take(candidate)}
 
     exact = _best(map_series(filed, search_block, f"{_MATCHES}, seeker int, cell int"), count)
-    distances = kmeans.remoteness(as_matrix(sample["target"]), centres)
+    distances = _remoteness(sample, centres)
     depths = [
         np.count_nonzero(distances[seeker] <= distances[seeker, cell])
         for seeker, cell in exact.select("seeker", "cell").collect()
@@ -118,26 +127,27 @@ def _cells_to_search(
 
 
 def _tiles(seekers: DataFrame, filed: DataFrame) -> DataFrame:
-    """Seekers and candidates by cell and tile. Each lands in one strip of its cell's grid of
-    tiles and is copied along that strip, so every seeker meets every candidate exactly once."""
-    rows = (
-        seekers.selectExpr("*", "true AS seeks")
-        .union(filed.selectExpr("*", "false AS seeks"))
-        .selectExpr("zip", "target", "seeks", "explode(cells) AS cell")
-    )
-    grids = summarize(
-        rows,
-        ["cell"],
-        f"count_if(seeks) div {TILE_SEEKERS} + 1 AS height",
-        f"count_if(NOT seeks) div {TILE_CANDIDATES} + 1 AS width",
-    )
+    """Seekers and candidates by cell and tile.
+
+    Each lands in one strip of its cell's grid of tiles and is copied along that strip, so every
+    seeker meets every candidate of the cell exactly once.
+    """
+    seeks, height, width, copy = map(F.col, ("seeks", "height", "width", "copy"))
+    sides = [seekers.withColumn("seeks", F.lit(True)), filed.withColumn("seeks", F.lit(False))]
+    rows = union_all(sides).select("zip", "target", seeks, F.explode("cells").alias("cell"))
     # At most MAX_CELLS rows of three numbers.
-    copies = rows.join(F.broadcast(grids), "cell").selectExpr(
-        "*", "explode(sequence(0, if(seeks, width, height) - 1)) AS copy"
+    grids = rows.groupBy("cell").agg(
+        (F.floor(F.count_if(seeks) / TILE_SEEKERS) + 1).alias("height"),
+        (F.floor(F.count_if(~seeks) / TILE_CANDIDATES) + 1).alias("width"),
+    )
+    copies = F.when(seeks, width).otherwise(height)
+    tile_row = F.when(seeks, F.pmod(F.xxhash64("zip"), height)).otherwise(copy)
+    tile_column = F.when(seeks, copy).otherwise(F.pmod(F.xxhash64("zip"), width))
+    return (
+        rows.join(F.broadcast(grids), "cell")
+        .withColumn("copy", F.explode(counting(0, copies - 1)))
+        .select("cell", (tile_row * width + tile_column).alias("tile"), "zip", "target", seeks)
     )
-    strip = "pmod(xxhash64(zip), if(seeks, height, width))"
-    tile = f"if(seeks, {strip} * width + copy, copy * width + {strip}) AS tile"
-    return copies.selectExpr("cell", tile, "zip", "target", "seeks")
 
 
 def similar_series(
@@ -147,16 +157,17 @@ def similar_series(
     recall: float = 0.92,
     timeline: Timeline = TIMELINE,
 ) -> DataFrame:
-    """For each zip with all its last `months` changes before the cut-off, the `count` others whose
-    changes correlate most. About the share `recall` of the true neighbours is found; the reported
-    similarities are exact."""
+    """For each zip, the `count` others whose last `months` changes in training correlate most.
+
+    Only zips that have all those changes take part. About the share `recall` of the true
+    neighbours is found; the reported similarities are exact.
+    """
     window = range(timeline.last_train - months, timeline.last_train + 1)
-    schema = "zip string, target array<double>"
-    vectors = checkpoint(map_series(values_in(panel, window), _unit_changes, schema))
+    vectors = checkpoint(map_series(values_in(panel, window), _unit_changes, _VECTORS))
     # Ties go to the smaller zip, so of many zips with one shape only the first few can ever be
     # chosen. All of them still seek neighbours.
-    shapes = vectors.selectExpr("*", "transform(target, part -> rint(part * 1e12)) AS shape")
-    candidates = measure(top_per_group(shapes, ["shape"], "zip", count + 1).select("zip", "target"))
+    shapes = vectors.withColumn("shape", F.transform("target", lambda part: F.rint(part * 1e12)))
+    candidates = measure(top_per_group(shapes, ["shape"], ["zip"], count + 1).drop("shape"))
     if candidates.rows < 2:
         matches = panel.sparkSession.createDataFrame([], _MATCHES)
     else:

@@ -13,10 +13,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from monthwise.functions.months import month_start
-from monthwise.models.batches import Columns, as_matrix, in_blocks, lengths_of, map_batches, map_groups
-from monthwise.operators.frames import summarize
+from monthwise.models.batches import (
+    Batches,
+    Columns,
+    as_matrix,
+    in_blocks,
+    lengths_of,
+    map_batches,
+    map_groups,
+)
 from monthwise.operators.series import monthly_series, series_labels
 from monthwise.settings import TIMELINE, Timeline
 
@@ -38,13 +46,17 @@ def _system_entries(block: pa.RecordBatch) -> Columns:
     months = ends[zips] - logs.shape[1] + columns
     axis = np.union1d(months, months + 1)
     places = np.searchsorted(axis, months)
+
     observed = np.zeros((len(logs), len(axis)))
     observed[zips, places] = 1
     edges = np.diff(observed, axis=1, prepend=0)
-    shared, weight = edges.T @ edges, (edges.T / observed.sum(axis=1)) @ edges
+    shared = edges.T @ edges
+    weight = (edges.T / observed.sum(axis=1)) @ edges
     deviations = logs[zips, columns] - np.nanmean(logs, axis=1)[zips]
     excess = np.diag(np.bincount(places, deviations, len(axis)))
-    early, late = cells = np.nonzero(np.triu((shared != 0) | (weight != 0) | np.eye(len(axis), dtype=bool)))
+
+    needed = (shared != 0) | (weight != 0) | np.eye(len(axis), dtype=bool)
+    early, late = cells = np.nonzero(np.triu(needed))
     return {
         "state": pa.repeat(block["state"][0], len(early)),
         "early": axis[early],
@@ -55,7 +67,7 @@ def _system_entries(block: pa.RecordBatch) -> Columns:
     }
 
 
-def _entries_by_state(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _entries_by_state(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         codes = batch["state"].dictionary_encode().indices.to_numpy()
         order = np.argsort(codes, kind="stable")
@@ -63,6 +75,14 @@ def _entries_by_state(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield from map(_system_entries, in_blocks(map(batch.take, states)))
 
 
+def _reachable(start: np.ndarray, adjacent: np.ndarray) -> np.ndarray:
+    """The months that a chain of adjacent months joins to those marked in `start`."""
+    reached = start
+    while (further := adjacent[reached].any(axis=0)).sum() > reached.sum():
+        reached = further
+    return reached
+
+
 def _solve_state(entries: pa.RecordBatch, base: int) -> Columns:
     """Solve for the months that are linked to the base month, whose effect is fixed at zero."""
     early, late = entries["early"].to_numpy(), entries["late"].to_numpy()
@@ -76,15 +96,14 @@ def _solve_state(entries: pa.RecordBatch, base: int) -> Columns:
 
     shared, weight = (matrix(name).cumsum(axis=0).cumsum(axis=1) for name in ("shared", "weight"))
     zips = np.diag(shared)
-    linked = (axis == base) & (zips > 0)
-    while (reached := (shared[linked] > 0).any(axis=0)).sum() > linked.sum():
-        linked = reached
+    seen = zips > 0
+    linked = _reachable(seen & (axis == base), shared > 0)
     free = linked & (axis != base)
-    system, excess = (np.diag(zips) - weight)[np.ix_(free, free)], np.diag(matrix("excess"))[free]
+    system = (np.diag(zips) - weight)[np.ix_(free, free)]
+    excess = np.diag(matrix("excess"))[free]
     effects = np.where(linked, 0.0, np.nan)
     effects[free] = np.linalg.solve(system, excess)
     residual = np.abs((system @ effects[free] - excess) / zips[free]).max(initial=0.0)
-    seen = zips > 0
     return {
         "state": pa.repeat(entries["state"][0], int(seen.sum())),
         "month": axis[seen],
@@ -95,16 +114,19 @@ def _solve_state(entries: pa.RecordBatch, base: int) -> Columns:
 
 
 def state_index(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
-    """Per state and observed month, the index (100 at the cut-off), or null if no chain of zips
-    links the month to the cut-off. `residual` is the state's largest mean error of any month,
-    which is zero at the least-squares solution."""
-    states = series_labels(panel, ["state"]).where("state IS NOT NULL")
+    """Per state and observed month, the index, which is 100 at the cut-off.
+
+    It is null if no chain of zips links the month to the cut-off. `residual` is the state's
+    largest mean error of any month, which is zero at the least-squares solution.
+    """
+    states = series_labels(panel, ["state"]).dropna()
     series = monthly_series(panel, positive=True).join(states, "zip").drop("zip")
-    entries = summarize(
-        map_batches(series, _entries_by_state, _ENTRIES),
-        ["state", "early", "late"],
-        *(f"sum({name}) AS {name}" for name in ("shared", "weight", "excess")),
+    entries = (
+        map_batches(series, _entries_by_state, _ENTRIES)
+        .groupBy("state", "early", "late")
+        .agg(*(F.sum(name).alias(name) for name in ("shared", "weight", "excess")))
     )
     # A state now has at most one row per two of its months, whatever its number of zips.
     solved = map_groups(entries, ["state"], partial(_solve_state, base=timeline.last_train), _INDEX)
-    return solved.selectExpr("state", f"{month_start('month')} AS month_of", "zips", "index_value", "residual")
+    month_of = month_start("month").alias("month_of")
+    return solved.select("state", month_of, "zips", "index_value", "residual")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.models import neural, ridge
 from monthwise.models.forecaster import Forecaster
+from monthwise.models.neural_training import fit_network
 from monthwise.models.search import Range
 from monthwise.settings import Timeline
 from monthwise.sources.storage import read_document, write_document
@@ -25,8 +26,12 @@ class Family(NamedTuple):
 
 
 FAMILIES = {
-    "ridge": Family(ridge.RidgeForecaster, ridge.RidgeSettings, ridge.fit_ridge, ridge.SEARCH_RANGES),
-    "neural": Family(neural.NeuralForecaster, neural.NeuralSettings, neural.fit_network, neural.SEARCH_RANGES),
+    "ridge": Family(
+        ridge.RidgeForecaster, ridge.RidgeSettings, ridge.fit_ridge, ridge.SEARCH_RANGES
+    ),
+    "neural": Family(
+        neural.NeuralForecaster, neural.NeuralSettings, fit_network, neural.SEARCH_RANGES
+    ),
 }
 
 

@@ -5,19 +5,27 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from monthwise.core.frames import add_once
 from monthwise.models.batches import Columns, as_matrix, lengths_of, map_series
+from monthwise.operators.baseline import straight_path
 from monthwise.operators.series import monthly_series
 from monthwise.settings import TIMELINE, Timeline
 
-_FIT = "zip string, months int, alpha double, beta double, sse double, final_level double, final_trend double"
+_FIT = (
+    "zip string, months int, alpha double, beta double, sse double, "
+    "final_level double, final_trend double"
+)
 # Both weights are tried at every multiple of 0.1.
 _GRID = np.arange(11) / 10
 
 
 def _fit_block(block: pa.RecordBatch) -> Columns:
-    """Smooth all series with all pairs of weights at once. The longest series come first, so
-    those that have started by a given month are always the leading rows."""
+    """Smooth all series with all pairs of weights at once.
+
+    The longest series come first, so those that have started by a month are the leading rows.
+    """
     values, months = as_matrix(block["target"]), lengths_of(block["target"])
     alpha, beta = (weights.ravel() for weights in np.meshgrid(_GRID, _GRID, indexing="ij"))
     rows, first = np.arange(len(values)), values.shape[1] - months
@@ -42,14 +50,17 @@ def _fit_block(block: pa.RecordBatch) -> Columns:
     }
 
 
-def smooth_series(panel: DataFrame, timeline: Timeline = TIMELINE, min_months: int = 12) -> DataFrame:
+def smooth_series(
+    panel: DataFrame, timeline: Timeline = TIMELINE, min_months: int = 12
+) -> DataFrame:
     """Fit each zip's unbroken run of observations up to the cut-off, and extend its last trend."""
-    series = monthly_series(panel, timeline.first_context, timeline.last_train)
-    last_gap = "array_max(transform(target, (value, at) -> if(value IS NULL, at + 1, 0)))"
+    gaps = F.transform("target", lambda value, at: F.when(value.isNull(), at + 1).otherwise(0))
     runs = (
-        series.where(f"start + size(target) = {timeline.first_forecast}")
-        .selectExpr("zip", f"slice(target, {last_gap} + 1, size(target)) AS target")
-        .where(f"size(target) >= {max(min_months, 2)}")
+        monthly_series(panel, timeline.first_context, timeline.last_train)
+        .where(F.col("start") + F.array_size("target") == timeline.first_forecast)
+        .transform(add_once, run=F.slice("target", F.array_max(gaps) + 1, timeline.context))
+        .where(F.array_size("run") >= max(min_months, 2))
+        .select("zip", F.col("run").alias("target"))
     )
-    path = f"transform(sequence(1, {timeline.horizon}), step -> final_level + step * final_trend)"
-    return map_series(runs, _fit_block, _FIT).selectExpr("*", f"{path} AS forecast")
+    forecast = straight_path("final_level", "final_trend", timeline)
+    return map_series(runs, _fit_block, _FIT).withColumn("forecast", forecast)

@@ -1,4 +1,4 @@
-"""How well each trial's forecasts matched what happened.
+"""How well each trial's median forecasts matched what happened.
 
 Forecasts and actuals meet as lists, one row per trial and zip, and are only then unrolled into
 months. Both sides are reduced to one row per key before the join, so no zip can be hot in it.
@@ -9,17 +9,22 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-
-from monthwise.functions.arrays import head, present, total
-from monthwise.functions.months import month_start
-from monthwise.functions.numbers import finite, is_finite, significant
-from monthwise.functions.seasonal import YEAR, seasonal_changes
-from monthwise.operators.frames import add_once, summarize, summarize_levels, top_per_group
-from monthwise.operators.ranking import exact_quantile, rank_within
+from pyspark.sql import functions as F
+
+from monthwise.core.frames import add_once, aggregate_levels, top_per_group
+from monthwise.core.ranking import rank_within
+from monthwise.core.skew import join_lookup, measure
+from monthwise.functions.arrays import counting, head, present, total
+from monthwise.functions.columns import is_true
+from monthwise.functions.metrics import mae, pooled_mean, rmse
+from monthwise.functions.months import YEAR
+from monthwise.functions.numbers import finite_or_null, is_finite, significant
+from monthwise.functions.seasonal import known_changes
+from monthwise.operators.baseline import with_changes, with_origin
+from monthwise.operators.predictions import forecast_date
 from monthwise.operators.series import monthly_series, series_labels, values_in
-from monthwise.operators.skew import join_lookup, measure
-from monthwise.operators.trials import COMPLETED, latest_forecasts
-from monthwise.settings import QUANTILES, TIMELINE, Timeline
+from monthwise.operators.trials import latest_forecasts
+from monthwise.settings import COMPLETED, TIMELINE, Timeline
 
 
 def with_actuals(
@@ -30,69 +35,78 @@ def with_actuals(
     return latest_forecasts(forecasts, quantiles, timeline).join(actuals, "zip")
 
 
-def _pairs(scored: DataFrame, forecast: str = "p50") -> DataFrame:
-    """One row per month that has both an `actual` and a finite `predicted`."""
-    months = scored.selectExpr("*", "posexplode_outer(actuals) AS (position, actual)")
-    pairs = months.selectExpr("*", f"get({forecast}, position) AS predicted")
-    return pairs.where(f"actual IS NOT NULL AND {is_finite('predicted')}")
+def forecast_pairs(scored: DataFrame, forecast: str = "p50") -> DataFrame:
+    """One row per `position` with both an `actual` and a finite `predicted`, and their `error`."""
+    return (
+        scored.select("*", F.posexplode_outer("actuals").alias("position", "actual"))
+        .withColumn("predicted", F.get(forecast, "position"))
+        .where(F.isnotnull("actual") & is_finite("predicted"))
+        .withColumn("error", F.col("predicted") - F.col("actual"))
+    )
 
 
 def series_errors(scored: DataFrame) -> DataFrame:
     """Per forecast that has pairs: `misses`, its absolute errors by month, and their sums."""
-    miss = f"abs({finite('predicted')} - actual)"
-    listed = add_once(scored, misses=f"zip_with(actuals, p50, (actual, predicted) -> {miss})")
-    return listed.where("array_max(misses) IS NOT NULL").selectExpr(
-        "*",
-        f"{present('misses')} AS pairs",
-        f"{total('misses')} AS absolute",
-        f"{total('misses', 'element * element')} AS squared",
+    misses = F.zip_with(
+        "actuals", "p50", lambda actual, predicted: F.abs(finite_or_null(predicted) - actual)
     )
+    sums = {
+        "pairs": present("misses"),
+        "absolute": total("misses"),
+        "squared": total("misses", lambda miss: miss * miss),
+    }
+    has_pairs = F.array_max("misses").isNotNull()
+    return add_once(scored, misses=misses).where(has_pairs).withColumns(sums)
 
 
 def rank_trials(
     trials: DataFrame, forecasts: DataFrame, panel: DataFrame, timeline: Timeline = TIMELINE
 ) -> DataFrame:
     """Every trial with its test RMSE. Those that completed are ranked by it, best first."""
-    scores = summarize(
-        _pairs(with_actuals(forecasts, panel, timeline)),
-        ["trial_id"],
-        "count(1) AS pairs",
-        "sqrt(avg(pow(predicted - actual, 2))) AS rmse",
-    )
     shown = ["trial_id", "status", "learning_rate", "mini_batch_size", "num_cells", "epochs"]
-    scored = trials.join(scores, "trial_id", "left").selectExpr(
+    scores = (
+        forecast_pairs(with_actuals(forecasts, panel, timeline))
+        .groupBy("trial_id")
+        .agg(F.count("*").alias("pairs"), rmse("error").alias("rmse"))
+    )
+    scored = trials.join(scores, "trial_id", "left").select(
         *shown,
-        "coalesce(pairs, 0) AS pairs",
+        F.zeroifnull("pairs").alias("pairs"),
         "rmse",
-        f"{significant('rmse')} AS objective",
-        f"status <=> '{COMPLETED}' AND rmse IS NOT NULL AS competes",
+        significant("rmse").alias("objective"),
+        is_true((F.col("status") == COMPLETED) & F.isnotnull("rmse")).alias("competes"),
     )
-    return rank_within(measure(scored), ["competes"], ["objective", "trial_id"]).selectExpr(
+    trial_rank = F.when(F.col("competes"), F.col("rank").cast("int"))
+    return rank_within(measure(scored), ["competes"], ["objective", "trial_id"]).select(
         *shown,
         "pairs",
         "rmse",
-        "if(competes, int(rank), NULL) AS trial_rank",
-        "competes AND rank = 1 AS is_best",
+        trial_rank.alias("trial_rank"),
+        is_true(trial_rank == 1).alias("is_best"),
     )
 
 
-def errors_by_step(forecasts: DataFrame, panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
+def errors_by_step(
+    forecasts: DataFrame, panel: DataFrame, timeline: Timeline = TIMELINE
+) -> DataFrame:
     """Bias, MAE, RMSE and MAPE per trial and number of months ahead."""
-    errors = _pairs(with_actuals(forecasts, panel, timeline)).selectExpr(
-        "trial_id", "position + 1 AS step", "actual", "predicted - actual AS error"
-    )
-    return summarize(
-        errors,
-        ["trial_id", "step"],
-        "count(1) AS pairs",
-        "avg(error) AS bias",
-        "avg(abs(error)) AS mae",
-        "sqrt(avg(error * error)) AS rmse",
-        "avg(if(actual > 0, try_divide(abs(error), actual), NULL)) AS mape",
+    relative_error = F.when(F.col("actual") > 0, F.try_divide("error", "actual"))
+    return (
+        forecast_pairs(with_actuals(forecasts, panel, timeline))
+        .groupBy("trial_id", (F.col("position") + 1).alias("step"))
+        .agg(
+            F.count("*").alias("pairs"),
+            F.avg("error").alias("bias"),
+            mae("error").alias("mae"),
+            rmse("error").alias("rmse"),
+            mae(relative_error).alias("mape"),
+        )
     )
 
 
-def errors_by_place(forecasts: DataFrame, panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
+def errors_by_place(
+    forecasts: DataFrame, panel: DataFrame, timeline: Timeline = TIMELINE
+) -> DataFrame:
     """RMSE and MAE per trial for every city, every state and the country."""
     errors = series_errors(with_actuals(forecasts, panel, timeline))
     levels = {
@@ -100,55 +114,54 @@ def errors_by_place(forecasts: DataFrame, panel: DataFrame, timeline: Timeline =
         "state": ["trial_id", "state"],
         "country": ["trial_id"],
     }
-    return summarize_levels(
+    return aggregate_levels(
         errors.join(series_labels(panel, ["state", "city"]), "zip"),
         "geo_level",
         levels,
-        "count(1) AS zips",
-        "sum(pairs) AS pairs",
-        "sqrt(sum(squared) / sum(pairs)) AS rmse",
-        "sum(absolute) / sum(pairs) AS mae",
+        F.count("*").alias("zips"),
+        F.sum("pairs").alias("pairs"),
+        F.sqrt(pooled_mean("squared", "pairs")).alias("rmse"),
+        pooled_mean("absolute", "pairs").alias("mae"),
     ).select("trial_id", "geo_level", "state", "city", "zips", "pairs", "rmse", "mae")
 
 
-def quantile_scores(forecasts: DataFrame, panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
-    """Per trial and quantile, the weighted pinball loss and the share of actuals it covers."""
-    levels = ", ".join(f"'{name}', {share / 100}D, {name}" for name, share in QUANTILES.items())
-    lists = with_actuals(forecasts, panel, timeline, QUANTILES).selectExpr(
-        "trial_id",
-        "actuals",
-        f"stack({len(QUANTILES)}, {levels}) AS (quantile_name, level, listed)",
+def _training_scales(panel: DataFrame, timeline: Timeline) -> DataFrame:
+    """Per zip: its `actuals`, its mean yearly change in training, and its `last_known` value."""
+    origin = F.col("origin")
+    series = (
+        monthly_series(panel, last=timeline.last_forecast)
+        .transform(with_changes, YEAR)
+        .transform(with_origin, timeline.last_train)
+        .withColumn("changes", known_changes("changes", origin, origin + 1))
     )
-    loss = "greatest(level * (actual - predicted), (1 - level) * (predicted - actual))"
-    return summarize(
-        _pairs(lists, "listed"),
-        ["trial_id", "quantile_name"],
-        "count(1) AS pairs",
-        f"try_divide(2 * sum({loss}), sum(abs(actual))) AS weighted_loss",
-        "avg(int(actual <= predicted)) AS coverage",
+    scales = add_once(
+        series,
+        actuals=F.transform(counting(1, timeline.horizon), lambda at: F.get("target", origin + at)),
+        scale=F.try_divide(total("changes", F.abs), F.array_size("changes")),
+        last_known=F.try_element_at(F.array_compact(head("target", origin + 1)), F.lit(-1)),
     )
+    return scales.select("zip", "actuals", "scale", "last_known")
 
 
-def scaled_errors(forecasts: DataFrame, panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
-    """Per trial and zip: MAE, MAE over the zip's mean yearly change in training (MASE), and the
-    MAE of repeating its last training value."""
-    origin = f"({timeline.last_train} - start)"
-    history = add_once(
-        monthly_series(panel, last=timeline.last_forecast),
-        changes=seasonal_changes("target", origin, YEAR, f"{origin} + 1"),
-    ).selectExpr(
-        "zip",
-        f"transform(sequence(1, {timeline.horizon}), step -> get(target, {origin} + step)) AS actuals",
-        f"try_divide({total('changes', 'abs(element)')}, size(changes)) AS scale",
-        f"try_element_at(array_compact({head('target', f'{origin} + 1')}), -1) AS last_known",
-    )
-    return summarize(
-        _pairs(latest_forecasts(forecasts, timeline=timeline).join(history, "zip")),
-        ["trial_id", "zip"],
-        "int(count(1)) AS pairs",
-        "avg(abs(predicted - actual)) AS mae",
-        "try_divide(avg(abs(predicted - actual)), max(scale)) AS mase",
-        "avg(abs(last_known - actual)) AS naive_mae",
+def scaled_errors(
+    forecasts: DataFrame, panel: DataFrame, timeline: Timeline = TIMELINE
+) -> DataFrame:
+    """Per trial and zip: MAE, MASE, and the MAE of repeating the last training value.
+
+    MASE is the MAE over the zip's mean yearly change in training, so zips of any price compare.
+    """
+    scored = latest_forecasts(forecasts, timeline=timeline).join(
+        _training_scales(panel, timeline), "zip"
+    )
+    return (
+        forecast_pairs(scored)
+        .groupBy("trial_id", "zip")
+        .agg(
+            F.count("*").cast("int").alias("pairs"),
+            mae("error").alias("mae"),
+            F.try_divide(mae("error"), F.max("scale")).alias("mase"),
+            mae(F.col("last_known") - F.col("actual")).alias("naive_mae"),
+        )
     )
 
 
@@ -156,94 +169,40 @@ def worst_series(
     forecasts: DataFrame, panel: DataFrame, count: int = 20, timeline: Timeline = TIMELINE
 ) -> DataFrame:
     """The zips that add most to each trial's squared error, each with its worst month."""
-    errors = series_errors(with_actuals(forecasts, panel, timeline)).selectExpr(
-        "*", "int(array_position(misses, array_max(misses))) - 1 AS worst"
-    )
-    rows = summarize_levels(
-        errors,
-        "level",
-        {"series": ["trial_id", "zip"], "total": ["trial_id"]},
-        "sum(squared) AS squared_error",
-        "max(worst) AS worst",
-        "max(actuals[worst]) AS actual",
-        "max(p50[worst]) AS predicted",
+    worst = F.array_position("misses", F.array_max("misses")).cast("int") - 1
+    zips = measure(
+        series_errors(with_actuals(forecasts, panel, timeline)).select(
+            "trial_id",
+            "zip",
+            F.col("squared").alias("squared_error"),
+            forecast_date(timeline, worst).alias("worst_month"),
+            F.get("actuals", worst).alias("actual"),
+            F.get("p50", worst).alias("predicted"),
+        )
     )
-    # The trial's total rides along in first place, which spares a second pass for the shares.
-    leaders = top_per_group(rows, ["trial_id"], "level DESC, squared_error DESC, zip", count + 1)
-    trial_total = "first(squared_error) OVER (PARTITION BY trial_id ORDER BY place)"
-    return leaders.selectExpr(
+    totals = zips.frame.groupBy("trial_id").agg(F.sum("squared_error").alias("trial_total"))
+    leaders = top_per_group(zips.frame, ["trial_id"], [F.desc("squared_error"), "zip"], count)
+    return join_lookup(leaders, zips.narrowed(totals), ["trial_id"]).select(
         "trial_id",
-        "place - 1 AS place",
+        "place",
         "zip",
         "squared_error",
-        f"try_divide(squared_error, {trial_total}) AS error_share",
-        f"{month_start(f'{timeline.first_forecast} + worst')} AS worst_month",
+        F.try_divide("squared_error", "trial_total").alias("error_share"),
+        "worst_month",
         "actual",
         "predicted",
-    ).where("place > 0")
+    )
 
 
 def city_means(forecasts: DataFrame, panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
     """Per trial, city and month, the mean forecast and the mean actual of the same zips."""
-    places = series_labels(panel, ["state", "city"]).where("state IS NOT NULL AND city IS NOT NULL")
-    means = summarize(
-        _pairs(with_actuals(forecasts, panel, timeline).join(places, "zip")),
-        ["trial_id", "state", "city", "position"],
-        "count(1) AS zips",
-        "avg(actual) AS mean_actual",
-        "avg(predicted) AS mean_predicted",
-    )
-    month_of = f"{month_start(f'{timeline.first_forecast} + position')} AS month_of"
-    return means.selectExpr("trial_id", "state", "city", month_of, "zips", "mean_actual", "mean_predicted")
-
-
-def calibrate_intervals(
-    forecasts: DataFrame,
-    panel: DataFrame,
-    coverage_percent: int = 80,
-    fit_months: int = YEAR,
-    timeline: Timeline = TIMELINE,
-) -> DataFrame:
-    """Split conformal calibration: how far each trial's p10 to p90 interval must be stretched to
-    reach the wanted coverage in the first months, and what that achieves in the later ones."""
-    months = with_actuals(forecasts, panel, timeline, ["p10", "p90"]).selectExpr(
-        "trial_id", "posexplode(arrays_zip(actuals, p10, p90)) AS (position, month)"
-    )
-    usable = f"actuals IS NOT NULL AND {is_finite('p10')} AND {is_finite('p90')} AND p10 < p90"
-    cases = measure(
-        months.select("trial_id", "position", "month.*")
-        .where(usable)
-        .selectExpr(
-            "trial_id",
-            f"position < {fit_months} AS fits",
-            "abs(2 * actuals - (p10 + p90)) / (p90 - p10) AS score",
-            "actuals >= p10 AND actuals <= p90 AS covered",
+    places = series_labels(panel, ["state", "city"]).dropna()
+    return (
+        forecast_pairs(with_actuals(forecasts, panel, timeline).join(places, "zip"))
+        .groupBy("trial_id", "state", "city", forecast_date(timeline).alias("month_of"))
+        .agg(
+            F.count("*").alias("zips"),
+            F.avg("actual").alias("mean_actual"),
+            F.avg("predicted").alias("mean_predicted"),
         )
     )
-    fitting = cases.narrowed(cases.frame.where("fits"))
-    stretches = measure(exact_quantile(fitting, ["trial_id"], "score", coverage_percent))
-    return summarize(
-        join_lookup(cases.frame, stretches, ["trial_id"], "inner"),
-        ["trial_id"],
-        "count_if(fits) AS fit_cases",
-        "max(quantile) AS stretch",
-        "count_if(NOT fits) AS test_cases",
-        "avg(int(covered)) FILTER (WHERE NOT fits) AS coverage_before",
-        "avg(int(score <= quantile)) FILTER (WHERE NOT fits) AS coverage_after",
-    )
-
-
-def top_growth(
-    forecasts: DataFrame, panel: DataFrame, count: int = 10, timeline: Timeline = TIMELINE
-) -> DataFrame:
-    """Per trial and state, the zips forecast to grow most from the cut-off to the horizon's end."""
-    bases = values_in(panel, [timeline.last_train], positive=True)
-    states = series_labels(panel, ["state"]).where("state IS NOT NULL")
-    ends = latest_forecasts(forecasts, timeline=timeline).selectExpr(
-        "trial_id", "zip", f"get(p50, {timeline.horizon - 1}) AS predicted"
-    )
-    growth = ends.where(is_finite("predicted")).join(bases.join(states, "zip"), "zip").selectExpr(
-        "* EXCEPT (target)", "target[0] AS base_value", "predicted / target[0] AS growth_factor"
-    )
-    leaders = top_per_group(growth, ["trial_id", "state"], "growth_factor DESC, zip", count)
-    return leaders.select("trial_id", "state", "place", "zip", "base_value", "predicted", "growth_factor")

@@ -7,39 +7,67 @@ task, so trying more of them adds no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from monthwise.core.frames import constant_rows, union_all
+from monthwise.functions.arrays import constant_list
+from monthwise.functions.columns import ColumnOrInt
+from monthwise.functions.metrics import pooled_mean, rmse, squared_sum
+from monthwise.functions.months import YEAR
 from monthwise.functions.numbers import significant
-from monthwise.functions.seasonal import YEAR, seasonal_base
-from monthwise.operators.baseline import with_shifts, with_steps
-from monthwise.operators.frames import summarize, union_all
+from monthwise.functions.seasonal import seasonal_base
+from monthwise.operators.baseline import with_changes, with_origin, with_shifts, with_steps
 from monthwise.operators.series import monthly_series, series_of_every_zip
 from monthwise.settings import TIMELINE, Timeline
 
 SEASONS = (1, 3, 6, 12)
 CONTEXTS = (36, 72, 145)
 
-_ERROR_SUMS = ("count(error) AS pairs", "sum(error * error) AS squared")
-_POOLED = ("coalesce(sum(pairs), 0) AS pairs", "sqrt(try_divide(sum(squared), sum(pairs))) AS rmse")
 
+def _for_each(rows: DataFrame, name: str, values: Sequence[int]) -> DataFrame:
+    return rows.withColumn(name, F.explode(constant_list(values, "int")))
 
-def _errors(runs: DataFrame, season: str | int, context: str | int, timeline: Timeline) -> DataFrame:
-    """Per run (a series with an `origin`) and `step`, the median forecast's `error`, or null."""
-    steps = with_steps(with_shifts(runs, season, context, drift=50), timeline)
-    base = seasonal_base("target", "origin", season, "step")
-    return steps.selectExpr("*", f"{base} + drift - get(target, origin + step) AS error")
+
+def _errors(
+    runs: DataFrame, season: ColumnOrInt, context: ColumnOrInt, timeline: Timeline
+) -> DataFrame:
+    """Per run (a series with `changes` and an `origin`) and `step`, the median's `error`."""
+    predicted = seasonal_base("target", "origin", season, "step") + F.col("drift")
+    actual = F.get("target", F.col("origin") + F.col("step"))
+    steps = with_steps(with_shifts(runs, context, drift=50), timeline)
+    return steps.withColumn("error", predicted - actual)
+
+
+def _error_sums() -> list[Column]:
+    return [F.count("error").alias("pairs"), squared_sum("error").alias("squared")]
+
+
+def _pooled_scores() -> list[Column]:
+    return [
+        F.zeroifnull(F.sum("pairs")).alias("pairs"),
+        F.sqrt(pooled_mean("squared", "pairs")).alias("rmse"),
+    ]
 
 
-def rmse_by_series(panel: DataFrame, timeline: Timeline = TIMELINE, season: int = YEAR) -> DataFrame:
+def rmse_by_series(
+    panel: DataFrame, timeline: Timeline = TIMELINE, season: int = YEAR
+) -> DataFrame:
     """RMSE over the validation months for every zip (scope `series`) and pooled (scope `all`)."""
-    series = series_of_every_zip(panel, timeline.first_context - season, timeline.last_forecast)
-    runs = series.selectExpr("*", f"{timeline.last_train} - start AS origin")
-    sums = summarize(_errors(runs, season, timeline.context, timeline), ["zip"], *_ERROR_SUMS)
-    scoped = sums.selectExpr("stack(2, 'series', zip, 'all', NULL) AS (scope, zip)", "pairs", "squared")
-    always = panel.sparkSession.sql("SELECT 'all' AS scope")
-    return summarize(union_all([scoped, always]), ["scope", "zip"], *_POOLED)
+    sums = (
+        series_of_every_zip(panel, timeline.first_context - season, timeline.last_forecast)
+        .transform(with_changes, season)
+        .transform(with_origin, timeline.last_train)
+        .transform(_errors, season, timeline.context, timeline)
+        .groupBy("zip")
+        .agg(*_error_sums())
+    )
+    # Each zip counts for itself and, under a null zip, for the total, which always has a row.
+    twice = sums.withColumn("zip", F.explode(F.array("zip", F.lit(None))))
+    blank = constant_rows(panel.sparkSession, [{"zip": None}], "zip string")
+    scores = union_all([twice, blank]).groupBy("zip").agg(*_pooled_scores())
+    return scores.select(F.nvl2("zip", F.lit("series"), F.lit("all")).alias("scope"), "*")
 
 
 def grid_search(
@@ -49,66 +77,76 @@ def grid_search(
     timeline: Timeline = TIMELINE,
 ) -> DataFrame:
     """Pooled RMSE for every season and context length. Ties for best go to the smaller ones."""
-    setting = ["season", "context_length"]
-    listed = ", ".join(f"({season}, {context})" for season, context in product(seasons, contexts))
-    grid = f"inline(array({listed})) AS (season, context_length)"
+    season, context = F.col("season"), F.col("context_length")
     first = timeline.last_train - max(contexts) - max(seasons) + 1
-    series = monthly_series(panel, first, timeline.last_forecast)
-    runs = series.selectExpr("target", f"{timeline.last_train} - start AS origin", grid)
-    sums = summarize(_errors(runs, *setting, timeline), setting, *_ERROR_SUMS)
-    scores = summarize(union_all([sums, panel.sparkSession.sql(f"SELECT {grid}")]), setting, *_POOLED)
-    # From here on there is one row per setting.
-    table = scores.selectExpr(
-        "collect_list(struct(*)) AS scores",
-        f"""min(struct({significant("rmse")}, season, context_length))
-            FILTER (WHERE rmse IS NOT NULL) AS best""",
-    )
-    return table.selectExpr("inline(scores)", "best").selectExpr(
-        "* EXCEPT (best)",
-        "season <=> best.season AND context_length <=> best.context_length AS is_best",
+    sums = (
+        monthly_series(panel, first, timeline.last_forecast)
+        .transform(with_origin, timeline.last_train)
+        .transform(_for_each, "season", seasons)
+        .transform(with_changes, season)
+        .transform(_for_each, "context_length", contexts)
+        .transform(_errors, season, context, timeline)
+        .groupBy(season, context)
+        .agg(*_error_sums())
     )
+    settings = ({"season": m, "context_length": n} for m in seasons for n in contexts)
+    grid = constant_rows(panel.sparkSession, settings, "season int, context_length int")
+    scores = union_all([sums, grid]).groupBy(season, context).agg(*_pooled_scores())
+    # From here on there is one row per setting.
+    merit = F.when(F.isnotnull("rmse"), F.struct(significant("rmse"), season, context))
+    table = scores.agg(F.collect_list(F.struct("*")).alias("scores"), F.min(merit).alias("best"))
+    is_best = F.equal_null(season, "best.season") & F.equal_null(context, "best.context_length")
+    return table.select(F.inline("scores"), "best").withColumn("is_best", is_best).drop("best")
 
 
 def best_seasons(
     panel: DataFrame, seasons: Sequence[int] = SEASONS, timeline: Timeline = TIMELINE
 ) -> DataFrame:
     """Choose each zip's season on the last horizon before the cut-off, and test it on the next."""
+    season, cutoff = F.col("season"), F.col("cutoff")
+    selection_error = F.when(cutoff < timeline.last_train, F.col("error"))
+    test_error = F.when(cutoff == timeline.last_train, F.col("error"))
+    cutoffs = [timeline.last_train - timeline.horizon, timeline.last_train]
     first = timeline.first_context - timeline.horizon - max(seasons)
-    listed = ", ".join(f"({season}, {test})" for season, test in product(seasons, (False, True)))
-    runs = (
+    scores = (
         monthly_series(panel, first, timeline.last_forecast)
-        .selectExpr("*", f"inline(array({listed})) AS (season, is_test)")
-        .selectExpr("*", f"{timeline.last_train} - if(is_test, 0, {timeline.horizon}) - start AS origin")
+        .transform(_for_each, "season", seasons)
+        .transform(with_changes, season)
+        .transform(_for_each, "cutoff", cutoffs)
+        .transform(with_origin, cutoff)
+        .transform(_errors, season, timeline.context, timeline)
+        .groupBy("zip", season)
+        .agg(
+            rmse(selection_error).alias("selection_rmse"),
+            F.count(test_error).cast("int").alias("test_pairs"),
+            rmse(test_error).alias("test_rmse"),
+        )
     )
-    scores = summarize(
-        _errors(runs, "season", timeline.context, timeline),
-        ["zip", "season"],
-        "sqrt(avg(error * error) FILTER (WHERE NOT is_test)) AS selection_rmse",
-        "int(count(error) FILTER (WHERE is_test)) AS test_pairs",
-        "sqrt(avg(error * error) FILTER (WHERE is_test)) AS test_rmse",
+    outcome = F.struct(season, "selection_rmse", "test_pairs", "test_rmse")
+    return (
+        scores.where(F.isnotnull("selection_rmse"))
+        .groupBy("zip")
+        .agg(F.min_by(outcome, F.struct("selection_rmse", season)).alias("best"))
+        .select("zip", "best.*")
     )
-    outcome = "struct(season, selection_rmse, test_pairs, test_rmse)"
-    choice = f"min_by({outcome}, struct(selection_rmse, season)) AS best"
-    chosen = summarize(scores.where("selection_rmse IS NOT NULL"), ["zip"], choice)
-    return chosen.select("zip", "best.*")
 
 
 def rolling_origins(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
     """Pooled errors of forecasts made at every December, by cut-off year and years ahead."""
-    years = "sequence(start div 12, (start + size(target) - 1) div 12)"
-    runs = (
+    start, last_position = F.col("start"), F.array_size("target") - 1
+    years = F.sequence(F.floor(start / YEAR), F.floor((start + last_position) / YEAR))
+    years_ahead = F.ceil(F.col("step") / YEAR).cast("int")
+    by_zip = (
         monthly_series(panel)
-        .selectExpr("*", f"explode(cast({years} AS array<int>)) AS cutoff_year")
-        .selectExpr("*", "cutoff_year * 12 + 11 - start AS origin")
-        .where(f"origin >= {YEAR} AND origin < size(target) - 1")
+        .transform(with_changes, YEAR)
+        .withColumn("cutoff_year", F.explode(years.cast("array<int>")))
+        .transform(with_origin, (F.col("cutoff_year") + 1) * YEAR - 1)
+        .where((F.col("origin") >= YEAR) & (F.col("origin") < last_position))
+        .transform(_errors, YEAR, timeline.context, timeline)
+        .where(F.isnotnull("error"))
+        .groupBy("zip", "cutoff_year", years_ahead.alias("years_ahead"))
+        .agg(*_error_sums(), F.sum(F.abs("error")).alias("absolute"))
     )
-    errors = _errors(runs, YEAR, timeline.context, timeline)
-    key = ["cutoff_year", "years_ahead"]
-    by_zip = summarize(
-        errors.selectExpr("*", "int((step + 11) div 12) AS years_ahead"),
-        ["zip", *key],
-        *_ERROR_SUMS,
-        "sum(abs(error)) AS absolute",
+    return by_zip.groupBy("cutoff_year", "years_ahead").agg(
+        F.count("*").alias("zips"), *_pooled_scores(), pooled_mean("absolute", "pairs").alias("mae")
     )
-    mae = "sum(absolute) / sum(pairs) AS mae"
-    return summarize(by_zip.where("pairs > 0"), key, "count(1) AS zips", *_POOLED, mae)

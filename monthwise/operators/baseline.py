@@ -2,50 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from monthwise.functions.arrays import length, present, sorted_quantile
-from monthwise.functions.months import is_month, month_label, month_number, month_start
-from monthwise.functions.numbers import finite
-from monthwise.functions.seasonal import YEAR, seasonal_base, seasonal_changes, seasonal_path
-from monthwise.operators.frames import summarize
-from monthwise.operators.ranking import exact_quantile
-from monthwise.operators.series import (
-    monthly_series,
-    observed_elements,
-    series_labels,
-    series_of_every_zip,
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from monthwise.core.ranking import exact_quantile
+from monthwise.core.skew import join_lookup, measure
+from monthwise.functions.arrays import counting, length, sorted_quantile
+from monthwise.functions.columns import ColumnOrInt
+from monthwise.functions.months import YEAR, month_label, month_or_null, month_start
+from monthwise.functions.numbers import finite_or_null
+from monthwise.functions.seasonal import (
+    known_changes,
+    seasonal_base,
+    seasonal_changes,
+    seasonal_path,
 )
-from monthwise.operators.skew import join_lookup, measure
+from monthwise.operators.series import observations, series_labels, series_of_every_zip
 from monthwise.settings import QUANTILES, TIMELINE, Timeline
 
 
-def with_shifts(
-    series: DataFrame, season: str | int, context: str | int, **percents: int
-) -> DataFrame:
-    """Add named quantiles of the seasonal changes of `target` up to position `origin`."""
-    changes = f"sort_array({seasonal_changes('target', 'origin', season, context)}) AS changes"
-    shifts = (f"{sorted_quantile('changes', share)} AS {name}" for name, share in percents.items())
-    return series.selectExpr("*", changes).selectExpr("* EXCEPT (changes)", *shifts)
+def with_changes(series: DataFrame, season: ColumnOrInt) -> DataFrame:
+    """Add `changes`, the seasonal changes of the whole `target`."""
+    return series.withColumn("changes", seasonal_changes("target", season))
+
+
+def with_origin(series: DataFrame, cutoff: ColumnOrInt) -> DataFrame:
+    """Add `origin`, the position of the cut-off month in the series."""
+    return series.withColumn("origin", cutoff - F.col("start"))
+
+
+def with_shifts(series: DataFrame, context: ColumnOrInt, **percents: int) -> DataFrame:
+    """Add named quantiles of the `changes` in the `context` months up to the `origin`."""
+    shifts = {name: sorted_quantile("recent", percent) for name, percent in percents.items()}
+    recent = F.sort_array(known_changes("changes", "origin", context))
+    return series.withColumn("recent", recent).withColumns(shifts).drop("recent")
 
 
 def with_steps(series: DataFrame, timeline: Timeline) -> DataFrame:
     """Repeat each row for every `step` of the horizon, from 1."""
-    return series.selectExpr("*", f"explode(sequence(1, {timeline.horizon})) AS step")
+    return series.withColumn("step", F.explode(counting(1, timeline.horizon)))
+
+
+def step_date(timeline: Timeline) -> Column:
+    """The first day of the month that lies `step` months after the cut-off."""
+    return month_start(F.col("step") + timeline.last_train)
 
 
 def seasonal_forecast(
     panel: DataFrame, timeline: Timeline = TIMELINE, season: int = YEAR
 ) -> DataFrame:
     """Dated baseline quantiles for every zip of the panel, null where its history gives none."""
-    series = series_of_every_zip(panel, timeline.first_context - season, timeline.last_train)
-    series = series.selectExpr("*", f"{timeline.last_train} - start AS origin")
     base = seasonal_base("target", "origin", season, "step")
-    shifted = with_shifts(series, season, timeline.context, **QUANTILES)
-    return with_steps(shifted, timeline).selectExpr(
-        "zip",
-        f"{month_start(f'{timeline.last_train} + step')} AS month_of",
-        *(f"{base} + {name} AS {name}" for name in QUANTILES),
+    return (
+        series_of_every_zip(panel, timeline.first_context - season, timeline.last_train)
+        .transform(with_changes, season)
+        .transform(with_origin, timeline.last_train)
+        .transform(with_shifts, timeline.context, **QUANTILES)
+        .transform(with_steps, timeline)
+        .select(
+            "zip",
+            step_date(timeline).alias("month_of"),
+            *((base + F.col(name)).alias(name) for name in QUANTILES),
+        )
     )
 
 
@@ -53,66 +71,87 @@ def score_records(
     records: DataFrame, timeline: Timeline = TIMELINE, season: int = YEAR
 ) -> DataFrame:
     """Baseline quantile lists for the months after each record's own end. Nothing is shuffled."""
-    after_end = month_label(f"{month_number('start_month')} + {length('target')}")
-    series = records.selectExpr(
-        "record_id",
-        "zip",
-        f"if({is_month('start_month')}, {after_end}, NULL) AS forecast_start",
-        f"{length('target')} - 1 AS origin",
-        f"transform(target, element -> {finite('element')}) AS target",
-    )
     paths = (
-        f"{seasonal_path('target', 'origin', name, timeline.horizon, season)} AS {name}"
+        seasonal_path("target", "origin", season, name, timeline.horizon).alias(name)
         for name in QUANTILES
     )
-    shifted = with_shifts(series, season, timeline.context, **QUANTILES)
-    return shifted.selectExpr("record_id", "zip", "forecast_start", *paths)
+    return (
+        records.select(
+            "record_id",
+            "zip",
+            month_label(month_or_null("start_month") + length("target")).alias("forecast_start"),
+            (length("target") - 1).alias("origin"),
+            F.transform("target", finite_or_null).alias("target"),
+        )
+        .transform(with_changes, season)
+        .transform(with_shifts, timeline.context, **QUANTILES)
+        .select("record_id", "zip", "forecast_start", *paths)
+    )
+
+
+def straight_path(level: str, slope: str, timeline: Timeline) -> Column:
+    """A list with the level plus one more slope for every step of the horizon."""
+    steps = counting(1, timeline.horizon)
+    return F.transform(steps, lambda step: F.col(level) + F.col(slope) * step)
 
 
 def trend_forecast(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
     """Each zip's least-squares line over the context window, extended over the horizon."""
-    series = monthly_series(panel, timeline.first_context, timeline.last_train)
-    since_cutoff = f"start + position - {timeline.last_train}"
-    lines = summarize(
-        observed_elements(series),
-        ["zip"],
-        "int(count(1)) AS months",
-        f"regr_slope(value, {since_cutoff}) AS slope",
-        f"regr_intercept(value, {since_cutoff}) AS intercept",
+    since_cutoff = F.col("month") - timeline.last_train
+    return (
+        observations(panel, timeline.first_context, timeline.last_train)
+        .groupBy("zip")
+        .agg(
+            F.count("*").cast("int").alias("months"),
+            F.regr_slope("value", since_cutoff).alias("slope"),
+            F.regr_intercept("value", since_cutoff).alias("intercept"),
+        )
+        .where(F.col("months") >= 2)
+        .withColumn("forecast", straight_path("intercept", "slope", timeline))
+    )
+
+
+def _last_year_of_training(panel: DataFrame, timeline: Timeline) -> DataFrame:
+    """Per zip: its `state`, whether it `is_long`, its growth `factor`, and its last value."""
+    cutoff, month = timeline.last_train, F.col("month")
+
+    def value_in(wanted: int) -> Column:
+        return F.max(F.when(month == wanted, F.col("value")))
+
+    return (
+        observations(panel, last=cutoff, positive=True)
+        .groupBy("zip")
+        .agg(
+            (F.count("*") >= timeline.context).alias("is_long"),
+            (value_in(cutoff) / value_in(cutoff - YEAR)).alias("factor"),
+            F.max_by("value", month).alias("last_value"),
+            (cutoff - F.max(month)).alias("age"),
+        )
+        .join(series_labels(panel, ["state"], cutoff), "zip")
     )
-    path = f"transform(sequence(1, {timeline.horizon}), step -> intercept + slope * step)"
-    return lines.where("months >= 2").selectExpr("*", f"{path} AS forecast")
 
 
 def borrowed_growth_forecast(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
-    """Forecast zips with less than a full context by the last yearly growth of longer series:
-    the median in their state, else in the country, else none."""
-    cutoff = timeline.last_train
-    series = monthly_series(panel, last=cutoff, positive=True)
-    zips = measure(
-        series.join(series_labels(panel, ["state"], cutoff), "zip").selectExpr(
+    """Forecast zips with less than a full context by the last yearly growth of longer series.
+
+    That is the median growth in their state, else the median in the country, else none.
+    """
+    zips = measure(_last_year_of_training(panel, timeline))
+    lenders = zips.narrowed(zips.frame.where(F.col("is_long") & F.isnotnull("factor")))
+    states = exact_quantile(lenders, ["state"], "factor", 50).where(F.isnotnull("state"))
+    country = exact_quantile(lenders, ["is_long"], "factor", 50).select("quantile").scalar()
+    basis = F.when(F.isnotnull("quantile"), "state").when(F.isnotnull("country"), "country")
+    factor = F.coalesce("quantile", "country", F.lit(1.0))
+    years = (F.col("age") + F.col("step")) / YEAR
+    return (
+        join_lookup(zips.frame.where(~F.col("is_long")), lenders.narrowed(states), ["state"])
+        .withColumn("country", country)
+        .transform(with_steps, timeline)
+        .select(
             "zip",
-            "state",
-            f"{present('target')} >= {timeline.context} AS is_long",
-            f"get(target, {cutoff} - start) / get(target, {cutoff - YEAR} - start) AS factor",
-            "element_at(target, -1) AS last_value",
-            f"{cutoff + 1} - start - size(target) AS age",
+            step_date(timeline).alias("month_of"),
+            basis.otherwise("flat").alias("basis"),
+            factor.alias("yearly_factor"),
+            (F.col("last_value") * F.pow(factor, years)).alias("predicted"),
         )
     )
-    lenders = zips.frame.where("is_long AND factor IS NOT NULL")
-    everywhere = zips.narrowed(lenders.selectExpr("factor", "is_long AS pool"))
-    country = exact_quantile(everywhere, ["pool"], "factor", 50).select("quantile").scalar()
-    states = exact_quantile(zips.narrowed(lenders.where("state IS NOT NULL")), ["state"], "factor", 50)
-    borrowers = join_lookup(zips.frame.where("NOT is_long"), zips.narrowed(states), ["state"])
-    grown = borrowers.withColumn("country", country).selectExpr(
-        "*",
-        "if(quantile IS NULL, if(country IS NULL, 'flat', 'country'), 'state') AS basis",
-        "coalesce(quantile, country, 1D) AS yearly_factor",
-    )
-    return with_steps(grown, timeline).selectExpr(
-        "zip",
-        f"{month_start(f'{cutoff} + step')} AS month_of",
-        "basis",
-        "yearly_factor",
-        f"last_value * pow(yearly_factor, (age + step) / {YEAR}) AS predicted",
-    )

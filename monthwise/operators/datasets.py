@@ -9,14 +9,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from monthwise.core.execution import checkpoint
+from monthwise.core.frames import require_columns
+from monthwise.core.skew import join_lookup, measure
 from monthwise.functions.arrays import head, padded
+from monthwise.functions.columns import ColumnOrName, as_column, named, quoted
 from monthwise.functions.months import CADENCES, format_month, month_label
-from monthwise.functions.numbers import finite, is_finite
-from monthwise.functions.text import quoted
+from monthwise.functions.numbers import finite_or_null, is_finite
 from monthwise.operators.calendar import holiday_list
-from monthwise.operators.categories import CategoryIndex, index_column, label_combinations
-from monthwise.operators.frames import require_columns, summarize
+from monthwise.operators.categories import CategoryIndex, index_column, train_and_full_index
+from monthwise.operators.profiling import panel_digest, split_name, train_rows
 from monthwise.operators.series import (
     dense_series,
     keyed_rows,
@@ -24,133 +28,126 @@ from monthwise.operators.series import (
     series_with_features,
     valued_rows,
 )
-from monthwise.operators.skew import join_lookup
 from monthwise.settings import PANEL, TIMELINE, PanelSpec, Timeline
-from monthwise.sources.storage import checkpoint
 
+Channels = dict[str, DataFrame]
 
-def _array(elements: Iterable[str]) -> str:
-    return f"array({', '.join(elements)})"
 
+def label_digest(panel: DataFrame, timeline: Timeline) -> DataFrame:
+    """The part of the panel's digest that codes and series starts are made from."""
+    digest = panel_digest(panel, PANEL.categories, timeline)
+    return digest.select("zip", *PANEL.categories, "is_train", "row_count", "first_month")
 
-def _series_codes(
-    combinations: DataFrame, index: CategoryIndex, name: str, used: str = "true"
-) -> DataFrame:
-    """Per zip, the least code of each category over the label combinations that are `used`."""
-    least = _array(f"min({index_column(category)})" for category in index.sizes)
-    return summarize(index.apply(combinations.where(used)), ["zip"], f"{least} AS {name}")
+
+def _series_codes(digest: DataFrame, index: CategoryIndex, name: str) -> DataFrame:
+    """Per zip, a list with the least code of each category among its rows."""
+    least = F.array(*(F.min(named(index_column(category))) for category in index.sizes))
+    return index.apply(digest).groupBy("zip").agg(least.cast("array<int>").alias(name))
 
 
-def _records(series: DataFrame, target: str, cat: str, features: Iterable[str]) -> DataFrame:
-    return series.selectExpr(
+def _records(
+    series: DataFrame, target: ColumnOrName, cat: str, features: Iterable[ColumnOrName]
+) -> DataFrame:
+    return series.select(
         "zip",
-        f"{month_label('start')} AS start",
-        f"{target} AS target",
-        f"{cat} AS cat",
-        f"cast({_array(features)} AS array<array<double>>) AS dynamic_feat",
+        month_label("start").alias("start"),
+        as_column(target).alias("target"),
+        F.col(cat).alias("cat"),
+        F.array(*features).cast("array<array<double>>").alias("dynamic_feat"),
     )
 
 
-def encode_rows(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
-    """Panel rows with their series' start, their split, their labels' training codes, and a
-    target that is hidden after the cut-off."""
-    combinations = label_combinations(panel, ["zip", *PANEL.categories], timeline)
-    index = CategoryIndex.fit(combinations.frame, PANEL.categories, "train_rows")
-    mindate = f"{month_label('min(first_month)')} AS mindate"
-    starts = combinations.narrowed(summarize(combinations.frame, ["zip"], mindate))
-    in_training = f"month <= {timeline.last_train}"
-    return index.apply(join_lookup(keyed_rows(panel), starts, ["zip"])).selectExpr(
+def encode_rows(
+    panel: DataFrame, timeline: Timeline = TIMELINE, index: CategoryIndex | None = None
+) -> DataFrame:
+    """Panel rows with series start, split, category codes and a target hidden after the cut-off.
+
+    The codes come from a saved `index`, or else from one fitted on the training rows.
+    """
+    digest = measure(label_digest(panel, timeline))
+    index = index or CategoryIndex.fit(digest.frame, PANEL.categories, train_rows())
+    starts = digest.frame.groupBy("zip").agg(month_label(F.min("first_month")).alias("mindate"))
+    is_train = F.col("year_month") <= format_month(timeline.last_train)
+    return index.apply(join_lookup(keyed_rows(panel), digest.narrowed(starts), ["zip"])).select(
         "zip",
         "year_month",
         "mindate",
-        f"if({in_training}, 'train', 'validation') AS split_name",
-        f"if({in_training}, {finite('median_value')}, NULL) AS target",
+        split_name(is_train).alias("split_name"),
+        F.when(is_train, finite_or_null("median_value")).alias("target"),
         *PANEL.features,
-        *map(index_column, PANEL.categories),
+        *map(index_column, index.sizes),
     )
 
 
 def packed_datasets(
-    panel: DataFrame, spec: PanelSpec = PANEL, timeline: Timeline = TIMELINE
-) -> dict[str, DataFrame]:
-    """Records by channel whose lists skip the months that have no value.
-
-    `start` is the series' first row, valued or not, and labels are numbered separately for
-    `train` and for the other channels. Positions are therefore not months, and the codes of two
-    channels can differ; `aligned_datasets` has neither drawback.
+    panel: DataFrame, digest: DataFrame, spec: PanelSpec = PANEL, timeline: Timeline = TIMELINE
+) -> Channels:
+    """Records whose lists skip the months that have no value, from a standardized panel.
+
+    `digest` is its `panel_digest` by the spec's categories. `start` is the series' first row,
+    valued or not, and labels are numbered separately for `train` and for the other channels.
+    Positions are therefore not months, and the codes of two channels can differ;
+    `aligned_datasets` has neither drawback.
     """
-    panel = spec.standardize(panel)
-    combinations = label_combinations(panel, ["zip", *spec.categories], timeline).frame
-    train_index = CategoryIndex.fit(combinations, spec.categories, "train_rows")
-    full_index = CategoryIndex.fit(combinations, spec.categories, "all_rows")
+    train_index, full_index = train_and_full_index(digest, spec.categories)
     series = checkpoint(
         series_with_features(panel, spec.features)
-        .join(_series_codes(combinations, full_index, "full_cat"), "zip")
-        .join(_series_codes(combinations, train_index, "train_cat", "train_rows > 0"), "zip", "left")
+        .join(_series_codes(digest, full_index, "full_cat"), "zip")
+        .join(_series_codes(digest.where("is_train"), train_index, "train_cat"), "zip", "left")
     )
-
-    def whole(name: str) -> str:
-        return f"array_compact({quoted(name)})"
-
-    def until_cutoff(name: str) -> str:
-        return f"array_compact({head(quoted(name), f'{timeline.first_forecast} - start')})"
-
-    started = series.where(f"start <= {timeline.last_train}")
-    known = until_cutoff("target")
+    train_months = timeline.first_forecast - F.col("start")
+    lists = [quoted(name) for name in ("target", *spec.features)]
+    target, *features = (F.array_compact(name) for name in lists)
+    train_target, *train_features = (F.array_compact(head(name, train_months)) for name in lists)
+    started = series.where(train_months > 0)
     return {
-        "train": _records(started, known, "train_cat", map(until_cutoff, spec.features)),
-        "test": _records(series, whole("target"), "full_cat", map(whole, spec.features)),
-        "batch": _records(series, known, "full_cat", map(whole, spec.features)),
+        "train": _records(started, train_target, "train_cat", train_features),
+        "test": _records(series, target, "full_cat", features),
+        "batch": _records(series, train_target, "full_cat", features),
     }
 
 
 def aligned_datasets(
     panel: DataFrame, holidays: DataFrame, timeline: Timeline = TIMELINE
-) -> dict[str, DataFrame]:
-    """Records by channel in which list position equals month.
+) -> Channels:
+    """Records in which list position equals month.
 
     A series starts at its first observation, gaps hold null, the feature comes from the calendar,
     and all channels share one index fitted on the training rows.
     """
-    cutoff, end = timeline.last_train, timeline.last_forecast
-    combinations = label_combinations(panel, ["zip", *PANEL.categories], timeline).frame
-    index = CategoryIndex.fit(combinations, PANEL.categories, "train_rows")
-    coded = monthly_series(panel, last=end).join(_series_codes(combinations, index, "cat"), "zip")
+    digest = checkpoint(label_digest(panel, timeline))
+    index = CategoryIndex.fit(digest, PANEL.categories, train_rows())
+    start, end = F.col("start"), timeline.last_forecast
+    all_months, train_months = end + 1 - start, timeline.first_forecast - start
     series = checkpoint(
-        coded.withColumn("calendar", holiday_list(holidays, 0, end)).selectExpr(
-            "zip",
-            "start",
-            "cat",
-            f"{padded('target', f'{end + 1} - start')} AS target",
-            f"slice(calendar, start + 1, {end + 1} - start) AS feature",
-        )
+        monthly_series(panel, last=end)
+        .join(_series_codes(digest, index, "cat"), "zip")
+        .withColumn("target", padded("target", all_months))
+        .withColumn("feature", F.slice(holiday_list(holidays, 0, end), start + 1, all_months))
     )
-    started = series.where(f"start <= {cutoff}")
-    months = f"{cutoff + 1} - start"
+    started, train_target = series.where(train_months > 0), head("target", train_months)
     return {
-        "train": _records(started, head("target", months), "cat", [head("feature", months)]),
+        "train": _records(started, train_target, "cat", [head("feature", train_months)]),
         "test": _records(series, "target", "cat", ["feature"]),
-        "batch": _records(started, head("target", months), "cat", ["feature"]),
+        "batch": _records(started, train_target, "cat", ["feature"]),
     }
 
 
 def latest_observed_month(panel: DataFrame) -> int | None:
     """The last month in which any zip has a value."""
-    return valued_rows(panel).selectExpr("max(month)").first()[0]
+    return valued_rows(panel).select(F.max("month")).first()[0]
 
 
 def future_records(panel: DataFrame, holidays: DataFrame, timeline: Timeline) -> DataFrame:
     """Each series' last context window before the cut-off, with the feature a horizon longer."""
-    first = max(timeline.first_context, 0)
-    series = monthly_series(panel, first, timeline.last_train)
-    calendar = holiday_list(holidays, first, timeline.last_forecast)
-    feature = f"slice(calendar, start - {first} + 1, {timeline.last_forecast + 1} - start)"
-    return series.withColumn("calendar", calendar).selectExpr(
+    start, first, end = F.col("start"), max(timeline.first_context, 0), timeline.last_forecast
+    feature = F.slice(holiday_list(holidays, first, end), start - first + 1, end + 1 - start)
+    return monthly_series(panel, first, timeline.last_train).select(
         "zip",
-        f"{month_label('start')} AS start",
-        f"'{format_month(timeline.first_forecast)}' AS forecast_start",
-        f"{padded('target', f'{timeline.first_forecast} - start')} AS target",
-        f"array({feature}) AS dynamic_feat",
+        month_label(start).alias("start"),
+        F.lit(format_month(timeline.first_forecast)).alias("forecast_start"),
+        padded("target", timeline.first_forecast - start).alias("target"),
+        F.array(feature).alias("dynamic_feat"),
     )
 
 
@@ -171,17 +168,22 @@ def event_series(
     if cadence not in CADENCES:
         raise ValueError(f"cadence must be one of {', '.join(CADENCES)}")
     period, first_day = CADENCES[cadence]
-    key, value = list(map(quoted, series)), f"double({quoted(target)})"
-    complete = [f"{name} IS NOT NULL" for name in (*key, quoted(time))]
-    cells = events.where(" AND ".join([*complete, is_finite(value)])).selectExpr(
-        *key, f"{period.format(f'date({quoted(time)})')} AS period", f"{value} AS target"
+    key = [quoted(name) for name in series]
+    usable = is_finite(named(target))
+    for name in (*series, time):
+        usable &= named(name).isNotNull()
+    cells = events.where(usable).select(
+        *key,
+        period(named(time).cast("date")).alias("period"),
+        named(target).cast("double").alias("target"),
     )
     records = dense_series(cells, series, ["target"], period="period", combine="sum")
     if categories:
         records = CategoryIndex.fit(cells, categories).apply(records)
-    return records.selectExpr(
+    codes = F.array(*(named(index_column(name)) for name in categories))
+    return records.select(
         *key,
-        f"{first_day.format('start')} AS start",
+        first_day(F.col("start")).alias("start"),
         "target",
-        f"cast({_array(map(index_column, categories))} AS array<int>) AS cat",
+        codes.cast("array<int>").alias("cat"),
     )

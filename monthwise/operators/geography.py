@@ -1,85 +1,128 @@
-"""Series of cities and larger areas, and each zip's place in its city."""
+"""Series of cities and larger areas, and each zip's place in its city.
+
+A city of ordinary size travels to one task as yearly blocks. A giant one never does: its values
+are ranked in ranges, across many tasks.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from monthwise.functions.months import month_start
+from monthwise.core.frames import add_once, aggregate_levels, require_columns
+from monthwise.core.ranking import rank_crowded, rank_ordinary, value_at_rank
+from monthwise.core.skew import measure, split_crowded
+from monthwise.functions.arrays import counting, quantile_rank, sorted_median, total
+from monthwise.functions.months import YEAR, month_start
 from monthwise.functions.numbers import is_finite
-from monthwise.operators.frames import require_columns, summarize, summarize_levels
-from monthwise.operators.ranking import rank_crowded, rank_ordinary, value_at_rank
 from monthwise.operators.reshape import unpivot_months
-from monthwise.operators.series import BLOCK, period_blocks, valued_rows
-from monthwise.operators.skew import measure, split_crowded
+from monthwise.operators.series import period_blocks, valued_rows, year_months
 
 _CITY_YEAR = ["state", "city", "block"]
-_CITY_MONTH = [*_CITY_YEAR, "slot"]
-_MONTH_OF = f"{month_start(f'block * {BLOCK} + slot')} AS month_of"
+_CITY_MONTH = [*_CITY_YEAR, "month"]
 
 
-def _months(years: DataFrame) -> DataFrame:
-    months = years.selectExpr(*_CITY_YEAR, "zip", "posexplode(median_value) AS (slot, value)")
-    return months.where("value IS NOT NULL").selectExpr("*", "-value AS descending")
+def _zip_years(panel: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Each zip's values per city and year: those of ordinary cities, and those of giant ones."""
+    rows = valued_rows(panel.where(F.isnotnull("state") & F.isnotnull("city")))
+    years = period_blocks(rows, ["state", "city", "zip"], ["median_value"]).drop("start", "stop")
+    return split_crowded(measure(years), _CITY_YEAR)
 
 
-def _ranked_in_city(panel: DataFrame, order: str, **totals: str) -> DataFrame:
-    """Each zip's `value` per city and month, ranked by `value` or `descending`.
+def _ordinary_city_months(years: DataFrame) -> DataFrame:
+    def month_values(slot: Column) -> Column:
+        return F.sort_array(F.array_compact(F.transform("years", lambda year: F.get(year, slot))))
 
-    A city of ordinary size travels to one task as yearly blocks; a giant is ranked in ranges.
-    """
-    rows = valued_rows(panel.where("state IS NOT NULL AND city IS NOT NULL"))
-    years = period_blocks(rows, ["state", "city", "zip"], ["median_value"]).drop("start", "stop")
-    ordinary, crowded = split_crowded(measure(years), _CITY_YEAR)
-    ranked = rank_ordinary(_months(ordinary.repartition(*_CITY_YEAR)), _CITY_MONTH, [order], **totals)
-    if crowded is None:
-        return ranked
-    return ranked.unionByName(rank_crowded(_months(crowded), _CITY_MONTH, [order], **totals))
+    def describe(values: Column) -> Column:
+        summary = F.struct(
+            F.array_size(values).cast("bigint").alias("zips"),
+            F.array_min(values).alias("min_value"),
+            sorted_median(values).alias("median_value"),
+            (total(values) / F.array_size(values)).alias("mean_value"),
+            F.array_max(values).alias("max_value"),
+        )
+        return F.when(F.array_size(values) > 0, summary)
+
+    cities = years.groupBy("city", "state", "block").agg(
+        F.collect_list("median_value").alias("years")
+    )
+    months = F.transform(F.transform(counting(0, YEAR - 1), month_values), describe)
+    return year_months(add_once(cities, months=months), "months").select(*_CITY_MONTH, "value.*")
+
+
+def _giant_city_months(years: DataFrame) -> DataFrame:
+    values = year_months(years.drop("zip"), "median_value")
+    lower = value_at_rank("value", quantile_rank("size", 50))
+    upper = value_at_rank("value", quantile_rank(F.col("size") + 1, 50))
+    return (
+        rank_crowded(values, _CITY_MONTH, ["value"], size=F.count("*"))
+        .groupBy(*_CITY_MONTH)
+        .agg(
+            F.count("*").alias("zips"),
+            F.min("value").alias("min_value"),
+            (lower / 2 + upper / 2).alias("median_value"),
+            F.avg("value").alias("mean_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
 
 
 def city_series(panel: DataFrame) -> DataFrame:
     """Per city and month: the number of zips and their least, median, mean and greatest value."""
-    lower, upper = (value_at_rank("value", f"(size + {extra}) div 2") for extra in (1, 2))
-    months = summarize(
-        _ranked_in_city(panel, "value", size="count(1)"),
-        _CITY_MONTH,
-        "count(1) AS zips",
-        "min(value) AS min_value",
-        f"{lower} / 2 + {upper} / 2 AS median_value",
-        "avg(value) AS mean_value",
-        "max(value) AS max_value",
-    )
-    return months.selectExpr("state", "city", _MONTH_OF, "* EXCEPT (state, city, block, slot)")
+    ordinary, giant = _zip_years(panel)
+    months = _ordinary_city_months(ordinary)
+    if giant is not None:
+        months = months.unionByName(_giant_city_months(giant))
+    figures = ["zips", "min_value", "median_value", "mean_value", "max_value"]
+    return months.select("state", "city", month_start("month").alias("month_of"), *figures)
 
 
 def rank_in_city(panel: DataFrame) -> DataFrame:
     """Each zip's monthly rank in its city, dearest first, and its ratio to the city's mean."""
-    return _ranked_in_city(panel, "descending", zips="count(1)", mean="avg(value)").selectExpr(
+
+    def zip_months(years: DataFrame) -> DataFrame:
+        return year_months(years, "median_value").withColumn("descending", -F.col("value"))
+
+    ordinary, giant = _zip_years(panel)
+    totals = {"zips": F.count("*"), "mean": F.avg("value")}
+    gathered = ordinary.repartition(*_CITY_YEAR)
+    ranked = rank_ordinary(zip_months(gathered), _CITY_MONTH, ["descending"], **totals)
+    if giant is not None:
+        giants = rank_crowded(zip_months(giant), _CITY_MONTH, ["descending"], **totals)
+        ranked = ranked.unionByName(giants)
+    return ranked.select(
         "state",
         "city",
-        _MONTH_OF,
+        month_start("month").alias("month_of"),
         "zip",
-        "value AS median_value",
+        F.col("value").alias("median_value"),
         "zips",
-        "rank AS value_rank",
-        "try_divide(value, mean) AS ratio_to_mean",
+        F.col("rank").alias("value_rank"),
+        F.try_divide("value", "mean").alias("ratio_to_mean"),
     )
 
 
 def area_series(wide: DataFrame) -> DataFrame:
     """Monthly means of the wide table's regions per county, metro area, state and country."""
-    member = ["regionid", "state", "metro", "countyname"]
+    labels = ["state", "metro", "countyname"]
+    member = ["regionid", *labels]
     require_columns(wide.columns, member, "the wide table")
     cells = unpivot_months(wide, member).where(is_finite("median_value"))
-    levels = {"county": ["state", "countyname"], "metro": ["metro"], "state": ["state"], "country": []}
-    months = ", ".join(
-        f"struct(count(median_value[{slot}]) AS regions, avg(median_value[{slot}]) AS mean_value)"
-        for slot in range(BLOCK)
+    levels = {
+        "county": ["block", "state", "countyname"],
+        "metro": ["block", "metro"],
+        "state": ["block", "state"],
+        "country": ["block"],
+    }
+    values = (F.get("median_value", slot) for slot in range(YEAR))
+    months = (
+        F.struct(F.count(value).alias("regions"), F.avg(value).alias("mean_value"))
+        for value in values
     )
-    years = summarize_levels(
-        period_blocks(cells, member, ["median_value"]),
-        "geo_level",
-        {name: [*labels, "block"] for name, labels in levels.items()},
-        f"array({months}) AS months",
+    members = period_blocks(cells, member, ["median_value"])
+    years = aggregate_levels(members, "geo_level", levels, F.array(*months).alias("months"))
+    return (
+        year_months(years, "months")
+        .select("geo_level", *labels, month_start("month").alias("month_of"), "value.*")
+        .where(F.col("regions") > 0)
     )
-    rows = years.selectExpr("*", "posexplode(months) AS (slot, month)").where("month.regions > 0")
-    return rows.selectExpr("geo_level", "state", "metro", "countyname", _MONTH_OF, "month.*")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from monthwise.core.frames import add_once, explode_positions, spread, union_all
+from monthwise.core.skew import Measured, join_lookup, measure
 from monthwise.functions.arrays import head, present
-from monthwise.functions.months import format_month, is_month, month_number, month_start
-from monthwise.functions.text import literal
-from monthwise.operators.frames import add_once, spread, summarize, union_all
+from monthwise.functions.columns import ColumnOrName, is_true
+from monthwise.functions.months import is_month, month_of_date, month_start
 from monthwise.operators.profiling import observed_months
-from monthwise.operators.series import HAS_KEY
-from monthwise.operators.skew import left_join_repeated, measure
 from monthwise.settings import QUANTILES, TIMELINE, Timeline
 
 # The scorer's output format: file suffix, the key around its forecast, and the median's level.
@@ -18,16 +18,19 @@ OUTPUT_SUFFIX = "json.out"
 FORECAST_KEY = "SageMakerOutput"
 MEDIAN_LEVEL = "0.5"
 
-
-def _is_number_list(variant: str) -> str:
-    kinds = "^ARRAY<(VOID|BIGINT|DOUBLE|DECIMAL[(0-9,)]+)>$"
-    return f"coalesce(schema_of_variant({variant}) RLIKE '{kinds}', false)"
+_JSON_OBJECT = "map<string, variant>"
+_NUMBER_LIST = "^ARRAY<(VOID|BIGINT|DOUBLE|DECIMAL[(0-9,)]+)>$"
 
 
 def prediction_records(scores: DataFrame) -> DataFrame:
     """Shape `zip` and the quantile lists so that, written as JSON, they are prediction records."""
-    levels = ", ".join(f"{name} AS `{percent / 100}`" for name, percent in QUANTILES.items())
-    return scores.selectExpr(f"struct(struct({levels}) AS quantiles) AS {FORECAST_KEY}", "zip")
+    levels = (F.col(name).alias(str(percent / 100)) for name, percent in QUANTILES.items())
+    forecast = F.struct(F.struct(*levels).alias("quantiles"))
+    return scores.select(forecast.alias(FORECAST_KEY), "zip")
+
+
+def _is_number_list(variant: Column) -> Column:
+    return is_true(F.schema_of_variant(variant).rlike(_NUMBER_LIST))
 
 
 def parse_lines(lines: DataFrame, suffix: str = OUTPUT_SUFFIX) -> DataFrame:
@@ -37,114 +40,172 @@ def parse_lines(lines: DataFrame, suffix: str = OUTPUT_SUFFIX) -> DataFrame:
     number into a zip. The parser ignores whatever follows the first value, so each line is put
     in a list before its own hash: only a line that is exactly one value leaves the hash second.
     """
-    listed = add_once(lines, json="try_parse_json(concat('[', line, ',', xxhash64(line), ']'))")
+    seal = F.xxhash64("line")
+    sealed = F.concat(F.lit("["), "line", F.lit(","), seal.cast("string"), F.lit("]"))
+    is_one_value = F.equal_null(F.try_variant_get("json", "$[1]", "bigint"), seal)
     opened = add_once(
-        listed,
-        well_formed="""try_variant_get(json, '$[1]', 'bigint') <=> xxhash64(line)
-            AND try_variant_get(json, '$[0]', 'map<string, variant>') IS NOT NULL""",
-        key="try_variant_get(json, '$[0].zip')",
-        levels=f"try_variant_get(json, '$[0].{FORECAST_KEY}.quantiles', 'map<string, variant>')",
+        add_once(lines, json=F.try_parse_json(sealed)),
+        well_formed=is_one_value & F.try_variant_get("json", "$[0]", _JSON_OBJECT).isNotNull(),
+        key=F.try_variant_get("json", "$[0].zip", "variant"),
+        levels=F.try_variant_get("json", f"$[0].{FORECAST_KEY}.quantiles", _JSON_OBJECT),
     )
-    return opened.selectExpr(
-        "* EXCEPT (json, key)",
-        f"endswith(file_name, {literal(suffix)}) AS is_output",
-        "if(well_formed AND schema_of_variant(key) = 'STRING', string(key), NULL) AS zip",
+    has_text_key = F.col("well_formed") & (F.schema_of_variant("key") == "STRING")
+    return (
+        opened.withColumn("is_output", F.col("file_name").endswith(suffix))
+        .withColumn("zip", F.when(has_text_key, F.col("key").cast("string")))
+        .drop("json", "key")
     )
 
 
 def parse_medians(lines: DataFrame, suffix: str = OUTPUT_SUFFIX) -> DataFrame:
-    """`parse_lines` for the median: `listed` is the length of its list, if it has one, `median`
-    the list, if it holds only numbers and nulls, and `reason` why the line cannot be used."""
-    level = f"levels['{MEDIAN_LEVEL}']"
-    parsed = add_once(
-        parse_lines(lines, suffix),
-        median=f"if({_is_number_list(level)}, try_cast({level} AS array<double>), NULL)",
+    """`parse_lines` for the median alone.
+
+    `listed` is the length of its list, if it has one, `median` the list, if that holds only
+    numbers and nulls, and `reason` says why the line gives no forecast, if it gives none.
+    """
+    level = F.try_element_at("levels", F.lit(MEDIAN_LEVEL))
+    listed = F.coalesce(F.array_size("median"), F.array_size(level.try_cast("array<variant>")))
+    reason = (
+        F.when(~F.col("is_output"), "not_output_file")
+        .when(~F.col("well_formed"), "malformed")
+        .when(F.isnull("zip"), "no_zip")
+        .when(F.isnull("median"), "no_median")
+        .when(F.array_size("median") == 0, "empty_median")
     )
-    return parsed.selectExpr(
-        "* EXCEPT (levels)",
-        f"coalesce(array_size(median), array_size(try_cast({level} AS array<variant>))) AS listed",
-        """CASE
-            WHEN NOT is_output THEN 'not_output_file'
-            WHEN NOT well_formed THEN 'malformed'
-            WHEN zip IS NULL THEN 'no_zip'
-            WHEN median IS NULL THEN 'no_median'
-            WHEN size(median) = 0 THEN 'empty_median'
-        END AS reason""",
+    median = F.when(_is_number_list(level), level.try_cast("array<double>"))
+    parsed = add_once(parse_lines(lines, suffix), median=median)
+    return parsed.withColumns({"listed": listed, "reason": reason}).drop("levels")
+
+
+def sort_out_lines(lines: DataFrame, suffix: str = OUTPUT_SUFFIX) -> DataFrame:
+    """The compact form of `parse_medians` that jobs keep: only unusable lines have their text."""
+    kept_text = F.when(F.isnotnull("reason"), F.col("line"))
+    return parse_medians(spread(lines), suffix).select(
+        "file_name", "line_no", "zip", "median", "reason", kept_text.alias("line")
     )
 
 
+def usable_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that give a forecast."""
+    return parsed.where(F.isnull("reason")).select("file_name", "line_no", "zip", "median")
+
+
 def unusable_lines(parsed: DataFrame) -> DataFrame:
-    """The lines of `parse_medians` that give no forecast, with their place and reason."""
-    return parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
+    """The parsed lines that give no forecast, with their place and the reason."""
+    return parsed.where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "line")
+
+
+def forecast_date(timeline: Timeline, position: Column | None = None) -> Column:
+    """The first day of the month at a position of a forecast list, by default at `position`."""
+    position = F.col("position") if position is None else position
+    return month_start(position + timeline.first_forecast)
 
 
-def dated_elements(rows: DataFrame, values: str, timeline: Timeline = TIMELINE) -> DataFrame:
+def dated_elements(
+    rows: DataFrame, values: ColumnOrName, timeline: Timeline = TIMELINE
+) -> DataFrame:
     """One row per element of a forecast list within the horizon: `month_of` and `predicted`."""
-    elements = f"posexplode({head(values, str(timeline.horizon))}) AS (position, predicted)"
-    month_of = month_start(f"{timeline.first_forecast} + position")
-    return rows.selectExpr("*", elements).selectExpr("* EXCEPT (position)", f"{month_of} AS month_of")
+    elements = explode_positions(rows, head(values, timeline.horizon), value="predicted")
+    return elements.withColumn("month_of", forecast_date(timeline)).drop("position")
 
 
-def quantile_rows(lines: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
+def quantile_rows(
+    lines: DataFrame, timeline: Timeline = TIMELINE, suffix: str = OUTPUT_SUFFIX
+) -> DataFrame:
     """Dated rows for every quantile level of every prediction record."""
-    all_numbers = f"forall(map_values(levels), level -> {_is_number_list('level')})"
-    records = parse_lines(spread(lines)).where(f"is_output AND zip IS NOT NULL AND {all_numbers}")
-    levels = records.selectExpr("*", "explode(levels) AS (quantile_level, listed)")
-    rows = dated_elements(levels, "try_cast(listed AS array<double>)", timeline)
+    all_numbers = F.forall(F.map_values("levels"), _is_number_list)
+    levels = (
+        parse_lines(spread(lines), suffix)
+        .where(F.col("is_output") & F.isnotnull("zip") & all_numbers)
+        .select("*", F.explode("levels").alias("quantile_level", "listed"))
+    )
+    rows = dated_elements(levels, F.col("listed").try_cast("array<double>"), timeline)
     return rows.select("file_name", "line_no", "quantile_level", "month_of", "zip", "predicted")
 
 
 def attach_predictions(
-    panel: DataFrame, parsed: DataFrame, timeline: Timeline = TIMELINE
+    panel: DataFrame, medians: Measured, timeline: Timeline = TIMELINE
 ) -> DataFrame:
-    """Every panel row with its `month_of`, once per median `predicted` for it or once with null.
+    """Every panel row with its `month_of`, once per value `predicted` for it or once with null.
 
-    Only the rows of the forecast months enter the join; the long history passes straight through.
+    `medians` holds a `zip` and a `median` list per prediction record; the lists are joined whole.
     """
-    medians = dated_elements(parsed.where("reason IS NULL"), "median", timeline)
-    predictions = measure(medians.select("zip", "month_of", "predicted"))
-    month_of = f"if({is_month('year_month')}, {month_start(month_number('year_month'))}, NULL)"
-    rows = panel.selectExpr("*", f"{month_of} AS month_of")
-    first, last = format_month(timeline.first_forecast), format_month(timeline.last_forecast)
-    can_match = f"year_month >= '{first}' AND year_month <= '{last}' AND {HAS_KEY}"
-    matched = left_join_repeated(rows.where(can_match), predictions, ["zip", "month_of"])
-    return union_all([rows.where(f"NOT ({can_match})"), matched])
+    month_of = F.when(is_month("year_month"), F.col("year_month").try_cast("date"))
+    ahead = month_of_date("month_of") - timeline.first_forecast
+    can_match = ahead.between(0, timeline.horizon - 1) & F.isnotnull("zip")
+    rows = panel.withColumn("month_of", month_of).withColumn("position", F.when(can_match, ahead))
+    lists = medians.frame.select(F.col("zip").alias("scored_zip"), "median")
+    covers = [F.col("zip") == F.col("scored_zip"), F.col("position") < F.array_size("median")]
+    if medians.fits_broadcast:
+        joined = rows.join(F.broadcast(lists), covers, "left")
+    else:
+        # A zip may be hot on both sides, which adaptive execution splits only in an inner join.
+        # The rows without a forecast are found apart, and the long history is never shuffled.
+        recent = rows.where(F.isnotnull("position"))
+        reach = medians.frame.groupBy("zip").agg(F.max(F.array_size("median")).alias("reach"))
+        missed = join_lookup(recent, measure(reach), ["zip"]).where(
+            F.col("position") >= F.zeroifnull("reach")
+        )
+        joined = union_all([recent.join(lists, covers), missed, rows.where(F.isnull("position"))])
+    return joined.withColumn("predicted", F.get("median", "position")).drop(
+        "position", "scored_zip", "median", "reach"
+    )
 
 
-def audit_files(lines: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
+def audit_files(
+    lines: DataFrame, timeline: Timeline = TIMELINE, suffix: str = OUTPUT_SUFFIX
+) -> DataFrame:
     """Per file, how many lines are complete prediction records and what the others lack."""
-    kinds = ("malformed", "no_zip", "no_median", "incomplete", "complete")
-    full = f"listed = {timeline.horizon} AND {present('median')} = {timeline.horizon}"
-    kind = f"""CASE
-        WHEN NOT well_formed THEN 'malformed'
-        WHEN zip IS NULL THEN 'no_zip'
-        WHEN listed IS NULL THEN 'no_median'
-        WHEN {full} THEN 'complete'
-        ELSE 'incomplete'
-    END AS kind"""
-    classified = parse_medians(spread(lines)).selectExpr("file_name", "is_output", "zip", kind)
-    return summarize(
-        summarize(classified, classified.columns, "count(1) AS found"),
-        ["file_name", "is_output"],
-        "sum(found) AS line_count",
-        *(f"sum(if(kind = '{name}', found, 0)) AS {name}" for name in kinds),
-        "count_if(kind = 'complete') AS zips",
+    is_complete = (F.col("listed") == timeline.horizon) & (present("median") == timeline.horizon)
+    kind = (
+        F.when(~F.col("well_formed"), "malformed")
+        .when(F.isnull("zip"), "no_zip")
+        .when(F.isnull("listed"), "no_median")
+        .when(is_complete, "complete")
+        .otherwise("incomplete")
+    )
+    counts = (
+        F.sum(F.when(F.col("kind") == name, F.col("count")).otherwise(0)).alias(name)
+        for name in ("malformed", "no_zip", "no_median", "incomplete", "complete")
+    )
+    return (
+        parse_medians(spread(lines), suffix)
+        .groupBy("file_name", "is_output", "zip", kind.alias("kind"))
+        .count()
+        .groupBy("file_name", "is_output")
+        .agg(
+            F.sum("count").alias("line_count"),
+            *counts,
+            F.count_if(F.col("kind") == "complete").alias("zips"),
+        )
     )
 
 
-def audit_coverage(lines: DataFrame, panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
+def audit_coverage(
+    lines: DataFrame, panel: DataFrame, timeline: Timeline = TIMELINE, suffix: str = OUTPUT_SUFFIX
+) -> DataFrame:
     """The zips that were scored without grounds, more than once, or not at all."""
-    usable = parse_medians(spread(lines)).where("is_output AND zip IS NOT NULL AND listed > 0")
-    scored = summarize(usable, ["zip"], "count(1) AS line_count")
-    zips = observed_months(panel, timeline).join(scored, "zip", "full")
-    return zips.selectExpr(
-        "zip",
-        """CASE
-            WHEN train_months IS NULL THEN 'unknown_zip'
-            WHEN line_count > 0 AND train_months = 0 THEN 'no_history'
-            WHEN line_count > 1 THEN 'scored_twice'
-            WHEN line_count IS NULL AND train_months > 0 THEN 'not_scored'
-        END AS problem""",
-        "coalesce(train_months, 0) AS train_months",
-        "coalesce(line_count, 0) AS line_count",
-    ).where("problem IS NOT NULL")
+    scored = (
+        parse_medians(spread(lines), suffix)
+        .where(F.col("is_output") & F.isnotnull("zip") & (F.col("listed") > 0))
+        .groupBy("zip")
+        .count()
+    )
+    months, line_count = F.col("train_months"), F.zeroifnull("count")
+    problem = (
+        F.when(months.isNull(), "unknown_zip")
+        .when((line_count > 0) & (months == 0), "no_history")
+        .when(line_count > 1, "scored_twice")
+        .when((line_count == 0) & (months > 0), "not_scored")
+    )
+    return (
+        observed_months(panel, timeline)
+        .join(scored, "zip", "full")
+        .select(
+            "zip",
+            problem.alias("problem"),
+            F.zeroifnull(months).alias("train_months"),
+            line_count.alias("line_count"),
+        )
+        .where(F.isnotnull("problem"))
+    )

@@ -1,23 +1,27 @@
-"""Previews and summaries of the long panel."""
+"""Previews and exact summaries of the long panel.
+
+The summaries start from a digest with a few rows per zip. It holds sets of months as the bits of
+a whole number, which absorbs repeated rows and needs no distinct count over the panel.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from monthwise.core.frames import aggregate_levels, constant_rows, union_all
+from monthwise.functions.columns import quoted
+from monthwise.functions.metrics import pooled_mean
 from monthwise.functions.months import month_label
-from monthwise.functions.numbers import finite, is_finite
-from monthwise.functions.text import literal
-from monthwise.operators.frames import summarize, summarize_levels, union_all
-from monthwise.operators.series import keyed_rows, valued_rows
-from monthwise.settings import QUANTILES, TIMELINE, Timeline
+from monthwise.functions.numbers import is_finite
+from monthwise.operators.series import keyed_rows
+from monthwise.settings import TIMELINE, Timeline
 from monthwise.sources.tables import TABLE_COLUMNS
 
 _PREVIEW_ORDER = ["year_month", "zip", "city", "state", "median_value", "cnt_holidays"]
-
-# 2^14 registers give distinct counts a standard error of 0.8%.
-SKETCH_BITS = 14
-# Quantile estimates are off by at most one thousandth of the group's size in rank.
-QUANTILE_ACCURACY = 1000
+_SPAN_MONTHS = 64
 
 
 def previews(
@@ -27,92 +31,137 @@ def previews(
 
     The order involves every column, so a preview is the same on every run.
     """
+    ordered = F.sort_array(F.collect_list(F.struct(*_PREVIEW_ORDER)))
 
     def preview(name: str, rows: DataFrame, count: int, ascending: bool) -> DataFrame:
         taken = rows.orderBy(_PREVIEW_ORDER, ascending=ascending).limit(count)
-        listed = f"sort_array(collect_list(struct({', '.join(_PREVIEW_ORDER)})))"
-        return taken.selectExpr(f"posexplode({listed}) AS (position, shown)").selectExpr(
-            f"'{name}' AS preview",
-            "position + 1 AS row_no",
-            *(f"shown.{column}" for column in TABLE_COLUMNS["zip_months"]),
-        )
+        return taken.select(F.lit(name).alias("preview"), ordered.alias("shown"))
+
+    lists = [
+        preview("head", panel, edge_rows, True),
+        preview("tail", panel, edge_rows, False),
+        preview("month", panel.where(F.col("year_month") == month), month_rows, True),
+    ]
+    rows = union_all(lists).select("preview", F.posexplode("shown").alias("position", "shown"))
+    return rows.select(
+        "preview",
+        (F.col("position") + 1).alias("row_no"),
+        *(f"shown.{column}" for column in TABLE_COLUMNS["zip_months"]),
+    )
+
+
+def panel_digest(
+    panel: DataFrame, labels: Sequence[str] = (), timeline: Timeline = TIMELINE
+) -> DataFrame:
+    """The keyed rows summed up per zip, labels and `span` of 64 months.
 
-    return union_all(
-        [
-            preview("head", panel, edge_rows, True),
-            preview("tail", panel, edge_rows, False),
-            preview("month", panel.where(f"year_month = {literal(month)}"), month_rows, True),
-        ]
+    Spans are counted from the cut-off, so each lies wholly in training (`is_train`) or after it.
+    `months` has a bit for every month with a row, and `observed` for every month with a value.
+    """
+    month, value = F.col("month"), F.col("median_value")
+    since_cutoff = month - timeline.first_forecast
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(since_cutoff, _SPAN_MONTHS))
+    valued = is_finite(value)
+    return (
+        keyed_rows(panel)
+        .groupBy("zip", *map(quoted, labels), F.floor(since_cutoff / _SPAN_MONTHS).alias("span"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.bit_or(bit).alias("months"),
+            F.min(month).alias("first_month"),
+            F.max(month).alias("last_month"),
+            F.count_if(valued).alias("value_count"),
+            F.sum(F.when(valued, value)).alias("value_sum"),
+            F.bit_or(F.when(valued, bit)).alias("observed"),
+            F.min(F.when(valued, month)).alias("first_observed"),
+            F.max(F.when(valued, month)).alias("last_observed"),
+        )
+        .withColumn("is_train", F.col("span") < 0)
     )
 
 
-def split_summary(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
+def train_rows() -> Column:
+    """The number of training rows that a row of `panel_digest` stands for."""
+    return F.when(F.col("is_train"), F.col("row_count")).otherwise(0)
+
+
+def split_name(is_train: Column) -> Column:
+    """`train` or `validation`."""
+    return F.when(is_train, "train").otherwise("validation")
+
+
+def split_summary(digest: DataFrame) -> DataFrame:
     """Rows, zips, months, time span and mean target of the training, validation and full data.
 
-    One scan groups by zip and by month at once. The distinct counts are counts of those groups.
+    The digest is grouped by zip and by span at once; the distinct counts follow from the groups.
     """
-    in_training = f"period <= {timeline.last_train}"
-    groups = summarize_levels(
-        keyed_rows(panel).selectExpr("*", "month AS period"),
+    splits = F.explode(F.array(split_name(F.col("is_train")), F.lit("full")))
+    groups = aggregate_levels(
+        digest.withColumn("split_name", splits),
         "level",
-        {"zip": ["zip"], "month": ["month"]},
-        f"count_if({in_training}) AS train",
-        f"count_if(NOT {in_training}) AS validation",
-        "count(1) AS full",
-        f"sum({finite('median_value')}) AS total",
-        f"count({finite('median_value')}) AS valued",
+        {"zip": ["split_name", "zip"], "span": ["split_name", "span"]},
+        F.bit_count(F.bit_or("months")).alias("months"),
+        F.min("first_month").alias("first_month"),
+        F.max("last_month").alias("last_month"),
+        *(F.sum(name).alias(name) for name in ("row_count", "value_count", "value_sum")),
     )
-    splits = []
-    for name in ("train", "validation", "full"):
-        zips, months = (f"FILTER (WHERE level = '{by}' AND `{name}` > 0)" for by in ("zip", "month"))
-        splits.append(
-            f"""struct(
-                '{name}' AS split_name,
-                coalesce(sum(`{name}`) {months}, 0) AS row_count,
-                count(1) {zips} AS zips,
-                count(1) {months} AS months,
-                {month_label(f"min(month) {months}")} AS first_month,
-                {month_label(f"max(month) {months}")} AS last_month,
-                try_divide(sum(total) {months}, sum(valued) {months}) AS mean_target)"""
+    names = ({"split_name": name} for name in ("train", "validation", "full"))
+    always = constant_rows(digest.sparkSession, names, "split_name string")
+
+    def of_spans(name: str) -> Column:
+        return F.when(F.col("level") == "span", F.col(name))
+
+    return (
+        union_all([groups, always])
+        .groupBy("split_name")
+        .agg(
+            F.zeroifnull(F.sum(of_spans("row_count"))).alias("row_count"),
+            F.count("zip").alias("zips"),
+            F.zeroifnull(F.sum(of_spans("months"))).alias("months"),
+            month_label(F.min("first_month")).alias("first_month"),
+            month_label(F.max("last_month")).alias("last_month"),
+            pooled_mean(of_spans("value_sum"), of_spans("value_count")).alias("mean_target"),
         )
-    return groups.selectExpr(f"array({', '.join(splits)}) AS splits").selectExpr("inline(splits)")
+    )
+
+
+def count_repeats(digest: DataFrame) -> int:
+    """The number of rows whose zip and month an earlier row already has."""
+    surplus = F.sum("row_count") - F.bit_count(F.bit_or("months"))
+    spans = digest.groupBy("zip", "span").agg(surplus.alias("surplus"))
+    return spans.select(F.zeroifnull(F.sum("surplus"))).first()[0]
 
 
 def observed_months(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
-    """Per zip, its first row, its first and last observation, and its observed months on either
-    side of the cut-off. Months are counted as bits of 64-month words, which absorbs repeats."""
-    valued = is_finite("median_value")
-    in_training = f"month <= {timeline.last_train}"
-    bit = "shiftleft(1L, month % 64)"
-    words = summarize(
-        keyed_rows(panel).selectExpr("*", "month div 64 AS word"),
-        ["zip", "word"],
-        "min(month) AS first_row",
-        f"min(if({valued}, month, NULL)) AS first_value",
-        f"max(if({valued}, month, NULL)) AS last_value",
-        f"bit_or(if({valued} AND {in_training}, {bit}, 0)) AS train_bits",
-        f"bit_or(if({valued} AND NOT {in_training}, {bit}, 0)) AS validation_bits",
-    )
-    return summarize(
-        words,
-        ["zip"],
-        "min(first_row) AS first_row",
-        "min(first_value) AS first_value",
-        "max(last_value) AS last_value",
-        "int(sum(bit_count(train_bits))) AS train_months",
-        "int(sum(bit_count(validation_bits))) AS validation_months",
+    """Per zip: its first row, its first and last observation, and its observed months by split."""
+
+    def count_months(in_split: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(in_split, F.bit_count("observed")))).cast("int")
+
+    return (
+        panel_digest(panel, timeline=timeline)
+        .groupBy("zip")
+        .agg(
+            F.min("first_month").alias("first_month"),
+            F.min("first_observed").alias("first_observed"),
+            F.max("last_observed").alias("last_observed"),
+            count_months(F.col("is_train")).alias("train_months"),
+            count_months(~F.col("is_train")).alias("validation_months"),
+        )
     )
 
 
 def coverage(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
     """How late each series starts and how many months it misses in between."""
-    return observed_months(panel, timeline).selectExpr(
+    first, last = F.col("first_observed"), F.col("last_observed")
+    observed = F.col("train_months") + F.col("validation_months")
+    return observed_months(panel, timeline).select(
         "zip",
-        f"{month_label('first_row')} AS mindate",
-        f"{month_label('first_value')} AS first_observed",
-        f"{month_label('last_value')} AS last_observed",
-        "first_value - first_row AS late_by",
-        "last_value - first_value + 1 - train_months - validation_months AS missing_inside",
+        month_label("first_month").alias("mindate"),
+        month_label(first).alias("first_observed"),
+        month_label(last).alias("last_observed"),
+        (first - F.col("first_month")).alias("late_by"),
+        (last - first + 1 - observed).alias("missing_inside"),
         "train_months",
         "validation_months",
     )
@@ -123,56 +172,19 @@ def context_budget(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame
 
     The exact median keeps a count per distinct length, and the calendar bounds those.
     """
-    lengths = observed_months(panel, timeline).where("train_months > 0")
-    room = f"int(floor(avg(train_months))) - {timeline.horizon}"
-    return lengths.selectExpr(
-        "count(1) AS zips",
-        "min(train_months) AS min_length",
-        "int(percentile_disc(0.5) WITHIN GROUP (ORDER BY train_months)) AS median_length",
-        "avg(train_months) AS mean_length",
-        "max(train_months) AS max_length",
-        f"if({room} < 0, 0, {room}) AS max_context",
-        f"count_if(train_months >= {timeline.context + timeline.horizon}) AS long_enough",
-    )
-
-
-def value_quantiles(panel: DataFrame) -> DataFrame:
-    """Estimated quantiles of each month's values, per state and nationwide."""
-    shares = ", ".join(str(percent / 100) for percent in QUANTILES.values())
-    groups = summarize_levels(
-        valued_rows(panel),
-        "geo_level",
-        {"state": ["year_month", "state"], "country": ["year_month"]},
-        "count(1) AS row_count",
-        f"percentile_approx(median_value, array({shares}), {QUANTILE_ACCURACY}) AS found",
-    )
-    estimates = (f"found[{position}] AS {name}" for position, name in enumerate(QUANTILES))
-    return groups.selectExpr("geo_level", "state", "year_month", "row_count", *estimates)
-
-
-def series_sketches(panel: DataFrame) -> DataFrame:
-    """Per state and year, the row count and a mergeable sketch of the zips that have values."""
-    # Sketches skip empty text, which a hash never is.
-    rows = valued_rows(panel).selectExpr(
-        "state", "int(month div 12) AS calendar_year", "xxhash64(zip) AS series"
-    )
-    years = summarize(rows, ["state", "calendar_year", "series"], "count(1) AS row_count")
-    return summarize(
-        years,
-        ["state", "calendar_year"],
-        "sum(row_count) AS row_count",
-        f"hll_sketch_agg(series, {SKETCH_BITS}) AS zips",
+    length = F.col("train_months")
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY train_months)")
+    room = F.floor(F.avg(length)).cast("int") - timeline.horizon
+    return (
+        observed_months(panel, timeline)
+        .where(length > 0)
+        .select(
+            F.count("*").alias("zips"),
+            F.min(length).alias("min_length"),
+            median.cast("int").alias("median_length"),
+            F.avg(length).alias("mean_length"),
+            F.max(length).alias("max_length"),
+            F.when(room < 0, 0).otherwise(room).alias("max_context"),
+            F.count_if(length >= timeline.context + timeline.horizon).alias("long_enough"),
+        )
     )
-
-
-def distinct_series(sketches: DataFrame) -> DataFrame:
-    """Merge `series_sketches` into estimates per state and year, state, year, and in total."""
-    scopes = {
-        "state_year": ["state", "calendar_year"],
-        "state": ["state"],
-        "year": ["calendar_year"],
-        "all": [],
-    }
-    estimate = "hll_sketch_estimate(hll_union_agg(zips)) AS approx_zips"
-    totals = summarize_levels(sketches, "scope", scopes, "sum(row_count) AS row_count", estimate)
-    return totals.select("scope", "state", "calendar_year", "row_count", "approx_zips")

@@ -1,155 +1,98 @@
-"""Finding and repairing what is wrong in the long panel."""
+"""Finding the rows and labels of the long panel that series cannot be built from."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
-from monthwise.functions.arrays import sorted_quantile
-from monthwise.functions.months import is_month, month_label, month_start
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from monthwise.core.frames import union_all
+from monthwise.core.skew import Measured, join_lookup, measure
+from monthwise.functions.months import is_month, month_label, month_number
 from monthwise.functions.numbers import is_positive
-from monthwise.operators.frames import add_once, summarize, union_all
-from monthwise.operators.series import (
-    HAS_KEY,
-    keyed_rows,
-    monthly_series,
-    nearby,
-    observed_elements,
-    observed_spans,
-    period_blocks,
-)
-from monthwise.operators.skew import join_lookup, measure
+from monthwise.operators.series import keyed_rows, period_blocks, year_months
 from monthwise.sources.tables import TABLE_COLUMNS
 
 _COLUMNS = list(TABLE_COLUMNS["zip_months"])
-_KEY = ["zip", "year_month"]
 
-# What can be said against a row without looking at any other. 00000 stands for "no code".
-_OWN_VERDICT = rf"""CASE
-    WHEN zip IS NULL OR zip = '00000' OR zip NOT RLIKE r'^[0-9]{{5,}}(-[0-9]{{4}})?\z'
-        THEN 'bad_zip'
-    WHEN NOT {is_month("year_month")} THEN 'bad_month'
-    WHEN NOT {is_positive("median_value")} THEN 'bad_value'
-    WHEN isnull(median_value) <> isnull(cnt_holidays) THEN 'feature_mismatch'
-END"""
+# A zip is five or more digits with an optional suffix. All zeros stands for "no code".
+_ZIP_PATTERN = r"^[0-9]{5,}(-[0-9]{4})?\z"
+_NO_CODE = "00000"
 
 
-def judge_rows(panel: DataFrame) -> DataFrame:
-    """Panel rows with a `verdict` and the number of `copies` that each stands for.
+class Judged(NamedTuple):
+    """The `clean` rows, and the `rejected` ones with their `verdict` and number of `copies`."""
 
-    Only the keys are shuffled to find repeated zip-months. The rows that share one are counted
-    by content: all copies but one are duplicates, and what then still shares a key conflicts.
-    """
-    rows = add_once(panel.select(*_COLUMNS), verdict=_OWN_VERDICT)
-    key = [*_KEY, "verdict"]
-    counts = summarize(rows.where("verdict IS NULL"), key, "count(1) AS sharing")
-    marked = join_lookup(rows, measure(counts.where("sharing > 1")), key)
-    alone = marked.where("sharing IS NULL")
-    variants = measure(summarize(marked.where("sharing > 1"), _COLUMNS, "count(1) AS copies"))
-    rivals = variants.narrowed(summarize(variants.frame, _KEY, "count(1) AS rivals"))
-    contested = join_lookup(variants.frame, rivals, _KEY)
-    copied = variants.frame.where("copies > 1")
-    return union_all(
-        part.selectExpr(*_COLUMNS, f"{verdict} AS verdict", f"{copies} AS copies")
-        for part, verdict, copies in [
-            (alone, "coalesce(verdict, 'ok')", "1L"),
-            (contested, "if(rivals > 1, 'conflict', 'ok')", "1L"),
-            (copied, "'duplicate'", "copies - 1"),
-        ]
-    )
+    clean: DataFrame
+    rejected: DataFrame
 
 
-def key_report(panel: DataFrame) -> dict[str, int]:
-    """How many rows lack a usable key, and how many zip-months have more than one row."""
-    ones = keyed_rows(panel).selectExpr("zip", "month", "1 AS copies")
-    years = period_blocks(ones, ["zip"], ["copies"], combine="sum")
-    counts = union_all(
-        [
-            years.selectExpr("size(filter(copies, found -> found > 1)) AS repeated"),
-            panel.where(f"NOT {HAS_KEY}").selectExpr("1 AS unusable"),
-        ]
+def _own_verdict() -> Column:
+    """What can be said against a row without looking at any other."""
+    code, value = F.col("zip"), F.col("median_value")
+    return (
+        F.when(code.isNull() | (code == _NO_CODE) | ~code.rlike(_ZIP_PATTERN), "bad_zip")
+        .when(~is_month("year_month"), "bad_month")
+        .when(~is_positive(value), "bad_value")
+        .when(value.isNull() != F.isnull("cnt_holidays"), "feature_mismatch")
     )
-    totals = counts.selectExpr(
-        "count(unusable) AS unusable_rows", "coalesce(sum(repeated), 0) AS repeated_zip_months"
-    )
-    return totals.first().asDict()
 
 
-def label_conflicts(panel: DataFrame) -> DataFrame:
-    """The state and city pairs of zips that have several, with the most frequent one marked."""
-    pairs = measure(
-        summarize(
-            keyed_rows(panel),
-            ["zip", "state", "city"],
-            "count(1) AS row_count",
-            "min(month) AS first_month",
-            "max(month) AS last_month",
-        )
-    )
-    order = "struct(-row_count, isnull(state), state, isnull(city), city)"
-    zips = summarize(pairs.frame, ["zip"], "count(1) AS pairs", f"min({order}) AS main")
-    conflicts = join_lookup(pairs.frame, pairs.narrowed(zips.where("pairs > 1")), ["zip"], "inner")
-    return conflicts.selectExpr(
-        "zip",
-        "state",
-        "city",
-        "row_count",
-        f"{month_label('first_month')} AS first_month",
-        f"{month_label('last_month')} AS last_month",
-        "state <=> main.state AND city <=> main.city AS is_main",
-    )
+def _shared_keys(sound: DataFrame) -> Measured:
+    """The zips and months that have more than one of these rows."""
+    cells = sound.select("zip", month_number("year_month").alias("month"), F.lit(1).alias("found"))
+    counts = year_months(period_blocks(cells, ["zip"], ["found"], combine="count"), "found")
+    shared = counts.where(F.col("value") > 1)
+    return measure(shared.select("zip", month_label("month").alias("year_month"), "value"))
 
 
-def series_gaps(panel: DataFrame) -> DataFrame:
-    """Every run of missing months between two observations, with the values around it."""
-    gaps = observed_spans(monthly_series(panel)).where("next_position > position + 1")
-    return gaps.selectExpr(
-        "zip",
-        f"{month_start('start + position + 1')} AS gap_start",
-        f"{month_start('start + next_position - 1')} AS gap_end",
-        "next_position - position - 1 AS gap_months",
-        "value AS value_before",
-        "next_value AS value_after",
-    )
+def judge_rows(panel: DataFrame) -> Judged:
+    """Split the panel into rows that are sound and alone in their zip and month, and the rest.
 
-
-def fill_gaps(panel: DataFrame) -> DataFrame:
-    """Every month from a zip's first observation to its last, carried forward and interpolated."""
-    months = observed_spans(monthly_series(panel)).selectExpr(
-        "*", "explode(sequence(0, coalesce(next_position - position - 1, 0))) AS later"
-    )
-    line = "value + (next_value - value) * later / (next_position - position)"
-    return months.selectExpr(
-        "zip",
-        f"{month_start('start + position + later')} AS month_of",
-        "later = 0 AS is_observed",
-        "value AS carried",
-        f"if(later = 0, value, {line}) AS interpolated",
+    Only counts per zip and year are shuffled to find the repeated keys. The rows that share one
+    are then counted by content: all copies but one are a `duplicate`, and what still shares a key
+    after that is a `conflict`.
+    """
+    key, verdict, copies = ["zip", "year_month"], F.col("verdict"), F.col("copies")
+    rows = panel.select(*_COLUMNS, _own_verdict().alias("verdict"))
+    marked = join_lookup(rows, _shared_keys(rows.where(verdict.isNull())), key)
+    is_plain = verdict.isNull() & F.isnull("value")
+    doubtful = measure(
+        marked.where(~is_plain).groupBy(*_COLUMNS, "verdict").agg(F.count("*").alias("copies"))
     )
+    variants = doubtful.frame.where(verdict.isNull())
+    rivals = doubtful.narrowed(variants.groupBy(*key).count().where(F.col("count") > 1))
+    conflicts = join_lookup(variants, rivals, key, "left_semi")
+    survivors = join_lookup(variants, rivals, key, "left_anti")
+    clean = [marked.where(is_plain), survivors]
+    rejected = [
+        doubtful.frame.where(verdict.isNotNull()),
+        conflicts.withColumns({"verdict": F.lit("conflict"), "copies": F.lit(1)}),
+        variants.where(copies > 1).withColumns(
+            {"verdict": F.lit("duplicate"), "copies": copies - 1}
+        ),
+    ]
+    return Judged(union_all(part.select(*_COLUMNS) for part in clean), union_all(rejected))
 
 
-def value_spikes(
-    panel: DataFrame, reach: int = 6, factor: float = 2.0, min_neighbours: int = 4
-) -> DataFrame:
-    """Observations more than `factor` times above or below the median of the months around them."""
-
-    def stands_out(low: str, high: str) -> str:
-        return f"(value > {factor}D * {low} OR value < {high} / {factor}D)"
-
-    around = ", ".join(nearby(step) for step in range(-reach, reach + 1) if step)
-    # The median lies between the extremes, so this cheap test spares almost every sort.
-    suspects = observed_elements(monthly_series(panel)).where(
-        stands_out(f"least({around})", f"greatest({around})")
-    )
-    ordered = add_once(suspects, around=f"sort_array(array_compact(array({around})))")
-    judged = ordered.selectExpr(
-        "*", f"{sorted_quantile('around', 50)} AS local_median", "size(around) AS neighbours"
+def label_conflicts(panel: DataFrame) -> DataFrame:
+    """The state and city pairs of zips that have several, with the most frequent one marked."""
+    pairs = measure(
+        keyed_rows(panel)
+        .groupBy("zip", "state", "city")
+        .agg(
+            F.count("*").alias("row_count"),
+            month_label(F.min("month")).alias("first_month"),
+            month_label(F.max("month")).alias("last_month"),
+        )
     )
-    is_spike = stands_out("local_median", "local_median")
-    spikes = judged.where(f"neighbours >= {min_neighbours} AND local_median > 0 AND {is_spike}")
-    return spikes.selectExpr(
-        "zip",
-        f"{month_start('start + position')} AS month_of",
-        "value AS median_value",
-        "local_median",
-        "neighbours",
+    precedence = F.struct(-F.col("row_count"), F.isnull("state"), "state", F.isnull("city"), "city")
+    mains = (
+        pairs.frame.groupBy("zip")
+        .agg(F.count("*").alias("pairs"), F.min(precedence).alias("main"))
+        .where(F.col("pairs") > 1)
     )
+    conflicts = join_lookup(pairs.frame, pairs.narrowed(mains), ["zip"], "inner")
+    is_main = F.equal_null("state", "main.state") & F.equal_null("city", "main.city")
+    return conflicts.select(*pairs.frame.columns, is_main.alias("is_main"))

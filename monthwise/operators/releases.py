@@ -8,119 +8,170 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from monthwise.core.frames import add_once, explode_positions, spread
+from monthwise.core.skew import Measured, join_lookup, measure
 from monthwise.functions import text
-from monthwise.functions.months import real_date
-from monthwise.operators.frames import add_once, spread, summarize
-from monthwise.operators.skew import Measured, join_lookup, measure
+from monthwise.functions.arrays import counting, present_positions
+from monthwise.functions.months import YEAR, month_label, month_of_date, real_date
+from monthwise.operators.series import period_blocks, year_months
 
 # The header names of a release's key columns.
-ZIP_HEADER, CITY_HEADER, STATE_HEADER = "RegionName", "City", "State"
-KEY_HEADERS = (ZIP_HEADER, CITY_HEADER, STATE_HEADER)
-
-
-def file_headers(lines: DataFrame, required: Sequence[str] = KEY_HEADERS) -> Measured:
-    """Per file, where its lowest-numbered line says that the keys and the months are."""
+KEY_HEADERS = {"zip": "RegionName", "city": "City", "state": "State"}
+
+REJECTED_COLUMNS = {
+    "file_name": "string",
+    "line_no": "bigint",
+    "release_date": "date",
+    "reason": "string",
+    "line": "string",
+}
+# The merged panel has a row per zip and year (`block`): what each release stated for the twelve
+# months, and what follows from that for each of them.
+MERGED_COLUMNS = {
+    "zip": "string",
+    "block": "int",
+    "statements": "array<struct<release_date: date, stated: array<boolean>, value: array<double>>>",
+    "merged": "array<struct<median_value: double, release_date: date, revisions: int>>",
+}
+
+
+def file_headers(lines: DataFrame, required: Sequence[str] = tuple(KEY_HEADERS)) -> Measured:
+    """Per file, where its lowest-numbered line says that the keys and the months are.
+
+    `required` names the keys without which a header is not `header_ok`.
+    """
     # Finding the line number first keeps the long lines out of a sort.
-    firsts = measure(summarize(lines, ["file_name"], "min(line_no) AS line_no"))
+    firsts = measure(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
     headers = join_lookup(lines, firsts, ["file_name", "line_no"], "inner")
-    named = add_once(
-        headers, names=f"transform({text.csv_fields('line')}, field -> {text.unquote('field')})"
-    )
-    month_at = f"transform(names, (name, at) -> if({real_date('name')} IS NULL, NULL, at))"
-    complete = " AND ".join(f"array_contains(names, {text.literal(name)})" for name in required)
-    layouts = add_once(named, month_at=f"array_compact({month_at})").selectExpr(
+    named = add_once(headers, names=F.transform(text.csv_fields("line"), text.unquote))
+    dated = add_once(named, dates=F.transform("names", lambda name: month_of_date(real_date(name))))
+    header_ok = text.is_well_quoted("line")
+    for key in required:
+        header_ok &= F.array_contains("names", KEY_HEADERS[key])
+    layouts = dated.select(
         "file_name",
-        "line_no AS header_no",
-        f"{text.is_well_quoted('line')} AND {complete} AS header_ok",
-        "size(names) AS width",
-        f"int(array_position(names, '{ZIP_HEADER}')) - 1 AS zip_at",
-        f"int(array_position(names, '{CITY_HEADER}')) - 1 AS city_at",
-        f"int(array_position(names, '{STATE_HEADER}')) - 1 AS state_at",
-        "month_at",
-        "transform(month_at, at -> substr(names[at], 1, 7)) AS months",
+        F.col("line_no").alias("header_no"),
+        header_ok.alias("header_ok"),
+        F.array_size("names").alias("width"),
+        *(
+            (F.array_position("names", header) - 1).cast("int").alias(f"{key}_at")
+            for key, header in KEY_HEADERS.items()
+        ),
+        present_positions("dates").alias("months_at"),
+        F.array_compact("dates").alias("months"),
     )
     return measure(layouts)
 
 
 def check_lines(lines: DataFrame, headers: Measured) -> DataFrame:
-    """Every line below a header, with its keys and month `cells`, or the `reason` to reject it.
+    """Every line below a header, with its keys, or with the `reason` to reject it.
 
-    Only rejected lines keep their text.
+    `cells` holds a line's month fields, separated by commas, and `months` their months. Only
+    rejected lines keep their text.
     """
-    data = join_lookup(spread(lines), headers, ["file_name"], "inner").where("line_no > header_no")
-    split = add_once(data, fields=text.csv_fields("line"))
+    data = join_lookup(spread(lines), headers, ["file_name"], "inner")
+    split = add_once(
+        data.where(F.col("line_no") > F.col("header_no")), fields=text.csv_fields("line")
+    )
     picked = add_once(
         split,
-        cells="transform(month_at, at -> get(fields, at))",
-        **{name: text.unquote(f"get(fields, {name}_at)") for name in ("zip", "city", "state")},
+        cells=F.array_join(F.transform("months_at", lambda at: F.get("fields", at)), ","),
+        **{key: text.unquote(F.get("fields", f"{key}_at")) for key in KEY_HEADERS},
+    )
+    reason = (
+        F.when(~F.col("header_ok"), "bad_header")
+        .when(~text.is_well_quoted("line"), "broken_quoting")
+        .when(F.array_size("fields") != F.col("width"), "wrong_field_count")
+        .when(~text.holds_only_numbers("cells"), "bad_number")
     )
-    reason = f"""CASE
-        WHEN NOT header_ok THEN 'bad_header'
-        WHEN NOT {text.is_well_quoted("line")} THEN 'broken_quoting'
-        WHEN size(fields) <> width THEN 'wrong_field_count'
-        WHEN NOT {text.are_numbers("cells")} THEN 'bad_number'
-    END"""
-    return add_once(picked, reason=reason).selectExpr(
+    return add_once(picked, reason=reason).select(
         "file_name",
         "line_no",
         "release_date",
         "reason",
-        "if(reason IS NULL, NULL, line) AS line",
-        f"{text.pad_zip('zip')} AS zip",
-        f"{text.without_null_words('city')} AS city",
-        f"{text.without_null_words('state')} AS state",
+        F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
+        text.pad_zip("zip").alias("zip"),
+        text.without_null_words("city").alias("city"),
+        text.without_null_words("state").alias("state"),
         "months",
-        "cells",
+        F.replace("cells", F.lit('"')).alias("cells"),
+    )
+
+
+def _cell_rows(checked: DataFrame) -> DataFrame:
+    """One row per accepted line and month column, with its `month` and `value`."""
+    accepted = checked.where(F.isnull("reason") & (F.array_size("months") > 0))
+    return explode_positions(accepted, F.split("cells", ",")).withColumns(
+        {
+            "month": F.get("months", "position"),
+            "value": text.without_null_words("value").try_cast("double"),
+        }
     )
 
 
 def accepted_cells(checked: DataFrame) -> DataFrame:
-    """One row per accepted line and month column, empty cells included."""
-    rows = checked.where("reason IS NULL").selectExpr("*", "posexplode(cells) AS (position, cell)")
-    number = text.without_null_words("""replace(cell, '"', '')""")
-    return rows.selectExpr(
+    """The accepted lines as long rows, empty cells included."""
+    return _cell_rows(checked).select(
         "file_name",
         "line_no",
-        "months[position] AS year_month",
+        month_label("month").alias("year_month"),
         "release_date",
         "zip",
         "city",
         "state",
-        f"try_cast({number} AS double) AS median_value",
+        F.col("value").alias("median_value"),
     )
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The rejected lines, each with its place, its reason and its text."""
-    rejected = checked.where("reason IS NOT NULL")
-    return rejected.select("file_name", "line_no", "release_date", "reason", "line")
+    return checked.where(F.isnotnull("reason")).select(*REJECTED_COLUMNS)
 
 
 def release_statements(checked: DataFrame) -> DataFrame:
-    """What each release states per zip and month: its greatest value, or null if it has none."""
-    key = ["zip", "year_month", "release_date"]
-    return summarize(accepted_cells(checked), key, "max(median_value) AS median_value")
+    """What a release states per zip and year: which months, and the greatest value of each."""
+    cells = _cell_rows(checked).withColumn("stated", F.lit(True))
+    years = period_blocks(cells, ["zip", "release_date"], ["stated", "value"])
+    statement = F.struct("release_date", "stated", "value")
+    return years.select("zip", "block", statement.alias("statement"))
+
+
+def _merged_month(slot: Column) -> Column:
+    """The newest of the `statements` on one month, and how often they changed; null if none."""
+
+    def restate(so_far: Column, statement: Column) -> Column:
+        value = F.get(statement["value"], slot)
+        changed = ~value.eqNullSafe(so_far["median_value"])
+        restated = F.struct(
+            value.alias("median_value"),
+            statement["release_date"].alias("release_date"),
+            F.zeroifnull(so_far["revisions"] + changed.cast("int")).alias("revisions"),
+        )
+        return F.when(F.get(statement["stated"], slot), restated).otherwise(so_far)
 
+    unstated = F.get(F.lit(None).cast(MERGED_COLUMNS["merged"]), 0)
+    return F.aggregate("statements", unstated, restate)
 
-def restated(statements: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fold one release's statements into the stored rows of the same zips and months.
 
-    A row keeps one statement per release, so an older release that is loaded late takes its
+def merge_statements(statements: DataFrame, stored: DataFrame) -> DataFrame:
+    """Fold one release's statements into the stored rows of the same zips and years.
+
+    A row keeps the statement of every release, so an older release that is loaded late takes its
     place in the count of revisions without displacing the newest value.
     """
-    key = ["zip", "year_month"]
-    both = statements.join(stored.select(*key, "statements"), key, "left")
-    new = "array(struct(release_date, median_value))"
-    merged = both.selectExpr(
-        *key, f"sort_array(coalesce(array_union(statements, {new}), {new})) AS statements"
-    )
-    differs = "at > 0 AND NOT (stated.median_value <=> get(statements, at - 1).median_value)"
-    return merged.selectExpr(
-        *key,
-        "element_at(statements, -1).median_value AS median_value",
-        "element_at(statements, -1).release_date AS release_date",
-        f"size(filter(statements, (stated, at) -> {differs})) AS revisions",
-        "statements",
+    earlier = F.coalesce("statements", F.array())
+    return (
+        statements.join(stored, ["zip", "block"], "left")
+        .withColumn("statements", F.sort_array(F.concat(earlier, F.array("statement"))))
+        .withColumn("merged", F.transform(counting(0, YEAR - 1), _merged_month))
+        .select(*MERGED_COLUMNS)
     )
+
+
+def merged_cells(stored: DataFrame) -> DataFrame:
+    """The merged panel as one row per zip and month that any release has stated."""
+    months = year_months(stored, "merged")
+    return months.select("zip", month_label("month").alias("year_month"), "value.*")

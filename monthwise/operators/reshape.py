@@ -2,56 +2,49 @@
 
 from __future__ import annotations
 
-import datetime
-import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from monthwise.functions.months import format_month, month_start
-from monthwise.functions.numbers import count_present, finite, sum_present
-from monthwise.functions.text import literal, pad_zip, quoted
+from monthwise.core.frames import require_columns, spread, union_all
+from monthwise.functions.arrays import constant_list
+from monthwise.functions.columns import ColumnOrName, quoted
+from monthwise.functions.months import QUARTER, YEAR, format_month, month_columns, month_start
+from monthwise.functions.numbers import count_present, finite_or_null, sum_present
+from monthwise.functions.text import pad_zip
 from monthwise.operators.calendar import with_holiday_count
-from monthwise.operators.frames import require_columns, spread, summarize
-from monthwise.operators.series import BLOCK, period_blocks, valued_rows
+from monthwise.operators.series import period_blocks, valued_rows
 
-_MONTH_HEADER = re.compile(r"m_[0-9]{4}_[0-9]{2}_[0-9]{2}|[0-9]{4}-[0-9]{2}-[0-9]{2}")
-_ZIP = f"{pad_zip('string(regionname)')} AS zip"
 
+def _cell_list(expressions: Iterable[str]) -> Column:
+    """Hundreds of columns as one list of doubles, built in a single call into the JVM."""
+    return F.expr(f"array({', '.join(expressions)})").cast("array<double>")
 
-def month_columns(names: Iterable[str]) -> dict[str, int]:
-    """The month number of each column named like m_1996_01_31 or 1996-01-31."""
-    months = {}
-    for name in filter(_MONTH_HEADER.fullmatch, names):
-        try:
-            day = datetime.date.fromisoformat(name.removeprefix("m_").replace("_", "-"))
-        except ValueError:
-            continue
-        months[name] = day.year * 12 + day.month - 1
-    return months
 
+def _cell_rows(wide: DataFrame, keep: Sequence[ColumnOrName], cells: Column) -> DataFrame:
+    """One row per wide row and cell, with the cell's `position` and `cell`. NaN becomes null."""
+    packed = spread(wide.select(*keep, cells.alias("cells")))
+    rows = packed.select("*", F.posexplode_outer("cells").alias("position", "cell")).drop("cells")
+    return rows.withColumn("cell", F.nanvl("cell", F.lit(None)))
 
-def unpivot_months(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per wide row and month column, empty cells included: the `keep` expressions,
-    `month`, `year_month` and `median_value`. NaN becomes null.
 
-    The cells go through one list instead of `DataFrame.unpivot`, which would generate a separate
-    projection for each of the hundreds of months.
+def unpivot_months(wide: DataFrame, keep: Sequence[ColumnOrName]) -> DataFrame:
+    """One row per wide row and month column: `keep`, `month`, `year_month` and `median_value`.
+
+    Empty cells stay, as null. The cells go through one list instead of `DataFrame.unpivot`, which
+    would generate a separate projection for each of the hundreds of months.
     """
     months = month_columns(wide.columns)
     if not months:
         raise ValueError("the wide table has no month columns")
-    numbers = ", ".join(map(str, months.values()))
-    labels = ", ".join(f"'{format_month(month)}'" for month in months.values())
-    cells = f"cast(array({', '.join(map(quoted, months))}) AS array<double>) AS cells"
-    packed = spread(wide.selectExpr(*keep, cells))
-    rows = packed.selectExpr("* EXCEPT (cells)", "posexplode_outer(cells) AS (position, cell)")
-    return rows.selectExpr(
-        "* EXCEPT (position, cell)",
-        f"array({numbers})[position] AS month",
-        f"array({labels})[position] AS year_month",
-        "nanvl(cell, NULL) AS median_value",
-    )
+    numbers = list(months.values())
+    dates = {
+        "month": F.get(constant_list(numbers, "int"), "position"),
+        "year_month": F.get(constant_list(map(format_month, numbers), "string"), "position"),
+    }
+    rows = _cell_rows(wide, keep, _cell_list(map(quoted, months)))
+    return rows.withColumns(dates).withColumnRenamed("cell", "median_value").drop("position")
 
 
 def long_panel(wide: DataFrame, holidays: DataFrame, null_with_target: bool = True) -> DataFrame:
@@ -60,7 +53,7 @@ def long_panel(wide: DataFrame, holidays: DataFrame, null_with_target: bool = Tr
     By default the count is null where the value is, so that lists that skip nulls stay in step.
     """
     require_columns(wide.columns, ["regionname", "city", "state"], "the wide table")
-    cells = unpivot_months(wide, [_ZIP, "city AS city", "state AS state"])
+    cells = unpivot_months(wide, [pad_zip("regionname").alias("zip"), "city", "state"])
     rows = with_holiday_count(cells, holidays, "median_value" if null_with_target else None)
     return rows.select("zip", "city", "state", "year_month", "median_value", "cnt_holidays")
 
@@ -68,68 +61,77 @@ def long_panel(wide: DataFrame, holidays: DataFrame, null_with_target: bool = Tr
 def observed_cells(wide: DataFrame) -> DataFrame:
     """The wide table's cells that hold a number, as dated rows."""
     require_columns(wide.columns, ["regionid", "regionname"], "the wide table")
-    cells = unpivot_months(wide, ["regionid", _ZIP]).where("median_value IS NOT NULL")
-    return cells.selectExpr(
-        "regionid", "zip", f"{month_start('month')} AS month_of", "median_value"
+    return (
+        unpivot_months(wide, ["regionid", pad_zip("regionname").alias("zip")])
+        .where(F.isnotnull("median_value"))
+        .select("regionid", "zip", month_start("month").alias("month_of"), "median_value")
     )
 
 
 def profile_columns(wide: DataFrame) -> DataFrame:
     """Each column's type and missing count, and the value range of month columns, in one scan."""
-    months, cells, described = month_columns(wide.columns), [], []
+    months = month_columns(wide.columns)
+    cells, facts = [], []
     for name, kind in wide.dtypes:
         is_number = name in months or kind in ("double", "float")
-        cells.append(quoted(name) if is_number else f"if({quoted(name)} IS NULL, NULL, 0D)")
-        described.append(f"({literal(name)}, {literal(kind)}, {name in months})")
-    found = wide.selectExpr(f"posexplode(array({', '.join(cells)})) AS (position, cell)", "1 AS n")
+        cells.append(quoted(name) if is_number else f"nvl2({quoted(name)}, 0D, NULL)")
+        facts.append({"name": name, "kind": kind, "is_month": name in months})
+    found = _cell_rows(wide, [F.lit(1).alias("weight")], _cell_list(cells))
     # A weightless row per column keeps the columns of an empty table in the profile.
-    blanks = wide.sparkSession.range(0, len(cells), 1, 1).selectExpr("int(id)", "double(NULL)", "0")
-    totals = summarize(
-        found.union(blanks),
-        ["position"],
-        "sum(n) AS row_count",
-        "count(nanvl(cell, NULL)) AS filled",
-        f"min({finite('cell')}) AS min_value",
-        f"max({finite('cell')}) AS max_value",
-        f"avg({finite('cell')}) AS mean_value",
+    blanks = wide.sparkSession.range(len(cells), numPartitions=1).toDF("position")
+    value = finite_or_null("cell")
+    totals = (
+        union_all([found, blanks])
+        .groupBy(F.col("position").cast("int").alias("position"))
+        .agg(
+            F.count("weight").alias("row_count"),
+            F.count("cell").alias("filled"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.avg(value).alias("mean_value"),
+        )
     )
-    return totals.selectExpr("*", f"array({', '.join(described)})[position] AS about").selectExpr(
-        "about.col1 AS column_name",
-        "position + 1 AS column_no",
-        "about.col2 AS data_type",
-        "about.col3 AS is_month",
+    fact_type = "struct<name: string, kind: string, is_month: boolean>"
+    fact = F.get(constant_list(facts, fact_type), "position")
+    return totals.select(
+        fact["name"].alias("column_name"),
+        (F.col("position") + 1).alias("column_no"),
+        fact["kind"].alias("data_type"),
+        fact["is_month"].alias("is_month"),
         "filled",
-        "row_count - filled AS missing",
-        *(f"if(about.col3, {name}_value, NULL) AS {name}_value" for name in ("min", "max", "mean")),
+        (F.col("row_count") - F.col("filled")).alias("missing"),
+        *(
+            F.when(fact["is_month"], F.col(name)).alias(name)
+            for name in ("min_value", "max_value", "mean_value")
+        ),
     )
 
 
-def _years(panel: DataFrame) -> DataFrame:
+def _observed_years(panel: DataFrame) -> DataFrame:
     return period_blocks(valued_rows(panel), ["zip"], ["median_value"])
 
 
 def wide_by_year(panel: DataFrame) -> DataFrame:
     """One row per zip and observed year, with the observations in columns m01 to m12."""
-    months = (f"median_value[{slot}] AS m{slot + 1:02d}" for slot in range(BLOCK))
-    return _years(panel).selectExpr("zip", "block AS calendar_year", *months)
+    months = (F.get("median_value", slot).alias(f"m{slot + 1:02d}") for slot in range(YEAR))
+    return _observed_years(panel).select("zip", F.col("block").alias("calendar_year"), *months)
 
 
 def quarterly_panel(panel: DataFrame, holidays: DataFrame) -> DataFrame:
     """Each zip's mean and closing value per observed quarter, with the quarter's holidays."""
-    quarters = _years(panel).selectExpr("*", "explode(array(0, 3, 6, 9)) AS slot")
-    values = [f"median_value[slot + {month}]" for month in range(3)]
-    rows = quarters.selectExpr(
-        "zip",
-        f"block * {BLOCK} + slot AS month",
-        f"{count_present(values)} AS months",
-        f"{sum_present(values)} AS total",
-        f"coalesce({', '.join(reversed(values))}) AS closing_value",
+    slot = F.col("slot")
+    values = [F.get("median_value", slot + step) for step in range(QUARTER)]
+    quarters = (
+        _observed_years(panel)
+        .withColumn("slot", F.explode(constant_list(range(0, YEAR, QUARTER), "int")))
+        .withColumns({"month": F.col("block") * YEAR + slot, "months": count_present(values)})
+        .where(F.col("months") > 0)
     )
-    return with_holiday_count(rows.where("months > 0"), holidays, months_per_period=3).selectExpr(
+    return with_holiday_count(quarters, holidays, months_per_period=QUARTER).select(
         "zip",
-        f"{month_start('month')} AS quarter_start",
+        month_start("month").alias("quarter_start"),
         "months",
-        "total / months AS mean_value",
-        "closing_value",
+        (sum_present(values) / F.col("months")).alias("mean_value"),
+        F.coalesce(*reversed(values)).alias("closing_value"),
         "cnt_holidays",
     )

@@ -1,40 +1,43 @@
 """From panel rows to one list per series, in which position means calendar month.
 
-Rows are first reduced into blocks of twelve periods by a plain hash aggregate. That happens
-before any shuffle, so repeated rows and hot keys shrink where they are read, and the shuffles
-carry one row per series and year. Only blocks are ever collected, and the calendar bounds their
-number.
+An observation is the greatest finite value of a zip and month. Rows are first reduced into blocks
+of consecutive months by a plain hash aggregate. That happens before any shuffle, so repeated rows
+and hot keys shrink where they are read. Only blocks are ever collected into a list, and the
+calendar bounds their number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from monthwise.functions.arrays import present_positions
-from monthwise.functions.months import format_month, is_month, month_number
-from monthwise.functions.numbers import finite, is_finite, is_positive
-from monthwise.functions.text import quoted
-from monthwise.operators.frames import add_once, summarize
+from monthwise.core.frames import add_once, explode_positions
+from monthwise.functions.arrays import nulls, present_positions
+from monthwise.functions.columns import named, quoted
+from monthwise.functions.months import YEAR, format_month, is_month, month_number, month_start
+from monthwise.functions.numbers import finite_or_null, is_finite, is_positive, positive_or_null
 
-BLOCK = 12
+# Wider blocks mean fewer shuffled rows, but more work per panel row.
+_SERIES_BLOCK = 2 * YEAR
 
-HAS_KEY = f"(zip IS NOT NULL AND {is_month('year_month')})"
+
+def has_key() -> Column:
+    """Whether a row has a zip and a well-formed month; never null."""
+    return F.isnotnull("zip") & is_month("year_month")
 
 
 def keyed_rows(panel: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
-    """The rows that have a zip and a well-formed month, with its number in `month`.
+    """The rows that have a zip and a month in the range, with the month's number in `month`.
 
     The bounds are compared as text, so that they reach the file scan.
     """
-    conditions = []
     if first is not None:
-        conditions.append(f"year_month >= '{format_month(max(first, 0))}'")
+        panel = panel.where(F.col("year_month") >= format_month(max(first, 0)))
     if last is not None:
-        conditions.append(f"year_month <= '{format_month(last)}'")
-    rows = panel.where(" AND ".join([*conditions, HAS_KEY]))
-    return rows.selectExpr("*", f"{month_number('year_month')} AS month")
+        panel = panel.where(F.col("year_month") <= format_month(last))
+    return panel.where(has_key()).withColumn("month", month_number("year_month"))
 
 
 def valued_rows(
@@ -45,33 +48,60 @@ def valued_rows(
     return keyed_rows(panel.where(usable("median_value")), first, last)
 
 
-def observations(panel: DataFrame) -> DataFrame:
-    """One row per zip and month that has a finite value; the greatest of several wins."""
-    rows = valued_rows(panel)
-    return summarize(rows, ["zip", "year_month"], "max(median_value) AS median_value")
+def _pivoted(combine: str, column: str, by: str, slots: Iterable[int]) -> Column:
+    """A list with one aggregate of the column per value of `by`.
+
+    Only SQL has the FILTER clause, with which a row updates one slot instead of all of them.
+    """
+    cells = (f"{combine}({quoted(column)}) FILTER (WHERE {by} = {slot})" for slot in slots)
+    return F.expr(f"array({', '.join(cells)})")
 
 
 def period_blocks(
     cells: DataFrame,
     key: Sequence[str],
     columns: Sequence[str],
+    width: int = YEAR,
     period: str = "month",
     combine: str = "max",
 ) -> DataFrame:
-    """Per key and `block` of twelve periods (a calendar year of months), one list per column.
+    """Per key and `block` of `width` periods (by default a calendar year), one list per column.
 
-    `combine` is the aggregate that merges a period's cells. `start` and `stop` are the first and
-    last period that had a row.
+    `combine` names the aggregate that merges a period's cells. `start` and `stop` are the first
+    and last period that had a row.
     """
-    placed = cells.selectExpr(
-        "*", f"int(floor({period} / {BLOCK})) AS block", f"pmod({period}, {BLOCK}) AS slot"
+    places = {"block": F.floor(F.col(period) / width).cast("int"), "slot": F.pmod(period, width)}
+    lists = (_pivoted(combine, name, "slot", range(width)).alias(name) for name in columns)
+    return (
+        cells.withColumns(places)
+        .groupBy(*map(quoted, key), "block")
+        .agg(*lists, F.min(period).alias("start"), F.max(period).alias("stop"))
     )
-    lists = []
-    for name in map(quoted, columns):
-        slots = ", ".join(f"{combine}(if(slot = {slot}, {name}, NULL))" for slot in range(BLOCK))
-        lists.append(f"array({slots}) AS {name}")
-    bounds = f"min({period}) AS start", f"max({period}) AS stop"
-    return summarize(placed, [*key, "block"], *lists, *bounds)
+
+
+def year_months(years: DataFrame, column: str) -> DataFrame:
+    """Yearly blocks as one row per `month` whose `value` in the list `column` is not null."""
+    months = explode_positions(years, column, "slot").where(F.isnotnull("value"))
+    return months.withColumn("month", F.col("block") * YEAR + F.col("slot")).drop(column)
+
+
+def observations(
+    panel: DataFrame, first: int | None = None, last: int | None = None, positive: bool = False
+) -> DataFrame:
+    """`zip`, `month` and `value` of every observation in the range."""
+    years = period_blocks(valued_rows(panel, first, last, positive), ["zip"], ["median_value"])
+    return year_months(years, "median_value").select("zip", "month", "value")
+
+
+def _joined_blocks(name: str) -> Column:
+    """One column of the sorted `blocks` end to end, from `start` to `stop`."""
+
+    def after_gap(part: Column, at: Column) -> Column:
+        absent_blocks = F.zeroifnull(part["block"] - F.get("blocks", at - 1)["block"] - 1)
+        return F.concat(nulls(absent_blocks * _SERIES_BLOCK), part[name])
+
+    whole = F.flatten(F.transform("blocks", after_gap))
+    return F.slice(whole, F.pmod("start", _SERIES_BLOCK) + 1, F.col("stop") - F.col("start") + 1)
 
 
 def dense_series(
@@ -81,22 +111,21 @@ def dense_series(
     period: str = "month",
     combine: str = "max",
 ) -> DataFrame:
-    """Per key, `start` and one list per column, with an element for every period from the key's
-    first row to its last. Periods without a value hold null."""
-    blocks = period_blocks(cells, key, columns, period, combine).repartition(*map(quoted, key))
-    gathered = summarize(
-        blocks,
-        key,
-        f"sort_array(collect_list(struct(block, {', '.join(map(quoted, columns))}))) AS blocks",
-        "min(start) AS start",
-        "max(stop) AS stop",
+    """Per key, `start` and one list per column.
+
+    A list has an element for every period from the key's first row to its last. Periods without
+    a value hold null.
+    """
+    gathered = (
+        period_blocks(cells, key, columns, _SERIES_BLOCK, period, combine)
+        .groupBy(*map(quoted, key))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("block", *map(quoted, columns)))).alias("blocks"),
+            F.min("start").alias("start"),
+            F.max("stop").alias("stop"),
+        )
     )
-    skipped = f"{BLOCK} * coalesce(part.block - get(blocks, at - 1).block - 1, 0)"
-    lists = {}
-    for name in columns:
-        piece = f"concat(array_repeat(double(NULL), {skipped}), part.{quoted(name)})"
-        joined = f"flatten(transform(blocks, (part, at) -> {piece}))"
-        lists[name] = f"slice({joined}, pmod(start, {BLOCK}) + 1, stop - start + 1)"
+    lists = {name: _joined_blocks(name) for name in columns}
     return add_once(gathered, **lists).drop("blocks", "stop")
 
 
@@ -104,18 +133,15 @@ def monthly_series(
     panel: DataFrame, first: int | None = None, last: int | None = None, positive: bool = False
 ) -> DataFrame:
     """`zip`, `start` and `target`, from each zip's first observation in the range to its last."""
-    rows = valued_rows(panel, first, last, positive)
-    cells = rows.selectExpr("zip", "month", "median_value AS target")
+    cells = valued_rows(panel, first, last, positive).withColumn("target", F.col("median_value"))
     return dense_series(cells, ["zip"], ["target"])
 
 
 def series_of_every_zip(panel: DataFrame, first: int, last: int) -> DataFrame:
     """Like `monthly_series`, but a zip with no observation in the range gets a list of nulls."""
-    cells = keyed_rows(panel).selectExpr(
-        "zip",
-        f"if(month BETWEEN {first} AND {last}, {finite('median_value')}, NULL) AS target",
-        f"least(greatest(month, {first}), {last}) AS month",
-    )
+    target = F.when(F.col("month").between(first, last), finite_or_null("median_value"))
+    nearest_month = F.least(F.greatest("month", F.lit(first)), F.lit(last))
+    cells = keyed_rows(panel).select("zip", target.alias("target"), nearest_month.alias("month"))
     return dense_series(cells, ["zip"], ["target"])
 
 
@@ -123,52 +149,56 @@ def series_with_features(
     panel: DataFrame, features: Sequence[str], last: int | None = None, positive: bool = False
 ) -> DataFrame:
     """`target` and a list per feature, from each zip's first row to its last, valued or not."""
-    usable = is_positive if positive else is_finite
-    cells = keyed_rows(panel, last=last).selectExpr(
+    usable = positive_or_null if positive else finite_or_null
+    cells = keyed_rows(panel, last=last).select(
         "zip",
         "month",
-        f"if({usable('median_value')}, median_value, NULL) AS target",
-        *(f"{finite(f'double({name})')} AS {name}" for name in map(quoted, features)),
+        usable("median_value").alias("target"),
+        *(finite_or_null(named(name).cast("double")).alias(name) for name in features),
     )
     return dense_series(cells, ["zip"], ["target", *features])
 
 
 def values_in(panel: DataFrame, months: Sequence[int], positive: bool = False) -> DataFrame:
     """`zip` and `target`, the observations of a short list of months, in a single shuffle."""
-    labels = ", ".join(f"'{format_month(month)}'" for month in months)
-    wanted = panel.where(f"year_month IN ({labels})")
+    wanted = panel.where(F.col("year_month").isin([format_month(month) for month in months]))
     rows = valued_rows(wanted, min(months), max(months), positive)
-    slots = ", ".join(f"max(if(month = {month}, median_value, NULL))" for month in months)
-    return summarize(rows, ["zip"], f"array({slots}) AS target")
+    return rows.groupBy("zip").agg(_pivoted("max", "median_value", "month", months).alias("target"))
 
 
 def series_labels(panel: DataFrame, labels: Sequence[str], last: int | None = None) -> DataFrame:
     """Each zip's least non-null value of every label column."""
-    counts = summarize(keyed_rows(panel, last=last), ["zip", *labels], "count(1) AS row_count")
+    counts = keyed_rows(panel, last=last).groupBy("zip", *labels).count()
     # A minimum over text sorts its input. Using the count keeps Spark from dropping the hash
     # aggregate above, which leaves about one row per zip to sort.
-    seen = counts.where("row_count > 0")
-    return summarize(seen, ["zip"], *(f"min({name}) AS {name}" for name in labels))
+    seen = counts.where(F.col("count") > 0)
+    return seen.groupBy("zip").agg(*(F.min(name).alias(name) for name in labels))
 
 
 def observed_elements(series: DataFrame) -> DataFrame:
     """One row per observation, with its `position` and `value`; `target` stays within reach."""
-    elements = series.selectExpr("*", "posexplode(target) AS (position, value)")
-    return elements.where("value IS NOT NULL")
+    return explode_positions(series, "target").where(F.isnotnull("value"))
 
 
 def observed_spans(series: DataFrame) -> DataFrame:
-    """One row per observation, with the position and value of the next one, null for the last."""
+    """Like `observed_elements`, with the `next_position` and `next_value`, null for the last."""
     listed = add_once(series, positions=present_positions("target"))
-    rows = listed.selectExpr("*", "posexplode(positions) AS (ordinal, position)")
-    return rows.selectExpr(
-        "* EXCEPT (positions, ordinal)",
-        "get(target, position) AS value",
-        "get(positions, ordinal + 1) AS next_position",
-        "get(target, get(positions, ordinal + 1)) AS next_value",
-    )
+    next_position = F.get("positions", F.col("ordinal") + 1)
+    ends = {
+        "value": F.get("target", "position"),
+        "next_position": next_position,
+        "next_value": F.get("target", next_position),
+    }
+    spans = explode_positions(listed, "positions", "ordinal", "position").withColumns(ends)
+    return spans.drop("positions", "ordinal")
+
+
+def nearby(steps: Iterable[int], values: str = "target") -> list[Column]:
+    """The list's elements so many calendar months after `position`, or before it if negative."""
+    position = F.col("position")
+    return [F.get(values, position + step) for step in steps]
 
 
-def nearby(months: int) -> str:
-    """For `observed_elements`: the value that many calendar months later (earlier if negative)."""
-    return f"get(target, position + {months})"
+def position_date(position: Column | None = None) -> Column:
+    """The first day of the month at a position of a series, by default at `position`."""
+    return month_start(F.col("start") + (F.col("position") if position is None else position))

@@ -2,79 +2,99 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
 
-from monthwise.functions.arrays import total
-from monthwise.functions.months import month_start
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from monthwise.core.frames import add_once
+from monthwise.functions.arrays import counting, total
+from monthwise.functions.months import YEAR
 from monthwise.functions.numbers import count_present, sum_present
-from monthwise.functions.seasonal import YEAR
-from monthwise.operators.frames import add_once, summarize
 from monthwise.operators.series import (
     monthly_series,
     nearby,
     observed_elements,
+    position_date,
     series_labels,
     series_with_features,
 )
 from monthwise.settings import TIMELINE, Timeline
 
-_MONTH_OF = f"{month_start('start + position')} AS month_of"
-
 
 def growth(panel: DataFrame) -> DataFrame:
     """Each positive observation's monthly and yearly growth and trailing twelve-month mean."""
-    last_year = [nearby(-back) for back in range(YEAR)]
-    return observed_elements(monthly_series(panel, positive=True)).selectExpr(
+    value = F.col("value")
+    year_before, *last_twelve = nearby(range(-YEAR, 1))
+    month_before, months = last_twelve[-2], count_present(last_twelve)
+    return observed_elements(monthly_series(panel, positive=True)).select(
         "zip",
-        _MONTH_OF,
-        "value AS median_value",
-        f"value / {nearby(-1)} - 1 AS monthly_growth",
-        f"value / {nearby(-YEAR)} - 1 AS yearly_growth",
-        f"{sum_present(last_year)} / {count_present(last_year)} AS trailing_mean",
-        f"{count_present(last_year)} AS trailing_months",
+        position_date().alias("month_of"),
+        value.alias("median_value"),
+        (value / month_before - 1).alias("monthly_growth"),
+        (value / year_before - 1).alias("yearly_growth"),
+        (sum_present(last_twelve) / months).alias("trailing_mean"),
+        months.alias("trailing_months"),
     )
 
 
+def _centred_mean(_: Column, at: Column) -> Column:
+    """The mean of the year around a position of `target`; null unless all thirteen months exist."""
+    half = YEAR // 2
+    first, *inner, last = (F.get("target", at + step) for step in range(-half, half + 1))
+    return reduce(operator.add, inner, (first + last) / 2) / YEAR
+
+
+def _ratios_to_trend(calendar_month: Column) -> Column:
+    """Value over trend, in every year that has both for a calendar month counted from 0."""
+    first = F.pmod(calendar_month - F.col("start"), YEAR)
+    positions = F.sequence(first, first + F.array_size("target"), F.lit(YEAR))
+    ratios = F.transform(positions, lambda at: F.get("target", at) / F.get("trends", at))
+    return F.array_compact(ratios)
+
+
 def decompose(panel: DataFrame) -> DataFrame:
     """Classical multiplicative decomposition into trend, calendar-month factor and remainder.
 
-    The trend is the centred yearly mean and needs all thirteen months. A zip gets seasonal
-    factors only if all twelve calendar months have one.
+    A zip gets seasonal factors only if all twelve calendar months have one.
     """
-    inner = " + ".join(nearby(step) for step in range(-5, 6))
-    trend = f"(({nearby(-6)} + {nearby(6)}) / 2 + {inner}) / 12"
-    series = add_once(
-        monthly_series(panel, positive=True),
-        trends=f"transform(target, (value, position) -> {trend})",
+    raw_factors = F.transform(
+        F.transform(counting(0, YEAR - 1), _ratios_to_trend),
+        lambda ratios: F.try_divide(total(ratios), F.array_size(ratios)),
     )
-    positions = "sequence(pmod(slot - start, 12), size(target) + 11, 12)"
-    ratios = f"array_compact(transform({positions}, at -> get(target, at) / get(trends, at)))"
-    by_month = f"transform(sequence(0, 11), slot -> {ratios})"
-    raw = f"transform({by_month}, ratios -> try_divide({total('ratios')}, size(ratios)))"
-    mean = "(" + " + ".join(f"raw[{slot}]" for slot in range(YEAR)) + ") / 12"
-    rows = observed_elements(add_once(series, raw=raw).selectExpr("*", f"{mean} AS mean_raw"))
-    seasonal = "raw[(start + position) % 12] / mean_raw"
-    return rows.selectExpr(
-        "zip",
-        _MONTH_OF,
-        "trends[position] AS trend",
-        f"{seasonal} AS seasonal",
-        f"try_divide(value, trends[position] * ({seasonal})) AS remainder",
+    mean_factor = F.aggregate("factors", F.lit(0.0), lambda so_far, raw: so_far + raw) / YEAR
+    trend = F.get("trends", "position")
+    seasonal = F.get("factors", (F.col("start") + F.col("position")) % YEAR) / F.col("mean_factor")
+    return (
+        monthly_series(panel, positive=True)
+        .transform(add_once, trends=F.transform("target", _centred_mean))
+        .transform(add_once, factors=raw_factors)
+        .transform(add_once, mean_factor=mean_factor)
+        .transform(observed_elements)
+        .select(
+            "zip",
+            position_date().alias("month_of"),
+            trend.alias("trend"),
+            seasonal.alias("seasonal"),
+            F.try_divide("value", trend * seasonal).alias("remainder"),
+        )
     )
 
 
 def growth_by_holidays(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
     """Mean and spread of monthly log growth in training, per state and holiday count."""
     series = series_with_features(panel, ["cnt_holidays"], timeline.last_train, positive=True)
-    months = observed_elements(series.join(series_labels(panel, ["state"]), "zip")).selectExpr(
-        "state",
-        "int(cnt_holidays[position]) AS cnt_holidays",
-        f"value / {nearby(-1)} AS ratio",
-    )
-    return summarize(
-        months.where("ratio IS NOT NULL AND cnt_holidays IS NOT NULL"),
-        ["state", "cnt_holidays"],
-        "count(1) AS months",
-        "avg(ln(ratio)) AS mean_growth",
-        "stddev_samp(ln(ratio)) AS sd_growth",
+    (month_before,) = nearby([-1])
+    holidays = F.get("cnt_holidays", "position").cast("int")
+    return (
+        observed_elements(series.join(series_labels(panel, ["state"]), "zip"))
+        .where(month_before.isNotNull() & holidays.isNotNull())
+        .withColumn("growth", F.ln(F.col("value") / month_before))
+        .groupBy("state", holidays.alias("cnt_holidays"))
+        .agg(
+            F.count("*").alias("months"),
+            F.avg("growth").alias("mean_growth"),
+            F.stddev_samp("growth").alias("sd_growth"),
+        )
     )

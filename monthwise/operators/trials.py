@@ -1,64 +1,92 @@
-"""The forecasts of a hyperparameter search's trials: which count, and how to combine them."""
+"""The forecasts of a hyperparameter search's trials: which count, and what they say together."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from monthwise.core.frames import add_once, explode_positions, latest_per_key, top_per_group
 from monthwise.functions.arrays import head
-from monthwise.functions.months import month_start
+from monthwise.functions.columns import is_true
 from monthwise.functions.numbers import is_finite
-from monthwise.operators.frames import add_once, latest_per_key, summarize
-from monthwise.settings import QUANTILES, TIMELINE, Timeline
-
-COMPLETED = "Completed"
+from monthwise.operators.predictions import forecast_date
+from monthwise.operators.series import series_labels, values_in
+from monthwise.settings import COMPLETED, QUANTILES, TIMELINE, Timeline
 
 
 def latest_forecasts(
     forecasts: DataFrame, quantiles: Iterable[str] = ("p50",), timeline: Timeline = TIMELINE
 ) -> DataFrame:
     """Per trial and zip, the named lists of its last scoring, cut to the horizon."""
-    lists = (f"{head(name, str(timeline.horizon))} AS {name}" for name in quantiles)
-    scorings = forecasts.where("zip IS NOT NULL").selectExpr("trial_id", "zip", "forecast_id", *lists)
-    return latest_per_key(scorings, ["trial_id", "zip"], ["forecast_id"]).drop("forecast_id")
+    lists = (head(name, timeline.horizon).alias(name) for name in quantiles)
+    scorings = forecasts.where(F.isnotnull("zip")).select("trial_id", "zip", "forecast_id", *lists)
+    return latest_per_key(scorings, ["zip", "trial_id"], ["forecast_id"]).drop("forecast_id")
+
+
+def quantile_months(forecasts: DataFrame, *keep: str) -> DataFrame:
+    """One row per forecast and `position`, with the `keep` columns and a value per quantile."""
+    months = explode_positions(forecasts, F.arrays_zip(*QUANTILES))
+    return months.select(*keep, "position", "value.*")
 
 
 def ensemble(forecasts: DataFrame, trials: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
     """Average the completed trials per zip and month, after sorting each one's three quantiles."""
-    completed = forecasts.join(trials.where(f"status = '{COMPLETED}'"), "trial_id", "left_semi")
-    # Moving whole lists to their zip first makes the monthly grouping below local.
-    lists = latest_forecasts(completed, QUANTILES, timeline).repartition("zip")
-    months = lists.selectExpr("zip", "posexplode(arrays_zip(p10, p50, p90)) AS (position, month)")
-    members = months.select("zip", "position", "month.*").where(" AND ".join(map(is_finite, QUANTILES)))
-    middle = "greatest(least(p10, p50), least(greatest(p10, p50), p90))"
-    combined = summarize(
-        members,
-        ["zip", "position"],
-        "int(count(1)) AS members",
-        "avg(least(p10, p50, p90)) AS p10",
-        f"avg({middle}) AS p50",
-        "avg(greatest(p10, p50, p90)) AS p90",
-        f"min({middle}) AS lowest_p50",
-        f"max({middle}) AS highest_p50",
+    completed = forecasts.join(trials.where(F.col("status") == COMPLETED), "trial_id", "left_semi")
+    middle = F.greatest(F.least("p10", "p50"), F.least(F.greatest("p10", "p50"), "p90"))
+    return (
+        latest_forecasts(completed, QUANTILES, timeline)
+        # A zip has one row per trial by now. Moving these whole makes the monthly grouping local.
+        .repartition("zip")
+        .transform(quantile_months, "zip")
+        .where(is_finite("p10") & is_finite("p50") & is_finite("p90"))
+        .groupBy("zip", forecast_date(timeline).alias("month_of"))
+        .agg(
+            F.count("*").cast("int").alias("members"),
+            F.avg(F.least(*QUANTILES)).alias("p10"),
+            F.avg(middle).alias("p50"),
+            F.avg(F.greatest(*QUANTILES)).alias("p90"),
+            F.min(middle).alias("lowest_p50"),
+            F.max(middle).alias("highest_p50"),
+        )
+    )
+
+
+def top_growth(
+    forecasts: DataFrame, panel: DataFrame, count: int = 10, timeline: Timeline = TIMELINE
+) -> DataFrame:
+    """Per trial and state, the zips forecast to grow most from the cut-off to the horizon's end."""
+    states = series_labels(panel, ["state"]).where(F.isnotnull("state"))
+    bases = values_in(panel, [timeline.last_train], positive=True).join(states, "zip")
+    growth = (
+        latest_forecasts(forecasts, timeline=timeline)
+        .select("trial_id", "zip", F.get("p50", timeline.horizon - 1).alias("predicted"))
+        .where(is_finite("predicted"))
+        .join(bases.withColumn("base_value", F.get("target", 0)), "zip")
+        .withColumn("growth_factor", F.col("predicted") / F.col("base_value"))
+    )
+    leaders = top_per_group(growth, ["trial_id", "state"], [F.desc("growth_factor"), "zip"], count)
+    return leaders.select(
+        "trial_id", "state", "place", "zip", "base_value", "predicted", "growth_factor"
     )
-    month_of = month_start(f"{timeline.first_forecast} + position")
-    return combined.selectExpr("zip", f"{month_of} AS month_of", "* EXCEPT (zip, position)")
 
 
 def judge_forecasts(
     forecasts: DataFrame, trials: DataFrame, timeline: Timeline = TIMELINE
 ) -> DataFrame:
     """Forecasts with their trial's `started_at` and the `reason`, if any, not to publish them."""
-    full = " AND ".join(f"array_size({name}) = {timeline.horizon}" for name in QUANTILES)
-    numbers = f"forall(concat(p10, p50, p90), element -> {is_finite('element')})"
-    crossed = "exists(arrays_zip(p10, p50, p90), at -> at.p10 > at.p50 OR at.p50 > at.p90)"
-    reason = f"""CASE
-        WHEN zip IS NULL THEN 'no_zip'
-        WHEN NOT (status <=> '{COMPLETED}') THEN 'trial_not_completed'
-        WHEN ({full}) IS NOT TRUE THEN 'wrong_length'
-        WHEN {numbers} IS NOT TRUE THEN 'missing_element'
-        WHEN {crossed} THEN 'crossed_quantiles'
-    END"""
+    lengths = F.array(*map(F.array_size, QUANTILES))
+    is_whole = F.forall(lengths, lambda length: length == timeline.horizon)
+    is_crossed = F.exists(
+        F.arrays_zip(*QUANTILES), lambda at: (at["p10"] > at["p50"]) | (at["p50"] > at["p90"])
+    )
+    reason = (
+        F.when(F.isnull("zip"), "no_zip")
+        .when(~is_true(F.col("status") == COMPLETED), "trial_not_completed")
+        .when(~is_true(is_whole), "wrong_length")
+        .when(~is_true(F.forall(F.concat(*QUANTILES), is_finite)), "missing_element")
+        .when(is_crossed, "crossed_quantiles")
+    )
     known = forecasts.join(trials.select("trial_id", "status", "started_at"), "trial_id", "left")
     return add_once(known, reason=reason).drop("status")

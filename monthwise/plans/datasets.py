@@ -6,26 +6,35 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from monthwise.functions.months import format_month
+from monthwise.core.execution import checkpoint, together
+from monthwise.core.frames import require_columns, union_all
+from monthwise.functions.columns import is_true
+from monthwise.functions.months import format_month, parse_month
 from monthwise.operators import datasets
 from monthwise.operators.calendar import calendar_report
-from monthwise.operators.categories import compare_indexes
-from monthwise.operators.frames import require_columns, union_all
-from monthwise.operators.profiling import split_summary
-from monthwise.operators.quality import key_report
-from monthwise.plans.job import JobResult, finish, log, together
+from monthwise.operators.datasets import Channels
+from monthwise.operators.profiling import count_repeats, panel_digest, split_summary
+from monthwise.operators.records import feature_length
+from monthwise.plans.job import JobResult, finish, log
 from monthwise.settings import PANEL, TIMELINE, PanelSpec, Timeline
 from monthwise.sources.sinks import write_json_lines
 
 
-def _write_channels(channels: dict[str, DataFrame], output: str, files: int | None) -> DataFrame:
-    """Write a folder per channel, and return all records with the channel in `dataset`."""
-    labelled = union_all(
-        records.selectExpr(f"'{name}' AS dataset", "*") for name, records in channels.items()
+def _labelled(channels: Channels) -> DataFrame:
+    """The records of all channels, with the channel in `dataset`."""
+    return union_all(
+        records.select(F.lit(name).alias("dataset"), "*") for name, records in channels.items()
+    )
+
+
+def _write_channels(channels: Channels, output: str, files: int | None) -> DataFrame:
+    labelled = _labelled(channels)
+    together(
+        labelled.sparkSession,
+        *(partial(write_json_lines, rows, output, name, files) for name, rows in channels.items()),
     )
-    writes = (partial(write_json_lines, rows, output, name, files) for name, rows in channels.items())
-    together(labelled.sparkSession, *writes)
     return labelled
 
 
@@ -38,38 +47,42 @@ def build_packed_datasets(
 ) -> JobResult:
     """Write `train`, `test` and `batch` records whose lists skip missing months.
 
-    The report describes the splits and counts the rows that were unusable or repeated.
+    The report describes the splits. It also counts the rows that lack a usable zip or month, and
+    those that repeat a zip and month.
     """
     require_columns(panel.columns, spec.column_types, "the panel")
-    standard = spec.standardize(panel)
+    panel = spec.standardize(panel)
+    digest = checkpoint(panel_digest(panel, spec.categories, timeline))
 
     def write() -> DataFrame:
-        channels = datasets.packed_datasets(panel, spec, timeline)
-        named = {name: rows.withColumnRenamed("zip", spec.series) for name, rows in channels.items()}
-        return _write_channels(named, output, files)
+        channels = datasets.packed_datasets(panel, digest, spec, timeline)
+        for name, records in channels.items():
+            channels[name] = records.withColumnRenamed("zip", spec.series)
+        return _write_channels(channels, output, files)
 
-    records, keys, splits = together(
+    records, summary, repeats, all_rows = together(
         panel.sparkSession,
         write,
-        lambda: key_report(standard),
-        lambda: [row.asDict() for row in split_summary(standard, timeline).collect()],
-    )
-    if any(keys.values()):
-        log.warning("the panel has rows that no record can hold: %s", keys)
-    return finish(records, output, splits=splits, **keys)
-
-
-def verify_alignment(channels: dict[str, DataFrame], timeline: Timeline = TIMELINE) -> None:
-    """Fail unless all features are as long as their target, and a horizon longer in `batch`."""
-    misfits = union_all(
-        records.where(
-            f"""forall(dynamic_feat, feature -> array_size(feature) - array_size(target)
-                = {timeline.horizon if name == "batch" else 0}) IS NOT TRUE"""
-        )
-        for name, records in channels.items()
+        lambda: split_summary(digest).collect(),
+        lambda: count_repeats(digest),
+        panel.count,
     )
-    if count := misfits.count():
-        raise ValueError(f"{count} records have features of the wrong length")
+    splits = {row.split_name: row.asDict() for row in summary}
+    unusable = all_rows - splits["full"]["row_count"]
+    if unusable or repeats:
+        log.warning("%d panel rows have no usable key and %d repeat one", unusable, repeats)
+    return finish(records, output, splits=splits, unusable_rows=unusable, repeated_rows=repeats)
+
+
+def verify_alignment(channels: Channels, timeline: Timeline = TIMELINE) -> dict[str, int]:
+    """Count each channel's records, and fail if any has a feature of the wrong length."""
+    expected = feature_length("dataset", timeline)
+    aligned = is_true(F.forall("dynamic_feat", lambda feature: F.array_size(feature) == expected))
+    per_channel = (F.count_if(F.col("dataset") == name) for name in channels)
+    misfits, *counts = _labelled(channels).select(F.count_if(~aligned), *per_channel).first()
+    if misfits:
+        raise ValueError(f"{misfits} records have features of the wrong length")
+    return dict(zip(channels, counts))
 
 
 def build_aligned_datasets(
@@ -81,15 +94,22 @@ def build_aligned_datasets(
 ) -> JobResult:
     """Verify and write `train`, `test` and `batch` records in which position equals month."""
     channels = datasets.aligned_datasets(panel, holidays, timeline)
-    verify_alignment(channels, timeline)
-    return finish(_write_channels(channels, output, files), output, channels=list(channels))
+    counts = verify_alignment(channels, timeline)
+    return finish(_write_channels(channels, output, files), output, records=counts)
 
 
 def build_future_records(
-    panel: DataFrame, holidays: DataFrame, output: str, timeline: Timeline = TIMELINE
+    panel: DataFrame,
+    holidays: DataFrame,
+    output: str,
+    timeline: Timeline = TIMELINE,
+    files: int | None = None,
 ) -> JobResult:
-    """Write `batch` records for the months after the last observed one, which replaces the
-    timeline's cut-off. The report says whether the calendar reaches that far."""
+    """Write `batch` records for the months after the last observed one.
+
+    That month replaces the timeline's cut-off. The report says whether the calendar reaches to
+    the end of the horizon.
+    """
     latest, calendar = together(
         panel.sparkSession,
         lambda: datasets.latest_observed_month(panel),
@@ -97,19 +117,16 @@ def build_future_records(
     )
     if latest is not None:
         timeline = replace(timeline, cutoff=format_month(latest))
-    horizon_ends = format_month(timeline.last_forecast)
-    covered = (calendar["calendar_ends"] or "").zfill(len(horizon_ends)) >= horizon_ends
+    horizon_ends, calendar_ends = format_month(timeline.last_forecast), calendar["calendar_ends"]
+    covered = calendar_ends is not None and parse_month(calendar_ends) >= timeline.last_forecast
     if not covered:
         log.warning("the calendar ends before %s; later months get no holidays", horizon_ends)
-    records = datasets.future_records(panel, holidays, timeline)
-    path = write_json_lines(records, output, "batch")
-    written = panel.sparkSession.read.schema(records.schema).json(path, mode="FAILFAST")
-    return finish(written, output, horizon_ends=horizon_ends, calendar_covers_horizon=covered, **calendar)
-
-
-def build_category_index(panel: DataFrame, output: str, timeline: Timeline = TIMELINE) -> JobResult:
-    """Save the training index of states and cities in `index`, and compare it with the index
-    that all rows would give."""
-    index, comparison = compare_indexes(panel, timeline=timeline)
-    index.save(f"{output}/index")
-    return finish(comparison, output, index=f"{output}/index", labels=index.sizes)
+    records = checkpoint(datasets.future_records(panel, holidays, timeline))
+    return finish(
+        records,
+        output,
+        batch=write_json_lines(records, output, "batch", files),
+        horizon_ends=horizon_ends,
+        calendar_covers_horizon=covered,
+        **calendar,
+    )

@@ -1,37 +1,33 @@
-"""All stages from the wide table to the comparison with actuals, handing over through files.
+"""All stages from the wide table to the comparison of baseline forecasts with actuals.
 
-A finished stage leaves a manifest with the number of rows that it wrote. The next stage checks
-what it reads against that, and a later run skips every stage whose manifest still holds.
+Each stage reads only files that earlier ones wrote. It checks them against their manifest, reads
+them with a declared schema, and fails on the first line that does not fit.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import Any
+import hashlib
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.months import month_start
-from monthwise.operators.baseline import with_steps
+from monthwise.core.execution import checkpoint
+from monthwise.core.skew import measure
+from monthwise.functions.metrics import rmse
+from monthwise.operators import predictions
+from monthwise.operators.baseline import step_date, with_steps
 from monthwise.operators.calendar import with_holiday_count
-from monthwise.operators.predictions import parse_medians
-from monthwise.operators.reshape import long_panel
 from monthwise.operators.series import series_of_every_zip
-from monthwise.operators.skew import measure
 from monthwise.plans.datasets import build_aligned_datasets, verify_alignment
-from monthwise.plans.job import JobResult, finish, log, together
+from monthwise.plans.job import JobResult, finish
+from monthwise.plans.preparation import prepare_panel
 from monthwise.plans.scoring import score_with_baseline
+from monthwise.plans.stages import Manifest, Stages
 from monthwise.settings import TIMELINE, Timeline
-from monthwise.sources.files import read_csv, read_records
+from monthwise.sources.files import RECORD_SCHEMA, read_csv
 from monthwise.sources.sinks import write_csv
-from monthwise.sources.storage import read_document, write_document
 from monthwise.sources.tables import TABLE_COLUMNS
 
-Manifest = dict[str, Any]
-
 _COMPARISON_COLUMNS = {
     "zip": "string",
     "month_of": "date",
@@ -46,105 +42,92 @@ def _expect(found: int, written: int, what: str) -> None:
         raise ValueError(f"found {found} sound {what}, but {written} were written")
 
 
-def _write_counted(rows: DataFrame, output: str, name: str, *metrics: str) -> Manifest:
-    seen = Observation()
-    write_csv(rows.observe(seen, *map(F.expr, ("count(1) AS written", *metrics))), output, name)
-    return seen.get
-
-
-@dataclass
-class _Run:
-    """The stages. Each returns what its manifest should say."""
-
-    spark: SparkSession
-    wide: DataFrame
-    holidays: DataFrame
-    output: str
-    timeline: Timeline
-    manifests: dict[str, Manifest]
-
-    def write_panel(self) -> Manifest:
-        return _write_counted(long_panel(self.wide, self.holidays), self.output, "panel")
-
-    def write_records(self) -> Manifest:
-        folder = f"{self.output}/records"
-        records = build_aligned_datasets(self._panel(), self.holidays, folder, self.timeline).rows
-        return {"written": records.where("dataset = 'batch'").count()}
-
-    def write_predictions(self) -> Manifest:
-        batch = read_records(self.spark, f"{self.output}/records", ["batch"])
-        together(
-            self.spark,
-            lambda: _expect(batch.count(), self.manifests["records"]["written"], "batch records"),
-            lambda: verify_alignment({"batch": batch}, self.timeline),
-        )
-        scored = score_with_baseline(batch, f"{self.output}/scored", self.timeline)
-        return {"written": scored.report["records"]}
-
-    def write_comparison(self) -> Manifest:
-        timeline = self.timeline
-        panel, medians = together(self.spark, self._panel, self._medians)
-        series = series_of_every_zip(panel, timeline.first_forecast, timeline.last_forecast)
-        months = with_steps(series.join(medians, "zip", "left"), timeline).selectExpr(
-            "zip",
-            f"{timeline.last_train} + step AS month",
-            f"get(target, {timeline.last_train} + step - start) AS actual",
-            "get(median, step - 1) AS predicted",
-        )
-        comparison = with_holiday_count(months, self.holidays, null_without="actual").selectExpr(
-            "zip", f"{month_start('month')} AS month_of", "actual", "cnt_holidays", "predicted"
-        )
-        return _write_counted(
-            comparison,
-            self.output,
-            "comparison",
-            "count(predicted - actual) AS test_pairs",
-            "sqrt(avg(pow(predicted - actual, 2))) AS test_rmse",
-        )
-
-    def _panel(self) -> DataFrame:
-        columns = TABLE_COLUMNS["zip_months"]
-        panel = read_csv(self.spark, f"{self.output}/panel", columns, multiline=True)
-        _expect(panel.count(), self.manifests["panel"]["written"], "panel rows")
-        return panel
-
-    def _medians(self) -> DataFrame:
-        lines = self.spark.read.text(f"{self.output}/scored/predictions").selectExpr(
-            "_metadata.file_name AS file_name", "value AS line"
-        )
-        medians = measure(parse_medians(lines, ".json").where("reason IS NULL").select("zip", "median"))
-        _expect(medians.rows, self.manifests["predictions"]["written"], "prediction records")
-        return medians.frame
+def _read_panel(stages: Stages) -> DataFrame:
+    path = f"{stages.folder_of('prepared')}/panel"
+    return read_csv(stages.spark, path, TABLE_COLUMNS["zip_months"], multiline=True)
+
+
+def _read_batch(stages: Stages, timeline: Timeline) -> DataFrame:
+    path = f"{stages.folder_of('datasets')}/batch"
+    batch = checkpoint(
+        stages.spark.read.json(path, RECORD_SCHEMA, mode="FAILFAST")
+        .withColumnRenamed("start", "start_month")
+        .withColumn("record_id", F.monotonically_increasing_id())
+    )
+    found = verify_alignment({"batch": batch}, timeline)
+    _expect(found["batch"], stages.manifests["datasets"]["records"]["batch"], "batch records")
+    return batch
+
+
+def _read_medians(stages: Stages) -> DataFrame:
+    lines = stages.spark.read.text(f"{stages.folder_of('scored')}/predictions").select(
+        "_metadata.file_name", F.col("value").alias("line")
+    )
+    parsed = predictions.parse_medians(lines, suffix=".json")
+    medians = measure(parsed.where(F.isnull("reason")).select("zip", "median"))
+    _expect(medians.rows, stages.manifests["scored"]["records"], "prediction records")
+    return medians.frame
+
+
+def _compare(stages: Stages, holidays: DataFrame, timeline: Timeline) -> Manifest:
+    """Write every zip's actual and predicted value for every month of the horizon."""
+    month = F.col("step") + timeline.last_train
+    error = F.col("predicted") - F.col("actual")
+    rows = (
+        series_of_every_zip(_read_panel(stages), timeline.first_forecast, timeline.last_forecast)
+        .join(_read_medians(stages), "zip", "left")
+        .transform(with_steps, timeline)
+        .withColumns({"month": month, "actual": F.get("target", month - F.col("start"))})
+        .transform(with_holiday_count, holidays, null_without="actual")
+        .withColumn("month_of", step_date(timeline))
+        .withColumn("predicted", F.try_element_at("median", "step"))
+        .select(*_COMPARISON_COLUMNS)
+    )
+    comparison = measure(rows, test_pairs=F.count(error), test_rmse=rmse(error))
+    write_csv(comparison.frame, f"{stages.output}/compared", "comparison")
+    return comparison.metrics
+
+
+def _identify(timeline: Timeline, *inputs: DataFrame) -> str:
+    files = "\n".join(name for rows in inputs for name in sorted(rows.inputFiles()))
+    return f"{timeline} {hashlib.sha256(files.encode()).hexdigest()}"
 
 
 def run_all_stages(
-    wide: DataFrame, holidays: DataFrame, output: str, timeline: Timeline = TIMELINE
+    wide: DataFrame,
+    holidays: DataFrame,
+    output: str,
+    timeline: Timeline = TIMELINE,
+    resume: bool = True,
 ) -> JobResult:
-    """Write `panel`, `records`, `scored` and `comparison`, starting at the first unfinished stage.
+    """Write `prepared`, `datasets`, `scored` and `compared`, and report the test RMSE.
 
-    A stage counts as finished only if it was built on the current run of the stage before it and
-    with the same timeline. Use a new output folder for new input.
+    A run starts at the first unfinished stage. Another timeline or other input files start it
+    from the beginning; for new content under the same file names, pass `resume=False`.
     """
-    spark = wide.sparkSession
-    run = _Run(spark, wide, holidays, output, timeline, {})
-    stages: dict[str, Callable[[], Manifest]] = {
-        "panel": run.write_panel,
-        "records": run.write_records,
-        "predictions": run.write_predictions,
-        "comparison": run.write_comparison,
-    }
-    built_on, ran = repr(timeline), []
-    for name, stage in stages.items():
-        path = f"{output}/manifests/{name}.json"
-        manifest = read_document(spark, path) or {}
-        if manifest.get("built_on") != built_on:
-            log.info("running stage %s", name)
-            if manifest:
-                write_document(spark, path, {})
-            manifest = {**stage(), "built_on": built_on, "run": uuid.uuid4().hex}
-            write_document(spark, path, manifest)
-            ran.append(name)
-        run.manifests[name], built_on = manifest, manifest["run"]
-    comparison = read_csv(spark, f"{output}/comparison", _COMPARISON_COLUMNS, multiline=True)
-    scores = {name: run.manifests["comparison"][name] for name in ("test_pairs", "test_rmse")}
-    return finish(comparison, output, stages_run=ran, **scores)
+    stages = Stages(wide.sparkSession, output, _identify(timeline, wide, holidays), resume)
+
+    def prepare() -> Manifest:
+        return prepare_panel(wide, holidays, f"{output}/prepared").report
+
+    def assemble() -> Manifest:
+        panel = _read_panel(stages)
+        return build_aligned_datasets(panel, holidays, f"{output}/datasets", timeline).report
+
+    def score() -> Manifest:
+        batch = _read_batch(stages, timeline)
+        return score_with_baseline(batch, f"{output}/scored", timeline).report
+
+    stages.run("prepared", prepare)
+    stages.run("datasets", assemble)
+    stages.run("scored", score)
+    scores = stages.run("compared", lambda: _compare(stages, holidays, timeline))
+    path = f"{stages.folder_of('compared')}/comparison"
+    return finish(
+        read_csv(stages.spark, path, _COMPARISON_COLUMNS, multiline=True),
+        output,
+        comparison=path,
+        stages_run=stages.ran,
+        test_pairs=scores["test_pairs"],
+        test_rmse=scores["test_rmse"],
+    )

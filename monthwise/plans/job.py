@@ -1,16 +1,12 @@
-"""What all jobs share: their result, and running independent Spark actions side by side."""
+"""What every job returns."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from monthwise.sources.storage import write_document
 
@@ -25,27 +21,8 @@ class JobResult:
     report: dict[str, Any]
 
 
-def finish(rows: DataFrame, output: str, **report: Any) -> JobResult:
+def finish(rows: DataFrame, output: str, /, **report: Any) -> JobResult:
     """Log the report and keep it beside the output as report.json."""
     write_document(rows.sparkSession, f"{output}/report.json", report)
     log.info("wrote %s: %s", output, report)
     return JobResult(rows, report)
-
-
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions at once, so that one's tail does not leave the cluster idle.
-
-    All of them end before the first failure is raised.
-    """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read, and release them afterwards. Lineage stays intact."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from monthwise.functions.months import month_label, month_number, month_start
-from monthwise.operators import updates
-from monthwise.operators.frames import in_time_order, latest_per_key
+from monthwise.core.execution import together
+from monthwise.core.frames import in_time_order, latest_per_key
+from monthwise.functions.months import month_label, month_number
+from monthwise.operators import histories, updates
+from monthwise.operators.predictions import forecast_date
 from monthwise.operators.series import monthly_series, observations
-from monthwise.operators.trials import judge_forecasts
-from monthwise.plans.job import JobResult, finish, together
+from monthwise.operators.trials import judge_forecasts, quantile_months
+from monthwise.plans.job import JobResult, finish
 from monthwise.settings import QUANTILES, TIMELINE, Timeline
 from monthwise.sources.stored_table import StoredTable
 from monthwise.sources.tables import TABLE_COLUMNS
@@ -22,36 +23,40 @@ _RECORD_COLUMNS = {
     "target": "array<double>",
     "changed_months": "int",
     "original": "struct<start: int, target: array<double>>",
-    "history": updates.HISTORY_TYPE,
+    "history": histories.HISTORY_TYPE,
 }
 _SERVING_COLUMNS = {**TABLE_COLUMNS["trial_forecasts"], "started_at": "timestamp_ntz"}
-
-
-def _put_all_newer(table: StoredTable, loads: Iterable[DataFrame], version: list[str]) -> None:
-    for rows in loads:
-        table.put_newer(rows, version)
+_UNPUBLISHED_COLUMNS = {
+    "forecast_id": "bigint",
+    "trial_id": "bigint",
+    "zip": "string",
+    "reason": "string",
+}
 
 
 def upsert_panel(panel: DataFrame, feed: DataFrame, output: str, batches: int = 3) -> JobResult:
-    """Store the panel's observations in `panel`, once, and merge the feed into them in `batches`
-    by time of arrival. Unusable updates go to `quarantine`.
+    """Store the panel's observations in `panel`, once, and merge the feed into them.
 
-    A withdrawal is stored as a row without a value, which outranks any older update to come.
+    The feed is merged in `batches` by time of arrival, and its unusable updates go to
+    `quarantine`. A withdrawal is stored as a row without a value, which outranks any older update
+    that is still to come.
     """
     spark = panel.sparkSession
     table = StoredTable(spark, f"{output}/panel", updates.CELL_COLUMNS, updates.CELL)
     quarantine = StoredTable(spark, f"{output}/quarantine", updates.UNUSABLE_COLUMNS, ["update_id"])
+    initial = observations(panel).select(
+        "zip", month_label("month").alias("year_month"), F.col("value").alias("median_value")
+    )
     parts, _, _ = together(
         spark,
         lambda: in_time_order(feed, "received_at", batches),
-        lambda: quarantine.put(updates.unusable_updates(feed)),
-        lambda: table.put(
-            observations(panel).selectExpr("*", "NULL AS published_at", "NULL AS update_id"), "initial"
-        ),
+        lambda: quarantine.put(updates.unusable_updates(feed).distinct()),
+        lambda: table.put(initial, "initial"),
     )
-    _put_all_newer(table, map(updates.last_updates, parts), updates.VERSION)
-    current = table.read().where("median_value IS NOT NULL").drop("published_at")
-    return finish(current, output, batches=len(parts))
+    for part in parts:
+        table.put_newer(updates.last_updates(part), updates.VERSION)
+    current = table.read(["median_value", "update_id"]).where(F.isnotnull("median_value"))
+    return finish(current, output, panel=table.folder, batches=len(parts))
 
 
 def refresh_records(panel: DataFrame, feed: DataFrame, output: str) -> JobResult:
@@ -61,22 +66,15 @@ def refresh_records(panel: DataFrame, feed: DataFrame, output: str) -> JobResult
     need neither the panel nor the earlier feeds.
     """
     table = StoredTable(panel.sparkSession, f"{output}/records", _RECORD_COLUMNS, ["zip"])
-    initial = monthly_series(panel).selectExpr(
-        "zip",
-        f"{month_label('start')} AS start",
-        "target",
-        "0 AS changed_months",
-        "NULL AS original",
-        "NULL AS history",
-    )
-    table.put(initial, "initial")
-    arrivals = updates.zip_histories(feed)
-    untouched = f"struct({month_number('start')} AS start, target)"
-    stored = table.matching(updates.touched_zips(feed)).selectExpr(
-        "zip", "history", f"if(history IS NULL, {untouched}, original) AS original"
+    unchanged = {"start": month_label("start"), "changed_months": F.lit(0)}
+    table.put(monthly_series(panel).withColumns(unchanged), "initial")
+
+    as_stored = F.struct(month_number("start").alias("start"), "target")
+    stored = table.matching(histories.touched_zips(feed)).select(
+        "zip", "history", F.nvl2("history", "original", as_stored).alias("original")
     )
-    table.put(updates.revised_records(updates.extend_histories(arrivals, stored)))
-    current = table.read().where("start IS NOT NULL").drop("original", "history")
+    table.put(histories.revised_records(histories.extend_histories(feed, stored)))
+    current = table.read(["start", "target", "changed_months"]).where(F.isnotnull("start"))
     return finish(current, output, records=table.folder)
 
 
@@ -87,25 +85,25 @@ def publish_forecasts(
     loads: int = 2,
     timeline: Timeline = TIMELINE,
 ) -> JobResult:
-    """Keep each zip's newest sound forecast in `serving`, loading the trials in `loads` groups by
-    their start. Unsound forecasts are listed in `quarantine`.
+    """Keep each zip's newest sound forecast in `serving`, and list unsound ones in `quarantine`.
 
-    A forecast is one stored row, so a zip's months never mix two of them.
+    The trials are loaded in `loads` groups by their start. A forecast is one stored row, so a
+    zip's months never mix two of them.
     """
     spark, version = forecasts.sparkSession, ["started_at", "forecast_id"]
     serving = StoredTable(spark, f"{output}/serving", _SERVING_COLUMNS, ["zip"])
-    listed = {"forecast_id": "bigint", "trial_id": "bigint", "zip": "string", "reason": "string"}
-    quarantine = StoredTable(spark, f"{output}/quarantine", listed, ["forecast_id"])
-    groups = in_time_order(trials, "started_at", loads)
-    sound = (judge_forecasts(forecasts, group, timeline).where("reason IS NULL") for group in groups)
-    newest = (latest_per_key(rows.drop("reason"), ["zip"], version) for rows in sound)
-    together(
-        spark,
-        lambda: _put_all_newer(serving, newest, version),
-        lambda: quarantine.put(judge_forecasts(forecasts, trials, timeline).where("reason IS NOT NULL")),
-    )
-    months = serving.read().selectExpr(
-        "zip", "trial_id", f"posexplode(arrays_zip({', '.join(QUANTILES)})) AS (position, month)"
+    quarantine = StoredTable(spark, f"{output}/quarantine", _UNPUBLISHED_COLUMNS, ["forecast_id"])
+
+    def load_trials() -> int:
+        groups = in_time_order(trials, "started_at", loads)
+        for group in groups:
+            sound = judge_forecasts(forecasts, group, timeline).where(F.isnull("reason"))
+            serving.put_newer(latest_per_key(sound.drop("reason"), ["zip"], version), version)
+        return len(groups)
+
+    unsound = judge_forecasts(forecasts, trials, timeline).where(F.isnotnull("reason"))
+    loaded, _ = together(spark, load_trials, lambda: quarantine.put(unsound))
+    months = quantile_months(serving.read(), "zip", "trial_id").select(
+        "zip", forecast_date(timeline).alias("month_of"), "trial_id", *QUANTILES
     )
-    month_of = f"{month_start(f'{timeline.first_forecast} + position')} AS month_of"
-    return finish(months.selectExpr("zip", month_of, "trial_id", "month.*"), output, loads=len(groups))
+    return finish(months, output, serving=serving.folder, loads=loaded)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from monthwise.operators import profiling
+from monthwise.core.execution import together
+from monthwise.core.frames import union_all
+from monthwise.functions.months import month_columns
 from monthwise.operators.calendar import calendar_report
-from monthwise.operators.frames import summarize, union_all
 from monthwise.operators.quality import judge_rows
-from monthwise.operators.reshape import long_panel, month_columns
-from monthwise.plans.job import JobResult, finish, log, together
+from monthwise.operators.reshape import long_panel
+from monthwise.plans.job import JobResult, finish, log
 from monthwise.sources.sinks import store, write_csv
 
 
@@ -31,21 +33,19 @@ def prepare_panel(
 def validate_panel(panel: DataFrame, output: str) -> JobResult:
     """Store the sound rows in `clean` and the others, with their verdict, in `quarantine`.
 
-    Equal duplicates are quarantined as one row with a number of `copies`. The result counts the
-    panel's rows by state and verdict.
+    Equal rows with one verdict are quarantined as one row with a number of `copies`. The result
+    counts the stored rows by state and verdict.
     """
     judged = judge_rows(panel)
     clean, quarantine = together(
         panel.sparkSession,
-        lambda: store(judged.where("verdict = 'ok'").drop("verdict", "copies"), output, "clean"),
-        lambda: store(judged.where("verdict <> 'ok'"), output, "quarantine"),
+        lambda: store(judged.clean, output, "clean"),
+        lambda: store(judged.rejected, output, "quarantine"),
+    )
+    passed = clean.withColumns({"verdict": F.lit("ok"), "copies": F.lit(1)})
+    counts = (
+        union_all([passed, quarantine])
+        .groupBy("state", "verdict")
+        .agg(F.sum("copies").alias("row_count"))
     )
-    stored = union_all([clean.selectExpr("state", "'ok' AS verdict", "1L AS copies"), quarantine])
-    counts = summarize(stored, ["state", "verdict"], "sum(copies) AS row_count")
     return finish(counts, output, clean=f"{output}/clean", quarantine=f"{output}/quarantine")
-
-
-def sketch_series(panel: DataFrame, output: str) -> JobResult:
-    """Store a sketch of each state and year's zips in `sketches`, and estimate from those alone."""
-    sketches = store(profiling.series_sketches(panel), output, "sketches")
-    return finish(profiling.distinct_series(sketches), output, sketches=f"{output}/sketches")

@@ -2,39 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from monthwise.core.execution import checkpoint, together
+from monthwise.core.skew import Measured, measure
 from monthwise.operators import releases
-from monthwise.operators.frames import summarize
-from monthwise.plans.job import JobResult, cached, finish, together
-from monthwise.sources.sinks import replace_partitions, write_parquet
+from monthwise.plans.job import JobResult, finish, log
+from monthwise.sources.sinks import store_partitions
 from monthwise.sources.stored_table import StoredTable
 
-_MERGED_COLUMNS = {
-    "zip": "string",
-    "year_month": "string",
-    "median_value": "double",
-    "release_date": "date",
-    "revisions": "int",
-    "statements": "array<struct<release_date: date, median_value: double>>",
-}
-_REJECTED_COLUMNS = {
-    "file_name": "string",
-    "line_no": "bigint",
-    "release_date": "date",
-    "reason": "string",
-    "line": "string",
-}
 
-
-def _replace_releases(rows: DataFrame, output: str, name: str, emptied: list[str]) -> DataFrame:
-    """Replace the releases that have rows, and empty those that no longer have any."""
-    path = replace_partitions(rows, output, name, "release_date")
-    for release in emptied:
-        write_parquet(rows.drop("release_date").where("false"), path, f"release_date={release}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def _headers_and_dates(lines: DataFrame, required: Sequence[str]) -> tuple[Measured, list[str]]:
+    """The files' headers, and the release dates in order. The calendar bounds their number."""
+    headers, dates = together(
+        lines.sparkSession,
+        lambda: releases.file_headers(lines, required),
+        lambda: lines.select("release_date").distinct().collect(),
+    )
+    return headers, sorted(str(row.release_date) for row in dates)
 
 
 def ingest_releases(lines: DataFrame, output: str) -> JobResult:
@@ -42,29 +31,23 @@ def ingest_releases(lines: DataFrame, output: str) -> JobResult:
 
     Both tables are partitioned by release, and loading one replaces only its own partitions.
     """
-    with cached(releases.check_lines(lines, releases.file_headers(lines))) as checked:
-        counts = summarize(
-            checked,
-            ["release_date"],
-            "sum(if(reason IS NULL, size(cells), 0)) AS cells",
-            "count(reason) AS quarantine",
-        )
-        dates = lines.select("release_date").distinct().join(counts, "release_date", "left")
-        # One row per release date.
-        found = {str(row.release_date): row for row in dates.fillna(0).collect()}
-        tables = {"cells": releases.accepted_cells, "quarantine": releases.rejected_lines}
-        writes = []
-        for name, select in tables.items():
-            emptied = [release for release, row in found.items() if not row[name]]
-            writes.append(partial(_replace_releases, select(checked), output, name, emptied))
-        cells, _ = together(lines.sparkSession, *writes)
-    loaded = {day: {name: found[day][name] for name in tables} for day in sorted(found)}
-    return finish(cells, output, releases=loaded)
+    headers, dates = _headers_and_dates(lines, list(releases.KEY_HEADERS))
+    checked = measure(releases.check_lines(lines, headers), rejected=F.count("reason"))
+    by_release = partial(store_partitions, folder=output, column="release_date", values=dates)
+    cells, _ = together(
+        lines.sparkSession,
+        lambda: by_release(releases.accepted_cells(checked.frame), name="cells"),
+        lambda: by_release(releases.rejected_lines(checked.frame), name="quarantine"),
+    )
+    rejected = checked.metrics["rejected"]
+    if rejected:
+        log.warning("%d of %d lines were rejected", rejected, checked.rows)
+    return finish(cells, output, releases=dates, lines=checked.rows, rejected_lines=rejected)
 
 
 def merged_panel_table(spark: SparkSession, output: str) -> StoredTable:
-    """The table that `merge_releases` maintains."""
-    return StoredTable(spark, f"{output}/panel", _MERGED_COLUMNS, ["zip", "year_month"])
+    """The table that `merge_releases` maintains; `releases.merged_cells` makes it long rows."""
+    return StoredTable(spark, f"{output}/panel", releases.MERGED_COLUMNS, ["zip", "block"])
 
 
 def merge_releases(lines: DataFrame, output: str) -> JobResult:
@@ -74,21 +57,17 @@ def merge_releases(lines: DataFrame, output: str) -> JobResult:
     """
     spark = lines.sparkSession
     panel = merged_panel_table(spark, output)
-    skipped = StoredTable(spark, f"{output}/skipped", _REJECTED_COLUMNS)
-    headers, dates = together(
-        spark,
-        lambda: releases.file_headers(lines, [releases.ZIP_HEADER]),
-        lambda: sorted(str(row[0]) for row in lines.select("release_date").distinct().collect()),
-    )
+    skipped = StoredTable(spark, f"{output}/skipped", releases.REJECTED_COLUMNS)
+    headers, dates = _headers_and_dates(lines, ["zip"])
     pending = [date for date in dates if not (panel.has(date) and skipped.has(date))]
     for date in pending:
-        release = lines.where(f"release_date = DATE '{date}'")
-        with cached(releases.check_lines(release, headers)) as checked:
-            stored = panel.matching(checked.where("reason IS NULL").select("zip").distinct())
-            merged = releases.restated(releases.release_statements(checked), stored)
-            together(
-                spark,
-                partial(panel.put, merged, date),
-                partial(skipped.put, releases.rejected_lines(checked), date),
-            )
-    return finish(panel.read().drop("statements"), output, merged_releases=pending)
+        release = lines.where(F.col("release_date") == date)
+        checked = checkpoint(releases.check_lines(release, headers))
+        stored = panel.matching(checked.select("zip").distinct(), ["statements"])
+        merged = releases.merge_statements(releases.release_statements(checked), stored)
+        together(
+            spark,
+            partial(panel.put, merged, date),
+            partial(skipped.put, releases.rejected_lines(checked), date),
+        )
+    return finish(releases.merged_cells(panel.read(["merged"])), output, merged_releases=pending)

@@ -3,26 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from monthwise.core.execution import together
+from monthwise.core.frames import spread
+from monthwise.core.skew import measure
+from monthwise.models import forecaster
+from monthwise.models.registry import load_model
 from monthwise.operators import predictions
 from monthwise.operators.baseline import score_records
-from monthwise.operators.frames import spread
-from monthwise.operators.skew import measure
-from monthwise.plans.job import JobResult, finish, log, together
+from monthwise.plans.job import JobResult, finish, log
 from monthwise.settings import TIMELINE, Timeline
 from monthwise.sources.sinks import write_csv, write_json_lines, write_parquet
 
 
 def write_predictions(scores: DataFrame, output: str, files: int | None = None) -> JobResult:
-    """Write a model's scores to `predictions`, one JSON line each, and list the records that got
-    no forecast at all in `unscored`."""
-    blank = "array_max(p50) IS NULL"
-    scored = measure(scores, unscored=f"count_if({blank})")
+    """Write a model's scores to `predictions`, one JSON line each.
+
+    The records that got no forecast at all are also listed in `unscored`.
+    """
+    is_blank = F.array_max("p50").isNull()
+    scored = measure(scores, unscored=F.count_if(is_blank))
     records = predictions.prediction_records(scored.frame)
+    blanks = scored.frame.where(is_blank).select("record_id", "zip")
     path, _ = together(
         scores.sparkSession,
         lambda: write_json_lines(records, output, "predictions", files),
-        lambda: write_parquet(scored.frame.where(blank).select("record_id", "zip"), output, "unscored"),
+        lambda: write_parquet(blanks, output, "unscored"),
     )
     if unscored := scored.metrics["unscored"]:
         log.warning("%d of %d records got no forecast", unscored, scored.rows)
@@ -32,9 +39,18 @@ def write_predictions(scores: DataFrame, output: str, files: int | None = None)
 def score_with_baseline(
     records: DataFrame, output: str, timeline: Timeline = TIMELINE, files: int | None = None
 ) -> JobResult:
-    """Score the records of the `batch` channel with the seasonal baseline."""
-    batch = spread(records.where("channel = 'batch'").drop("cat", "dynamic_feat"))
-    return write_predictions(score_records(batch, timeline), output, files)
+    """Score every record with the seasonal baseline, forwarding its zip."""
+    targets = spread(records.drop("cat", "dynamic_feat"))
+    return write_predictions(score_records(targets, timeline), output, files)
+
+
+def score_with_model(
+    records: DataFrame, model_folder: str, output: str, files: int | None = None
+) -> JobResult:
+    """Score every record with a saved model, forwarding its zip."""
+    model = load_model(records.sparkSession, model_folder)
+    series = forecaster.model_inputs(spread(records))
+    return write_predictions(forecaster.score(series, model, ["record_id", "zip"]), output, files)
 
 
 def compare_with_actuals(
@@ -49,11 +65,9 @@ def compare_with_actuals(
 
     Only files whose name ends in `suffix` hold forecasts. Lines that give none go to `quarantine`.
     """
-    slim = ["file_name", "line_no", "zip", "median", "reason", "if(isnull(reason), NULL, line) line"]
-    parsed = measure(
-        predictions.parse_medians(spread(lines), suffix).selectExpr(*slim), unusable="count(reason)"
-    )
-    comparison = predictions.attach_predictions(panel, parsed.frame, timeline)
+    parsed = measure(predictions.sort_out_lines(lines, suffix), unusable=F.count("reason"))
+    medians = parsed.narrowed(predictions.usable_lines(parsed.frame).select("zip", "median"))
+    comparison = predictions.attach_predictions(panel, medians, timeline)
     path, _ = together(
         panel.sparkSession,
         lambda: write_csv(comparison, output, "comparison", files),

@@ -1,43 +1,18 @@
-"""Jobs that train, tune and apply the learned forecasters."""
+"""Jobs that train the learned forecasters."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
-from functools import partial
-from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from monthwise.core.execution import together
+from monthwise.core.skew import measure
 from monthwise.models import forecaster
-from monthwise.models.price_index import state_index
-from monthwise.models.registry import FAMILIES, Family, load_model, save_model
-from monthwise.models.search import Range, Settings, propose
-from monthwise.operators.frames import spread
-from monthwise.operators.skew import measure
-from monthwise.operators.trials import COMPLETED
-from monthwise.plans.job import JobResult, finish, log, together
-from monthwise.plans.scoring import write_predictions
+from monthwise.models.registry import FAMILIES, save_model
+from monthwise.plans.job import JobResult, finish, log
 from monthwise.settings import QUANTILES, TIMELINE, Timeline
 from monthwise.sources.sinks import store
-from monthwise.sources.storage import read_document, write_document
-
-Trial = dict[str, Any]
-
-_TRIAL_COLUMNS = pa.schema(
-    {
-        "trial_no": pa.int32(),
-        "settings": pa.string(),
-        "status": pa.string(),
-        "pairs": pa.int64(),
-        "rmse": pa.float64(),
-        "naive_rmse": pa.float64(),
-        "is_best": pa.bool_(),
-        "model": pa.string(),
-        "failure_reason": pa.string(),
-    }
-)
 
 
 def train_forecaster(
@@ -52,14 +27,17 @@ def train_forecaster(
     Test records serve only for the reported errors. Unused train records are listed in `unfit`.
     """
     spark, kind = records.sparkSession, FAMILIES[family]
+    chosen = kind.settings(**(settings or {}))
     series = forecaster.training_series(records, timeline)
     model, unfit = together(
         spark,
-        lambda: kind.fit(series.frame, kind.settings(**(settings or {})), timeline),
+        lambda: kind.fit(series.frame, chosen, timeline),
         lambda: store(forecaster.unfit_records(records, series.frame), output, "unfit").count(),
     )
+    if unfit:
+        log.warning("%d train records were not used; see %s/unfit", unfit, output)
     folder = save_model(spark, model, f"{output}/model")
-    steps = measure(forecaster.score_holdout(series.frame, model), **forecaster.HOLDOUT_METRICS)
+    steps = measure(forecaster.score_holdout(series.frame, model), **forecaster.holdout_metrics())
     return finish(
         steps.frame.select("zip", "step", *QUANTILES),
         output,
@@ -76,91 +54,5 @@ def fit_and_save(
 ) -> str:
     """Fit a model with its default settings and save it, without testing it."""
     kind, series = FAMILIES[family], forecaster.training_series(records, timeline)
-    return save_model(records.sparkSession, kind.fit(series.frame, kind.settings(), timeline), folder)
-
-
-def score_with_model(records: DataFrame, model: str, output: str, files: int | None = None) -> JobResult:
-    """Score every record with the model saved in a folder, forwarding its zip."""
-    series = forecaster.model_inputs(spread(records))
-    scores = forecaster.score(series, load_model(records.sparkSession, model), ["record_id", "zip"])
-    return write_predictions(scores, output, files)
-
-
-def _trial_folder(number: int) -> str:
-    return f"trials/{number:04d}"
-
-
-def _record(spark: SparkSession, output: str, trial: Trial, **changes: Any) -> Trial:
-    trial = {"trial_no": trial["trial_no"], "settings": trial["settings"], **changes}
-    write_document(spark, f"{output}/{_trial_folder(trial['trial_no'])}/trial.json", trial)
-    return trial
-
-
-def _run_trial(series: DataFrame, kind: Family, timeline: Timeline, output: str, trial: Trial) -> Trial:
-    """Train and test one trial's settings. Settings that diverge fail the trial, not the search."""
-    spark = series.sparkSession
-    if trial.get("status") in (COMPLETED, "Failed"):
-        return trial
-    _record(spark, output, trial, status="InProgress")
-    try:
-        model = kind.fit(series, kind.settings(**trial["settings"]), timeline)
-    except FloatingPointError as error:
-        log.warning("trial %d failed: %s", trial["trial_no"], error)
-        return _record(spark, output, trial, status="Failed", failure_reason=str(error))
-    folder = _trial_folder(trial["trial_no"])
-    save_model(spark, model, f"{output}/{folder}")
-    metrics = (f"{value} AS {name}" for name, value in forecaster.HOLDOUT_METRICS.items())
-    scores = forecaster.score_holdout(series, model).selectExpr(*metrics).first().asDict()
-    return _record(spark, output, trial, status=COMPLETED, model=folder, **scores)
-
-
-def tune_forecaster(
-    records: DataFrame,
-    output: str,
-    family: str = "ridge",
-    ranges: Mapping[str, Range] | None = None,
-    trials: int = 4,
-    parallel: int = 2,
-    timeline: Timeline = TIMELINE,
-) -> JobResult:
-    """Search the ranges for the least test RMSE, `parallel` trials at a time, and save the best
-    model in `model`.
-
-    Each trial keeps its settings, status, errors and model below `trials`. A later run in the
-    same folder takes over the finished ones, and may add to their number.
-    """
-    spark, kind = records.sparkSession, FAMILIES[family]
-    series = forecaster.training_series(records, timeline).frame
-    run = partial(_run_trial, series, kind, timeline, output)
-    done: list[Trial] = []
-    while len(done) < trials:
-        wave: list[Trial] = []
-        for number in range(len(done) + 1, min(len(done) + parallel, trials) + 1):
-            trial = read_document(spark, f"{output}/{_trial_folder(number)}/trial.json")
-            if trial is None:
-                tried = [(other["settings"], other.get("rmse")) for other in done + wave]
-                trial = {"trial_no": number, "settings": propose(ranges or kind.ranges, tried)}
-            wave.append(trial)
-        done += together(spark, *(partial(run, trial) for trial in wave))
-
-    scored = [trial for trial in done if trial.get("rmse") is not None]
-    best = min(scored, key=lambda trial: trial["rmse"], default=None)
-    if best:
-        save_model(spark, load_model(spark, f"{output}/{best['model']}"), f"{output}/model")
-    rows = [
-        {**trial, "settings": json.dumps(trial["settings"]), "is_best": trial is best} for trial in done
-    ]
-    return finish(spark.createDataFrame(pa.Table.from_pylist(rows, _TRIAL_COLUMNS)), output, best=best)
-
-
-def fit_state_index(
-    panel: DataFrame, output: str, timeline: Timeline = TIMELINE, tolerance: float = 1e-8
-) -> JobResult:
-    """Store the constant-mix index of every state in `index`, and report whether each reached
-    its least-squares solution."""
-    index = store(state_index(panel, timeline), output, "index")
-    residual = index.selectExpr("coalesce(max(residual), 0)").first()[0]
-    converged = residual <= tolerance
-    if not converged:
-        log.warning("the index is off its least-squares solution by up to %g", residual)
-    return finish(index.drop("residual"), output, converged=converged, largest_residual=residual)
+    model = kind.fit(series.frame, kind.settings(), timeline)
+    return save_model(records.sparkSession, model, folder)

@@ -6,3 +6,48 @@ A query that writes files does so in a new folder below `spark.checkpoint.dir`;
 Where plain SQL can state a query's result, the constant `<NAME>_SQL` beside it does, in DuckDB's
 dialect. It is written for clarity rather than scale, and the tests hold the query to it.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from monthwise.queries import (
+    baselines,
+    datasets,
+    learning,
+    markets,
+    preparation,
+    quality,
+    scoring,
+    streams,
+    trials,
+    updates,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    preparation,
+    quality,
+    datasets,
+    baselines,
+    scoring,
+    trials,
+    markets,
+    learning,
+    updates,
+    streams,
+)
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by its name: the public functions of the `TOPICS`."""
+    return {
+        name: query
+        for topic in TOPICS
+        for name, query in vars(topic).items()
+        if inspect.isfunction(query) and query.__module__ == topic.__name__ and name[0] != "_"
+    }

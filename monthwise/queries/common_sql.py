@@ -3,6 +3,8 @@
 `k` numbers months as 12 * year + month - 1.
 """
 
+from monthwise.operators.predictions import FORECAST_KEY
+
 CUTOFF = "(2017 * 12 + 11)"
 MONTH_FORM = "'[0-9]{4}-(0[1-9]|1[0-2])'"
 
@@ -71,7 +73,8 @@ UPDATES = f"""updates AS (
 LAST_UPDATES = f"""{UPDATES},
 last_updates AS (
     SELECT * FROM updates
-    QUALIFY row_number() OVER (PARTITION BY zip, k ORDER BY published_at DESC, update_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY zip, k ORDER BY published_at DESC, update_id DESC) = 1)"""
 
 
 def baseline(runs: str) -> str:
@@ -97,7 +100,8 @@ predicted AS (
 def frequency_index(name: str, column: str, rows: str) -> str:
     """A table of a column's non-null labels and their codes, most frequent first."""
     return f"""{name} AS (
-    SELECT {column} AS label, (row_number() OVER (ORDER BY count(*) DESC, {column}) - 1)::int AS code
+    SELECT {column} AS label,
+        (row_number() OVER (ORDER BY count(*) DESC, {column}) - 1)::int AS code
     FROM {rows} WHERE {column} IS NOT NULL GROUP BY {column})"""
 
 
@@ -107,14 +111,14 @@ def code_of(column: str, index: str) -> str:
     return f"coalesce(({known}), (SELECT count(*)::int FROM {index}))"
 
 
-PREDICTION_LINES = """parsed AS (
+PREDICTION_LINES = f"""parsed AS (
     SELECT *, ends_with(file_name, 'json.out') AS is_output,
         CASE WHEN json_valid(line) THEN line::json END AS doc
     FROM forecast_lines),
 records AS (
     SELECT file_name, line_no, is_output, coalesce(json_type(doc) = 'OBJECT', false) AS is_object,
         if(json_type(doc, '$.zip') = 'VARCHAR', doc ->> '$.zip', NULL) AS zip,
-        doc -> '$.SageMakerOutput.quantiles' AS levels,
+        doc -> '$.{FORECAST_KEY}.quantiles' AS levels,
         if(json_type(levels, '$."0.5"') = 'ARRAY', levels -> '$."0.5"[*]', NULL) AS median
     FROM parsed)"""
 

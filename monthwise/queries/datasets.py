@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.core.execution import new_work_folder
 from monthwise.operators import datasets, records
 from monthwise.plans import datasets as jobs
+from monthwise.plans.summaries import build_category_index
 from monthwise.queries.common_sql import (
     CALENDAR,
     CUTOFF,
@@ -18,7 +20,6 @@ from monthwise.queries.common_sql import (
     label,
     number,
 )
-from monthwise.sources.storage import new_work_folder
 from monthwise.sources.tables import read_table, read_tables
 
 _INDEXES = ", ".join(
@@ -40,7 +41,7 @@ def _least_codes(fitted: str) -> str:
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved training index of states and cities, beside the index of all rows."""
     panel = read_table(spark, data_dir, "zip_months")
-    return jobs.build_category_index(panel, new_work_folder(spark, "categories")).rows
+    return build_category_index(panel, new_work_folder(spark, "categories")).rows
 
 
 CATEGORY_DICTIONARY_SQL = f"WITH {KEYED}, {_INDEXES} " + " UNION ALL ".join(
@@ -89,7 +90,8 @@ SELECT dataset, zip, {label("min(k)")} AS start,
         FILTER (v IS NOT NULL AND (dataset = 'test' OR k <= {CUTOFF})), []) AS target,
     cat,
     [coalesce(list(holidays ORDER BY k)
-        FILTER (holidays IS NOT NULL AND (dataset <> 'train' OR k <= {CUTOFF})), [])] AS dynamic_feat
+        FILTER (holidays IS NOT NULL AND (dataset <> 'train' OR k <= {CUTOFF})), [])]
+        AS dynamic_feat
 FROM series JOIN months USING (zip) GROUP BY dataset, zip, cat
 """
 
@@ -191,7 +193,8 @@ WITH latest AS (
     QUALIFY row_number() OVER (PARTITION BY zip, channel ORDER BY record_id DESC) = 1)
 SELECT z.zip, a.zip IS NOT NULL AS has_train, b.zip IS NOT NULL AS has_test,
     c.zip IS NOT NULL AS has_batch,
-    if(has_train AND has_test, a.start_month IS NOT DISTINCT FROM b.start_month, NULL) AS same_start,
+    if(has_train AND has_test, a.start_month IS NOT DISTINCT FROM b.start_month, NULL)
+        AS same_start,
     if(has_train AND has_test, a.cat IS NOT DISTINCT FROM b.cat, NULL) AS same_cat,
     if(has_train AND has_test, b.target[1:len(a.target)] IS NOT DISTINCT FROM a.target, NULL)
         AS train_is_prefix,

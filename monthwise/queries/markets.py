@@ -61,7 +61,8 @@ members AS (
     GROUP BY ALL)
 SELECT CASE WHEN grouping(countyname) = 0 THEN 'county' WHEN grouping(metro) = 0 THEN 'metro'
         WHEN grouping(state) = 0 THEN 'state' ELSE 'country' END AS geo_level,
-    state, metro, countyname, {first_day("k")} AS month_of, count(*) AS regions, avg(v) AS mean_value
+    state, metro, countyname, {first_day("k")} AS month_of, count(*) AS regions,
+    avg(v) AS mean_value
 FROM members GROUP BY k, GROUPING SETS ((state, countyname), (metro), (state), ())
 """
 

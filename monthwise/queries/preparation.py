@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.core.execution import new_work_folder
 from monthwise.operators import reshape
 from monthwise.plans.preparation import prepare_panel
 from monthwise.plans.releases import ingest_releases, merge_releases
 from monthwise.queries.common_sql import CALENDAR, OBSERVED, WIDE_CELLS, first_day, label, padded
-from monthwise.sources.storage import new_work_folder
 from monthwise.sources.tables import read_table, read_tables
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.operators import profiling, quality
-from monthwise.plans.preparation import sketch_series, validate_panel
+from monthwise.core.execution import new_work_folder
+from monthwise.operators import gaps, profiling, quality, sketches
+from monthwise.plans.preparation import validate_panel
+from monthwise.plans.summaries import sketch_series
 from monthwise.queries.common_sql import CUTOFF, KEYED, MONTH_FORM, OBSERVED, first_day, label
-from monthwise.sources.storage import new_work_folder
 from monthwise.sources.tables import read_table
 
 
@@ -34,7 +35,8 @@ FROM shown
 
 def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series, months, time span and mean target of the training, validation and full data."""
-    return profiling.split_summary(read_table(spark, data_dir, "zip_months"))
+    digest = profiling.panel_digest(read_table(spark, data_dir, "zip_months"))
+    return profiling.split_summary(digest)
 
 
 SPLIT_REPORT_SQL = f"WITH {KEYED} " + " UNION ALL ".join(
@@ -122,7 +124,7 @@ FROM keyed GROUP BY zip, state, city QUALIFY count(*) OVER (PARTITION BY zip) >
 
 def find_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of missing months inside a series, with the values on both sides."""
-    return quality.series_gaps(read_table(spark, data_dir, "zip_months"))
+    return gaps.series_gaps(read_table(spark, data_dir, "zip_months"))
 
 
 FIND_SERIES_GAPS_SQL = f"""
@@ -135,7 +137,7 @@ FROM observed a ASOF JOIN observed b ON a.zip = b.zip AND a.k < b.k WHERE b.k >
 
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series on a complete monthly spine, its gaps carried forward and interpolated."""
-    return quality.fill_gaps(read_table(spark, data_dir, "zip_months"))
+    return gaps.fill_gaps(read_table(spark, data_dir, "zip_months"))
 
 
 FILL_SERIES_GAPS_SQL = f"""
@@ -151,7 +153,7 @@ ASOF JOIN observed b ON b.zip = s.zip AND s.k <= b.k
 
 def find_value_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keying errors and placeholders that stand far from their neighbouring months."""
-    return quality.value_spikes(read_table(spark, data_dir, "zip_months"))
+    return gaps.value_spikes(read_table(spark, data_dir, "zip_months"))
 
 
 FIND_VALUE_SPIKES_SQL = f"""
@@ -167,7 +169,7 @@ QUALIFY neighbours >= 4 AND local_median > 0 AND (v > 2 * local_median OR v < lo
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated monthly quantiles of home values, per state and nationwide."""
-    return profiling.value_quantiles(read_table(spark, data_dir, "zip_months"))
+    return sketches.value_quantiles(read_table(spark, data_dir, "zip_months"))
 
 
 def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:

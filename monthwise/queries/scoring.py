@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from monthwise.core.execution import new_work_folder
 from monthwise.operators import predictions
 from monthwise.plans.end_to_end import run_all_stages
 from monthwise.plans.scoring import compare_with_actuals, score_with_baseline
@@ -20,21 +22,21 @@ from monthwise.queries.common_sql import (
     number,
     only_numbers,
 )
-from monthwise.sources.storage import new_work_folder
 from monthwise.sources.tables import read_table, read_tables
 
 
 def score_series_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline quantiles for every batch record, also written as prediction records."""
-    records = read_table(spark, data_dir, "series_records")
-    return score_with_baseline(records, new_work_folder(spark, "baseline-scores")).rows
+    batch = read_table(spark, data_dir, "series_records").where(F.col("channel") == "batch")
+    return score_with_baseline(batch, new_work_folder(spark, "baseline-scores")).rows
 
 
 SCORE_SERIES_BATCH_SQL = f"""
 WITH batch AS (SELECT *, coalesce(len(target), 0) AS n FROM series_records WHERE channel = 'batch'),
 observed AS (
     SELECT * FROM (
-        SELECT record_id AS zip, generate_subscripts(target, 1) AS k, unnest(target) AS v FROM batch)
+        SELECT record_id AS zip, generate_subscripts(target, 1) AS k, unnest(target) AS v
+        FROM batch)
     WHERE isfinite(v)),
 {baseline("SELECT record_id AS zip, n AS cut, 12 AS season, 145 AS context_length FROM batch")}
 SELECT record_id, batch.zip,
@@ -95,9 +97,11 @@ WITH {OBSERVED}, {PREDICTION_LINES},
 facts AS (
     SELECT zip, 'row' AS fact FROM keyed
     UNION ALL SELECT zip, 'month' FROM observed WHERE k <= {CUTOFF}
-    UNION ALL SELECT zip, 'line' FROM records WHERE is_output AND zip IS NOT NULL AND len(median) > 0),
+    UNION ALL
+    SELECT zip, 'line' FROM records WHERE is_output AND zip IS NOT NULL AND len(median) > 0),
 zips AS (
-    SELECT zip, bool_or(fact = 'row') AS known, count(*) FILTER (fact = 'month')::int AS train_months,
+    SELECT zip, bool_or(fact = 'row') AS known,
+        count(*) FILTER (fact = 'month')::int AS train_months,
         count(*) FILTER (fact = 'line') AS line_count
     FROM facts GROUP BY zip)
 SELECT zip, CASE

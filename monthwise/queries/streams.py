@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.core.execution import new_work_folder
 from monthwise.queries.common_sql import (
     CALENDAR,
     CUTOFF,
@@ -17,7 +18,6 @@ from monthwise.queries.common_sql import (
     label,
     only_numbers,
 )
-from monthwise.sources.storage import new_work_folder
 from monthwise.sources.tables import read_table
 from monthwise.streaming.feed import replay_table
 from monthwise.streaming.forecasts import ForecastErrors, IntervalAlerts, ScorerOutput
@@ -50,7 +50,8 @@ STREAM_FEED_MONITOR_SQL = f"""
 SELECT published_at::date AS published_on, state, count(*) AS deliveries,
     count(DISTINCT update_id) AS updates,
     count(DISTINCT update_id) FILTER (zip IS NULL OR year_month IS NULL
-        OR NOT regexp_full_match(year_month, {MONTH_FORM}) OR NOT isfinite(median_value)) AS unusable,
+        OR NOT regexp_full_match(year_month, {MONTH_FORM})
+        OR NOT isfinite(median_value)) AS unusable,
     count(DISTINCT update_id) FILTER (median_value IS NULL) AS withdrawals,
     count(DISTINCT update_id) FILTER (received_at > published_at + INTERVAL 24 HOUR) AS late,
     max(received_at) AS last_received_at

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.core.execution import new_work_folder
 from monthwise.models.head_to_head import compare_trials
-from monthwise.operators import accuracy
-from monthwise.operators.trials import ensemble
+from monthwise.operators import accuracy, intervals
+from monthwise.operators.trials import ensemble, top_growth
 from monthwise.plans.maintenance import publish_forecasts
 from monthwise.queries.common_sql import (
     CUTOFF,
@@ -17,7 +18,6 @@ from monthwise.queries.common_sql import (
     POSITIVE,
     first_day,
 )
-from monthwise.sources.storage import new_work_folder
 from monthwise.sources.tables import read_table, read_tables
 
 
@@ -85,7 +85,8 @@ def error_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 ERROR_BY_GEOGRAPHY_SQL = f"""
 WITH {PAIRS}, {PLACES}
 SELECT trial_id,
-    CASE grouping(state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'country' END AS geo_level,
+    CASE grouping(state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'country' END
+        AS geo_level,
     state, city, count(DISTINCT zip) AS zips, count(*) AS pairs, sqrt(avg(e * e)) AS rmse,
     avg(abs(e)) AS mae
 FROM paired JOIN places USING (zip) GROUP BY trial_id, ROLLUP (state, city)
@@ -94,7 +95,7 @@ FROM paired JOIN places USING (zip) GROUP BY trial_id, ROLLUP (state, city)
 
 def quantile_loss_and_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's weighted quantile loss, and how often actuals fall at or below a quantile."""
-    return accuracy.quantile_scores(*_forecasts_and_panel(spark, data_dir))
+    return intervals.quantile_scores(*_forecasts_and_panel(spark, data_dir))
 
 
 QUANTILE_LOSS_AND_COVERAGE_SQL = f"""
@@ -161,7 +162,7 @@ FROM paired JOIN places USING (zip) WHERE state IS NOT NULL AND city IS NOT NULL
 
 def calibrate_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretch that gives each model's intervals 80% coverage, tested on the later years."""
-    return accuracy.calibrate_intervals(*_forecasts_and_panel(spark, data_dir))
+    return intervals.calibrate_intervals(*_forecasts_and_panel(spark, data_dir))
 
 
 CALIBRATE_FORECAST_INTERVALS_SQL = f"""
@@ -183,7 +184,7 @@ GROUP BY trial_id, fit_cases, stretch
 
 def top_forecast_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and state, the ten zips expected to gain most over the horizon."""
-    return accuracy.top_growth(*_forecasts_and_panel(spark, data_dir))
+    return top_growth(*_forecasts_and_panel(spark, data_dir))
 
 
 TOP_FORECAST_GROWTH_SQL = f"""

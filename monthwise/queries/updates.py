@@ -6,10 +6,10 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.core.execution import new_work_folder
 from monthwise.operators import updates
 from monthwise.plans.maintenance import refresh_records, upsert_panel
 from monthwise.queries.common_sql import LAST_UPDATES, OBSERVED, UPDATES, label
-from monthwise.sources.storage import new_work_folder
 from monthwise.sources.tables import read_table, read_tables
 
 _CURRENT = f"""{OBSERVED}, {LAST_UPDATES},

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from monthwise.functions.columns import named
 from monthwise.functions.months import parse_month
-from monthwise.functions.text import quoted
 
 # The forecast quantiles: column name and level in percent.
 QUANTILES = {"p10": 10, "p50": 50, "p90": 90}
@@ -15,6 +15,11 @@ QUANTILES = {"p10": 10, "p50": 50, "p90": 90}
 # The data sets that a trainer and a scorer receive.
 CHANNELS = ("train", "test", "batch")
 
+# The states of a tuning trial.
+COMPLETED = "Completed"
+FAILED = "Failed"
+IN_PROGRESS = "InProgress"
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -70,11 +75,11 @@ class PanelSpec:
 
     def standardize(self, panel: DataFrame) -> DataFrame:
         """Give key, month and target the names that all operators use."""
-        return panel.selectExpr(
-            f"string({quoted(self.series)}) AS zip",
-            f"{quoted(self.time)} AS year_month",
-            f"double({quoted(self.target)}) AS median_value",
-            *map(quoted, self.categories + self.features),
+        return panel.select(
+            named(self.series).cast("string").alias("zip"),
+            named(self.time).alias("year_month"),
+            named(self.target).cast("double").alias("median_value"),
+            *map(named, self.categories + self.features),
         )
 
 

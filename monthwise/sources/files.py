@@ -1,21 +1,25 @@
-"""Readers of CSV, JSON-lines and raw text files. Types are always declared, never inferred, so
-postal codes keep their leading zeros. A value that does not fit its type fails the read."""
+"""Readers of CSV, JSON-lines and raw text files.
+
+Types are always declared and never inferred, so postal codes keep their leading zeros. A value
+that does not fit its type fails the read.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from monthwise.functions.months import DATE_PATTERN, real_date
-from monthwise.functions.text import quoted, without_null_words
-from monthwise.operators.frames import require_columns, summarize, union_all
-from monthwise.operators.reshape import month_columns
-from monthwise.operators.skew import join_lookup, measure
+from monthwise.core.frames import add_once, require_columns
+from monthwise.core.ranking import rank_within
+from monthwise.core.skew import join_lookup, measure
+from monthwise.functions.columns import named, quoted
+from monthwise.functions.months import DATE_PATTERN, month_columns, real_date
+from monthwise.functions.text import without_null_words
 from monthwise.settings import CHANNELS, PANEL, PanelSpec
 from monthwise.sources.sinks import CSV_DIALECT
-from monthwise.sources.storage import checkpoint
-from monthwise.sources.tables import schema_text
+from monthwise.sources.tables import TABLE_COLUMNS, schema_text
 
 RECORD_SCHEMA = (
     "zip string, start string, target array<double>, cat array<int>, "
@@ -26,6 +30,9 @@ RECORD_SCHEMA = (
 # would turn a quoted "" into null as well.
 _UNUSED_NULL_WORD = "\x01"
 
+# A record id holds the line number in this many low bits, and the rank of its file above them.
+_LINE_BITS = 36
+
 
 def read_csv(
     spark: SparkSession, path: str, columns: Mapping[str, str], multiline: bool = False
@@ -45,18 +52,28 @@ def _header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**CSV_DIALECT).csv(path).columns
 
 
+def _label(name: str) -> Column:
+    """A label column under its lower-case name. A postal code stays whatever it spells."""
+    text = named(name)
+    return (text if name.lower() == "regionname" else without_null_words(text)).alias(name.lower())
+
+
+def _number(cell: Column) -> Column:
+    text = without_null_words(cell)
+    failure = F.raise_error(F.concat(F.lit("not a number in a month column: "), cell))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast("double"), failure))
+
+
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A wide file with lower-case column names; its header decides which months there are."""
+    """A wide file with labels as text and months as numbers. Its header names the months."""
     header = _header(spark, path)
     require_columns(header, ["regionname"], path)
-    months, columns = month_columns(header), []
-    for name in header:
-        value = quoted(name) if name.lower() == "regionname" else without_null_words(quoted(name))
-        if name in months:
-            failure = f"raise_error(concat('not a number in column {name}: ', {quoted(name)}))"
-            value = f"if({value} IS NULL, NULL, coalesce(try_cast({value} AS double), {failure}))"
-        columns.append(f"{value} AS {quoted(name.lower())}")
-    return read_csv(spark, path, dict.fromkeys(header, "string")).selectExpr(*columns)
+    months = month_columns(header)
+    texts = read_csv(spark, path, dict.fromkeys(header, "string"))
+    return add_once(texts, _cells=F.transform(F.array(*map(quoted, months)), _number)).select(
+        *(_label(name) for name in header if name not in months),
+        *(F.get("_cells", at).alias(name) for at, name in enumerate(months)),
+    )
 
 
 def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -64,8 +81,8 @@ def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
     header = _header(spark, path)
     date = "date" if "date" in map(str.lower, header) else "holiday_date"
     require_columns(header, [date, "holiday_name"], path)
-    return read_csv(spark, path, dict.fromkeys(header, "string")).selectExpr(
-        f"{quoted(date)} AS holiday_date", f"{without_null_words('holiday_name')} AS holiday_name"
+    return read_csv(spark, path, dict.fromkeys(header, "string")).select(
+        F.col(date).alias("holiday_date"), without_null_words("holiday_name").alias("holiday_name")
     )
 
 
@@ -80,56 +97,63 @@ def read_panel_csv(
     panel = read_csv(spark, path, columns, multiline)
     # Holiday counts are whole numbers, but tools without a nullable integer write them as 3.0.
     if "cnt_holidays" in declared:
-        panel = panel.withColumn("cnt_holidays", panel["cnt_holidays"].try_cast("int"))
+        panel = panel.withColumn("cnt_holidays", F.col("cnt_holidays").try_cast("int"))
     return panel
 
 
-def read_records(spark: SparkSession, folder: str, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """The series records in the channels' JSON-lines folders, each given a `record_id`."""
-    records = union_all(
-        spark.read.schema(RECORD_SCHEMA)
-        .json(f"{folder}/{channel}", mode="FAILFAST")
-        .selectExpr("*", f"'{channel}' AS channel")
-        for channel in channels
-    )
-    numbered = records.selectExpr(
-        "monotonically_increasing_id() AS record_id",
-        "zip",
-        "channel",
-        "start AS start_month",
-        "target",
-        "cat",
-        "dynamic_feat",
-    )
-    # The ids depend on how the files were split, which two jobs need not agree on.
-    return checkpoint(numbered)
-
-
-def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """`file_name`, `line_no` (from 1) and `line` of all matching files in and below a folder.
+def _number_lines(scan: DataFrame) -> DataFrame:
+    """Add `file_name` and `line_no`, from 1, to a scan of files that have a row per line.
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the
     lines of the file's earlier blocks, so no file is ever sorted or held by one task.
     """
-    block = ["file_name", "block"]
-    raw = checkpoint(
-        spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS row_id",
-            "value AS line",
+    rows = measure(
+        scan.select(
+            "*",
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    earlier = "sum(held) OVER (PARTITION BY file_name ORDER BY block) - held"
-    blocks = summarize(raw, block, "count(1) AS held", "min(row_id) AS first_id")
-    shifts = measure(blocks.selectExpr(*block, f"{earlier} - first_id + 1 AS shift"))
-    return join_lookup(raw, shifts, block).selectExpr("file_name", "row_id + shift AS line_no", "line")
+    through_block = F.sum("held").over(Window.partitionBy("file_name").orderBy("block"))
+    shift = through_block - F.col("held") - F.col("first_id") + 1
+    shifts = (
+        rows.frame.groupBy("file_name", "block")
+        .agg(F.count("*").alias("held"), F.min("row_id").alias("first_id"))
+        .select("file_name", "block", shift.alias("shift"))
+    )
+    shifted = join_lookup(rows.frame, rows.narrowed(shifts), ["file_name", "block"])
+    return shifted.withColumn("line_no", F.col("row_id") + F.col("shift"))
+
+
+def read_records(spark: SparkSession, folder: str, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """The series records in the channels' JSON-lines folders.
+
+    `record_id` ascends with file name and line, so that of two records of a zip the later wins.
+    """
+    paths = [f"{folder}/{channel}" for channel in channels]
+    lines = _number_lines(spark.read.json(paths, RECORD_SCHEMA, mode="FAILFAST"))
+    names = measure(lines.select(F.lit(folder).alias("folder"), "file_name").distinct())
+    file_ranks = names.narrowed(rank_within(names, ["folder"], ["file_name"]).drop("folder"))
+    derived = {
+        "record_id": F.shiftleft("rank", _LINE_BITS) + F.col("line_no"),
+        "channel": F.element_at(F.split("file_name", "/"), -2),
+        "start_month": F.col("start"),
+    }
+    records = join_lookup(lines, file_ranks, ["file_name"]).withColumns(derived)
+    return records.select(*TABLE_COLUMNS["series_records"])
+
+
+def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """`file_name`, `line_no` and `line` of all matching files in and below a folder."""
+    scan = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return _number_lines(scan).select("file_name", "line_no", F.col("value").alias("line"))
 
 
 def read_release_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of wide CSV files. The last date in a file's path names its release."""
-    date = real_date(f"regexp_extract(file_name, '.*({DATE_PATTERN})', 1)")
-    failure = "raise_error(concat('no release date in ', file_name))"
-    return read_lines(spark, folder, "*.csv").selectExpr(
-        "file_name", "line_no", f"coalesce({date}, {failure}) AS release_date", "line"
+    date = real_date(F.regexp_extract("file_name", f".*({DATE_PATTERN})", 1))
+    failure = F.raise_error(F.concat(F.lit("no release date in "), "file_name"))
+    return read_lines(spark, folder, "*.csv").select(
+        "file_name", "line_no", F.coalesce(date, failure).alias("release_date"), "line"
     )

@@ -1,13 +1,22 @@
 """Writers of job output.
 
-Each writes one data set into a child of the output folder that the job names, in Spark's
-overwrite mode, and returns its path. The folder that the caller named is never replaced, and a
-failed write raises. `files` asks for a number of files; by default every task writes its own.
+Each writes one data set into a named child of an output folder, and returns its path. `files`
+asks for a number of files; by default every task writes its own. A failed write raises.
+
+Writing a data set again replaces it. The new version is completed in `_incoming` before it takes
+the old one's place, so a failed run leaves the earlier output as it was. No data is destroyed:
+the version that was replaced stays available in `_earlier`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from monthwise.sources import storage
 
 # RFC 4180 quoting, and no trimming: labels may differ only by a trailing blank.
 CSV_DIALECT = {
@@ -18,39 +27,57 @@ CSV_DIALECT = {
 }
 
 
-def _replacing(rows: DataFrame, files: int | None) -> DataFrameWriter:
-    return (rows.repartition(files) if files else rows).write.mode("overwrite")
+def _writer(rows: DataFrame, file_format: str, files: int | None) -> DataFrameWriter:
+    return (rows.repartition(files) if files else rows).write.format(file_format)
 
 
-def write_csv(rows: DataFrame, folder: str, name: str, files: int | None = None) -> str:
-    """Write CSV with a header line."""
+def _publish(
+    spark: SparkSession, writer: DataFrameWriter, folder: str, name: str, parts: Sequence[str]
+) -> str:
+    """Write the data set. If it exists already, only `parts`, paths within `folder`, change."""
     path = f"{folder}/{name}"
-    _replacing(rows, files).options(**CSV_DIALECT).csv(path)
+    if not storage.exists(spark, path):
+        writer.save(path)
+        return path
+    run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    incoming, earlier = f"{folder}/_incoming/{run}", f"{folder}/_earlier/{run}"
+    writer.save(f"{incoming}/{name}")
+    for part in parts:
+        if storage.exists(spark, f"{folder}/{part}"):
+            storage.rename(spark, f"{folder}/{part}", f"{earlier}/{part}")
+        if storage.exists(spark, f"{incoming}/{part}"):
+            storage.rename(spark, f"{incoming}/{part}", f"{folder}/{part}")
     return path
 
 
+def write_csv(rows: DataFrame, folder: str, name: str, files: int | None = None) -> str:
+    """Write CSV with a header line."""
+    writer = _writer(rows, "csv", files).options(**CSV_DIALECT)
+    return _publish(rows.sparkSession, writer, folder, name, [name])
+
+
 def write_json_lines(rows: DataFrame, folder: str, name: str, files: int | None = None) -> str:
     """Write one JSON object per row. Null fields are left out; nulls inside lists stay."""
-    path = f"{folder}/{name}"
-    _replacing(rows, files).json(path)
-    return path
+    return _publish(rows.sparkSession, _writer(rows, "json", files), folder, name, [name])
 
 
 def write_parquet(rows: DataFrame, folder: str, name: str, files: int | None = None) -> str:
     """Write a Parquet table."""
-    path = f"{folder}/{name}"
-    _replacing(rows, files).parquet(path)
-    return path
-
-
-def replace_partitions(rows: DataFrame, folder: str, name: str, column: str) -> str:
-    """Write a partitioned Parquet table, leaving alone the partitions that get no rows."""
-    path = f"{folder}/{name}"
-    writer = _replacing(rows, None).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
-    return path
+    return _publish(rows.sparkSession, _writer(rows, "parquet", files), folder, name, [name])
 
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a Parquet table and return its stored rows."""
     return rows.sparkSession.read.schema(rows.schema).parquet(write_parquet(rows, folder, name))
+
+
+def store_partitions(
+    rows: DataFrame, folder: str, name: str, column: str, values: Sequence[str]
+) -> DataFrame:
+    """Replace some partitions of a Parquet table and return all its stored rows.
+
+    `values` names the partitions, which must cover the rows. One that gets no rows is emptied.
+    """
+    spark, writer = rows.sparkSession, rows.write.format("parquet").partitionBy(column)
+    path = _publish(spark, writer, folder, name, [f"{name}/{column}={value}" for value in values])
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

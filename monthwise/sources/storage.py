@@ -1,48 +1,41 @@
-"""Shared working folders, checkpoints and small JSON documents."""
+"""Folders and small JSON documents, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
-import re
-import tempfile
-import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor reaches and that outlives any of them.
-
-    A cluster must name it. Only a local session, which has one machine, gets a temporary one.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="monthwise-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def new_work_folder(spark: SparkSession, job: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/monthwise/{job}-{uuid.uuid4().hex}"
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder, where losing an executor cannot hurt them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free."""
+    system, source = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def footprint(spark: SparkSession, folder: str) -> dict[str, int] | None:
+    """The number of files and bytes in and below a folder, or None if it is absent."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return None
+    summary = system.getContentSummary(location)
+    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
 
 
 def finished_children(spark: SparkSession, folder: str) -> list[str]:

@@ -1,4 +1,4 @@
-"""A Parquet table that is kept current by loads which are atomic and cost only their own size."""
+"""A Parquet table that is kept current by loads which are atomic and write only their own rows."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from monthwise.functions.text import quoted
-from monthwise.operators.frames import join_null_safe, latest_per_key, summarize
+from monthwise.core.frames import join_null_safe, latest_per_key
 from monthwise.sources.storage import finished_children
 from monthwise.sources.tables import schema_text
 
@@ -20,9 +20,10 @@ class StoredTable:
 
     A stopped load therefore leaves the table as it was. With a `key`, a load's rows replace
     earlier rows of the same key; without one, loads append. Every `fold_every` loads a keyed
-    table is folded into a snapshot, which keeps reads short. Nothing is ever deleted; see
-    `superseded`. A table has one writer at a time, and an instance sees the loads that existed
-    when it was made and its own.
+    table is folded into a snapshot, which keeps reads short. Nothing is ever deleted.
+
+    A table has one writer at a time. An instance sees the loads that were complete when it was
+    made, and its own.
     """
 
     def __init__(
@@ -33,8 +34,11 @@ class StoredTable:
         key: Sequence[str] = (),
         fold_every: int = 16,
     ) -> None:
-        self.spark, self.folder, self.columns = spark, folder, dict(columns)
-        self.key, self.fold_every = list(key), fold_every
+        self.spark = spark
+        self.folder = folder
+        self.columns = dict(columns)
+        self.key = list(key)
+        self.fold_every = fold_every
         self._children = finished_children(spark, folder)
 
     def has(self, load: str) -> bool:
@@ -54,13 +58,16 @@ class StoredTable:
         return kept.drop("_load").unionByName(self._newest(changes, len(live) - 1))
 
     def matching(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Like `read`, for the rows that agree with a row of `wanted` in its key columns."""
+        """Like `read`, for the rows that agree with a row of `wanted`, which holds key columns."""
         live = self._live()
         found = join_null_safe(self._scan(live, columns), wanted, wanted.columns, "left_semi")
         return self._newest(found, len(live))
 
     def put(self, rows: DataFrame, load: str | None = None) -> None:
-        """Store rows, at most one per key. A named load that is already complete is skipped."""
+        """Store rows, at most one per key; columns that they lack are null.
+
+        A named load that is already complete is skipped.
+        """
         if load is not None and self.has(load):
             return
         self._write(rows, load or "load")
@@ -68,31 +75,32 @@ class StoredTable:
             self._write(self.read(), _SNAPSHOT)
 
     def put_newer(self, rows: DataFrame, version: Sequence[str], load: str | None = None) -> None:
-        """Store those rows, one per key, whose version is above the stored one or that have no
-        stored version. Loads can then come in any order and any number of times."""
-        order = f"struct({', '.join(version)})"
-        versioned = self._scan(self._live(), version).where(f"{version[0]} IS NOT NULL")
-        rivals = versioned.join(rows, self.key, "left_semi")
-        held = summarize(rivals, self.key, f"max({order}) AS _held")
-        self.put(rows.join(held, self.key, "left").where(f"_held IS NULL OR {order} > _held"), load)
-
-    def superseded(self) -> list[str]:
-        """Folders that a snapshot has replaced, and that a retention policy may remove."""
-        replaced = len(self._children) - len(self._live())
-        return [f"{self.folder}/{child}" for child in self._children[:replaced]]
+        """Store those rows, one per non-null key, whose version is above any stored for the key.
+
+        Loads can then come in any order and any number of times.
+        """
+        held = (
+            self._scan(self._live(), version)
+            .where(F.isnotnull(version[0]))
+            .join(rows, self.key, "left_semi")
+            .select(*(F.col(name).alias(f"_held_{name}") for name in (*self.key, *version)))
+        )
+        same_key = [F.col(name) == F.col(f"_held_{name}") for name in self.key]
+        not_newer = F.struct(*version) <= F.struct(*(f"_held_{name}" for name in version))
+        self.put(rows.join(held, [*same_key, not_newer], "left_anti"), load)
 
     def _live(self) -> list[str]:
-        snapshots = [at for at, child in enumerate(self._children) if _load_name(child) == _SNAPSHOT]
-        return self._children[max(snapshots, default=0) :]
+        """The last snapshot and the loads after it."""
+        folds = (at for at, child in enumerate(self._children) if _load_name(child) == _SNAPSHOT)
+        return self._children[max(folds, default=0) :]
 
     def _scan(self, children: Sequence[str], only: Sequence[str] | None = None) -> DataFrame:
         names = self.columns if only is None else [*self.key, *only]
-        columns = {name: self.columns[name] for name in names} | {"_load": "int"}
+        schema = schema_text({name: self.columns[name] for name in names} | {"_load": "int"})
         if not children:
-            nulls = (f"cast(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        paths = (f"{self.folder}/{child}" for child in children)
-        return self.spark.read.schema(schema_text(columns)).parquet(*paths)
+            # The limit tells the optimizer that there are no rows, so it drops joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{c}" for c in children))
 
     def _newest(self, rows: DataFrame, loads: int) -> DataFrame:
         if self.key and loads > 1:
@@ -101,9 +109,13 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, load: str) -> None:
         number = int(self._children[-1].partition("_")[0]) + 1 if self._children else 0
+        # The random part keeps a new attempt apart from what a stopped one left behind.
         child = f"{number:010d}_{uuid.uuid4().hex[:8]}_{load}"
-        typed = (f"cast({quoted(name)} AS {kind}) {quoted(name)}" for name, kind in self.columns.items())
-        writer = rows.selectExpr(*typed, f"{number} AS _load").write
+        typed = (
+            (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
+            for name, kind in self.columns.items()
+        )
+        writer = rows.select(*typed, F.lit(number).alias("_load")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{child}")
         self._children.append(child)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.functions.text import quoted
+from monthwise.functions.columns import quoted
 
 _LIST = "array<double>"
 _CELL = {
@@ -76,12 +76,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, with its declared schema if it has one."""
+def read_parquet(spark: SparkSession, path: str, name: str | None) -> DataFrame:
+    """Read Parquet files, with the declared schema of the named table if it has one."""
     reader = spark.read
     if name in TABLE_COLUMNS:
         reader = reader.schema(schema_text(TABLE_COLUMNS[name]))
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of a data folder."""
+    return read_parquet(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Updates arrive months late and must still count, so no watermark could ever release state. The
-jobs therefore keep their state in the tables that they publish instead of in executor memory.
-Each micro-batch is one named load of a `StoredTable`, which a replay after a stop skips.
+Updates arrive months late and must still count, so there are no watermarks. Which updates have
+been seen is kept in Spark's state store; values and forecasts are kept in the tables that the jobs
+publish. Each micro-batch is one named load of a `StoredTable`, which a replay after a stop skips.
 """

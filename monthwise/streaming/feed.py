@@ -1,48 +1,16 @@
-"""Reading a feed as a stream, and running a job over it."""
+"""Reading a feed as a stream, and telling first deliveries from repeated ones."""
 
 from __future__ import annotations
 
 import math
-from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from monthwise.sources.storage import new_work_folder
+from monthwise.core.execution import new_work_folder
 from monthwise.sources.tables import TABLE_COLUMNS, read_table, schema_text, table_path
 
 
-class StreamJob(ABC):
-    """A job that folds micro-batches into tables in its output folder."""
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self.spark, self.output = spark, output
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, load: str) -> None:
-        """Fold one batch in. After a stop it is called again with the same batch and name."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's current answer, read from its tables."""
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Consume the stream from where the last run in this folder ended: at an interval such as
-        "10 minutes", or else until all that is there now is done."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
-            .option("checkpointLocation", f"{self.output}/progress")
-            .trigger(**trigger)
-            .start()
-        )
-
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Consume all that the stream holds now, and return the result."""
-        self.start(stream).awaitTermination()
-        return self.result()
-
-
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -65,3 +33,22 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return read_feed(spark, folder, table, math.ceil(files / batches))
+
+
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add `batch_time`, the time of the row's batch, which a replay after a stop repeats."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
+def is_new_group() -> Column:
+    """An aggregate over `with_batch_time`: whether the current batch brought the whole group."""
+    return F.min("batch_time") == F.max("batch_time")
+
+
+def track_deliveries(stream: DataFrame) -> DataFrame:
+    """Each batch's distinct rows, with `is_new` unless an earlier batch brought the same row.
+
+    Unlike `dropDuplicates`, an aggregate merges copies before they are shuffled, so an update that
+    is redelivered endlessly does not pile up in one task.
+    """
+    return with_batch_time(stream).groupBy(*stream.columns).agg(is_new_group().alias("is_new"))

@@ -3,27 +3,54 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from monthwise.functions.months import month_start
+from monthwise.core.execution import cached, checkpoint, together
+from monthwise.core.frames import latest_per_key
+from monthwise.core.skew import join_lookup, measure
+from monthwise.functions.arrays import head
+from monthwise.functions.metrics import mae, rmse
 from monthwise.functions.numbers import is_finite
 from monthwise.operators import predictions, updates
-from monthwise.operators.frames import latest_per_key, summarize
 from monthwise.operators.series import keyed_rows
-from monthwise.operators.skew import join_lookup, measure
 from monthwise.operators.trials import latest_forecasts
-from monthwise.plans.job import cached, together
 from monthwise.settings import TIMELINE, Timeline
-from monthwise.sources.storage import checkpoint
 from monthwise.sources.stored_table import StoredTable
 from monthwise.sources.tables import TABLE_COLUMNS
-from monthwise.streaming.feed import StreamJob
-from monthwise.streaming.intake import append_new
+from monthwise.streaming.feed import track_deliveries
+from monthwise.streaming.job import AggregatingJob, StreamJob
+
+_ERROR_KEY = ["trial_id", "year_month"]
+_ERROR_COLUMNS = {
+    "trial_id": "bigint",
+    "year_month": "string",
+    "pairs": "bigint",
+    "rmse": "double",
+    "mae": "double",
+}
+_ALERT_COLUMNS = {
+    "update_id": "bigint",
+    "zip": "string",
+    "year_month": "string",
+    "median_value": "double",
+    "trial_id": "bigint",
+    "p10": "double",
+    "p90": "double",
+    "side": "string",
+}
+_DATED_FORECAST_COLUMNS = {
+    "zip": "string",
+    "months": "array<struct<month_of: date, predicted: double>>",
+    "file_name": "string",
+    "line_no": "bigint",
+}
+_UNUSABLE_LINE_COLUMNS = {**TABLE_COLUMNS["forecast_lines"], "reason": "string"}
 
 
 def _in_horizon(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """The rows of forecast months, with their `position` in a forecast list."""
     dated = keyed_rows(rows, timeline.first_forecast, timeline.last_forecast)
-    return dated.selectExpr("*", f"month - {timeline.first_forecast} AS position")
+    return dated.withColumn("position", F.col("month") - timeline.first_forecast)
 
 
 class ForecastErrors(StreamJob):
@@ -40,32 +67,29 @@ class ForecastErrors(StreamJob):
         self.timeline = timeline
         self.forecasts = checkpoint(latest_forecasts(forecasts, timeline=timeline))
         self.actuals = StoredTable(spark, f"{output}/actuals", updates.CELL_COLUMNS, updates.CELL)
-        key = {"trial_id": "bigint", "year_month": "string"}
-        scores = {"pairs": "bigint", "rmse": "double", "mae": "double"}
-        self.errors = StoredTable(spark, f"{output}/errors", key | scores, list(key))
+        self.errors = StoredTable(spark, f"{output}/errors", _ERROR_COLUMNS, _ERROR_KEY)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         arrived = _in_horizon(batch, self.timeline)
         self.actuals.put_newer(updates.last_updates(arrived), updates.VERSION, load)
-        months = arrived.select("year_month").distinct()
-        current = _in_horizon(self.actuals.matching(months), self.timeline)
-        pairs = current.join(self.forecasts, "zip").where(is_finite("get(p50, position)"))
-        errors = pairs.selectExpr(*self.errors.key, "get(p50, position) - median_value AS error")
+        current = self.actuals.matching(arrived.select("year_month").distinct(), ["median_value"])
+        predicted = F.get("p50", "position")
         # A withdrawn value still gives a row, with a null error, so a month can drop to no pairs.
-        scores = summarize(
-            errors,
-            self.errors.key,
-            "count(error) AS pairs",
-            "sqrt(avg(error * error)) AS rmse",
-            "avg(abs(error)) AS mae",
+        error = predicted - F.col("median_value")
+        scores = (
+            _in_horizon(current, self.timeline)
+            .join(self.forecasts, "zip")
+            .where(is_finite(predicted))
+            .groupBy(*_ERROR_KEY)
+            .agg(F.count(error).alias("pairs"), rmse(error).alias("rmse"), mae(error).alias("mae"))
         )
         self.errors.put(scores, load)
 
     def result(self) -> DataFrame:
-        return self.errors.read().where("pairs > 0")
+        return self.errors.read().where(F.col("pairs") > 0)
 
 
-class IntervalAlerts(StreamJob):
+class IntervalAlerts(AggregatingJob):
     """Appends to `alerts`, once, each update that falls outside its zip's newest interval."""
 
     def __init__(
@@ -73,27 +97,26 @@ class IntervalAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.timeline = timeline
-        newest = latest_per_key(forecasts.where("zip IS NOT NULL").drop("p50"), ["zip"], ["forecast_id"])
-        self.intervals = measure(newest.selectExpr("zip", "trial_id", "p10 AS lows", "p90 AS highs"))
-        breach = {"trial_id": "bigint", "p10": "double", "p90": "double", "side": "string"}
-        columns = {"update_id": "bigint", **updates.CELL_COLUMNS, **breach}
-        self.alerts = StoredTable(spark, f"{output}/alerts", columns)
+        keyed = forecasts.where(F.isnotnull("zip")).drop("p50")
+        self.intervals = measure(latest_per_key(keyed, ["zip"], ["forecast_id"]))
+        self.alerts = StoredTable(spark, f"{output}/alerts", _ALERT_COLUMNS)
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        values = stream.select("update_id", *updates.CELL, "median_value")
+        return track_deliveries(_in_horizon(values.where(is_finite("median_value")), self.timeline))
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        values = _in_horizon(batch.where(is_finite("median_value")), self.timeline)
-        judged = join_lookup(values, self.intervals, ["zip"], "inner").selectExpr(
-            *updates.CELL_COLUMNS,
-            "trial_id",
-            "get(lows, position) AS p10",
-            "get(highs, position) AS p90",
+        value, low, high = F.col("median_value"), F.col("p10"), F.col("p90")
+        breaches = (
+            join_lookup(batch.where("is_new"), self.intervals, ["zip"], "inner")
+            .withColumns({"p10": F.get(low, "position"), "p90": F.get(high, "position")})
+            .where(is_finite(low) & is_finite(high) & (low <= high) & ~value.between(low, high))
+            .withColumn("side", F.when(value < low, "below").otherwise("above"))
         )
-        sound = f"{is_finite('p10')} AND {is_finite('p90')} AND p10 <= p90"
-        breaches = judged.where(f"{sound} AND (median_value < p10 OR median_value > p90)")
-        side = "if(median_value < p10, 'below', 'above') AS side"
-        append_new(self.alerts, breaches.distinct().selectExpr("*", side), load)
+        self.alerts.put(breaches, load)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("published_at")
+        return self.alerts.read()
 
 
 class ScorerOutput(StreamJob):
@@ -105,23 +128,18 @@ class ScorerOutput(StreamJob):
     def __init__(self, spark: SparkSession, output: str, timeline: Timeline = TIMELINE) -> None:
         super().__init__(spark, output)
         self.timeline = timeline
-        columns = {
-            "zip": "string",
-            "months": "array<struct<month_of: date, predicted: double>>",
-            "file_name": "string",
-            "line_no": "bigint",
-        }
-        self.forecasts = StoredTable(spark, f"{output}/forecasts", columns, ["zip"])
-        unusable = {**TABLE_COLUMNS["forecast_lines"], "reason": "string"}
-        self.quarantine = StoredTable(spark, f"{output}/quarantine", unusable)
+        self.forecasts = StoredTable(spark, f"{output}/forecasts", _DATED_FORECAST_COLUMNS, ["zip"])
+        self.quarantine = StoredTable(spark, f"{output}/quarantine", _UNUSABLE_LINE_COLUMNS)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         version = ["file_name", "line_no"]
-        entry = f"struct({month_start(f'{self.timeline.first_forecast} + at')}, predicted)"
-        dated = f"transform(slice(median, 1, {self.timeline.horizon}), (predicted, at) -> {entry})"
-        with cached(predictions.parse_medians(batch)) as parsed:
-            usable = parsed.where("reason IS NULL").select("zip", "median", *version)
-            winners = latest_per_key(usable, ["zip"], version).selectExpr("*", f"{dated} AS months")
+        dated = F.transform(
+            head("median", self.timeline.horizon),
+            lambda value, at: F.struct(predictions.forecast_date(self.timeline, at), value),
+        )
+        with cached(predictions.sort_out_lines(batch)) as parsed:
+            usable = predictions.usable_lines(parsed)
+            winners = latest_per_key(usable, ["zip"], version).withColumn("months", dated)
             together(
                 self.spark,
                 lambda: self.forecasts.put_newer(winners, version, load),
@@ -129,4 +147,4 @@ class ScorerOutput(StreamJob):
             )
 
     def result(self) -> DataFrame:
-        return self.forecasts.read().selectExpr("zip", "inline(months)", "file_name", "line_no")
+        return self.forecasts.read().select("zip", F.inline("months"), "file_name", "line_no")

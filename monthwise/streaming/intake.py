@@ -2,99 +2,116 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.core.execution import together
+from monthwise.core.frames import union_all
 from monthwise.functions.months import month_number
 from monthwise.operators import updates
 from monthwise.operators.calendar import with_holiday_count
-from monthwise.operators.frames import summarize
-from monthwise.plans.job import cached, together
 from monthwise.sources.stored_table import StoredTable
-from monthwise.streaming.feed import StreamJob
-
-_UPDATE_IDENTITY = {"update_id": "bigint", "published_at": "timestamp_ntz"}
-
-
-def stored_ids(table: StoredTable, batch: DataFrame) -> DataFrame:
-    """The `update_id` of those of the batch's updates that the table already holds.
-
-    A redelivery keeps its time of publication, so files older than the batch are not read.
-    """
-    oldest = batch.selectExpr("min(published_at)").scalar()
-    recent = table.read().where(F.col("published_at") >= oldest)
-    return recent.select("update_id").join(batch.select("update_id").distinct(), "update_id", "left_semi")
-
-
-def append_new(table: StoredTable, rows: DataFrame, load: str) -> None:
-    """Append the rows, which are distinct, except for updates that an earlier batch brought."""
-    table.put(rows.join(stored_ids(table, rows), "update_id", "left_anti"), load)
-
-
-class UpdateIntake(StreamJob):
-    """Appends each update exactly once: to `accepted` with its holiday count, or to `quarantine`."""
+from monthwise.streaming.feed import is_new_group, track_deliveries, with_batch_time
+from monthwise.streaming.job import AggregatingJob
+
+_ACCEPTED_COLUMNS = {
+    "update_id": "bigint",
+    "zip": "string",
+    "year_month": "string",
+    "median_value": "double",
+    "cnt_holidays": "int",
+    "published_at": "timestamp_ntz",
+}
+
+_WINDOW = ["published_on", "state"]
+_UPDATE_COUNTS = ["updates", "unusable", "withdrawals", "late"]
+_WINDOW_COLUMNS = {
+    "published_on": "date",
+    "state": "string",
+    **dict.fromkeys(["deliveries", *_UPDATE_COUNTS], "bigint"),
+    "last_received_at": "timestamp_ntz",
+}
+
+
+class UpdateIntake(AggregatingJob):
+    """Appends each update once: to `accepted` with its holiday count, or to `quarantine`."""
 
     def __init__(self, spark: SparkSession, output: str, holidays: DataFrame) -> None:
         super().__init__(spark, output)
         self.holidays = holidays
-        columns = {**updates.CELL_COLUMNS, "cnt_holidays": "int"}
-        self.accepted = StoredTable(spark, f"{output}/accepted", columns)
+        self.accepted = StoredTable(spark, f"{output}/accepted", _ACCEPTED_COLUMNS)
         self.quarantine = StoredTable(spark, f"{output}/quarantine", updates.UNUSABLE_COLUMNS)
 
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        return track_deliveries(stream)
+
     def apply(self, batch: DataFrame, load: str) -> None:
-        usable = updates.usable_updates(batch).select(*updates.CELL_COLUMNS).distinct()
-        dated = usable.selectExpr("*", f"{month_number('year_month')} AS month")
+        new = batch.where("is_new")
+        dated = updates.usable_updates(new).withColumn("month", month_number("year_month"))
         enriched = with_holiday_count(dated, self.holidays, null_without="median_value")
         together(
             self.spark,
-            lambda: append_new(self.accepted, enriched, load),
-            lambda: append_new(self.quarantine, updates.unusable_updates(batch), load),
+            lambda: self.accepted.put(enriched, load),
+            lambda: self.quarantine.put(updates.unusable_updates(new), load),
         )
 
     def result(self) -> DataFrame:
-        return self.accepted.read().select(
-            "update_id", "zip", "year_month", "median_value", "cnt_holidays", "published_at"
-        )
+        return self.accepted.read()
 
 
-class FeedMonitor(StreamJob):
-    """Keeps daily counts per state in `windows`; `seen` remembers which updates have counted."""
+class FeedMonitor(AggregatingJob):
+    """Keeps counts of deliveries and of distinct updates per day and state in `windows`.
 
-    def __init__(self, spark: SparkSession, output: str, late_after_hours: int = 24) -> None:
+    The state has a group per window, which counts its deliveries, and a group per update, which
+    adds to its window in the batch that first brings it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        late_after: datetime.timedelta = datetime.timedelta(hours=24),
+    ) -> None:
         super().__init__(spark, output)
-        self.counted = {
-            "updates": "true",
-            "unusable": f"NOT {updates.IS_USABLE}",
-            "withdrawals": "median_value IS NULL",
-            "late": f"received_at > published_at + INTERVAL {late_after_hours} HOURS",
+        self.late_after = late_after
+        self.windows = StoredTable(spark, f"{output}/windows", _WINDOW_COLUMNS, _WINDOW)
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        counted = {
+            "updates": F.lit(True),
+            "unusable": ~updates.is_usable(),
+            "withdrawals": F.isnull("median_value"),
+            "late": F.col("received_at") > F.col("published_at") + self.late_after,
         }
-        key = {"published_on": "date", "state": "string"}
-        counts = dict.fromkeys(["deliveries", *self.counted], "bigint")
-        columns = {**key, **counts, "last_received_at": "timestamp_ntz"}
-        self.windows = StoredTable(spark, f"{output}/windows", columns, list(key))
-        self.seen = StoredTable(spark, f"{output}/seen", _UPDATE_IDENTITY)
+        return (
+            with_batch_time(stream)
+            .withColumn("published_on", F.to_date("published_at"))
+            .groupingSets([_WINDOW, [*_WINDOW, "update_id"]], *_WINDOW, "update_id")
+            .agg(
+                F.count("*").alias("deliveries"),
+                F.max("received_at").alias("last_received_at"),
+                is_new_group().alias("is_new"),
+                *(F.bool_or(counted[name]).alias(name) for name in _UPDATE_COUNTS),
+            )
+        )
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        known = stored_ids(self.seen, batch).selectExpr("update_id", "true AS known")
-        delivered = summarize(batch, batch.columns, "count(1) AS deliveries")
-        with cached(delivered.join(known, "update_id", "left")) as marked:
-            increments = marked.selectExpr(
-                "date(published_at) AS published_on",
-                "state",
-                "deliveries",
-                *(f"bigint(isnull(known) AND {test}) AS {name}" for name, test in self.counted.items()),
-                "received_at AS last_received_at",
-            )
-            stored = self.windows.matching(increments.select(*self.windows.key).distinct())
-            totals = summarize(
-                increments.unionByName(stored),
-                self.windows.key,
-                *(f"sum({name}) AS {name}" for name in ("deliveries", *self.counted)),
-                "max(last_received_at) AS last_received_at",
+        is_new_update = F.isnotnull("update_id") & F.col("is_new")
+        increments = batch.withColumns(
+            {name: (is_new_update & F.col(name)).cast("bigint") for name in _UPDATE_COUNTS}
+        )
+        stored = self.windows.matching(batch.where(F.isnull("update_id")).select(*_WINDOW))
+        totals = (
+            union_all([increments, stored])
+            .groupBy(*_WINDOW)
+            .agg(
+                *(F.sum(name).alias(name) for name in _UPDATE_COUNTS),
+                *(F.max(name).alias(name) for name in ("deliveries", "last_received_at")),
             )
-            # In this order, a stop between the two loads cannot make new updates look known.
-            self.windows.put(totals, load)
-            self.seen.put(marked.where("known IS NULL"), load)
+        )
+        self.windows.put(totals, load)
 
     def result(self) -> DataFrame:
         return self.windows.read()

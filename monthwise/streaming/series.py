@@ -6,15 +6,17 @@ from abc import abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-
-from monthwise.functions.months import month_label
-from monthwise.functions.seasonal import YEAR, seasonal_path
-from monthwise.operators import updates
-from monthwise.operators.baseline import with_shifts
-from monthwise.operators.frames import add_once
+from pyspark.sql import functions as F
+
+from monthwise.core.frames import add_once
+from monthwise.functions.arrays import counting
+from monthwise.functions.months import YEAR, month_label
+from monthwise.functions.seasonal import seasonal_path
+from monthwise.operators import histories
+from monthwise.operators.baseline import with_changes, with_shifts
 from monthwise.settings import TIMELINE, Timeline
 from monthwise.sources.stored_table import StoredTable
-from monthwise.streaming.feed import StreamJob
+from monthwise.streaming.job import StreamJob
 
 
 class _PerZipJob(StreamJob):
@@ -27,21 +29,22 @@ class _PerZipJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        state = {"has_values": "boolean", "history": updates.HISTORY_TYPE}
+        state = {"has_values": "boolean", "history": histories.HISTORY_TYPE}
         columns = {"zip": "string", **self.derived, **state}
         self.table = StoredTable(spark, f"{output}/series", columns, ["zip"])
 
     @abstractmethod
     def derive(self, zips: DataFrame) -> DataFrame:
-        """Add the derived columns, given `valued`, the history without withdrawals, and `newest`,
-        its last entry."""
+        """Add the derived columns, given the `valued` entries of a history and the `newest` one."""
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        stored = self.table.matching(updates.touched_zips(batch), ["history"])
-        zips = add_once(
-            updates.extend_histories(updates.zip_histories(batch), stored),
-            valued="filter(history, entry -> entry.value IS NOT NULL)",
-        ).selectExpr("*", "try_element_at(valued, -1) AS newest", "size(valued) > 0 AS has_values")
+        stored = self.table.matching(histories.touched_zips(batch), ["history"])
+        valued = F.filter("history", lambda entry: entry["value"].isNotNull())
+        zips = (
+            add_once(histories.extend_histories(batch, stored), valued=valued)
+            .withColumn("newest", F.try_element_at("valued", F.lit(-1)))
+            .withColumn("has_values", F.isnotnull("newest"))
+        )
         self.table.put(self.derive(zips), load)
 
     def result(self) -> DataFrame:
@@ -59,12 +62,13 @@ class LatestValues(_PerZipJob):
     }
 
     def derive(self, zips: DataFrame) -> DataFrame:
-        return zips.selectExpr(
-            "*",
-            f"{month_label('newest.month')} AS year_month",
-            "newest.value AS median_value",
-            "newest.update_id",
-            "size(valued) AS months",
+        return zips.withColumns(
+            {
+                "year_month": month_label("newest.month"),
+                "median_value": F.col("newest.value"),
+                "update_id": F.col("newest.update_id"),
+                "months": F.array_size("valued"),
+            }
         )
 
 
@@ -78,14 +82,15 @@ class RollingForecast(_PerZipJob):
         self.timeline = timeline
 
     def derive(self, zips: DataFrame) -> DataFrame:
-        first = f"greatest(newest.month - {self.timeline.context + YEAR}, get(valued, 0).month)"
-        series = add_once(
-            add_once(zips, by_month="map_from_arrays(valued.month, valued.value)"),
-            target=f"transform(sequence({first}, newest.month), month -> by_month[month])",
-            origin=f"newest.month - {first}",
-        )
-        return with_shifts(series, YEAR, self.timeline.context, drift=50).selectExpr(
-            "*",
-            f"{month_label('newest.month')} AS last_month",
-            f"{seasonal_path('target', 'origin', 'drift', self.timeline.horizon)} AS forecast",
+        context, horizon = self.timeline.context, self.timeline.horizon
+        last = F.col("newest.month")
+        first = F.greatest(last - (context + YEAR), F.get("valued.month", 0))
+        target = F.transform(counting(first, last), lambda at: F.try_element_at("by_month", at))
+        return (
+            add_once(zips, by_month=F.map_from_arrays("valued.month", "valued.value"))
+            .transform(add_once, target=target, origin=last - first)
+            .transform(with_changes, YEAR)
+            .transform(with_shifts, context, drift=50)
+            .withColumn("last_month", month_label(last))
+            .withColumn("forecast", seasonal_path("target", "origin", YEAR, "drift", horizon))
         )

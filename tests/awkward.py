@@ -22,7 +22,8 @@ ZIPS = [HOT_ZIP, "00000", "", "701", "00702 ", "12345-6789", "é😀", 'a,"b"\nc
 ZIPS += [f"{number:05d}" for number in range(710, 735)]
 CITIES = ["Alder"] * 8 + ["alder", "Alder ", "", "Ä", "Ａ", "😀", 'Birch, "Old"', None]
 STATES = ["AA"] * 5 + ["BB", "aa", "", None]
-BAD_MONTHS = [None, "", "2018-13", "2018-00", "2018-1", "2018-01\n", " 2018-01", "٢٠١٨-01", "+018-01"]
+BAD_MONTHS = [None, "", "2018-13", "2018-00", "2018-1", "2018-01\n", " 2018-01"]
+BAD_MONTHS += ["٢٠١٨-01", "+018-01"]
 BAD_VALUES = [None, None, math.nan, math.inf, -math.inf, 0.0, -1.0, 9e6]
 CUTOFF = parse_month("2017-12")
 LIST = pa.list_(pa.float64())
@@ -50,8 +51,12 @@ def _zip_months(rng):
             absent = at % 5 == 3 and (rng.random() < 0.1 or CUTOFF - 100 < month < CUTOFF - 60)
             copies = 0 if absent else 1 + (rng.random() < 0.03)
             rows += [[code, *moved, format_month(month), value, holidays]] * copies
-    rows += [[ZIPS[12], "Alder", "AA", "1903-04", 900.0, 1], ["lone", None, None, "2017-12", 1.0, 0]]
-    rows += [["late", "Newtown", "ZZ", "2019-03", 7.0, 2], [None, "Alder", "AA", "2020-02", 1.0, 1]]
+    rows += [
+        [ZIPS[12], "Alder", "AA", "1903-04", 900.0, 1],
+        ["lone", None, None, "2017-12", 1.0, 0],
+        ["late", "Newtown", "ZZ", "2019-03", 7.0, 2],
+        [None, "Alder", "AA", "2020-02", 1.0, 1],
+    ]
     rows += [[rng.choice(ZIPS), "Nowhere", "AA", month, 1.0, 1] for month in BAD_MONTHS]
     for _ in range(len(rows) // 2):
         month, value = format_month(CUTOFF + rng.randrange(-2, 3)), float(rng.randrange(200))
@@ -74,7 +79,8 @@ def _region_values(rng):
         blank = {5: len(months), 6: 170, 7: 160}.get(at, 0)
         values = [None] * blank + values[blank:]
         labels = [rng.choice(STATES), *(rng.choice(CITIES) for _ in range(3))]
-        rows += [[at // 2, at or None, code, *labels, *(values[i] for i in order)]] * (1 + (at == 3))
+        row = [at // 2, at or None, code, *labels, *(values[i] for i in order)]
+        rows += [row] * (1 + (at == 3))
     text = dict.fromkeys(["regionname", "state", "city", "metro", "countyname"], pa.string())
     cells = {f"m_{_last_day(months[i]).replace('-', '_')}": pa.float64() for i in order}
     return {"regionid": pa.int64(), "sizerank": pa.int32(), **text, **cells}, rows
@@ -97,7 +103,11 @@ def _region_csv_lines(_):
             "704,Alder,AA,1,2,x,",
             "",
         ],
-        ("b.csv", 2): ['2020-02-29,"State",RegionName,City,2020-01-31', "NA,AA,701,Alder,3", "4,AA,,X,7"],
+        ("b.csv", 2): [
+            '2020-02-29,"State",RegionName,City,2020-01-31',
+            "NA,AA,701,Alder,3",
+            "4,AA,,X,7",
+        ],
         ("c.csv", 3): ["RegionName,2020-02-29", "701,2.5", "123456,"],
         ("d.csv", 3): ["regionname,City,State,2020-01-31", "701,Alder,AA,99"],
         ("e.csv", 4): ["RegionName,City,State"],
@@ -147,11 +157,12 @@ def _series_records(rng):
             target = values if channel == "test" else values[:length]
             feature = [1.0] * (len(target) + 36 * (channel == "batch"))
             row = [len(rows) * 7 % 1009, code, channel, "2001-03", target, [1, 2], [feature]]
+            unknown = [None] * len(feature)
             faults = {
                 3: BAD_MONTHS,
                 4: [None, [], target[1:], [5.0] + [None] * 200],
                 5: [None, [], [1], [1, None], [-1, 2], [1, 2, 3], [2**31 - 1, 0]],
-                6: [None, [], [None], [feature, feature], [[None] * len(feature)], [[math.inf] * 9]],
+                6: [None, [], [None], [feature, feature], [unknown], [[math.inf] * 9]],
             }
             for column, choices in faults.items():
                 if rng.random() < 0.2:
@@ -169,7 +180,7 @@ def _forecast_lines(rng):
     whole = line("00710", {"0.5": list(range(36))})
     lines = ["", " ", "null", "[1]", "7", "{}", whole[:-1], f" {whole} ", f"[{whole}]"]
     lines += [whole + tail for tail in ("x", whole, f",{whole}", "]", ",1]")]
-    lines += [whole.replace('"', "'"), whole.replace('"zip"', '"ZIP"'), whole.replace("quant", "Quant")]
+    lines += [whole.replace(*change) for change in [('"', "'"), ("zip", "ZIP"), ("quant", "Quant")]]
     lines += [line(code, {"0.5": [1.5]}) for code in (710, None, ["00710"], "stranger", "late")]
     medians = [None, [], 5, {"a": 1}, ["1.5"], [True], [[1]], [1, "x"], [None], [1e-7, 2e22, -3]]
     lines += [line(code, {"0.5": median}) for code, median in zip(ZIPS[20:], medians)]
@@ -186,10 +197,10 @@ def _forecast_lines(rng):
 
 def _tuning_trials(_):
     statuses = ["Completed"] * 4 + ["completed", "Stopped", "Completed"]
-    rows = [
-        [at, f"trial-{at}", status, 0.001, 200, 40, 30, datetime.datetime(2021, 1, 9 - at // 2), None, None]
-        for at, status in enumerate(statuses)
-    ]
+    rows = []
+    for at, status in enumerate(statuses):
+        started = datetime.datetime(2021, 1, 9 - at // 2)
+        rows.append([at, f"trial-{at}", status, 0.001, 200, 40, 30, started, None, None])
     return {
         "trial_id": pa.int64(),
         **dict.fromkeys(["trial_name", "status"], pa.string()),
@@ -218,11 +229,12 @@ def _trial_forecasts(rng):
 
 
 def _events(rng):
-    rows = []
+    rows, first = [], datetime.datetime(1969, 12, 1, 23, 59)
     for event_id in range(400):
-        time = datetime.datetime(1969, 12, 1, 23, 59) + datetime.timedelta(hours=rng.randrange(2000))
+        time = first + datetime.timedelta(hours=rng.randrange(2000))
         user, kind = rng.choice([None, 1, 1, 1, 2, 3]), rng.choice([None, "", "buy", "Buy", "view"])
-        rows.append([event_id, time if event_id % 40 else None, user, kind, rng.choice([*BAD_VALUES, 2.5])])
+        value = rng.choice([*BAD_VALUES, 2.5])
+        rows.append([event_id, time if event_id % 40 else None, user, kind, value])
     columns = {"event_id": pa.int64(), "ts": pa.timestamp("us"), "user_id": pa.int64()}
     return {**columns, "event_type": pa.string(), "value": pa.float64()}, rows + rows[:20]
 

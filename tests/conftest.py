@@ -7,7 +7,7 @@ import os
 import pytest
 
 from monthwise import build_session
-from monthwise.operators.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
+from monthwise.core.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from tests.awkward import write_awkward_tables
 from tests.helpers import session_settings
 
@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.codegen.cache.maxEntries": "4000",
+            # Thousands of tiny jobs gain nothing from the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
+import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from monthwise.functions.months import format_month, parse_month
+from monthwise.sources.stored_table import StoredTable
 from monthwise.sources.tables import TABLE_COLUMNS, schema_text
 
 NAN, INF = math.nan, math.inf
@@ -41,6 +45,24 @@ def rows_of(result, *columns):
     return sorted(map(tuple, rows.collect()), key=_sort_key)
 
 
+def write_lines(path, *lines):
+    """Write a text file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+    return str(path)
+
+
+def lines_in(folder):
+    """The sorted lines of the files that Spark wrote to a folder."""
+    parts = Path(folder).glob("part-*")
+    return sorted(line for part in parts for line in part.read_text().splitlines())
+
+
+def json_in(folder):
+    """The objects in a JSON-lines folder."""
+    return [json.loads(line) for line in lines_in(folder)]
+
+
 def database(data_dir):
     """A DuckDB connection with a view of each table in the folder."""
     connection = duckdb.connect()
@@ -65,6 +87,23 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at_load(table, number, written=False):
+    """Expect the block to stop just before, or just after, its n-th load of a stored table."""
+    put, loads = StoredTable.put, itertools.count(1)
+
+    def stopping_put(self, rows, load=None):
+        stops = self.folder.endswith(f"/{table}") and next(loads) == number
+        if written or not stops:
+            put(self, rows, load)
+        if stops:
+            raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(StoredTable, "put", stopping_put)
+        yield
+
+
 def _sort_key(row):
     exact = [(v is None, repr(v)) if not isinstance(v, (float, list)) else (False, "") for v in row]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]

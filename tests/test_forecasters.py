@@ -10,11 +10,15 @@ import pyarrow as pa
 import pytest
 
 from monthwise import Timeline
-from monthwise.models import forecaster, network, neural, registry
+from monthwise.models import forecaster, likelihood, neural, registry
+from monthwise.models.neural_training import fit_network
 from monthwise.models.search import Range, propose
 from monthwise.operators.predictions import quantile_rows
-from monthwise.plans import training
+from monthwise.plans.scoring import score_with_model
+from monthwise.plans.training import train_forecaster
+from monthwise.plans.tuning import tune_forecaster
 from monthwise.queries import learning
+from monthwise.sources.files import read_lines
 from monthwise.sources.tables import read_table
 from tests.helpers import database, frame, rows_of
 
@@ -31,67 +35,88 @@ SELECT zip, step, naive, if(isfinite(later[n + step]), later[n + step], NULL) AS
 FROM steps WHERE naive IS NOT NULL
 """
 
+for_both_families = pytest.mark.parametrize(
+    ("family", "settings"), [("ridge", {}), ("neural", {"epochs": 2})]
+)
+
 
 def beside_actuals(forecast, data_dir):
     """Check that a forecast is complete and sound, and return its steps that have an actual."""
     steps = database(data_dir).sql(HELD_OUT).df()
     both = forecast.toPandas().merge(steps, "outer", on=["zip", "step"], validate="1:1")
     assert len(both) == len(steps)
-    assert ((both.p10 >= 0) & (both.p10 <= both.p50) & (both.p50 <= both.p90) & (both.p90 < np.inf)).all()
+    assert ((both.p10 >= 0) & both.p50.between(both.p10, both.p90) & (both.p90 < np.inf)).all()
     return both.dropna()
 
 
 @pytest.mark.parametrize(
-    ("family", "data_dir"), [("ridge", "small"), ("ridge", "medium"), ("neural", "medium")], indirect=["data_dir"]
+    ("family", "data_dir"),
+    [("ridge", "small"), ("ridge", "medium"), ("neural", "medium")],
+    indirect=["data_dir"],
 )
 def test_forecasts_beat_the_last_value_and_intervals_cover(spark, output, family, data_dir):
-    trained = training.train_forecaster(read_table(spark, data_dir, "series_records"), output, family)
+    trained = train_forecaster(read_table(spark, data_dir, "series_records"), output, family)
     steps = beside_actuals(trained.rows, data_dir)
-    print(trained.report, (steps.p50 - steps.actual).abs().median() / (steps.naive - steps.actual).abs().median())
-    assert (steps.p50 - steps.actual).abs().median() < 0.6 * (steps.naive - steps.actual).abs().median()
+    errors = steps.p50 - steps.actual
+    assert errors.abs().median() < 0.6 * (steps.naive - steps.actual).abs().median()
     assert 0.6 < steps.actual.between(steps.p10, steps.p90).mean() < 0.97
     assert trained.report["test_pairs"] == len(steps)
-    assert trained.report["test_rmse"] == pytest.approx(((steps.p50 - steps.actual) ** 2).mean() ** 0.5)
+    assert trained.report["test_rmse"] == pytest.approx((errors**2).mean() ** 0.5)
 
 
 @pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
-@pytest.mark.parametrize(("family", "settings"), [("ridge", {}), ("neural", {"epochs": 2})])
-def test_awkward_records_train_and_a_saved_model_scores_them_alike(spark, output, data_dir, family, settings):
+@for_both_families
+def test_awkward_records_train_and_a_saved_model_scores_them_alike(
+    spark, output, data_dir, family, settings
+):
     records = read_table(spark, data_dir, "series_records")
-    trained = training.train_forecaster(records, output, family, settings)
+    trained = train_forecaster(records, output, family, settings)
     beside_actuals(trained.rows, data_dir)
     report = trained.report
     assert report["series"] + report["unfit_records"] == records.where("channel = 'train'").count()
 
-    scored = training.score_with_model(records, report["model"], f"{output}/scored")
+    scored = score_with_model(records, report["model"], f"{output}/scored")
     assert rows_of(scored.rows, "record_id", "zip") == rows_of(records, "record_id", "zip")
     used = forecaster.training_series(records, Timeline()).frame.select("record_id")
     again = scored.rows.join(used, "record_id").selectExpr("zip", "p90[35]")
     first = trained.rows.where("step = 36").select("zip", "p90")
     assert dict(again.collect()) == pytest.approx(dict(first.collect()), rel=1e-4)
 
-    lines = spark.read.text(scored.report["predictions"])
-    lines = lines.selectExpr("'a.json.out' AS file_name", "1L AS line_no", "value AS line")
-    assert quantile_rows(lines).count() == 3 * 36 * records.where("zip IS NOT NULL").count()
+    lines = read_lines(spark, scored.report["predictions"], "*.json")
+    dated = quantile_rows(lines, suffix=".json")
+    assert dated.count() == 3 * 36 * records.where("zip IS NOT NULL").count()
 
 
-@pytest.mark.parametrize(("family", "settings"), [("ridge", {}), ("neural", {"epochs": 2})])
+@for_both_families
 def test_other_channels_never_reach_the_forecast(spark, tiny, output, family, settings):
     records = read_table(spark, tiny, "series_records")
     changed = "if(channel = 'train', target, transform(target, value -> 3 * value)) AS target"
     one, other = (
-        rows_of(training.train_forecaster(rows, output, family, settings).rows)
+        rows_of(train_forecaster(rows, output, family, settings).rows)
         for rows in (records, records.selectExpr("* EXCEPT (target)", changed))
     )
     assert one == other
 
 
+@for_both_families
+def test_a_forecast_looks_back_no_further_than_its_context(spark, tiny, output, family, settings):
+    timeline = Timeline(horizon=5, context=20)
+    records = read_table(spark, tiny, "series_records")
+    model = train_forecaster(records, output, family, settings, timeline).report["model"]
+    recent = (1000 * 1.01 ** np.arange(20)).tolist()
+    rows = [(at, "1", "batch", "2000-01", [at + 1.0] * 9 + recent, [0, 0], None) for at in (0, 1)]
+    scored = score_with_model(frame(spark, "series_records", rows), model, f"{output}/scored")
+    one, other = (row.p50 for row in scored.rows.collect())
+    assert len(one) == 5 and one == pytest.approx(other)
+
+
 def test_ridge_continues_steady_growth_past_a_spike_and_a_gap(spark, output):
     steady = (1000 * 1.01 ** np.arange(100)).tolist()
-    targets = [steady, [*steady[:-1], 9e9], [*steady[:-2], None, None]]
-    rows = [(at, str(at), "train", "2000-01", target, None, None) for at, target in enumerate(targets)]
-    forecast = training.train_forecaster(frame(spark, "series_records", rows), output).rows
-    assert [row.p50 for row in forecast.where("step = 5").collect()] == pytest.approx([1000 * 1.01**104] * 3, rel=1e-3)
+    targets = enumerate([steady, [*steady[:-1], 9e9], [*steady[:-2], None, None]])
+    rows = [(at, str(at), "train", "2000-01", target, None, None) for at, target in targets]
+    forecast = train_forecaster(frame(spark, "series_records", rows), output).rows
+    medians = [row.p50 for row in forecast.where("step = 5").collect()]
+    assert medians == pytest.approx([1000 * 1.01**104] * 3, rel=1e-3)
 
 
 def test_tuning_beats_the_last_value(spark, small):
@@ -122,71 +147,99 @@ def test_a_stopped_search_resumes_and_records_diverged_trials(spark, tiny, outpu
         return ridge.fit(series, settings, timeline)
 
     monkeypatch.setitem(registry.FAMILIES, "ridge", ridge._replace(fit=unreliable_fit))
-    records, ranges = read_table(spark, tiny, "series_records"), {"memory": Range(3, 30, whole=True)}
+    records = read_table(spark, tiny, "series_records")
+    ranges = {"memory": Range(3, 30, whole=True)}
     with pytest.raises(RuntimeError, match="stopped"):
-        training.tune_forecaster(records, output, ranges=ranges, trials=3, parallel=1)
-    search = training.tune_forecaster(records, output, ranges=ranges, trials=3, parallel=1)
+        tune_forecaster(records, output, ranges=ranges, trials=3, parallel=1)
+    search = tune_forecaster(records, output, ranges=ranges, trials=3, parallel=1)
     assert len(fitted) == 4 and fitted[3] == fitted[2]
     assert [trial.status for trial in search.rows.collect()] == ["Completed", "Failed", "Completed"]
     best = json.loads(search.rows.where("is_best").first().settings)
     assert registry.load_model(spark, f"{output}/model").settings.memory == best["memory"]
+    with pytest.raises(ValueError, match="other settings"):
+        tune_forecaster(records, output, "neural")
 
 
-def test_the_network_can_be_tuned(spark, tiny, output):
+def test_the_network_is_tuned_within_its_ranges(spark, tiny, output):
     ranges = {**neural.SEARCH_RANGES, "epochs": Range(1, 2, whole=True)}
-    search = training.tune_forecaster(read_table(spark, tiny, "series_records"), output, "neural", ranges, trials=2)
-    for trial in search.rows.collect():
+    records = read_table(spark, tiny, "series_records")
+    for trial in tune_forecaster(records, output, "neural", ranges, trials=3).rows.collect():
+        settings = json.loads(trial.settings)
         model = registry.load_model(spark, f"{output}/{trial.model}")
         assert trial.status == "Completed"
-        assert len(model.parameters["recurrent"]) == json.loads(trial.settings)["num_cells"]
+        assert all(span.low <= settings[name] <= span.high for name, span in ranges.items())
+        assert len(model.parameters["recurrent"]) == settings["num_cells"]
+
+
+def test_the_network_scores_every_record_that_has_a_value(spark, tiny):
+    scores = learning.score_with_neural_forecaster(spark, tiny).collect()
+    valued = database(tiny).sql(
+        """SELECT record_id, coalesce(len([x FOR x IN target IF isfinite(x) AND x > 0]), 0) > 0
+        FROM series_records"""
+    )
+    assert {row.record_id: None not in row.p50 for row in scores} == dict(valued.fetchall())
 
 
 def test_training_stops_early_and_keeps_the_best_epoch(spark, tiny):
     series = forecaster.training_series(read_table(spark, tiny, "series_records"), Timeline()).frame
-    reckless = neural.NeuralSettings(learning_rate=5.0, patience=2, num_cells=4)
-    model = neural.fit_network(series, reckless, Timeline())
+    reckless = neural.NeuralSettings(learning_rate=5.0, patience=2, num_cells=4, local_epochs=1)
+    model = fit_network(series, reckless, Timeline())
     assert (model.training["best_epoch"], model.training["epochs_run"]) == (0, 2)
     assert not model.parameters["output"].any()
 
 
 def test_bayesian_search_closes_in_on_a_minimum():
-    ranges, tried = {"rate": Range(1e-4, 1, logarithmic=True), "cells": Range(30, 100, whole=True)}, []
+    ranges = {"rate": Range(1e-4, 1, logarithmic=True), "cells": Range(30, 100, whole=True)}
+    tried = []
     for _ in range(15):
         settings = propose(ranges, tried)
         assert all(span.low <= settings[name] <= span.high for name, span in ranges.items())
-        tried.append((settings, (math.log10(settings["rate"]) + 3) ** 2 + (settings["cells"] / 20 - 4) ** 2))
+        objective = (math.log10(settings["rate"]) + 3) ** 2 + (settings["cells"] / 20 - 4) ** 2
+        tried.append((settings, objective))
     assert min(objective for _, objective in tried) < 0.02
 
 
-@pytest.mark.parametrize(("count", "mean", "dispersion"), [(0, 2.0, 0.5), (7, 3.0, 2.0), (10**7, 1.001e7, 1e-5)])
-def test_count_loss_is_the_negative_binomial_likelihood(count, mean, dispersion):
+@pytest.mark.parametrize(
+    ("count", "mean", "dispersion"), [(0, 2.0, 0.5), (7, 3.0, 2.0), (10**7, 1.001e7, 1e-5)]
+)
+def test_the_loss_is_the_negative_binomial_likelihood(count, mean, dispersion):
     shape = 1 / dispersion
     ways = math.lgamma(count + shape) - math.lgamma(shape) - math.lgamma(count + 1)
-    expected = ways + shape * math.log(shape / (shape + mean)) + count * math.log(mean / (shape + mean))
-    assert network.count_loss(*np.array([count, mean, dispersion]))[0] == pytest.approx(-expected, abs=1e-5)
+    odds = shape * math.log(shape / (shape + mean)) + count * math.log(mean / (shape + mean))
+    found = likelihood.loss(*np.array([count, mean, dispersion]))
+    assert found == pytest.approx(-ways - odds, abs=1e-5)
 
 
 def test_count_quantiles_match_those_of_drawn_counts():
     drawn = np.random.default_rng(0).negative_binomial(100, 100 / (100 + 5000), 400_000)
-    found = network.count_at(np.array([-1.2816, 0, 1.2816]), 5000.0, 0.01)
+    found = likelihood.quantile(np.array([-1.2816, 0, 1.2816]), 5000.0, 0.01)
     assert found == pytest.approx(np.percentile(drawn, [10, 50, 90]), rel=2e-3)
 
 
 def test_gradients_match_finite_differences():
-    random = np.random.default_rng(1)
-    targets = (2000 * np.exp(random.normal(0, 0.004, (3, 9)).cumsum(axis=1))).tolist()
-    targets[1][4] = None
+    random, timeline = np.random.default_rng(1), Timeline(horizon=4, context=30)
+    logs = np.log(200_000) + random.normal(0, 0.004, (3, 34)).cumsum(axis=1)
+    logs[1, [4, 31]] = np.nan
     block = pa.record_batch(
-        {"start": [3, 4, 5], "target": targets, "cat": [[0, 1], [0, 2], None], "feature": [[1.0] * 9] * 3}
+        {"start": [3, 4, 5], "cat": [[0, 1], [0, 2], None], "feature": [[1.0, 3.0] * 16] * 3}
     )
-    windows = neural._cut(block, np.tile(np.arange(-1, 9), (3, 1)))
-    initial = neural._initial_weights(neural.NeuralSettings(num_cells=3))
+    windows = neural.cut_windows(block, np.full(3, 30), logs[:, :30], logs[:, 30:])
+    initial = neural.initial_weights(neural.NeuralSettings(num_cells=3), timeline)
     weights = {name: array + random.normal(0, 0.2, array.shape) for name, array in initial.items()}
-
-    def evaluate(**changed):
-        return neural._loss_gradient(weights | changed, windows, 0.15, np.random.default_rng(2))
-
-    for name, gradient in evaluate()[1].items():
+    for name, gradient in neural.loss_gradient(weights, windows).items():
         nudge = random.normal(0, 1e-3, gradient.shape)
-        up, down = (evaluate(**{name: weights[name] + sign * nudge})[0] for sign in (1, -1))
+        up, down = (
+            neural.losses(weights | {name: weights[name] + sign * nudge}, windows).mean()
+            for sign in (1, -1)
+        )
         assert (up - down) / 2 == pytest.approx((gradient * nudge).sum(), rel=2e-3), name
+
+
+def test_dropped_cells_pass_on_no_gradient():
+    random, timeline = np.random.default_rng(1), Timeline(horizon=2, context=13)
+    logs = np.log(200_000) + random.normal(0, 0.004, (1, 15)).cumsum(axis=1)
+    block = pa.record_batch({"start": [0], "cat": [[0, 0]], "feature": [[1.0]]})
+    windows = neural.cut_windows(block, np.full(1, 13), logs[:, :13], logs[:, 13:])
+    weights = neural.initial_weights(neural.NeuralSettings(num_cells=3), timeline)
+    gradient = neural.loss_gradient(weights, windows, kept=np.array([[1.5, 0, 1.5]]))
+    assert gradient["output"].any(axis=1).tolist() == [True, False, True]

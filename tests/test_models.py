@@ -9,12 +9,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from monthwise.functions.months import parse_month
+from monthwise.functions.months import format_month, parse_month
 from monthwise.models import neighbours
 from monthwise.models.autoregression import fit_pooled_growth
 from monthwise.models.batches import FAN_IN, sum_over
 from monthwise.models.imputation import impute
-from monthwise.plans.training import fit_state_index
+from monthwise.plans.summaries import fit_state_index
 from monthwise.queries import learning, quality
 from monthwise.queries.common_sql import KEYED, OBSERVED, PLACES
 from monthwise.sources.tables import read_table
@@ -41,7 +41,8 @@ def smooth(values, alpha, beta):
     level, trend, sse = values[1], values[1] - values[0], 0.0
     for value in values[2:]:
         error = value - level - trend
-        level, trend, sse = level + trend + alpha * error, trend + alpha * beta * error, sse + error**2
+        level, trend = level + trend + alpha * error, trend + alpha * beta * error
+        sse += error**2
     return sse, level, trend
 
 
@@ -58,7 +59,8 @@ def test_smoothing_finds_the_best_weights_of_the_grid(spark, data_dir):
     for fit in fits:
         run = runs[fit.zip]
         assert fit.months == len(run)
-        assert (fit.sse, fit.final_level, fit.final_trend) == pytest.approx(smooth(run, fit.alpha, fit.beta))
+        outcome = fit.sse, fit.final_level, fit.final_trend
+        assert outcome == pytest.approx(smooth(run, fit.alpha, fit.beta))
         assert fit.sse == pytest.approx(smooth(run, *grid)[0].min())
         assert fit.forecast == pytest.approx(fit.final_level + np.arange(1, 37) * fit.final_trend)
 
@@ -89,8 +91,9 @@ def test_pooled_autoregression_has_no_coefficients_when_inputs_are_dependent(spa
 
 @on_real_and_awkward
 def test_state_index_leaves_no_error_that_a_month_effect_could_remove(spark, data_dir):
-    states = dict(database(data_dir).sql(f"WITH {KEYED}, {PLACES} SELECT zip, state FROM places").fetchall())
-    index = {(row.state, month_of(row.month_of)): row for row in learning.constant_mix_index(spark, data_dir).collect()}
+    places = database(data_dir).sql(f"WITH {KEYED}, {PLACES} SELECT zip, state FROM places")
+    states, found = dict(places.fetchall()), learning.constant_mix_index(spark, data_dir).collect()
+    index = {(row.state, month_of(row.month_of)): row for row in found}
     errors = defaultdict(list)
     for code, months in observations(data_dir, positive=True).items():
         if (state := states[code]) is not None:
@@ -98,8 +101,9 @@ def test_state_index_leaves_no_error_that_a_month_effect_could_remove(spark, dat
             zip_effect = np.mean(list(gaps.values()))
             for k, gap in gaps.items():
                 errors[state, k].append(gap - zip_effect)
-    assert {key: row.zips for key, row in index.items()} == {key: len(found) for key, found in errors.items()}
-    assert max(abs(sum(found)) for found in errors.values()) < 1e-9
+    assert index.keys() == errors.keys()
+    assert all(index[key].zips == len(left) for key, left in errors.items())
+    assert max(abs(sum(left)) for left in errors.values()) < 1e-9
     assert {row.index_value for (_, k), row in index.items() if k == CUTOFF} == {100}
 
 
@@ -122,7 +126,8 @@ def test_market_types_are_a_settled_clustering(spark, data_dir):
     }
     codes, clusters, distances = zip(*learning.cluster_series_shapes(spark, data_dir).collect())
     assert sorted(codes) == sorted(shapes) and set(clusters) <= set(range(8))
-    points, (used, own) = np.array([shapes[code] for code in codes]), np.unique(clusters, return_inverse=True)
+    points = np.array([shapes[code] for code in codes])
+    used, own = np.unique(clusters, return_inverse=True)
     centres = np.array([points[own == at].mean(axis=0) for at in range(len(used))])
     apart = np.linalg.norm(points[:, None] - centres, axis=2)
     assert distances == pytest.approx(apart[np.arange(len(points)), own])
@@ -133,7 +138,11 @@ def test_market_types_are_a_settled_clustering(spark, data_dir):
 def neighbour_recall(found, series):
     """Check the reported neighbours, and return the share of the true ones among them."""
     window = range(CUTOFF - 36, CUTOFF + 1)
-    changes = {z: np.diff([m[k] for k in window]) for z, m in series.items() if all(k in m for k in window)}
+    changes = {
+        code: np.diff([months[k] for k in window])
+        for code, months in series.items()
+        if all(k in months for k in window)
+    }
     at = {code: row for row, code in enumerate(z for z in changes if np.ptp(changes[z]))}
     true = np.corrcoef([changes[code] for code in at])
     np.fill_diagonal(true, -np.inf)
@@ -160,8 +169,9 @@ def test_similar_series_copes_with_many_copies_and_crowded_cells(spark, monkeypa
     walks = np.random.default_rng(0).integers(-50, 50, (150, 37)).cumsum(axis=1).astype(float)
     walks[:50] = walks[0] * np.arange(1, 51)[:, None]
     series = {f"{at:05d}": dict(enumerate(walk, CUTOFF - 36)) for at, walk in enumerate(walks)}
-    rows = [row for code, months in series.items() for row in panel_rows(code, "2014-12", months.values())]
-    assert neighbour_recall(neighbours.similar_series(frame(spark, "zip_months", rows), recall=1), series) == 1
+    rows = [row for code in series for row in panel_rows(code, "2014-12", series[code].values())]
+    found = neighbours.similar_series(frame(spark, "zip_months", rows), recall=1)
+    assert neighbour_recall(found, series) == 1
 
 
 @on_real_and_awkward
@@ -179,12 +189,13 @@ def test_imputation_recovers_hidden_early_years(spark, small):
     series = observations(small, positive=True)
     long_enough = sorted(code for code, months in series.items() if len(months) >= 181)
     kept_from = {code: sorted(series[code])[60] for code in long_enough[::10]}
-    starts = frame(spark, "zip string, kept_from string", [(z, f"{k // 12}-{k % 12 + 1:02d}") for z, k in kept_from.items()])
+    labelled = [(code, format_month(month)) for code, month in kept_from.items()]
+    starts = frame(spark, "zip string, kept_from string", labelled)
     panel = read_table(spark, small, "zip_months").join(starts, "zip", "left")
-    estimates = impute(panel.where("kept_from IS NULL OR year_month >= kept_from")).join(starts, "zip")
+    estimates = impute(panel.where("kept_from IS NULL OR year_month >= kept_from"))
     errors = [
         (abs(row.filled / true - 1), abs(series[row.zip][kept_from[row.zip]] / true - 1))
-        for row in estimates.where("observed IS NULL").collect()
+        for row in estimates.join(starts, "zip").where("observed IS NULL").collect()
         if (true := series[row.zip].get(month_of(row.month_of)))
     ]
     model, repeated = np.median(errors, axis=0)
@@ -198,7 +209,8 @@ def test_value_quantiles_stay_within_their_rank_error(spark, data_dir):
         SELECT (if(grouping(state) = 0, 'state', 'country'), state, year_month), list(median_value)
         FROM keyed WHERE isfinite(median_value) GROUP BY year_month, ROLLUP (state)"""
     )
-    values, found = dict(groups.fetchall()), quality.approx_value_quantiles(spark, data_dir).collect()
+    values = dict(groups.fetchall())
+    found = quality.approx_value_quantiles(spark, data_dir).collect()
     assert len(found) == len(values)
     for row in found:
         group = np.sort(values[row[:3]])
@@ -212,11 +224,13 @@ def test_value_quantiles_stay_within_their_rank_error(spark, data_dir):
 def test_distinct_series_estimates_are_close(spark, data_dir):
     groups = database(data_dir).sql(
         f"""WITH {KEYED}
-        SELECT (['state_year', 'state', 'year', 'all'][grouping(state, k // 12) + 1], state, k // 12),
+        SELECT (['state_year', 'state', 'year', 'all'][grouping(state, k // 12) + 1],
+                state, k // 12),
             (count(*), count(DISTINCT zip))
         FROM keyed WHERE isfinite(median_value) GROUP BY CUBE (state, k // 12)"""
     )
-    exact, found = dict(groups.fetchall()), quality.approx_distinct_series(spark, data_dir).collect()
+    exact = dict(groups.fetchall())
+    found = quality.approx_distinct_series(spark, data_dir).collect()
     assert len(found) == len(exact)
     for row in found:
         assert row[3:] == (exact[row[:3]][0], pytest.approx(exact[row[:3]][1], rel=0.03))
@@ -239,7 +253,8 @@ def test_an_empty_panel_gives_no_rows(spark, empty, query):
 
 
 def test_pooled_autoregression_of_nothing_still_names_its_terms(spark, empty):
-    assert rows_of(learning.pooled_autoregression(spark, empty), "coefficient", "cases") == [(None, 0)] * 6
+    fit = learning.pooled_autoregression(spark, empty)
+    assert rows_of(fit, "coefficient", "cases") == [(None, 0)] * 6
 
 
 def test_sums_of_many_tasks_are_added_in_a_tree(spark):

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from monthwise import queries
+from monthwise.queries import catalog
 from tests.helpers import assert_matches_sql, session_settings
 
-
-def _stated_queries():
-    for found in pkgutil.iter_modules(queries.__path__):
-        module = vars(importlib.import_module(f"{queries.__name__}.{found.name}"))
-        for name, query in module.items():
-            if f"{name.upper()}_SQL" in module:
-                yield name, (query, module[f"{name.upper()}_SQL"])
-
-
-STATED = dict(_stated_queries())
+STATED = {
+    name: (query, sql)
+    for name, query in catalog().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
 # The queries whose plan depends on a measured size.
 SIZE_DEPENDENT = [
@@ -37,6 +31,7 @@ SIZE_DEPENDENT = [
     "stream_interval_breaches",
     "validate_panel_rows",
     "value_version_history",
+    "worst_forecast_series",
 ]
 
 
