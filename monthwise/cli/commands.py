@@ -28,8 +28,9 @@ from monthwise.plans import (
 )
 from monthwise.queries import catalog
 from monthwise.sources.sinks import write_json_lines, write_parquet
+from monthwise.streaming.errors import ForecastErrors
 from monthwise.streaming.feed import read_feed
-from monthwise.streaming.forecasts import ForecastErrors, IntervalAlerts, ScorerOutput
+from monthwise.streaming.forecasts import IntervalAlerts, ScorerOutput
 from monthwise.streaming.intake import FeedMonitor, UpdateIntake
 from monthwise.streaming.job import StreamJob
 from monthwise.streaming.series import LatestValues, RollingForecast

@@ -27,6 +27,11 @@ def constant_rows(spark: SparkSession, rows: Iterable[dict[str, Any]], schema: s
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that it drops joins with it."""
+    return constant_rows(spark, [], schema).limit(0)
+
+
 def aggregate_levels(
     rows: DataFrame, level: str, levels: Mapping[str, Sequence[str]], *aggregates: Column
 ) -> DataFrame:

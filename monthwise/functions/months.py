@@ -14,7 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from monthwise.functions.arrays import constant_list
 from monthwise.functions.columns import ColumnOrName, as_column
+from monthwise.functions.text import zero_padded
 
 YEAR = 12
 QUARTER = 3
@@ -82,7 +84,9 @@ def month_start(number: ColumnOrName) -> Column:
 
 def month_label(number: ColumnOrName) -> Column:
     """The yyyy-MM label of a month number; null stays null."""
-    return F.substring_index(month_start(number).cast("string"), "-", 2)
+    year = F.floor(as_column(number) / YEAR).cast("string")
+    ending = F.get(constant_list(_MONTH_ENDINGS, "string"), F.pmod(number, YEAR))
+    return F.concat(zero_padded(year, 4), ending)
 
 
 def real_date(text: ColumnOrName) -> Column:

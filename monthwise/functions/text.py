@@ -18,10 +18,14 @@ _DECIMAL = "[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _CELL = "|".join([_DECIMAL, *NULL_WORDS])
 
 
+def zero_padded(text: Column, width: int) -> Column:
+    """The text with zeros in front up to `width`. Unlike `lpad`, it never cuts a longer one."""
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
+
+
 def pad_zip(code: ColumnOrName) -> Column:
-    """Restore a postal code's leading zeros. Longer codes stay whole; null counts as empty."""
-    text = F.coalesce(as_column(code).cast("string"), F.lit(""))
-    return F.lpad(text, F.greatest(F.length(text), F.lit(ZIP_WIDTH)), "0")
+    """Restore a postal code's leading zeros. Null counts as empty."""
+    return zero_padded(F.coalesce(as_column(code).cast("string"), F.lit("")), ZIP_WIDTH)
 
 
 def without_null_words(text: ColumnOrName) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.core.execution import checkpoint
-from monthwise.core.frames import top_per_group, union_all
+from monthwise.core.frames import no_rows, top_per_group, union_all
 from monthwise.core.skew import Measured, measure
 from monthwise.functions.arrays import counting
 from monthwise.models.batches import Columns, as_lists, as_matrix, map_groups, map_series
@@ -169,7 +169,7 @@ def similar_series(
     shapes = vectors.withColumn("shape", F.transform("target", lambda part: F.rint(part * 1e12)))
     candidates = measure(top_per_group(shapes, ["shape"], ["zip"], count + 1).drop("shape"))
     if candidates.rows < 2:
-        matches = panel.sparkSession.createDataFrame([], _MATCHES)
+        matches = no_rows(panel.sparkSession, _MATCHES)
     else:
         centres = _cell_centres(candidates)
         filed = checkpoint(_with_cells(candidates.frame, centres, 1))

@@ -19,8 +19,8 @@ from monthwise.functions.columns import is_true
 from monthwise.functions.metrics import mae, pooled_mean, rmse
 from monthwise.functions.months import YEAR
 from monthwise.functions.numbers import finite_or_null, is_finite, significant
-from monthwise.functions.seasonal import known_changes
-from monthwise.operators.baseline import with_changes, with_origin
+from monthwise.functions.seasonal import known_changes, seasonal_path
+from monthwise.operators.baseline import with_changes, with_origin, with_shifts
 from monthwise.operators.predictions import forecast_date
 from monthwise.operators.series import monthly_series, series_labels, values_in
 from monthwise.operators.trials import latest_forecasts
@@ -125,18 +125,24 @@ def errors_by_place(
     ).select("trial_id", "geo_level", "state", "city", "zips", "pairs", "rmse", "mae")
 
 
-def _training_scales(panel: DataFrame, timeline: Timeline) -> DataFrame:
-    """Per zip: its `actuals`, its mean yearly change in training, and its `last_known` value."""
-    origin = F.col("origin")
-    series = (
-        monthly_series(panel, last=timeline.last_forecast)
+def _series_with_actuals(panel: DataFrame, first: int | None, timeline: Timeline) -> DataFrame:
+    """Series from month `first` on, with their yearly `changes`, `origin` and `actuals`."""
+    steps = counting(1, timeline.horizon)
+    actuals = F.transform(steps, lambda step: F.get("target", F.col("origin") + step))
+    return (
+        monthly_series(panel, first, timeline.last_forecast)
         .transform(with_changes, YEAR)
         .transform(with_origin, timeline.last_train)
-        .withColumn("changes", known_changes("changes", origin, origin + 1))
+        .transform(add_once, actuals=actuals)
     )
+
+
+def _training_scales(panel: DataFrame, timeline: Timeline) -> DataFrame:
+    """Per zip: its `actuals`, its mean yearly change in training, and its `last_known` value."""
+    origin = F.col("origin")
+    series = _series_with_actuals(panel, None, timeline)
     scales = add_once(
-        series,
-        actuals=F.transform(counting(1, timeline.horizon), lambda at: F.get("target", origin + at)),
+        series.withColumn("changes", known_changes("changes", origin, origin + 1)),
         scale=F.try_divide(total("changes", F.abs), F.array_size("changes")),
         last_known=F.try_element_at(F.array_compact(head("target", origin + 1)), F.lit(-1)),
     )
@@ -165,6 +171,35 @@ def scaled_errors(
     )
 
 
+def skill_over_baseline(
+    forecasts: DataFrame, panel: DataFrame, timeline: Timeline = TIMELINE
+) -> DataFrame:
+    """Each trial's errors beside the seasonal baseline's, on exactly the months that both forecast.
+
+    `skill` is the share of the baseline's MAE that the trial removes; below 0 it does harm.
+    """
+    path = seasonal_path("target", "origin", YEAR, "drift", timeline.horizon)
+    series = (
+        _series_with_actuals(panel, timeline.first_context - YEAR, timeline)
+        .transform(with_shifts, timeline.context, drift=50)
+        .select("zip", "actuals", path.alias("baseline"))
+    )
+    baseline_error = F.get("baseline", "position") - F.col("actual")
+    return (
+        forecast_pairs(latest_forecasts(forecasts, timeline=timeline).join(series, "zip"))
+        .where(baseline_error.isNotNull())
+        .groupBy("trial_id")
+        .agg(
+            F.count("*").alias("pairs"),
+            rmse("error").alias("rmse"),
+            rmse(baseline_error).alias("baseline_rmse"),
+            mae("error").alias("mae"),
+            mae(baseline_error).alias("baseline_mae"),
+        )
+        .withColumn("skill", 1 - F.try_divide("mae", "baseline_mae"))
+    )
+
+
 def worst_series(
     forecasts: DataFrame, panel: DataFrame, count: int = 20, timeline: Timeline = TIMELINE
 ) -> DataFrame:

@@ -7,6 +7,7 @@ scored: the training target, with features that reach into the months to forecas
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,16 @@ from monthwise.settings import PANEL, TIMELINE, PanelSpec, Timeline
 Channels = dict[str, DataFrame]
 
 
+def split_rows(panel: DataFrame, timeline: Timeline = TIMELINE) -> dict[str, DataFrame]:
+    """The keyed rows up to the cut-off (`train`), after it (`validation`) and both (`full`)."""
+    splits = {
+        "train": keyed_rows(panel, last=timeline.last_train),
+        "validation": keyed_rows(panel, first=timeline.first_forecast),
+        "full": keyed_rows(panel),
+    }
+    return {name: rows.drop("month") for name, rows in splits.items()}
+
+
 def label_digest(panel: DataFrame, timeline: Timeline) -> DataFrame:
     """The part of the panel's digest that codes and series starts are made from."""
     digest = panel_digest(panel, PANEL.categories, timeline)
@@ -133,9 +144,10 @@ def aligned_datasets(
     }
 
 
-def latest_observed_month(panel: DataFrame) -> int | None:
-    """The last month in which any zip has a value."""
-    return valued_rows(panel).select(F.max("month")).first()[0]
+def from_end_of_data(panel: DataFrame, timeline: Timeline = TIMELINE) -> Timeline:
+    """The timeline with its cut-off at the last month in which any zip has a value, if any has."""
+    latest = valued_rows(panel).select(F.max("month")).first()[0]
+    return timeline if latest is None else replace(timeline, cutoff=format_month(latest))
 
 
 def future_records(panel: DataFrame, holidays: DataFrame, timeline: Timeline) -> DataFrame:

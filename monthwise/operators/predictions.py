@@ -11,6 +11,7 @@ from monthwise.functions.arrays import head, present
 from monthwise.functions.columns import ColumnOrName, is_true
 from monthwise.functions.months import is_month, month_of_date, month_start
 from monthwise.operators.profiling import observed_months
+from monthwise.operators.series import keyed_rows
 from monthwise.settings import QUANTILES, TIMELINE, Timeline
 
 # The scorer's output format: file suffix, the key around its forecast, and the median's level.
@@ -101,6 +102,12 @@ def forecast_date(timeline: Timeline, position: Column | None = None) -> Column:
     return month_start(position + timeline.first_forecast)
 
 
+def in_horizon(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    """The keyed rows of forecast months, with their `position` in a forecast list."""
+    dated = keyed_rows(rows, timeline.first_forecast, timeline.last_forecast)
+    return dated.withColumn("position", F.col("month") - timeline.first_forecast)
+
+
 def dated_elements(
     rows: DataFrame, values: ColumnOrName, timeline: Timeline = TIMELINE
 ) -> DataFrame:

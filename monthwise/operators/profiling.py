@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.core.frames import aggregate_levels, constant_rows, union_all
+from monthwise.core.execution import checkpoint
+from monthwise.core.frames import aggregate_levels, constant_rows, explode_positions, union_all
 from monthwise.functions.columns import quoted
 from monthwise.functions.metrics import pooled_mean
 from monthwise.functions.months import month_label
@@ -24,29 +25,38 @@ _PREVIEW_ORDER = ["year_month", "zip", "city", "state", "median_value", "cnt_hol
 _SPAN_MONTHS = 64
 
 
+def _edge_rows(panel: DataFrame, count: int, ascending: bool) -> DataFrame:
+    """The first rows in ascending or descending order, as one ascending list named `shown`."""
+    taken = panel.orderBy(_PREVIEW_ORDER, ascending=ascending).limit(count)
+    return taken.select(F.sort_array(F.collect_list(F.struct(*_PREVIEW_ORDER))).alias("shown"))
+
+
 def previews(
     panel: DataFrame, month: str = "2020-02", edge_rows: int = 5, month_rows: int = 10
 ) -> DataFrame:
     """The panel's first rows, its last rows and the first rows of one month.
 
-    The order involves every column, so a preview is the same on every run.
+    The order involves every column, so a preview is the same on every run. The first n rows lie
+    within the first n distinct months, so only the month column is read in full.
     """
-    ordered = F.sort_array(F.collect_list(F.struct(*_PREVIEW_ORDER)))
-
-    def preview(name: str, rows: DataFrame, count: int, ascending: bool) -> DataFrame:
-        taken = rows.orderBy(_PREVIEW_ORDER, ascending=ascending).limit(count)
-        return taken.select(F.lit(name).alias("preview"), ordered.alias("shown"))
-
-    lists = [
-        preview("head", panel, edge_rows, True),
-        preview("tail", panel, edge_rows, False),
-        preview("month", panel.where(F.col("year_month") == month), month_rows, True),
-    ]
-    rows = union_all(lists).select("preview", F.posexplode("shown").alias("position", "shown"))
-    return rows.select(
+    year_month, months = F.col("year_month"), checkpoint(panel.select("year_month").distinct())
+
+    def near_edge(ascending: bool) -> DataFrame:
+        edge = months.orderBy(year_month, ascending=ascending).limit(edge_rows).collect()
+        labels = [label for (label,) in edge if label is not None]
+        rows = panel.where(year_month.isin(labels) | year_month.isNull())
+        return _edge_rows(rows, edge_rows, ascending)
+
+    lists = {
+        "head": near_edge(ascending=True),
+        "tail": near_edge(ascending=False),
+        "month": _edge_rows(panel.where(year_month == month), month_rows, ascending=True),
+    }
+    named = union_all(rows.withColumn("preview", F.lit(name)) for name, rows in lists.items())
+    return explode_positions(named, "shown").select(
         "preview",
         (F.col("position") + 1).alias("row_no"),
-        *(f"shown.{column}" for column in TABLE_COLUMNS["zip_months"]),
+        *(f"value.{column}" for column in TABLE_COLUMNS["zip_months"]),
     )
 
 

@@ -1,4 +1,4 @@
-"""Finding the rows and labels of the long panel that series cannot be built from."""
+"""Finding the rows, labels and features of the long panel that would spoil its series."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from monthwise.core.frames import union_all
 from monthwise.core.skew import Measured, join_lookup, measure
-from monthwise.functions.months import is_month, month_label, month_number
+from monthwise.functions.months import is_month, month_label
 from monthwise.functions.numbers import is_positive
+from monthwise.operators.calendar import with_holiday_count
 from monthwise.operators.series import keyed_rows, period_blocks, year_months
 from monthwise.sources.tables import TABLE_COLUMNS
 
@@ -39,12 +40,13 @@ def _own_verdict() -> Column:
     )
 
 
-def _shared_keys(sound: DataFrame) -> Measured:
-    """The zips and months that have more than one of these rows."""
-    cells = sound.select("zip", month_number("year_month").alias("month"), F.lit(1).alias("found"))
-    counts = year_months(period_blocks(cells, ["zip"], ["found"], combine="count"), "found")
-    shared = counts.where(F.col("value") > 1)
-    return measure(shared.select("zip", month_label("month").alias("year_month"), "value"))
+def _shared_keys(panel: DataFrame) -> Measured:
+    """The zips and months that more than one row is `sharing`."""
+    cells = keyed_rows(panel).withColumn("found", F.lit(1))
+    years = period_blocks(cells, ["zip"], ["found"], combine="count")
+    shared = year_months(years, "found").where(F.col("value") > 1)
+    year_month = month_label("month").alias("year_month")
+    return measure(shared.select("zip", year_month, F.col("value").alias("sharing")))
 
 
 def judge_rows(panel: DataFrame) -> Judged:
@@ -56,8 +58,8 @@ def judge_rows(panel: DataFrame) -> Judged:
     """
     key, verdict, copies = ["zip", "year_month"], F.col("verdict"), F.col("copies")
     rows = panel.select(*_COLUMNS, _own_verdict().alias("verdict"))
-    marked = join_lookup(rows, _shared_keys(rows.where(verdict.isNull())), key)
-    is_plain = verdict.isNull() & F.isnull("value")
+    marked = join_lookup(rows, _shared_keys(panel), key)
+    is_plain = verdict.isNull() & F.isnull("sharing")
     doubtful = measure(
         marked.where(~is_plain).groupBy(*_COLUMNS, "verdict").agg(F.count("*").alias("copies"))
     )
@@ -96,3 +98,26 @@ def label_conflicts(panel: DataFrame) -> DataFrame:
     conflicts = join_lookup(pairs.frame, pairs.narrowed(mains), ["zip"], "inner")
     is_main = F.equal_null("state", "main.state") & F.equal_null("city", "main.city")
     return conflicts.select(*pairs.frame.columns, is_main.alias("is_main"))
+
+
+def feature_agreement(panel: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per month, the calendar's holiday count and how the panel's own counts differ from it.
+
+    Packed records take their feature from the panel, aligned and future ones from the calendar. A
+    model that is trained on one kind and scores the other is misled wherever the two differ.
+    """
+    stated, rows = F.col("stated"), F.col("count")
+    return (
+        keyed_rows(panel.where(F.isnotnull("cnt_holidays")))
+        .groupBy("month", F.col("cnt_holidays").alias("stated"))
+        .count()
+        .transform(with_holiday_count, holidays)
+        .withColumnRenamed("cnt_holidays", "calendar_count")
+        .groupBy(month_label("month").alias("year_month"), "calendar_count")
+        .agg(
+            F.min(stated).alias("lowest_count"),
+            F.max(stated).alias("highest_count"),
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(stated != F.col("calendar_count"), rows).otherwise(0)).alias("differing"),
+        )
+    )

@@ -6,6 +6,7 @@ lines are checked and split by expressions instead.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,16 @@ from monthwise.operators.series import period_blocks, year_months
 # The header names of a release's key columns.
 KEY_HEADERS = {"zip": "RegionName", "city": "City", "state": "State"}
 
+CELL_COLUMNS = {
+    "file_name": "string",
+    "line_no": "bigint",
+    "year_month": "string",
+    "release_date": "date",
+    "zip": "string",
+    "city": "string",
+    "state": "string",
+    "median_value": "double",
+}
 REJECTED_COLUMNS = {
     "file_name": "string",
     "line_no": "bigint",
@@ -33,7 +44,7 @@ REJECTED_COLUMNS = {
 MERGED_COLUMNS = {
     "zip": "string",
     "block": "int",
-    "statements": "array<struct<release_date: date, stated: array<boolean>, value: array<double>>>",
+    "statements": "array<struct<release_date: date, stated: array<double>>>",
     "merged": "array<struct<median_value: double, release_date: date, revisions: int>>",
 }
 
@@ -114,16 +125,8 @@ def _cell_rows(checked: DataFrame) -> DataFrame:
 
 def accepted_cells(checked: DataFrame) -> DataFrame:
     """The accepted lines as long rows, empty cells included."""
-    return _cell_rows(checked).select(
-        "file_name",
-        "line_no",
-        month_label("month").alias("year_month"),
-        "release_date",
-        "zip",
-        "city",
-        "state",
-        F.col("value").alias("median_value"),
-    )
+    derived = {"year_month": month_label("month"), "median_value": F.col("value")}
+    return _cell_rows(checked).withColumns(derived).select(*CELL_COLUMNS)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -132,10 +135,15 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def release_statements(checked: DataFrame) -> DataFrame:
-    """What a release states per zip and year: which months, and the greatest value of each."""
-    cells = _cell_rows(checked).withColumn("stated", F.lit(True))
-    years = period_blocks(cells, ["zip", "release_date"], ["stated", "value"])
-    statement = F.struct("release_date", "stated", "value")
+    """What a release has `stated` per zip and year.
+
+    That is each month's greatest value, NaN if its cells are all empty, or null if it has none.
+    """
+    cells = _cell_rows(checked).withColumn("stated", F.coalesce("value", F.lit(math.nan)))
+    # NaN sorts above every number, so the least negated value is NaN only if all of them are.
+    negated = cells.withColumn("stated", -F.col("stated"))
+    years = period_blocks(negated, ["zip", "release_date"], ["stated"], combine="min")
+    statement = F.struct("release_date", F.transform("stated", lambda v: -v).alias("stated"))
     return years.select("zip", "block", statement.alias("statement"))
 
 
@@ -143,14 +151,14 @@ def _merged_month(slot: Column) -> Column:
     """The newest of the `statements` on one month, and how often they changed; null if none."""
 
     def restate(so_far: Column, statement: Column) -> Column:
-        value = F.get(statement["value"], slot)
-        changed = ~value.eqNullSafe(so_far["median_value"])
+        value = F.get(statement["stated"], slot)
+        changed = (value != so_far["median_value"]).cast("int")
         restated = F.struct(
             value.alias("median_value"),
             statement["release_date"].alias("release_date"),
-            F.zeroifnull(so_far["revisions"] + changed.cast("int")).alias("revisions"),
+            F.zeroifnull(so_far["revisions"] + changed).alias("revisions"),
         )
-        return F.when(F.get(statement["stated"], slot), restated).otherwise(so_far)
+        return F.nvl2(value, restated, so_far)
 
     unstated = F.get(F.lit(None).cast(MERGED_COLUMNS["merged"]), 0)
     return F.aggregate("statements", unstated, restate)
@@ -173,5 +181,8 @@ def merge_statements(statements: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merged_cells(stored: DataFrame) -> DataFrame:
     """The merged panel as one row per zip and month that any release has stated."""
-    months = year_months(stored, "merged")
-    return months.select("zip", month_label("month").alias("year_month"), "value.*")
+    return (
+        year_months(stored, "merged")
+        .select("zip", month_label("month").alias("year_month"), "value.*")
+        .withColumn("median_value", F.nanvl("median_value", F.lit(None)))
+    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -110,18 +109,16 @@ def build_future_records(
     That month replaces the timeline's cut-off. The report says whether the calendar reaches to
     the end of the horizon.
     """
-    latest, calendar = together(
+    future, calendar = together(
         panel.sparkSession,
-        lambda: datasets.latest_observed_month(panel),
+        lambda: datasets.from_end_of_data(panel, timeline),
         lambda: calendar_report(holidays),
     )
-    if latest is not None:
-        timeline = replace(timeline, cutoff=format_month(latest))
-    horizon_ends, calendar_ends = format_month(timeline.last_forecast), calendar["calendar_ends"]
-    covered = calendar_ends is not None and parse_month(calendar_ends) >= timeline.last_forecast
+    horizon_ends, calendar_ends = format_month(future.last_forecast), calendar["calendar_ends"]
+    covered = calendar_ends is not None and parse_month(calendar_ends) >= future.last_forecast
     if not covered:
         log.warning("the calendar ends before %s; later months get no holidays", horizon_ends)
-    records = checkpoint(datasets.future_records(panel, holidays, timeline))
+    records = checkpoint(datasets.future_records(panel, holidays, future))
     return finish(
         records,
         output,

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.core.execution import checkpoint, together
+from monthwise.core.frames import no_rows
 from monthwise.core.skew import Measured, measure
 from monthwise.operators import releases
 from monthwise.plans.job import JobResult, finish, log
-from monthwise.sources.sinks import store_partitions
+from monthwise.sources.sinks import write_parquet
+from monthwise.sources.storage import exists
 from monthwise.sources.stored_table import StoredTable
+from monthwise.sources.tables import schema_text
 
 
 def _headers_and_dates(lines: DataFrame, required: Sequence[str]) -> tuple[Measured, list[str]]:
@@ -26,23 +29,34 @@ def _headers_and_dates(lines: DataFrame, required: Sequence[str]) -> tuple[Measu
     return headers, sorted(str(row.release_date) for row in dates)
 
 
+def _ingest_release(lines: DataFrame, headers: Measured, output: str, date: str) -> dict[str, int]:
+    """Write one release's partition of either table, and count its lines."""
+    release = lines.where(F.col("release_date") == date)
+    checked = measure(releases.check_lines(release, headers), rejected=F.count("reason"))
+    tables = {
+        "cells": releases.accepted_cells(checked.frame),
+        "quarantine": releases.rejected_lines(checked.frame),
+    }
+    for name, rows in tables.items():
+        write_parquet(rows.drop("release_date"), output, f"{name}/release_date={date}")
+    if rejected := checked.metrics["rejected"]:
+        log.warning("%d of the %d lines of release %s were rejected", rejected, checked.rows, date)
+    return {"lines": checked.rows, "rejected_lines": rejected}
+
+
 def ingest_releases(lines: DataFrame, output: str) -> JobResult:
     """Store the releases' cells in `cells` and their rejected lines in `quarantine`.
 
     Both tables are partitioned by release, and loading one replaces only its own partitions.
     """
+    spark = lines.sparkSession
     headers, dates = _headers_and_dates(lines, list(releases.KEY_HEADERS))
-    checked = measure(releases.check_lines(lines, headers), rejected=F.count("reason"))
-    by_release = partial(store_partitions, folder=output, column="release_date", values=dates)
-    cells, _ = together(
-        lines.sparkSession,
-        lambda: by_release(releases.accepted_cells(checked.frame), name="cells"),
-        lambda: by_release(releases.rejected_lines(checked.frame), name="quarantine"),
-    )
-    rejected = checked.metrics["rejected"]
-    if rejected:
-        log.warning("%d of %d lines were rejected", rejected, checked.rows)
-    return finish(cells, output, releases=dates, lines=checked.rows, rejected_lines=rejected)
+    loads = (partial(_ingest_release, lines, headers, output, date) for date in dates)
+    counts = dict(zip(dates, together(spark, *loads)))
+    path, schema = f"{output}/cells", schema_text(releases.CELL_COLUMNS)
+    stored = exists(spark, path)
+    cells = spark.read.schema(schema).parquet(path) if stored else no_rows(spark, schema)
+    return finish(cells.select(*releases.CELL_COLUMNS), output, cells=path, releases=counts)
 
 
 def merged_panel_table(spark: SparkSession, output: str) -> StoredTable:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.operators import backtest, baseline
+from monthwise.operators.datasets import from_end_of_data
 from monthwise.queries import common_sql
 from monthwise.queries.common_sql import CUTOFF, OBSERVED, POSITIVE, first_day
 from monthwise.sources.tables import read_table
@@ -26,6 +27,22 @@ SELECT zip, {first_day("k")} AS month_of, p10, p50, p90 FROM predicted
 """
 
 
+def forecast_beyond_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal baseline quantiles for the months that follow the panel's last observation."""
+    panel = read_table(spark, data_dir, "zip_months")
+    return baseline.seasonal_forecast(panel, from_end_of_data(panel))
+
+
+_FROM_END_OF_DATA = f"""
+    SELECT DISTINCT zip, (SELECT coalesce(max(k), {CUTOFF}) FROM observed) AS cut, 12 AS season,
+        145 AS context_length
+    FROM keyed"""
+FORECAST_BEYOND_DATA_SQL = f"""
+WITH {OBSERVED}, {common_sql.baseline(_FROM_END_OF_DATA)}
+SELECT zip, {first_day("k")} AS month_of, p10, p50, p90 FROM predicted
+"""
+
+
 def backtest_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal baseline's RMSE on the validation months, per series and overall."""
     return backtest.rmse_by_series(read_table(spark, data_dir, "zip_months"))

@@ -8,8 +8,16 @@ from monthwise.core.execution import new_work_folder
 from monthwise.operators import gaps, profiling, quality, sketches
 from monthwise.plans.preparation import validate_panel
 from monthwise.plans.summaries import sketch_series
-from monthwise.queries.common_sql import CUTOFF, KEYED, MONTH_FORM, OBSERVED, first_day, label
-from monthwise.sources.tables import read_table
+from monthwise.queries.common_sql import (
+    CALENDAR,
+    CUTOFF,
+    KEYED,
+    MONTH_FORM,
+    OBSERVED,
+    first_day,
+    label,
+)
+from monthwise.sources.tables import read_table, read_tables
 
 
 def preview_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +130,20 @@ FROM keyed GROUP BY zip, state, city QUALIFY count(*) OVER (PARTITION BY zip) >
 """
 
 
+def check_holiday_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the panel's own holiday counts differ from the calendar's, month by month."""
+    return quality.feature_agreement(*read_tables(spark, data_dir, "zip_months", "holidays"))
+
+
+CHECK_HOLIDAY_FEATURE_SQL = f"""
+WITH {KEYED}, {CALENDAR}
+SELECT year_month, coalesce(holidays, 0) AS calendar_count, min(cnt_holidays) AS lowest_count,
+    max(cnt_holidays) AS highest_count, count(*) AS row_count,
+    count(*) FILTER (cnt_holidays <> coalesce(holidays, 0)) AS differing
+FROM keyed LEFT JOIN calendar USING (k) WHERE cnt_holidays IS NOT NULL GROUP BY ALL
+"""
+
+
 def find_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of missing months inside a series, with the values on both sides."""
     return gaps.series_gaps(read_table(spark, data_dir, "zip_months"))

@@ -19,8 +19,9 @@ from monthwise.queries.common_sql import (
     only_numbers,
 )
 from monthwise.sources.tables import read_table
+from monthwise.streaming.errors import ForecastErrors
 from monthwise.streaming.feed import replay_table
-from monthwise.streaming.forecasts import ForecastErrors, IntervalAlerts, ScorerOutput
+from monthwise.streaming.forecasts import IntervalAlerts, ScorerOutput
 from monthwise.streaming.intake import FeedMonitor, UpdateIntake
 from monthwise.streaming.series import LatestValues, RollingForecast
 

@@ -16,6 +16,7 @@ from monthwise.queries.common_sql import (
     PAIRS,
     PLACES,
     POSITIVE,
+    baseline,
     first_day,
 )
 from monthwise.sources.tables import read_table, read_tables
@@ -64,6 +65,21 @@ FROM zips GROUP BY ALL
 """
 
 
+def trial_skill_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each trial was worth training: its errors beside the seasonal baseline's."""
+    return accuracy.skill_over_baseline(*_forecasts_and_panel(spark, data_dir))
+
+
+_YEARLY = f"SELECT DISTINCT zip, {CUTOFF} AS cut, 12 AS season, 145 AS context_length FROM paired"
+TRIAL_SKILL_OVER_BASELINE_SQL = f"""
+WITH {PAIRS}, {baseline(_YEARLY)}
+SELECT trial_id, count(*) AS pairs, sqrt(avg(t.e * t.e)) AS rmse,
+    sqrt(avg(b.e * b.e)) AS baseline_rmse, avg(abs(t.e)) AS mae, avg(abs(b.e)) AS baseline_mae,
+    1 - mae / nullif(baseline_mae, 0) AS skill
+FROM paired t JOIN predicted b USING (zip, k) WHERE b.e IS NOT NULL GROUP BY trial_id
+"""
+
+
 def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's error and bias grow with the number of months ahead."""
     return accuracy.errors_by_step(*_forecasts_and_panel(spark, data_dir))

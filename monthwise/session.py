@@ -6,29 +6,44 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# Settings that are fixed once Spark has started.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming jobs and training loops run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster's configuration has its own.
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # A panel compresses to about four bytes a row and a series row stands for hundreds of
     # months, so a few hundred kilobytes are already worth a task of their own.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Streaming jobs and training loops run the same plans again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column costs several calls into the JVM each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams remember every update that they have seen, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Leave `master` out under spark-submit."""
+    """Start or reuse a session. `settings` win over all others.
+
+    Leave `master` out under spark-submit.
+    """
     builder = SparkSession.builder.appName("monthwise")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.conf.getAll
+    for name in _DEFAULT_SETTINGS.keys() - configured.keys():
+        spark.conf.set(name, _DEFAULT_SETTINGS[name])
+    return spark

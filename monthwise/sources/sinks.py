@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame
 
 from monthwise.sources import storage
 
@@ -27,57 +26,37 @@ CSV_DIALECT = {
 }
 
 
-def _writer(rows: DataFrame, file_format: str, files: int | None) -> DataFrameWriter:
-    return (rows.repartition(files) if files else rows).write.format(file_format)
-
-
-def _publish(
-    spark: SparkSession, writer: DataFrameWriter, folder: str, name: str, parts: Sequence[str]
+def _write(
+    rows: DataFrame, folder: str, name: str, files: int | None, **options: str | bool
 ) -> str:
-    """Write the data set. If it exists already, only `parts`, paths within `folder`, change."""
-    path = f"{folder}/{name}"
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    writer = (rows.repartition(files) if files else rows).write
     if not storage.exists(spark, path):
-        writer.save(path)
+        writer.save(path, **options)
         return path
     run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    incoming, earlier = f"{folder}/_incoming/{run}", f"{folder}/_earlier/{run}"
-    writer.save(f"{incoming}/{name}")
-    for part in parts:
-        if storage.exists(spark, f"{folder}/{part}"):
-            storage.rename(spark, f"{folder}/{part}", f"{earlier}/{part}")
-        if storage.exists(spark, f"{incoming}/{part}"):
-            storage.rename(spark, f"{incoming}/{part}", f"{folder}/{part}")
+    incoming = f"{folder}/_incoming/{run}"
+    writer.save(incoming, **options)
+    storage.rename(spark, path, f"{folder}/_earlier/{run}/{name}")
+    storage.rename(spark, incoming, path)
     return path
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, files: int | None = None) -> str:
     """Write CSV with a header line."""
-    writer = _writer(rows, "csv", files).options(**CSV_DIALECT)
-    return _publish(rows.sparkSession, writer, folder, name, [name])
+    return _write(rows, folder, name, files, format="csv", **CSV_DIALECT)
 
 
 def write_json_lines(rows: DataFrame, folder: str, name: str, files: int | None = None) -> str:
     """Write one JSON object per row. Null fields are left out; nulls inside lists stay."""
-    return _publish(rows.sparkSession, _writer(rows, "json", files), folder, name, [name])
+    return _write(rows, folder, name, files, format="json")
 
 
 def write_parquet(rows: DataFrame, folder: str, name: str, files: int | None = None) -> str:
-    """Write a Parquet table."""
-    return _publish(rows.sparkSession, _writer(rows, "parquet", files), folder, name, [name])
+    """Write a Parquet table, or one partition of it."""
+    return _write(rows, folder, name, files, format="parquet")
 
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a Parquet table and return its stored rows."""
     return rows.sparkSession.read.schema(rows.schema).parquet(write_parquet(rows, folder, name))
-
-
-def store_partitions(
-    rows: DataFrame, folder: str, name: str, column: str, values: Sequence[str]
-) -> DataFrame:
-    """Replace some partitions of a Parquet table and return all its stored rows.
-
-    `values` names the partitions, which must cover the rows. One that gets no rows is emptied.
-    """
-    spark, writer = rows.sparkSession, rows.write.format("parquet").partitionBy(column)
-    path = _publish(spark, writer, folder, name, [f"{name}/{column}={value}" for value in values])
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.core.frames import join_null_safe, latest_per_key
+from monthwise.core.frames import join_null_safe, latest_per_key, no_rows
 from monthwise.sources.storage import finished_children
 from monthwise.sources.tables import schema_text
 
@@ -98,8 +98,7 @@ class StoredTable:
         names = self.columns if only is None else [*self.key, *only]
         schema = schema_text({name: self.columns[name] for name in names} | {"_load": "int"})
         if not children:
-            # The limit tells the optimizer that there are no rows, so it drops joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{c}" for c in children))
 
     def _newest(self, rows: DataFrame, loads: int) -> DataFrame:

@@ -1,33 +1,22 @@
-"""Streaming jobs around forecasts: taking in scorer output, and judging it as values arrive."""
+"""Streaming jobs around forecasts: taking in scorer output, and watching its intervals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.core.execution import cached, checkpoint, together
+from monthwise.core.execution import cached, together
 from monthwise.core.frames import latest_per_key
 from monthwise.core.skew import join_lookup, measure
 from monthwise.functions.arrays import head
-from monthwise.functions.metrics import mae, rmse
 from monthwise.functions.numbers import is_finite
 from monthwise.operators import predictions, updates
-from monthwise.operators.series import keyed_rows
-from monthwise.operators.trials import latest_forecasts
 from monthwise.settings import TIMELINE, Timeline
 from monthwise.sources.stored_table import StoredTable
 from monthwise.sources.tables import TABLE_COLUMNS
 from monthwise.streaming.feed import track_deliveries
 from monthwise.streaming.job import AggregatingJob, StreamJob
 
-_ERROR_KEY = ["trial_id", "year_month"]
-_ERROR_COLUMNS = {
-    "trial_id": "bigint",
-    "year_month": "string",
-    "pairs": "bigint",
-    "rmse": "double",
-    "mae": "double",
-}
 _ALERT_COLUMNS = {
     "update_id": "bigint",
     "zip": "string",
@@ -47,48 +36,6 @@ _DATED_FORECAST_COLUMNS = {
 _UNUSABLE_LINE_COLUMNS = {**TABLE_COLUMNS["forecast_lines"], "reason": "string"}
 
 
-def _in_horizon(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """The rows of forecast months, with their `position` in a forecast list."""
-    dated = keyed_rows(rows, timeline.first_forecast, timeline.last_forecast)
-    return dated.withColumn("position", F.col("month") - timeline.first_forecast)
-
-
-class ForecastErrors(StreamJob):
-    """Keeps the current values in `actuals` and each trial's monthly error in `errors`.
-
-    The months that a batch touches are computed afresh. Subtracting a superseded error instead
-    would leave the floating-point residue of every corrected spike in the sums.
-    """
-
-    def __init__(
-        self, spark: SparkSession, output: str, forecasts: DataFrame, timeline: Timeline = TIMELINE
-    ) -> None:
-        super().__init__(spark, output)
-        self.timeline = timeline
-        self.forecasts = checkpoint(latest_forecasts(forecasts, timeline=timeline))
-        self.actuals = StoredTable(spark, f"{output}/actuals", updates.CELL_COLUMNS, updates.CELL)
-        self.errors = StoredTable(spark, f"{output}/errors", _ERROR_COLUMNS, _ERROR_KEY)
-
-    def apply(self, batch: DataFrame, load: str) -> None:
-        arrived = _in_horizon(batch, self.timeline)
-        self.actuals.put_newer(updates.last_updates(arrived), updates.VERSION, load)
-        current = self.actuals.matching(arrived.select("year_month").distinct(), ["median_value"])
-        predicted = F.get("p50", "position")
-        # A withdrawn value still gives a row, with a null error, so a month can drop to no pairs.
-        error = predicted - F.col("median_value")
-        scores = (
-            _in_horizon(current, self.timeline)
-            .join(self.forecasts, "zip")
-            .where(is_finite(predicted))
-            .groupBy(*_ERROR_KEY)
-            .agg(F.count(error).alias("pairs"), rmse(error).alias("rmse"), mae(error).alias("mae"))
-        )
-        self.errors.put(scores, load)
-
-    def result(self) -> DataFrame:
-        return self.errors.read().where(F.col("pairs") > 0)
-
-
 class IntervalAlerts(AggregatingJob):
     """Appends to `alerts`, once, each update that falls outside its zip's newest interval."""
 
@@ -102,8 +49,8 @@ class IntervalAlerts(AggregatingJob):
         self.alerts = StoredTable(spark, f"{output}/alerts", _ALERT_COLUMNS)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        values = stream.select("update_id", *updates.CELL, "median_value")
-        return track_deliveries(_in_horizon(values.where(is_finite("median_value")), self.timeline))
+        values = predictions.in_horizon(stream.where(is_finite("median_value")), self.timeline)
+        return track_deliveries(values.select(*updates.CELL_COLUMNS, "position"))
 
     def apply(self, batch: DataFrame, load: str) -> None:
         value, low, high = F.col("median_value"), F.col("p10"), F.col("p90")

@@ -78,7 +78,8 @@ def test_one_command_runs_all_stages_and_only_what_has_changed(run, supplier_fil
 
 
 def test_a_folder_of_releases_is_ingested_and_merged(run, supplier_files):
-    assert run("ingest-releases --releases @/releases --output @/cells")["lines"] == 2
+    ingested = run("ingest-releases --releases @/releases --output @/cells")
+    assert ingested["releases"] == {"2020-03-19": {"lines": 2, "rejected_lines": 0}}
     merged = run("merge-releases --releases @/releases --output @/merged")
     assert merged["merged_releases"] == ["2020-03-19"]
 

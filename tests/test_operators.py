@@ -76,6 +76,14 @@ def gappy(spark):
     return frame(spark, "zip_months", rows + panel_rows("blank", "2020-01", [None]))
 
 
+def test_the_cutoff_month_is_the_last_of_training(spark):
+    months = ["2017-12", "2018-01", "2017-13", None]
+    panel = frame(spark, "zip string, year_month string", [("1", month) for month in months])
+    found = {name: rows_of(rows) for name, rows in datasets.split_rows(panel).items()}
+    december, january = ("1", "2017-12"), ("1", "2018-01")
+    assert found == {"train": [december], "validation": [january], "full": [december, january]}
+
+
 def lists_by_channel(channels):
     return {
         name: rows_of(records, "zip", "start", "target", "dynamic_feat")

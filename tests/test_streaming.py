@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,11 +10,12 @@ import pytest
 
 from monthwise.queries import streams
 from monthwise.sources.tables import read_table, table_path
+from monthwise.streaming.errors import ForecastErrors
 from monthwise.streaming.feed import read_feed, replay_table
-from monthwise.streaming.forecasts import ForecastErrors, IntervalAlerts, ScorerOutput
+from monthwise.streaming.forecasts import IntervalAlerts, ScorerOutput
 from monthwise.streaming.intake import FeedMonitor, UpdateIntake
 from monthwise.streaming.series import LatestValues, RollingForecast
-from tests.helpers import assert_matches_sql, database, stop_at_load
+from tests.helpers import assert_matches_sql, database, frame, rows_of, stop_at_load
 
 # Job, the static tables that it needs, the table in whose load it is stopped, and its answer.
 JOBS = [
@@ -61,3 +63,17 @@ def test_every_update_is_either_accepted_or_quarantined_once(spark, awkward, out
     expected = database(awkward).sql("SELECT DISTINCT update_id FROM value_updates").fetchall()
     assert sorted(stored) == sorted(update_id for (update_id,) in expected)
     assert len(query.recentProgress) == 4
+
+
+def test_a_corrected_spike_and_a_withdrawal_leave_no_trace_in_the_errors(spark, output):
+    def updates(*cells):
+        published = datetime.datetime(2018, 3, 1)
+        rows = [(n, code, "", "", month, v, published, published) for n, code, month, v in cells]
+        return frame(spark, "value_updates", rows)
+
+    forecasts = [(at, 7, code, None, [100.0, 100.0], None) for at, code in enumerate("ab")]
+    job = ForecastErrors(spark, output, frame(spark, "trial_forecasts", forecasts))
+    job.apply(updates((1, "a", "2018-01", 103.0), (2, "b", "2018-01", 1e18)), "first")
+    job.apply(updates((3, "b", "2018-01", 97.0), (4, "b", "2018-02", 5.0)), "second")
+    job.apply(updates((5, "b", "2018-02", None), (2, "b", "2018-01", 1e18)), "third")
+    assert rows_of(job.result()) == [(7, "2018-01", 2, 3.0, 3.0)]
