@@ -17,9 +17,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that apply unless the cluster's configuration has its own.
+# Settings that apply unless the session has its own. They change no result.
 _DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     # A panel compresses to about four bytes a row and a series row stands for hundreds of
     # months, so a few hundred kilobytes are already worth a task of their own.
     "spark.sql.files.openCostInBytes": "256k",
@@ -32,6 +31,13 @@ _DEFAULT_SETTINGS = {
 }
 
 
+def fill_in_defaults(spark: SparkSession) -> None:
+    """Give a session the task sizes and the state store that suit panels, where it has set none."""
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -43,7 +49,5 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    configured = spark.conf.getAll
-    for name in _DEFAULT_SETTINGS.keys() - configured.keys():
-        spark.conf.set(name, _DEFAULT_SETTINGS[name])
+    fill_in_defaults(spark)
     return spark

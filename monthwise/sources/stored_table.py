@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from monthwise.core.frames import join_null_safe, latest_per_key, no_rows
 from monthwise.sources.storage import finished_children
@@ -83,7 +84,7 @@ class StoredTable:
             self._scan(self._live(), version)
             .where(F.isnotnull(version[0]))
             .join(rows, self.key, "left_semi")
-            .select(*(F.col(name).alias(f"_held_{name}") for name in (*self.key, *version)))
+            .withColumnsRenamed({name: f"_held_{name}" for name in (*self.key, *version)})
         )
         same_key = [F.col(name) == F.col(f"_held_{name}") for name in self.key]
         not_newer = F.struct(*version) <= F.struct(*(f"_held_{name}" for name in version))
@@ -110,11 +111,8 @@ class StoredTable:
         number = int(self._children[-1].partition("_")[0]) + 1 if self._children else 0
         # The random part keeps a new attempt apart from what a stopped one left behind.
         child = f"{number:010d}_{uuid.uuid4().hex[:8]}_{load}"
-        typed = (
-            (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
-            for name, kind in self.columns.items()
-        )
-        writer = rows.select(*typed, F.lit(number).alias("_load")).write
+        typed = rows.to(StructType.fromDDL(schema_text(self.columns)))
+        writer = typed.withColumn("_load", F.lit(number)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{child}")
         self._children.append(child)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.functions.columns import quoted
+from monthwise.session import fill_in_defaults
 
 _LIST = "array<double>"
 _CELL = {
@@ -85,7 +86,8 @@ def read_parquet(spark: SparkSession, path: str, name: str | None) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder."""
+    """Read a table of a data folder, after `fill_in_defaults` has sized the session's tasks."""
+    fill_in_defaults(spark)
     return read_parquet(spark, table_path(data_dir, name), name)
 
 

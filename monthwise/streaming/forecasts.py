@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.core.execution import cached, together
@@ -80,10 +80,7 @@ class ScorerOutput(StreamJob):
 
     def apply(self, batch: DataFrame, load: str) -> None:
         version = ["file_name", "line_no"]
-        dated = F.transform(
-            head("median", self.timeline.horizon),
-            lambda value, at: F.struct(predictions.forecast_date(self.timeline, at), value),
-        )
+        dated = F.transform(head("median", self.timeline.horizon), self._dated)
         with cached(predictions.sort_out_lines(batch)) as parsed:
             usable = predictions.usable_lines(parsed)
             winners = latest_per_key(usable, ["zip"], version).withColumn("months", dated)
@@ -95,3 +92,7 @@ class ScorerOutput(StreamJob):
 
     def result(self) -> DataFrame:
         return self.forecasts.read().select("zip", F.inline("months"), "file_name", "line_no")
+
+    def _dated(self, value: Column, position: Column) -> Column:
+        month_of = predictions.forecast_date(self.timeline, position)
+        return F.struct(month_of.alias("month_of"), value.alias("predicted"))

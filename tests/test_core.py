@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from monthwise.core import execution, frames, ranking, skew
+from monthwise.session import fill_in_defaults
 from tests.helpers import frame, rows_of, session_settings
 
 
@@ -84,6 +85,14 @@ def test_checkpoints_and_work_folders_are_in_the_folder_that_the_session_names(s
     assert execution.new_work_folder(spark, "job").startswith(shared)
 
 
+def test_defaults_never_replace_the_sessions_own_settings(spark):
+    name = "spark.sql.files.openCostInBytes"
+    assert spark.conf.get(name) == "256k"
+    with session_settings(spark, {name: "8m"}):
+        fill_in_defaults(spark)
+        assert spark.conf.get(name) == "8m"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
