@@ -136,17 +136,20 @@ def rolling_origins(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFram
     start, last_position = F.col("start"), F.array_size("target") - 1
     years = F.sequence(F.floor(start / YEAR), F.floor((start + last_position) / YEAR))
     years_ahead = F.ceil(F.col("step") / YEAR).cast("int")
-    by_zip = (
+    return (
         monthly_series(panel)
         .transform(with_changes, YEAR)
         .withColumn("cutoff_year", F.explode(years.cast("array<int>")))
         .transform(with_origin, (F.col("cutoff_year") + 1) * YEAR - 1)
         .where((F.col("origin") >= YEAR) & (F.col("origin") < last_position))
         .transform(_errors, YEAR, timeline.context, timeline)
-        .where(F.isnotnull("error"))
         .groupBy("zip", "cutoff_year", years_ahead.alias("years_ahead"))
         .agg(*_error_sums(), F.sum(F.abs("error")).alias("absolute"))
-    )
-    return by_zip.groupBy("cutoff_year", "years_ahead").agg(
-        F.count("*").alias("zips"), *_pooled_scores(), pooled_mean("absolute", "pairs").alias("mae")
+        .where(F.col("pairs") > 0)
+        .groupBy("cutoff_year", "years_ahead")
+        .agg(
+            F.count("*").alias("zips"),
+            *_pooled_scores(),
+            pooled_mean("absolute", "pairs").alias("mae"),
+        )
     )

@@ -7,9 +7,8 @@ import os
 import pytest
 
 from monthwise import build_session
-from monthwise.core.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from tests.awkward import write_awkward_tables
-from tests.helpers import session_settings
+from tests.helpers import LARGE_DATA_SETTINGS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -69,11 +68,6 @@ def output(tmp_path):
 
 @pytest.fixture
 def large_data_plans(spark):
-    """Make small inputs take the plans meant for large ones: no broadcasts, and tiny hot groups."""
-    limits = {
-        BROADCAST_BYTES_SETTING: "0",
-        GROUP_ROWS_SETTING: "10",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, limits):
+    """Make small inputs take the plans meant for large ones."""
+    with session_settings(spark, LARGE_DATA_SETTINGS):
         yield

@@ -9,17 +9,26 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from monthwise.core.skew import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from monthwise.functions.months import format_month, parse_month
 from monthwise.sources.stored_table import StoredTable
 from monthwise.sources.tables import TABLE_COLUMNS, schema_text
 
 NAN, INF = math.nan, math.inf
 
+# Under these settings small inputs take the plans for large ones: no broadcasts, tiny hot groups.
+LARGE_DATA_SETTINGS = {
+    BROADCAST_BYTES_SETTING: "0",
+    GROUP_ROWS_SETTING: "10",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def frame(spark, schema, rows):
     """A frame of literal rows; `schema` is DDL or the name of a table."""
@@ -109,24 +118,31 @@ def _sort_key(row):
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
 
 
-def _close(left, right):
-    if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(map(_close, left, right))
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+def _in_order(table):
+    """Sorted by the exact columns first, so that rounding cannot change the order."""
+    scalars = [field for field in table.schema if not pa.types.is_list(field.type)]
+    scalars.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in scalars])
+
+
+def _assert_alike(found, stated, name):
+    """Two columns are equal, apart from rounding. Null is not NaN, also inside lists."""
+    assert found.is_null() == stated.is_null(), f"{name} is null in other rows"
+    if pa.types.is_list(found.type):
+        assert found.value_lengths() == stated.value_lengths(), f"{name} has other lengths"
+        _assert_alike(found.flatten(), stated.flatten(), name)
+    elif pa.types.is_floating(found.type):
+        np.testing.assert_allclose(found, stated, rtol=5e-10, atol=5e-10, err_msg=name)
+    else:
+        assert found == stated, f"{name} differs:\n{stated[:2000].diff(found[:2000])[:500]}"
 
 
 def assert_matches_sql(result, data_dir, sql):
     """The result has the statement's columns, types and rows, in any order."""
-    expected = database(data_dir).sql(sql).to_arrow_table()
-    wanted = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    stated = database(data_dir).sql(sql).to_arrow_table()
+    wanted = from_arrow_schema(stated.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == wanted.simpleString()
-    found, stated = (
-        sorted(zip(*table.to_pydict().values()), key=_sort_key)
-        for table in (result.toArrow(), expected)
-    )
-    unlike = [pair for pair in zip(found, stated) if pair[0] != pair[1] and not _close(*pair)]
-    assert not unlike, f"{len(unlike)} rows differ, first:\n{unlike[0][0]}\n{unlike[0][1]}"
+    found, stated = _in_order(result.toArrow()), _in_order(stated)
     assert len(found) == len(stated)
+    for name in stated.column_names:
+        _assert_alike(found[name].combine_chunks(), stated[name].combine_chunks(), name)

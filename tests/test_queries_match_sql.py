@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from monthwise.queries import catalog
-from tests.helpers import assert_matches_sql, session_settings
+from tests.helpers import LARGE_DATA_SETTINGS, assert_matches_sql, frame, session_settings
 
 STATED = {
     name: (query, sql)
@@ -34,33 +35,80 @@ SIZE_DEPENDENT = [
     "worst_forecast_series",
 ]
 
+# The queries that handle times, or lists that may be null.
+SESSION_SENSITIVE = [
+    "check_series_records",
+    "daily_series_from_events",
+    "score_series_batch",
+    "stream_feed_monitor",
+    "updates_as_of_year_start",
+    "upsert_panel_updates",
+]
+
+
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """The selected cases of a class, run side by side under its settings.
+
+    One such query is far too small to keep the cores busy.
+    """
+
+    def compare(name, data_dir):
+        query, sql = STATED[name]
+        assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+    selected = (item.callspec.params for item in request.session.items if item.cls is request.cls)
+    cases = [(case["name"], case["folder"]) for case in selected]
+    with session_settings(spark, request.cls.settings), ThreadPoolExecutor(6) as pool:
+        yield {
+            (name, folder): pool.submit(compare, name, request.getfixturevalue(folder))
+            for name, folder in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+class TestDefaultSession:
+    settings = {}
+
+    @pytest.mark.parametrize("folder", ["small", "awkward", "empty"])
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_matches_its_sql(self, comparisons, name, folder):
+        comparisons[name, folder].result()
+
+
+class TestPlansForLargeData:
+    settings = LARGE_DATA_SETTINGS
+
+    @pytest.mark.parametrize("folder", ["awkward"])
+    @pytest.mark.parametrize("name", SIZE_DEPENDENT)
+    def test_query_matches_its_sql(self, comparisons, name, folder):
+        comparisons[name, folder].result()
 
-@pytest.mark.parametrize("data_dir", ["small", "awkward", "empty"], indirect=True)
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, name, data_dir):
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
+class TestOtherTimeZoneWithoutAnsiMode:
+    settings = {
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.ansi.enabled": "false",
+    }
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plans_for_large_data_give_the_same_result(spark, name, awkward, large_data_plans):
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, awkward), awkward, sql)
+    @pytest.mark.parametrize("folder", ["awkward"])
+    @pytest.mark.parametrize("name", SESSION_SENSITIVE)
+    def test_query_matches_its_sql(self, comparisons, name, folder):
+        comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize(
-    "name",
+    "stated",
     [
-        "check_series_records",
-        "daily_series_from_events",
-        "score_series_batch",
-        "stream_feed_monitor",
-        "updates_as_of_year_start",
-        "upsert_panel_updates",
+        "'b', [1.0, NULL]",
+        "NULL, [1.0, NULL]",
+        "'a', [1.00001, NULL]",
+        "'a', [1.0, 'nan'::double]",
+        "'a', [1.0]",
     ],
 )
-def test_time_zone_and_ansi_mode_do_not_matter(spark, name, awkward):
-    query, sql = STATED[name]
-    other = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.ansi.enabled": "false"}
-    with session_settings(spark, other):
-        assert_matches_sql(query(spark, awkward), awkward, sql)
+def test_the_comparison_notices_a_difference(spark, empty, stated):
+    result = frame(spark, "name string, list array<double>", [("a", [1.0, None])])
+    sql = f"SELECT a::varchar AS name, b::double[] AS list FROM (VALUES ({stated})) AS one (a, b)"
+    with pytest.raises(AssertionError):
+        assert_matches_sql(result, empty, sql)
