@@ -1,7 +1,7 @@
 """From panel rows to one list per series, in which position means calendar month.
 
 An observation is the greatest finite value of a zip and month. Rows are first reduced into blocks
-of consecutive months by a plain hash aggregate. That happens before any shuffle, so repeated rows
+of twelve months by a plain hash aggregate. That happens before any shuffle, so repeated rows
 and hot keys shrink where they are read. Only blocks are ever collected into a list, and the
 calendar bounds their number.
 """
@@ -19,9 +19,6 @@ from monthwise.functions.columns import named, quoted
 from monthwise.functions.months import YEAR, format_month, is_month, month_number, month_start
 from monthwise.functions.numbers import finite_or_null, is_finite, is_positive, positive_or_null
 
-# Wider blocks mean fewer shuffled rows, but more work per panel row.
-_SERIES_BLOCK = 2 * YEAR
-
 
 def has_key() -> Column:
     """Whether a row has a zip and a well-formed month; never null."""
@@ -61,17 +58,16 @@ def period_blocks(
     cells: DataFrame,
     key: Sequence[str],
     columns: Sequence[str],
-    width: int = YEAR,
     period: str = "month",
     combine: str = "max",
 ) -> DataFrame:
-    """Per key and `block` of `width` periods (by default a calendar year), one list per column.
+    """Per key and `block` of twelve periods (for months, a calendar year), one list per column.
 
     `combine` names the aggregate that merges a period's cells. `start` and `stop` are the first
     and last period that had a row.
     """
-    places = {"block": F.floor(F.col(period) / width).cast("int"), "slot": F.pmod(period, width)}
-    lists = (_pivoted(combine, name, "slot", range(width)).alias(name) for name in columns)
+    places = {"block": F.floor(F.col(period) / YEAR).cast("int"), "slot": F.pmod(period, YEAR)}
+    lists = (_pivoted(combine, name, "slot", range(YEAR)).alias(name) for name in columns)
     return (
         cells.withColumns(places)
         .groupBy(*map(quoted, key), "block")
@@ -98,10 +94,10 @@ def _joined_blocks(name: str) -> Column:
 
     def after_gap(part: Column, at: Column) -> Column:
         absent_blocks = F.zeroifnull(part["block"] - F.get("blocks", at - 1)["block"] - 1)
-        return F.concat(nulls(absent_blocks * _SERIES_BLOCK), part[name])
+        return F.concat(nulls(absent_blocks * YEAR), part[name])
 
     whole = F.flatten(F.transform("blocks", after_gap))
-    return F.slice(whole, F.pmod("start", _SERIES_BLOCK) + 1, F.col("stop") - F.col("start") + 1)
+    return F.slice(whole, F.pmod("start", YEAR) + 1, F.col("stop") - F.col("start") + 1)
 
 
 def dense_series(
@@ -117,7 +113,9 @@ def dense_series(
     a value hold null.
     """
     gathered = (
-        period_blocks(cells, key, columns, _SERIES_BLOCK, period, combine)
+        period_blocks(cells, key, columns, period, combine)
+        # Partial lists would be no smaller than their blocks, so the blocks are moved as they are.
+        .repartition(*map(quoted, key))
         .groupBy(*map(quoted, key))
         .agg(
             F.sort_array(F.collect_list(F.struct("block", *map(quoted, columns)))).alias("blocks"),

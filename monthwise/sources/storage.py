@@ -29,13 +29,14 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
-def footprint(spark: SparkSession, folder: str) -> dict[str, int] | None:
-    """The number of files and bytes in and below a folder, or None if it is absent."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return None
-    summary = system.getContentSummary(location)
-    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+def footprint(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The number of files and bytes below a folder, without its children that Spark would skip."""
+    system, visible = _locate(spark, f"{folder}/[!_.]*")
+    children = [system.getContentSummary(one.getPath()) for one in system.globStatus(visible) or []]
+    return {
+        "files": sum(child.getFileCount() for child in children),
+        "bytes": sum(child.getLength() for child in children),
+    }
 
 
 def finished_children(spark: SparkSession, folder: str) -> list[str]:

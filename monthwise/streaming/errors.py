@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.core.execution import checkpoint
+from monthwise.core.execution import cached
 from monthwise.functions.metrics import pooled_mean
 from monthwise.functions.numbers import finite_or_null
 from monthwise.operators.predictions import in_horizon
@@ -96,14 +96,14 @@ class ForecastErrors(StreamJob):
 
     def apply(self, batch: DataFrame, load: str) -> None:
         arrived = last_updates(in_horizon(batch, self.timeline))
-        changes = checkpoint(_changed_values(arrived, self.actuals.matching(arrived.select(*CELL))))
-        earlier = self.errors.matching(changes.select("year_month").distinct(), ["sums"])
-        terms = _corrections(changes, self.forecasts.read(), self.timeline).unionByName(
-            earlier.select(*_KEY, F.inline("sums"))
-        )
-        # In this order, a replay after a stop between the two loads finds the same changes.
-        self.errors.put(_scores(terms), load)
-        self.actuals.put(changes, load)
+        held = self.actuals.matching(arrived.select(*CELL))
+        with cached(_changed_values(arrived, held)) as changes:
+            earlier = self.errors.matching(changes.select("year_month").distinct(), ["sums"])
+            corrections = _corrections(changes, self.forecasts.read(), self.timeline)
+            terms = corrections.unionByName(earlier.select(*_KEY, F.inline("sums")))
+            # In this order, a replay after a stop between the two loads finds the same changes.
+            self.errors.put(_scores(terms), load)
+            self.actuals.put(changes, load)
 
     def result(self) -> DataFrame:
         return self.errors.read(["pairs", "rmse", "mae"]).where(F.col("pairs") > 0)

@@ -23,7 +23,7 @@ JOBS = [
     (FeedMonitor, [], "windows", streams.STREAM_FEED_MONITOR_SQL),
     (LatestValues, [], "series", streams.STREAM_LATEST_VALUES_SQL),
     (RollingForecast, [], "series", streams.STREAM_ROLLING_FORECAST_SQL),
-    (ForecastErrors, ["trial_forecasts"], "errors", streams.STREAM_FORECAST_ERROR_SQL),
+    (ForecastErrors, ["trial_forecasts"], "actuals", streams.STREAM_FORECAST_ERROR_SQL),
     (IntervalAlerts, ["trial_forecasts"], "alerts", streams.STREAM_INTERVAL_BREACHES_SQL),
     (ScorerOutput, [], "forecasts", streams.STREAM_FORECAST_FILES_SQL),
 ]
