@@ -6,6 +6,8 @@ from argparse import Namespace
 from collections.abc import Callable
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from monthwise.cli.options import (
     PANEL_OPTIONS,
     SPEC_OPTIONS,
@@ -15,6 +17,7 @@ from monthwise.cli.options import (
 )
 from monthwise.operators.categories import CategoryIndex
 from monthwise.operators.datasets import encode_rows, event_series
+from monthwise.operators.predictions import OUTPUT_SUFFIX
 from monthwise.plans import (
     datasets,
     end_to_end,
@@ -29,8 +32,8 @@ from monthwise.plans import (
 from monthwise.queries import catalog
 from monthwise.sources.sinks import write_json_lines, write_parquet
 from monthwise.streaming.errors import ForecastErrors
-from monthwise.streaming.feed import read_feed
-from monthwise.streaming.forecasts import IntervalAlerts, ScorerOutput
+from monthwise.streaming.feed import read_feed, read_line_feed
+from monthwise.streaming.forecasts import IntervalAlerts, ScorerFiles
 from monthwise.streaming.intake import FeedMonitor, UpdateIntake
 from monthwise.streaming.job import StreamJob
 from monthwise.streaming.series import LatestValues, RollingForecast
@@ -197,8 +200,10 @@ def publish_forecasts(inputs: Inputs, options: Namespace) -> Report:
     ).report
 
 
-def _follow(job: StreamJob, options: Namespace, table: str = "value_updates") -> Report:
-    stream = read_feed(job.spark, options.feed, table, options.files_per_batch)
+def _follow(job: StreamJob, options: Namespace, stream: DataFrame | None = None) -> Report:
+    """Run a streaming job, by default over the update feed."""
+    if stream is None:
+        stream = read_feed(job.spark, options.feed, "value_updates", options.files_per_batch)
     job.start(stream, options.every).awaitTermination()
     return {"output": job.output, "rows": job.result().count()}
 
@@ -243,9 +248,9 @@ def stream_alerts(inputs: Inputs, options: Namespace) -> Report:
 
 @command(*STREAM_OPTIONS, *TIMELINE_OPTIONS)
 def stream_predictions(inputs: Inputs, options: Namespace) -> Report:
-    """Keep a table of dated median forecasts current as lines of scorer output arrive."""
-    job = ScorerOutput(inputs.spark, options.output, inputs.timeline())
-    return _follow(job, options, "forecast_lines")
+    """Keep a table of dated median forecasts current as the scorer's files land."""
+    lines = read_line_feed(inputs.spark, options.feed, f"*{OUTPUT_SUFFIX}", options.files_per_batch)
+    return _follow(ScorerFiles(inputs.spark, options.output, inputs.timeline()), options, lines)
 
 
 @command("name", "--data", "--output?", "--rows")

@@ -60,7 +60,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--updates": _path("Parquet table of value updates"),
     "--forecasts": _path("Parquet table of the trials' forecasts"),
     "--trial-table": _path("Parquet table of the tuning trials"),
-    "--feed": _path("folder in which the feed's Parquet files land"),
+    "--feed": _path("folder in which Parquet files of updates, or the scorer's files, land"),
     "--index": _path("saved category index; by default one is fitted on the training rows"),
     "--model": _path("saved model; by default the seasonal baseline scores"),
     "--data": _path("folder of Parquet tables"),

@@ -23,6 +23,8 @@ _DEFAULT_SETTINGS = {
     # months, so a few hundred kilobytes are already worth a task of their own.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Otherwise a small cached batch is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams remember every update that they have seen, which must not have to fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,7 +35,11 @@ _DEFAULT_SETTINGS = {
 
 def fill_in_defaults(spark: SparkSession) -> None:
     """Give a session the task sizes and the state store that suit panels, where it has set none."""
-    for name, value in _DEFAULT_SETTINGS.items():
+    context, defaults = spark.sparkContext, dict(_DEFAULT_SETTINGS)
+    if context.master.startswith("local["):
+        # Adaptive execution cannot merge a stream's state partitions, and one machine needs few.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

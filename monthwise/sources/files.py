@@ -101,20 +101,22 @@ def read_panel_csv(
     return panel
 
 
-def _number_lines(scan: DataFrame) -> DataFrame:
-    """Add `file_name` and `line_no`, from 1, to a scan of files that have a row per line.
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add the `file_name` that each row of a scan or stream comes from, and its `block` there."""
+    return scan.select(
+        "*",
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add `line_no`, from 1, to the rows of `with_origin` while they are in the order of reading.
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the
     lines of the file's earlier blocks, so no file is ever sorted or held by one task.
     """
-    rows = measure(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-    )
+    rows = measure(lines.withColumn("row_id", F.monotonically_increasing_id()))
     through_block = F.sum("held").over(Window.partitionBy("file_name").orderBy("block"))
     shift = through_block - F.col("held") - F.col("first_id") + 1
     shifts = (
@@ -132,7 +134,7 @@ def read_records(spark: SparkSession, folder: str, channels: Sequence[str] = CHA
     `record_id` ascends with file name and line, so that of two records of a zip the later wins.
     """
     paths = [f"{folder}/{channel}" for channel in channels]
-    lines = _number_lines(spark.read.json(paths, RECORD_SCHEMA, mode="FAILFAST"))
+    lines = number_lines(with_origin(spark.read.json(paths, RECORD_SCHEMA, mode="FAILFAST")))
     names = measure(lines.select(F.lit(folder).alias("folder"), "file_name").distinct())
     file_ranks = names.narrowed(rank_within(names, ["folder"], ["file_name"]).drop("folder"))
     derived = {
@@ -147,7 +149,8 @@ def read_records(spark: SparkSession, folder: str, channels: Sequence[str] = CHA
 def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """`file_name`, `line_no` and `line` of all matching files in and below a folder."""
     scan = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return _number_lines(scan).select("file_name", "line_no", F.col("value").alias("line"))
+    lines = number_lines(with_origin(scan))
+    return lines.select("file_name", "line_no", F.col("value").alias("line"))
 
 
 def read_release_lines(spark: SparkSession, folder: str) -> DataFrame:

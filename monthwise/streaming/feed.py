@@ -6,19 +6,31 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from monthwise.core.execution import new_work_folder
+from monthwise.sources.files import with_origin
 from monthwise.sources.tables import TABLE_COLUMNS, read_table, schema_text, table_path
 
 
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that land in a folder, with the named table's columns."""
-    reader = spark.readStream.schema(schema_text(TABLE_COLUMNS[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _reader(spark, files_per_batch).schema(schema_text(TABLE_COLUMNS[table])).parquet(folder)
+
+
+def read_line_feed(
+    spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of each `line` of the matching text files that land in a folder, with its origin."""
+    reader = _reader(spark, files_per_batch).option("pathGlobFilter", pattern)
+    return with_origin(reader.text(folder)).withColumnRenamed("value", "line")
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:

@@ -12,6 +12,7 @@ from monthwise.functions.arrays import head
 from monthwise.functions.numbers import is_finite
 from monthwise.operators import predictions, updates
 from monthwise.settings import TIMELINE, Timeline
+from monthwise.sources.files import number_lines
 from monthwise.sources.stored_table import StoredTable
 from monthwise.sources.tables import TABLE_COLUMNS
 from monthwise.streaming.feed import track_deliveries
@@ -96,3 +97,10 @@ class ScorerOutput(StreamJob):
     def _dated(self, value: Column, position: Column) -> Column:
         month_of = predictions.forecast_date(self.timeline, position)
         return F.struct(month_of.alias("month_of"), value.alias("predicted"))
+
+
+class ScorerFiles(ScorerOutput):
+    """`ScorerOutput` for `read_line_feed`, which follows the scorer's own text files."""
+
+    def apply(self, batch: DataFrame, load: str) -> None:
+        super().apply(number_lines(batch).select(*TABLE_COLUMNS["forecast_lines"]), load)

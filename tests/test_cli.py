@@ -11,7 +11,9 @@ import pytest
 from monthwise.cli import main
 from monthwise.cli.options import parse_range
 from monthwise.models.search import Range
-from tests.helpers import json_in, lines_in, write_lines
+from monthwise.operators.predictions import FORECAST_KEY
+from monthwise.streaming.forecasts import ScorerFiles
+from tests.helpers import json_in, lines_in, rows_of, write_lines
 
 TIMELINE = "--cutoff 2019-12 --horizon 2 --context 24"
 
@@ -115,7 +117,6 @@ def test_a_saved_index_encodes_a_later_panel(spark, run):
         "stream-forecasts --feed %/value_updates.*",
         "stream-errors --feed %/value_updates.* --forecasts %/trial_forecasts.parquet",
         "stream-alerts --feed %/value_updates.* --forecasts %/trial_forecasts.parquet",
-        "stream-predictions --feed %/forecast_lines.*",
         "query backtest_rmse --data %",
     ],
     ids=lambda line: line.split()[0],
@@ -126,6 +127,21 @@ def test_a_command_writes_output_and_reports(run, tmp_path, line):
     assert any(tmp_path.glob("output/**/part-*"))
 
 
+def test_scorer_files_are_followed_as_they_land(spark, run, tmp_path):
+    def line(*medians):
+        return json.dumps({FORECAST_KEY: {"quantiles": {"0.5": medians}}, "zip": "00501"})
+
+    command = "stream-predictions --feed @/scored --output @/dated"
+    write_lines(tmp_path / "scored" / "a.json.out", line(1, 2, 3))
+    assert run(command)["rows"] == 3
+    write_lines(tmp_path / "scored" / "b.json.out", line(4, 5), "", line(6.5))
+    write_lines(tmp_path / "scored" / "c.json.out.tmp", line(7))
+    run(command)
+    job = ScorerFiles(spark, f"{tmp_path}/dated")
+    assert rows_of(job.result(), "zip", "predicted", "line_no") == [("00501", 6.5, 3)]
+    assert rows_of(job.quarantine.read(), "line_no", "reason") == [(2, "malformed")]
+
+
 def test_a_query_is_shown_without_an_output_folder(run):
     assert "validation" in run("query split_report --data %")
 
