@@ -90,18 +90,32 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
+def join_large(
+    left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """A sort-merge join, for sides that both grow with the data and have few rows per key.
+
+    Spark estimates a list at one element and would broadcast tables of series far too readily.
+    Sides that were just aggregated by the key are joined where they are.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of few splits among the cores before costly per-row work.
+    """Share a small scan among the cores before costly per-row work.
 
-    A scan that already keeps half of them busy is left as it is, so large inputs never shuffle.
+    A scan that surely keeps half of them busy is left as it is, so large inputs never shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    cores, tasks = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if tasks <= cores:
+        # A small file is cut into splits too, but one of them gets all of a Parquet row group.
+        tasks = min(tasks, len(scan.inputFiles()) or tasks)
+    return scan.repartition(cores) if 2 * tasks < cores else scan
 
 
 def in_time_order(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:

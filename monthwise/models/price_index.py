@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.core.frames import join_large
 from monthwise.functions.months import month_start
 from monthwise.models.batches import (
     Batches,
@@ -120,7 +121,7 @@ def state_index(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
     largest mean error of any month, which is zero at the least-squares solution.
     """
     states = series_labels(panel, ["state"]).dropna()
-    series = monthly_series(panel, positive=True).join(states, "zip").drop("zip")
+    series = join_large(monthly_series(panel, positive=True), states, "zip").drop("zip")
     entries = (
         map_batches(series, _entries_by_state, _ENTRIES)
         .groupBy("state", "early", "late")

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.core.frames import add_once, aggregate_levels, top_per_group
+from monthwise.core.frames import add_once, aggregate_levels, join_large, top_per_group
 from monthwise.core.ranking import rank_within
 from monthwise.core.skew import join_lookup, measure
 from monthwise.functions.arrays import counting, head, present, total
@@ -32,7 +32,7 @@ def with_actuals(
 ) -> DataFrame:
     """Each trial's last forecast of a zip beside `actuals`, the observations of the same months."""
     actuals = values_in(panel, timeline.forecast_months).withColumnRenamed("target", "actuals")
-    return latest_forecasts(forecasts, quantiles, timeline).join(actuals, "zip")
+    return join_large(latest_forecasts(forecasts, quantiles, timeline), actuals, "zip")
 
 
 def forecast_pairs(scored: DataFrame, forecast: str = "p50") -> DataFrame:
@@ -115,7 +115,7 @@ def errors_by_place(
         "country": ["trial_id"],
     }
     return aggregate_levels(
-        errors.join(series_labels(panel, ["state", "city"]), "zip"),
+        join_large(errors, series_labels(panel, ["state", "city"]), "zip"),
         "geo_level",
         levels,
         F.count("*").alias("zips"),
@@ -156,11 +156,9 @@ def scaled_errors(
 
     MASE is the MAE over the zip's mean yearly change in training, so zips of any price compare.
     """
-    scored = latest_forecasts(forecasts, timeline=timeline).join(
-        _training_scales(panel, timeline), "zip"
-    )
+    scales = _training_scales(panel, timeline)
     return (
-        forecast_pairs(scored)
+        forecast_pairs(join_large(latest_forecasts(forecasts, timeline=timeline), scales, "zip"))
         .groupBy("trial_id", "zip")
         .agg(
             F.count("*").cast("int").alias("pairs"),
@@ -186,7 +184,7 @@ def skill_over_baseline(
     )
     baseline_error = F.get("baseline", "position") - F.col("actual")
     return (
-        forecast_pairs(latest_forecasts(forecasts, timeline=timeline).join(series, "zip"))
+        forecast_pairs(join_large(latest_forecasts(forecasts, timeline=timeline), series, "zip"))
         .where(baseline_error.isNotNull())
         .groupBy("trial_id")
         .agg(
@@ -233,7 +231,7 @@ def city_means(forecasts: DataFrame, panel: DataFrame, timeline: Timeline = TIME
     """Per trial, city and month, the mean forecast and the mean actual of the same zips."""
     places = series_labels(panel, ["state", "city"]).dropna()
     return (
-        forecast_pairs(with_actuals(forecasts, panel, timeline).join(places, "zip"))
+        forecast_pairs(join_large(with_actuals(forecasts, panel, timeline), places, "zip"))
         .groupBy("trial_id", "state", "city", forecast_date(timeline).alias("month_of"))
         .agg(
             F.count("*").alias("zips"),

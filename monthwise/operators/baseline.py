@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.core.frames import join_large
 from monthwise.core.ranking import exact_quantile
 from monthwise.core.skew import join_lookup, measure
 from monthwise.functions.arrays import counting, length, sorted_quantile
@@ -127,7 +128,7 @@ def _last_year_of_training(panel: DataFrame, timeline: Timeline) -> DataFrame:
             F.max_by("value", month).alias("last_value"),
             (cutoff - F.max(month)).alias("age"),
         )
-        .join(series_labels(panel, ["state"], cutoff), "zip")
+        .transform(join_large, series_labels(panel, ["state"], cutoff), "zip")
     )
 
 

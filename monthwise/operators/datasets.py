@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.core.execution import checkpoint
-from monthwise.core.frames import require_columns
+from monthwise.core.frames import join_large, require_columns
 from monthwise.core.skew import join_lookup, measure
 from monthwise.functions.arrays import head, padded
 from monthwise.functions.columns import ColumnOrName, as_column, named, quoted
@@ -101,10 +101,11 @@ def packed_datasets(
     `aligned_datasets` has neither drawback.
     """
     train_index, full_index = train_and_full_index(digest, spec.categories)
+    train_codes = _series_codes(digest.where("is_train"), train_index, "train_cat")
     series = checkpoint(
         series_with_features(panel, spec.features)
-        .join(_series_codes(digest, full_index, "full_cat"), "zip")
-        .join(_series_codes(digest.where("is_train"), train_index, "train_cat"), "zip", "left")
+        .transform(join_large, _series_codes(digest, full_index, "full_cat"), "zip")
+        .transform(join_large, train_codes, "zip", "left")
     )
     train_months = timeline.first_forecast - F.col("start")
     lists = [quoted(name) for name in ("target", *spec.features)]
@@ -132,7 +133,7 @@ def aligned_datasets(
     all_months, train_months = end + 1 - start, timeline.first_forecast - start
     series = checkpoint(
         monthly_series(panel, last=end)
-        .join(_series_codes(digest, index, "cat"), "zip")
+        .transform(join_large, _series_codes(digest, index, "cat"), "zip")
         .withColumn("target", padded("target", all_months))
         .withColumn("feature", F.slice(holiday_list(holidays, 0, end), start + 1, all_months))
     )

@@ -22,7 +22,7 @@ _ZIP_PATTERN = r"^[0-9]{5,}(-[0-9]{4})?\z"
 _NO_CODE = "00000"
 
 
-class Judged(NamedTuple):
+class Validated(NamedTuple):
     """The `clean` rows, and the `rejected` ones with their `verdict` and number of `copies`."""
 
     clean: DataFrame
@@ -49,7 +49,7 @@ def _shared_keys(panel: DataFrame) -> Measured:
     return measure(shared.select("zip", year_month, F.col("value").alias("sharing")))
 
 
-def judge_rows(panel: DataFrame) -> Judged:
+def validate_rows(panel: DataFrame) -> Validated:
     """Split the panel into rows that are sound and alone in their zip and month, and the rest.
 
     Only counts per zip and year are shuffled to find the repeated keys. The rows that share one
@@ -75,7 +75,7 @@ def judge_rows(panel: DataFrame) -> Judged:
             {"verdict": F.lit("duplicate"), "copies": copies - 1}
         ),
     ]
-    return Judged(union_all(part.select(*_COLUMNS) for part in clean), union_all(rejected))
+    return Validated(union_all(part.select(*_COLUMNS) for part in clean), union_all(rejected))
 
 
 def label_conflicts(panel: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def release_statements(checked: DataFrame) -> DataFrame:
     negated = cells.withColumn("stated", -F.col("stated"))
     years = period_blocks(negated, ["zip", "release_date"], ["stated"], combine="min")
     statement = F.struct("release_date", F.transform("stated", lambda v: -v).alias("stated"))
-    return years.select("zip", "block", statement.alias("statement"))
+    return add_once(years, statement=statement).select("zip", "block", "statement")
 
 
 def _merged_month(slot: Column) -> Column:

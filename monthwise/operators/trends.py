@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.core.frames import add_once
+from monthwise.core.frames import add_once, join_large
 from monthwise.functions.arrays import counting, total
 from monthwise.functions.months import YEAR
 from monthwise.functions.numbers import count_present, sum_present
@@ -88,7 +88,7 @@ def growth_by_holidays(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataF
     (month_before,) = nearby([-1])
     holidays = F.get("cnt_holidays", "position").cast("int")
     return (
-        observed_elements(series.join(series_labels(panel, ["state"]), "zip"))
+        observed_elements(join_large(series, series_labels(panel, ["state"]), "zip"))
         .where(month_before.isNotNull() & holidays.isNotNull())
         .withColumn("growth", F.ln(F.col("value") / month_before))
         .groupBy("state", holidays.alias("cnt_holidays"))

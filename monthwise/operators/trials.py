@@ -7,7 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.core.frames import add_once, explode_positions, latest_per_key, top_per_group
+from monthwise.core.frames import (
+    add_once,
+    explode_positions,
+    join_large,
+    latest_per_key,
+    top_per_group,
+)
 from monthwise.functions.arrays import head
 from monthwise.functions.columns import is_true
 from monthwise.functions.numbers import is_finite
@@ -58,12 +64,12 @@ def top_growth(
 ) -> DataFrame:
     """Per trial and state, the zips forecast to grow most from the cut-off to the horizon's end."""
     states = series_labels(panel, ["state"]).where(F.isnotnull("state"))
-    bases = values_in(panel, [timeline.last_train], positive=True).join(states, "zip")
+    bases = join_large(values_in(panel, [timeline.last_train], positive=True), states, "zip")
     growth = (
         latest_forecasts(forecasts, timeline=timeline)
         .select("trial_id", "zip", F.get("p50", timeline.horizon - 1).alias("predicted"))
         .where(is_finite("predicted"))
-        .join(bases.withColumn("base_value", F.get("target", 0)), "zip")
+        .transform(join_large, bases.withColumn("base_value", F.get("target", 0)), "zip")
         .withColumn("growth_factor", F.col("predicted") / F.col("base_value"))
     )
     leaders = top_per_group(growth, ["trial_id", "state"], [F.desc("growth_factor"), "zip"], count)
@@ -72,7 +78,7 @@ def top_growth(
     )
 
 
-def judge_forecasts(
+def check_forecasts(
     forecasts: DataFrame, trials: DataFrame, timeline: Timeline = TIMELINE
 ) -> DataFrame:
     """Forecasts with their trial's `started_at` and the `reason`, if any, not to publish them."""

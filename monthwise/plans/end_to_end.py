@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.core.execution import checkpoint
+from monthwise.core.frames import join_large
 from monthwise.core.skew import measure
 from monthwise.functions.metrics import rmse
 from monthwise.operators import predictions
@@ -75,7 +76,7 @@ def _compare(stages: Stages, holidays: DataFrame, timeline: Timeline) -> Manifes
     error = F.col("predicted") - F.col("actual")
     rows = (
         series_of_every_zip(_read_panel(stages), timeline.first_forecast, timeline.last_forecast)
-        .join(_read_medians(stages), "zip", "left")
+        .transform(join_large, _read_medians(stages), "zip", "left")
         .transform(with_steps, timeline)
         .withColumns({"month": month, "actual": F.get("target", month - F.col("start"))})
         .transform(with_holiday_count, holidays, null_without="actual")

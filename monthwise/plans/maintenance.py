@@ -11,7 +11,7 @@ from monthwise.functions.months import month_label, month_number
 from monthwise.operators import histories, updates
 from monthwise.operators.predictions import forecast_date
 from monthwise.operators.series import monthly_series, observations
-from monthwise.operators.trials import judge_forecasts, quantile_months
+from monthwise.operators.trials import check_forecasts, quantile_months
 from monthwise.plans.job import JobResult, finish
 from monthwise.settings import QUANTILES, TIMELINE, Timeline
 from monthwise.sources.stored_table import StoredTable
@@ -97,11 +97,11 @@ def publish_forecasts(
     def load_trials() -> int:
         groups = in_time_order(trials, "started_at", loads)
         for group in groups:
-            sound = judge_forecasts(forecasts, group, timeline).where(F.isnull("reason"))
+            sound = check_forecasts(forecasts, group, timeline).where(F.isnull("reason"))
             serving.put_newer(latest_per_key(sound.drop("reason"), ["zip"], version), version)
         return len(groups)
 
-    unsound = judge_forecasts(forecasts, trials, timeline).where(F.isnotnull("reason"))
+    unsound = check_forecasts(forecasts, trials, timeline).where(F.isnotnull("reason"))
     loaded, _ = together(spark, load_trials, lambda: quarantine.put(unsound))
     months = quantile_months(serving.read(), "zip", "trial_id").select(
         "zip", forecast_date(timeline).alias("month_of"), "trial_id", *QUANTILES

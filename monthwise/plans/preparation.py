@@ -9,7 +9,7 @@ from monthwise.core.execution import together
 from monthwise.core.frames import union_all
 from monthwise.functions.months import month_columns
 from monthwise.operators.calendar import calendar_report
-from monthwise.operators.quality import judge_rows
+from monthwise.operators.quality import validate_rows
 from monthwise.operators.reshape import long_panel
 from monthwise.plans.job import JobResult, finish, log
 from monthwise.sources.sinks import store, write_csv
@@ -36,11 +36,11 @@ def validate_panel(panel: DataFrame, output: str) -> JobResult:
     Equal rows with one verdict are quarantined as one row with a number of `copies`. The result
     counts the stored rows by state and verdict.
     """
-    judged = judge_rows(panel)
+    checked = validate_rows(panel)
     clean, quarantine = together(
         panel.sparkSession,
-        lambda: store(judged.clean, output, "clean"),
-        lambda: store(judged.rejected, output, "quarantine"),
+        lambda: store(checked.clean, output, "clean"),
+        lambda: store(checked.rejected, output, "quarantine"),
     )
     passed = clean.withColumns({"verdict": F.lit("ok"), "copies": F.lit(1)})
     counts = (

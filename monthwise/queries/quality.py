@@ -63,7 +63,7 @@ def validate_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALIDATE_PANEL_ROWS_SQL = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE
         WHEN zip IS NULL OR zip = '00000' OR NOT regexp_full_match(zip, '[0-9]{{5,}}(-[0-9]{{4}})?')
             THEN 'bad_zip'
@@ -78,7 +78,7 @@ WITH judged AS (
 verdicts AS (
     SELECT state, coalesce(fault,
         if(count(*) OVER (PARTITION BY fault, zip, year_month) > 1, 'conflict', 'ok')) AS verdict
-    FROM judged)
+    FROM checked)
 SELECT state, verdict, count(*) AS row_count FROM verdicts GROUP BY ALL
 """
 

@@ -119,11 +119,11 @@ WITH {UPDATES},
 newest AS (
     SELECT * FROM trial_forecasts
     QUALIFY row_number() OVER (PARTITION BY zip ORDER BY forecast_id DESC) = 1),
-judged AS (
+checked AS (
     SELECT update_id, zip, year_month, median_value, trial_id,
         p10[k - {CUTOFF}] AS p10, p90[k - {CUTOFF}] AS p90
     FROM updates JOIN newest USING (zip) WHERE k - {CUTOFF} BETWEEN 1 AND 36)
-SELECT *, if(median_value < p10, 'below', 'above') AS side FROM judged
+SELECT *, if(median_value < p10, 'below', 'above') AS side FROM checked
 WHERE isfinite(p10) AND isfinite(p90) AND p10 <= p90 AND median_value NOT BETWEEN p10 AND p90
 """
 

@@ -1,4 +1,4 @@
-"""Judging, combining and publishing the forecasts of a hyperparameter search."""
+"""Scoring, combining and publishing the forecasts of a hyperparameter search."""
 
 from __future__ import annotations
 

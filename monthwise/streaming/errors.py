@@ -80,7 +80,7 @@ def _scores(terms: DataFrame) -> DataFrame:
 class ForecastErrors(StreamJob):
     """Keeps the current values in `actuals` and each trial's monthly error in `errors`.
 
-    The first run in a folder stores the `forecasts`, and later ones judge those same forecasts.
+    The first run in a folder stores the `forecasts`, and later ones keep to those.
     """
 
     def __init__(

@@ -69,6 +69,16 @@ def test_levels_tell_a_null_label_from_a_total(spark):
     assert rows_of(found) == [("AA", "state", 1), (None, "all", 3), (None, "state", 2)]
 
 
+def test_one_small_file_is_spread_and_many_files_are_not(spark, output):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(100_000, numPartitions=1).select(F.rand(0).alias("x")).write.parquet(output)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1k"}):
+        tasks = frames.spread(spark.read.parquet(output)).select(F.spark_partition_id())
+        assert 2 * tasks.distinct().count() >= cores
+    many = spark.range(100, numPartitions=3 * cores)
+    assert frames.spread(many) is many
+
+
 def test_time_ranges_hold_every_row_once_and_in_order(spark):
     days = [datetime.datetime(2020, 1, day) for day in [*range(1, 21), *[5] * 10]]
     rows = frame(spark, "time timestamp_ntz", [(day,) for day in [None, *days]])

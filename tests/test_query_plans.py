@@ -6,8 +6,9 @@ import re
 
 import pytest
 
+from monthwise.core.frames import join_large
 from monthwise.operators.baseline import score_records
-from monthwise.operators.series import monthly_series
+from monthwise.operators.series import monthly_series, series_labels
 from monthwise.queries import catalog
 from monthwise.sources.tables import read_table
 
@@ -39,6 +40,12 @@ def test_series_are_reduced_before_their_first_shuffle(spark, tiny, plan_of):
     assert steps(plan, "Exchange") == 2
 
 
+def test_series_meet_their_labels_without_a_broadcast_or_another_shuffle(spark, tiny, plan_of):
+    panel = read_table(spark, tiny, "zip_months")
+    plan = plan_of(join_large(monthly_series(panel), series_labels(panel, ["state"]), "zip"))
+    assert (steps(plan, "Exchange"), steps(plan, "BroadcastExchange")) == (4, 0)
+
+
 def test_scoring_records_shuffles_nothing(spark, tiny, plan_of):
     assert not steps(plan_of(score_records(read_table(spark, tiny, "series_records"))), "Exchange")
 
