@@ -45,7 +45,10 @@ class UpdateIntake(AggregatingJob):
         self.quarantine = StoredTable(spark, f"{output}/quarantine", updates.UNUSABLE_COLUMNS)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return track_deliveries(stream)
+        # Only the quarantine has labels, so the state does without them for all other updates.
+        is_unusable = ~updates.is_usable()
+        labels = {name: F.when(is_unusable, F.col(name)) for name in ("city", "state")}
+        return track_deliveries(stream.withColumns(labels))
 
     def apply(self, batch: DataFrame, load: str) -> None:
         new = batch.where("is_new")
