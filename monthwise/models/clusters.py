@@ -45,7 +45,8 @@ def market_types(
     placed = shapes.frame.withColumn("cluster_no", F.lit(0))
     if shapes.rows:
         points = shapes.frame.withColumn("features", array_to_vector("shape"))
-        kmeans = KMeans(k=types, maxIter=_MAX_PASSES, tol=_SETTLED, seed=0)
+        # The block solver fails when there are fewer distinct shapes than clusters.
+        kmeans = KMeans(k=types, maxIter=_MAX_PASSES, tol=_SETTLED, seed=0, solver="row")
         placed = kmeans.setPredictionCol("cluster_no").fit(points).transform(points)
     mean_shape = F.array(*(F.avg(F.get("shape", year)) for year in range(years)))
     # One row per market type.

@@ -101,7 +101,7 @@ def _with_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFram
 
 def _cell_centres(candidates: Measured) -> np.ndarray:
     cells = math.ceil(max(2, math.sqrt(candidates.rows) / 2, candidates.rows / CELL_SIZE))
-    kmeans = KMeans(k=min(cells, MAX_CELLS), initMode="random", maxIter=2, seed=0)
+    kmeans = KMeans(k=min(cells, MAX_CELLS), initMode="random", maxIter=2, seed=0, solver="row")
     points = candidates.frame.select(array_to_vector("target").alias("features"))
     return np.array(kmeans.fit(points).clusterCenters())
 

@@ -13,6 +13,7 @@ from monthwise.functions.months import format_month, parse_month
 from monthwise.models import neighbours
 from monthwise.models.autoregression import fit_pooled_growth
 from monthwise.models.batches import FAN_IN, sum_over
+from monthwise.models.clusters import market_types
 from monthwise.models.imputation import impute
 from monthwise.plans.summaries import fit_state_index
 from monthwise.queries import learning, quality
@@ -135,6 +136,16 @@ def test_market_types_are_a_settled_clustering(spark, data_dir):
     assert np.square(distances).sum() <= 0.65 * np.square(points - points.mean(axis=0)).sum()
 
 
+@pytest.mark.parametrize(("zips", "shapes"), [(1, 1), (20, 1), (3, 3), (20, 4)])
+def test_fewer_shapes_than_market_types_get_a_type_each(spark, zips, shapes):
+    rates = [1.01, 0.98, 1.0, 1.02]
+    paths = (1000 * rates[at % shapes] ** np.arange(145) for at in range(zips))
+    rows = [row for at, path in enumerate(paths) for row in panel_rows(str(at), "2005-12", path)]
+    found = market_types(frame(spark, "zip_months", rows)).collect()
+    assert len({row.cluster_no for row in found}) == shapes
+    assert [row.distance for row in found] == pytest.approx([0] * zips)
+
+
 def neighbour_recall(found, series):
     """Check the reported neighbours, and return the share of the true ones among them."""
     window = range(CUTOFF - 36, CUTOFF + 1)
@@ -174,6 +185,15 @@ def test_similar_series_copes_with_many_copies_and_crowded_cells(spark, monkeypa
     assert neighbour_recall(found, series) == 1
 
 
+@pytest.mark.parametrize("zips", [2, 9])
+def test_similar_series_copes_with_a_single_shape(spark, zips):
+    walk = (np.arange(37.0) ** 2).tolist()
+    series = {str(at): dict(enumerate(walk, CUTOFF - 36)) for at in range(zips)}
+    rows = [row for code in series for row in panel_rows(code, "2014-12", walk)]
+    found = neighbours.similar_series(frame(spark, "zip_months", rows))
+    assert neighbour_recall(found, series) == 1
+
+
 @on_real_and_awkward
 def test_imputation_keeps_observations_and_fills_everything_else(spark, data_dir):
     series = observations(data_dir, positive=True)
