@@ -44,6 +44,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows and free the disk that the shuffles behind them took."""
+    kept = checkpoint(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return kept
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read, and release them afterwards. Lineage stays intact."""

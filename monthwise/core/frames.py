@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.arrays import constant_list
-from monthwise.functions.columns import ColumnOrName, quoted
+from monthwise.functions.columns import ColumnOrName, quoted, scratch_name
 
 
 def require_columns(found: Iterable[str], required: Iterable[str], source: str) -> None:
@@ -85,7 +85,7 @@ def top_per_group(
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An equi-join on like-named columns in which null matches null."""
-    aliases = {name: f"_right_{position}" for position, name in enumerate(key)}
+    aliases = {name: scratch_name("right") for name in key}
     conditions = [F.equal_null(quoted(name), alias) for name, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 

@@ -5,7 +5,7 @@ Two session settings steer them. They choose a plan and never change a result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from monthwise.core.execution import checkpoint
 from monthwise.core.frames import join_null_safe
 from monthwise.functions.arrays import counting
-from monthwise.functions.columns import quoted
+from monthwise.functions.columns import quoted, scratch_name
 
 BROADCAST_BYTES_SETTING = "spark.monthwise.maxBroadcastBytes"
 GROUP_ROWS_SETTING = "spark.monthwise.maxGroupRows"
@@ -26,6 +26,8 @@ DEFAULT_GROUP_ROWS = 100_000
 # A key outside the hottest 100,000 holds less than a 100,000th of the rows and is joined unsalted.
 MAX_SALTED_KEYS = 100_000
 
+_HASHED_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def group_row_limit(rows: DataFrame) -> int:
     """The most rows of one key that a single task is given."""
@@ -67,12 +69,14 @@ def _bytes_per_row(schema: T.StructType) -> Column:
     return size
 
 
-def measure(rows: DataFrame, /, **metrics: Column) -> Measured:
+def measure(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, /, **metrics: Column
+) -> Measured:
     """Checkpoint the rows and, in the same pass, size them and compute any further aggregates."""
     wanted = {"_rows": F.count("*"), "_size": F.sum(_bytes_per_row(rows.schema)), **metrics}
     observation = Observation()
     aggregates = (value.alias(name) for name, value in wanted.items())
-    frame = checkpoint(rows.observe(observation, *aggregates))
+    frame = keep(rows.observe(observation, *aggregates))
     found = dict(observation.get)
     return Measured(frame, found.pop("_rows"), found.pop("_size") or 0, found)
 
@@ -88,18 +92,21 @@ def join_lookup(
     if lookup.fits_broadcast:
         return join_null_safe(rows, F.broadcast(lookup.frame), key, how)
 
-    fingerprint = F.xxhash64(*map(quoted, key)).alias("_key")
-    hot = F.broadcast(_hot_keys(rows, fingerprint))
-    ways = F.coalesce("_ways", F.lit(1))
+    hashed, count, salt = map(scratch_name, ("key", "ways", "salt"))
+    fingerprint = F.xxhash64(*map(quoted, key)).alias(hashed)
+    hot = F.broadcast(_hot_keys(rows, fingerprint).toDF(hashed, count))
+    ways = F.coalesce(count, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", fingerprint).join(hot, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_ways")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.select("*", fingerprint).join(hot, hashed, "left")
+        return marked.withColumn(salt, value).drop(hashed, count)
 
-    # The partition number separates exact copies of a row, and a retried task repeats it.
-    dealt = salted(rows, F.spark_partition_id() % ways)
+    # A row's content separates it from its neighbours, and the partition number from its exact
+    # copies elsewhere. A retried task repeats both.
+    content = [quoted(one.name) for one in rows.schema if isinstance(one.dataType, _HASHED_TYPES)]
+    dealt = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *content), ways))
     copied = salted(lookup.frame, F.explode(counting(0, ways - 1)))
-    return join_null_safe(dealt, copied, [*key, "_salt"], how).drop("_salt")
+    return join_null_safe(dealt, copied, [*key, salt], how).drop(salt)
 
 
 def _hot_keys(rows: DataFrame, fingerprint: Column) -> DataFrame:
@@ -113,7 +120,7 @@ def _hot_keys(rows: DataFrame, fingerprint: Column) -> DataFrame:
         .where(F.col("count") > limit)
         .orderBy(F.desc("count"))
         .limit(MAX_SALTED_KEYS)
-        .select("_key", ways.alias("_ways"))
+        .withColumn("count", ways)
     )
 
 

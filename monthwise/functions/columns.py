@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def scratch_name(purpose: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    return f"_{purpose}_{uuid.uuid4().int % 10**12}"
+
+
 def is_true(condition: Column) -> Column:
     """The condition, with null counting as false."""
     return condition.eqNullSafe(True)

@@ -57,6 +57,11 @@ def write_parquet(rows: DataFrame, folder: str, name: str, files: int | None = N
     return _write(rows, folder, name, files, format="parquet")
 
 
+def write_partitioned(rows: DataFrame, folder: str, name: str, column: str) -> str:
+    """Write a Parquet table with one child folder for each value of a column."""
+    return _write(rows, folder, name, None, format="parquet", partitionBy=column)
+
+
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a Parquet table and return its stored rows."""
     return rows.sparkSession.read.schema(rows.schema).parquet(write_parquet(rows, folder, name))
