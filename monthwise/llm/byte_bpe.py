@@ -95,10 +95,10 @@ def encode(docs: DataFrame, rank_file: str, chunk_chars: int = CHUNK_CHARS) -> D
     return encoded.withColumn("n_tokens", F.floor(F.octet_length("token_ids") / TOKEN_ID.itemsize))
 
 
-def decode(rows: DataFrame, rank_file: str) -> DataFrame:
-    """Add `decoded`, the raw bytes of `token_ids`, which may begin or end inside a character.
+def decode(rows: DataFrame, rank_file: str, name: str = "decoded") -> DataFrame:
+    """Add the raw bytes of `token_ids`, which may begin or end inside a character.
 
-    It is null where the ids are null, cut short or unknown to the vocabulary.
+    They are null where the ids are null, cut short or unknown to the vocabulary.
     """
     ranks = rows.sparkSession.sparkContext.broadcast(read_vocabulary(rank_file))
 
@@ -106,7 +106,7 @@ def decode(rows: DataFrame, rank_file: str) -> DataFrame:
         codec = ByteBpe(ranks.value)
         return lambda packed: list(map(codec.decode, packed))
 
-    return rows.withColumn("decoded", text_function(start, "binary")("token_ids"))
+    return rows.withColumn(name, text_function(start, "binary")("token_ids"))
 
 
 def id_list(token_ids: ColumnOrName = "token_ids") -> Column:

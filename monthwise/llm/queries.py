@@ -2,19 +2,27 @@
 
 Each applies one operator to all documents and returns a row per document. Long results, such as
 texts and token ids, are reported as SHA-256 digests, which makes two runs cheap to compare.
+
+Where plain SQL can state a result, the constant beside the query does, in DuckDB's dialect.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.core.execution import new_work_folder
 from monthwise.llm import byte_bpe
-from monthwise.llm.corpus import in_fold, read_documents, utf8
+from monthwise.llm.corpus import in_fold, read, read_documents, utf8
+from monthwise.llm.decontamination import contamination
+from monthwise.llm.jaccard_join import Similarity, jaccard_join
 from monthwise.llm.language_id import LanguageProfiles
+from monthwise.llm.positional_index import PositionalIndex
+from monthwise.llm.quality import QualityModel
 from monthwise.llm.sharding import assign_shards, write_shards
+from monthwise.llm.substring_dedup import remove_repeats
 from monthwise.llm.token_counts import TokenCountCache
+from monthwise.llm.toxicity import THRESHOLD, ToxicityModel
 from monthwise.llm.vocabulary import vocabulary_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -23,6 +31,112 @@ TOKEN_LIMIT = 512
 SHARDS = 64
 
 
+def _label_held_out() -> Column:
+    return in_fold(4, 2)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from. A quarter is held out, to measure them."""
+    return read(spark, data_dir, "labels").where(~_label_held_out())
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's toxicity, whether that rejects it, and the number of clauses behind it."""
+    docs = read_documents(spark, data_dir)
+    scored = ToxicityModel.fit(docs, training_labels(spark, data_dir)).score(docs)
+    return scored.select(
+        "doc_id",
+        _label_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        "n_clauses",
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each text loses to earlier passages of 20 words, and a digest of the rest."""
+    irregular_blanks = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+    kept = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), irregular_blanks, " "))
+    return remove_repeats(read_documents(spark, data_dir), window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
+    )
+
+
+REMOVE_REPEATED_PASSAGES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+           len(words) AS n_words
+    FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
+    FROM placed
+), judged AS (
+    SELECT doc_id, word, place, place + 19 <= n_words
+        AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeated
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeated) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each text lie in 13-word passages of the benchmark, and of which items."""
+    index = PositionalIndex.build(read_documents(spark, data_dir), new_work_folder(spark, "index"))
+    return contamination(index, read(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.array_size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+FIND_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark
+), split AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), sizes AS (
+    SELECT DISTINCT least(len(words), 13) AS size FROM split WHERE doc_id IS NULL AND len(words) > 0
+), windows AS (
+    SELECT doc_id, item_id, size, unnest(range(1, len(words) - size + 2)) AS place,
+           unnest([array_to_string(words[place : place + size - 1], ' ')
+                   FOR place IN range(1, len(words) - size + 2)]) AS passage
+    FROM split JOIN sizes ON doc_id IS NOT NULL OR size = least(len(words), 13)
+), hits AS (
+    SELECT found.doc_id, item.item_id, unnest(range(found.place, found.place + found.size)) AS place
+    FROM windows AS found JOIN windows AS item USING (passage)
+    WHERE found.doc_id IS NOT NULL AND item.doc_id IS NULL
+), counted AS (
+    SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
+           count(DISTINCT hits.item_id) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), ''))
+               AS items_sha256
+    FROM split LEFT JOIN hits USING (doc_id)
+    WHERE doc_id IS NOT NULL
+    GROUP BY doc_id
+)
+SELECT *, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated FROM counted
+"""
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's number of tokens, with digests of its ids and of the bytes they decode to."""
     ranks = vocabulary_path(RANK_FILE)
@@ -48,6 +162,20 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of good quality, by both co-trained views and by each."""
+    docs = read_documents(spark, data_dir)
+    scored = QualityModel.fit(docs, training_labels(spark, data_dir)).score(docs)
+    return scored.select(
+        "doc_id",
+        _label_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "content_score",
+        "metadata_score",
+    )
+
+
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's bytes and tokens and whether it passes 512 tokens, from a cache filled anew."""
     folder = new_work_folder(spark, "token-counts")
@@ -59,3 +187,43 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, where 85% of 4-word shingles make a link."""
+    return jaccard_join(read_documents(spark, data_dir), Similarity(ngram=4, percent=85))
+
+
+GROUP_SIMILAR_DOCUMENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+           len(words) AS n_words
+    FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    FROM placed QUALIFY place <= greatest(n_words - 3, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT one.doc_id, other.doc_id AS partner, count(*) AS overlap
+    FROM shingles AS one JOIN shingles AS other USING (shingle)
+    WHERE one.doc_id <> other.doc_id GROUP BY ALL
+), links AS (
+    SELECT shared.doc_id, partner
+    FROM shared JOIN sizes AS one USING (doc_id) JOIN sizes AS other ON other.doc_id = partner
+    WHERE 100 * overlap >= 85 * (one.n_shingles + other.n_shingles - overlap)
+), reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT reach.doc_id, partner FROM reach JOIN links ON links.doc_id = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id,
+       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""
