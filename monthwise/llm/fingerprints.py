@@ -15,9 +15,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from monthwise.core.execution import settle
 from monthwise.core.skew import Measured, join_lookup, measure
 from monthwise.functions.columns import ColumnOrName, as_column, quoted, scratch_name
-from monthwise.llm.arrays import changes, distinct, find, mix, owners_of, ranges, runs, sizes_of
+from monthwise.llm.arrays import distinct, find, mix, offsets_of, sizes_of
 from monthwise.llm.corpus import utf8, with_fields
 from monthwise.llm.tasks import count_keys, text_function
 from monthwise.llm.words import LOWER_ALPHANUMERIC, Words
@@ -49,23 +50,24 @@ def _fingerprints(texts: list[bytes], lexicons: Iterable[np.ndarray]) -> list[st
     for own, lexicon in zip(_terms(texts), lexicons):
         in_band = own[find(lexicon, own) >= 0]
         lists.append(in_band if len(in_band) >= MIN_TERMS else own)
-    sizes = sizes_of(lists)
-    terms, owners = np.concatenate(lists), owners_of(sizes)
-    by_rank = mix(np.arange(sizes.max())) | np.uint64(1)
-
-    signatures = np.zeros((len(texts), SUBSETS), np.uint64)
-    for subset, seed in enumerate(mix(~np.arange(SUBSETS)) | np.uint64(1)):
-        share = 2 ** (-subset / SUBSETS_PER_HALVING)
-        chosen = np.flatnonzero(terms * seed <= np.uint64(int(share * 2**64) - 1))
-        starts, counts = runs(changes(owners.take(chosen)))
-        sums = np.add.reduceat(terms.take(chosen) * by_rank.take(ranges(0, counts)), starts)
-        signatures[owners[chosen[starts]], subset] = mix(sums + seed)
-
-    def written(row: np.ndarray) -> str:
-        further = row[1:][row[1:] != 0].astype(">u4").tobytes().hex(" ", 4)
-        return f"{row[0]:016x} {further}".rstrip()
-
-    return list(map(written, signatures))
+    terms, offsets = np.concatenate(lists), offsets_of(sizes_of(lists))
+    draws = terms.astype(np.uint32)
+
+    # A sum of the terms' hashes, like a hash of their sorted list, depends on the set alone.
+    sums = np.zeros((SUBSETS, len(texts)), np.uint64)
+    seeds = mix(np.arange(SUBSETS)) | np.uint64(1)
+    for subset, seed in enumerate(seeds.astype(np.uint32)):
+        share = 2 ** (-(subset + 1) / SUBSETS_PER_HALVING)
+        chosen = np.flatnonzero(draws * seed < int(share * 2**32))
+        running = np.zeros(len(chosen) + 1, np.uint64)
+        terms.take(chosen).cumsum(out=running[1:])
+        sums[subset] = np.diff(running[chosen.searchsorted(offsets)])
+    signatures = (mix(sums.T + seeds) >> 32).astype(">u4")
+
+    return [
+        f"{xxhash.xxh3_64_hexdigest(own)} {further[filled].tobytes().hex(' ', 4)}".rstrip()
+        for own, further, filled in zip(lists, signatures, sums.T != 0)
+    ]
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ class IMatch:
         """Add a fingerprint of each text column under its keyword; by default, `fingerprint`.
 
         A fingerprint lists hexadecimal signatures: that of the whole lexicon, then those of the
-        subsets in which the text has a term. Texts without terms, null included, get zeros.
+        subsets in which the text has a term. Texts without terms, null included, share one.
         """
         columns = {name: utf8(text) for name, text in (texts or {"fingerprint": "text"}).items()}
         if (shared := self.shared) is None:
@@ -104,7 +106,9 @@ class IMatch:
             return docs
 
         def kernel(*portions: list[bytes]) -> Iterator[list[str]]:
-            return (_fingerprints(portion, repeat(shared.value)) for portion in portions)
+            different = list({*chain(*portions)})
+            found = dict(zip(different, _fingerprints(different, repeat(shared.value))))
+            return ([found[text] for text in portion] for portion in portions)
 
         fields = ", ".join(f"{quoted(name)} string" for name in columns)
         return with_fields(docs, text_function(lambda: kernel, fields)(*columns.values()))

@@ -49,7 +49,7 @@ def test_odd_rows_and_a_lexicon_too_large_to_broadcast(spark, lexicon):
     docs = corpora.with_clashing_columns(documents(spark, texts, [None, 1] * 20))
     corpora.assert_untouched(rows := lexicon.fingerprint(docs).collect())
     by_text = {row.text: row.fingerprint for row in rows}
-    assert by_text[None] == by_text[""] == "0" * 16 and by_text["one"] == by_text["One"]
+    assert by_text[None] == by_text[""] and by_text["one"] == by_text["One"]
     assert len(set(by_text.values())) == 8
     with session_settings(spark, LARGE_DATA_SETTINGS):
         joined = IMatch.fit(documents(spark, CORPUS))
