@@ -1,9 +1,9 @@
 """Learning the insulting words and stems of a corpus from documents labelled toxic or clean.
 
 A cue is a word, or a word's beginning followed by `*`. Spark counts in how many toxic and clean
-examples each cue occurs. The few that lean toxic beyond chance are then taken purest first, and
-kept if they add evidence of their own. That rejects the ordinary words of a toxic text which has
-many near copies.
+examples each cue occurs. The few that lean toxic beyond chance then form a decision list: taken
+purest first, each is weighted by the examples that those before it leave unexplained. Near copies
+count once there, or every rare word of a much-copied toxic text would look like an insult.
 """
 
 from __future__ import annotations
@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from monthwise.core.execution import settle
 from monthwise.core.skew import measure
+from monthwise.llm.arrays import mix
+from monthwise.llm.components import local_components
 from monthwise.llm.corpus import sample_labels, utf8
 from monthwise.llm.tasks import columns_of, in_portions, text_function
+from monthwise.llm.words import Words, ngram_hashes
 from monthwise.models.batches import Batches, Columns, map_batches
 
 WORD = r"\w+(?:'\w+)*"
@@ -34,6 +37,8 @@ MAX_CANDIDATES = 4096
 _BYTES_COUNTED_TOGETHER = 2**22
 # Every cue is taken to have been seen in this many more clean documents.
 _SCEPTICISM = 1.0
+# Examples are near copies if their word pairs agree on all the least hashes of any band.
+_BANDS, _HASHES_PER_BAND = 12, 3
 
 
 def normalised(text: bytes) -> str:
@@ -58,7 +63,7 @@ def learn_insults(
     max_examples: int = MAX_EXAMPLES,
     max_candidates: int = MAX_CANDIDATES,
 ) -> dict[str, float]:
-    """The starting cues and the learned ones, each with the share of its documents that are toxic.
+    """The starting cues and the learned ones, each with the chance that it marks a toxic text.
 
     At most `max_examples` labelled documents are read; exact copies among them count once.
     """
@@ -82,7 +87,7 @@ def learn_insults(
     strongest = leaning.orderBy(_surprise(n_toxic / examples.rows).desc(), "cue")
     if candidates := strongest.limit(max_candidates).collect():
         marks = _occurrences(examples.frame.where("label = 1"), [row.cue for row in candidates])
-        weights |= _independent(candidates, marks, n_toxic, examples.rows, math.log(tested.rows))
+        weights |= _decision_list(candidates, marks, examples.rows - n_toxic, math.log(tested.rows))
     return weights
 
 
@@ -110,43 +115,68 @@ def _evidence(toxic: int, clean: int, rate: float) -> float:
     return sum(count * math.log(count / (toxic + clean) / share) for count, share in parts if count)
 
 
-def _occurrences(examples: DataFrame, cues: list[str]) -> list[int]:
-    """For each cue, a number whose bits tell which examples have it."""
+def _band_keys(text: bytes) -> np.ndarray:
+    pairs = ngram_hashes(Words([text]).hashes(), 2)[:-1]
+    seeds = mix(np.arange(_BANDS * _HASHES_PER_BAND)) | np.uint64(1)
+    least = np.array([(pairs * seed).min(initial=2**64 - 1) for seed in seeds])
+    return mix(least).reshape(_BANDS, -1).sum(axis=1)
 
-    def marks(texts: list[bytes]) -> list[bytes]:
-        found = map(_cues_in, texts)
-        return [np.packbits([cue in own for cue in cues]).tobytes() for own in found]
 
-    rows = examples.select(text_function(lambda: marks, "binary")("text")).collect()
-    packed = np.array([np.frombuffer(row[0], np.uint8) for row in rows])
-    columns = (packed[:, at // 8] & (128 >> at % 8) for at in range(len(cues)))
-    return [int.from_bytes(np.packbits(column).tobytes(), "big") for column in columns]
+def _by_family(marks: list[bytes], bands: list[bytes]) -> np.ndarray:
+    """The examples' packed marks, joined into one row for each family of near copies."""
+    keys = np.frombuffer(b"".join(bands), np.uint64)
+    _, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
+    families = local_components(len(marks), np.arange(len(keys)) // _BANDS, firsts[numbers] // _BANDS)
+    packed = np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1)
+    order = np.argsort(families)
+    return np.bitwise_or.reduceat(packed[order], np.unique(families[order], return_index=True)[1])
 
 
-def _independent(
-    candidates: list[Row], marks: list[int], n_toxic: int, n_examples: int, chance: float
+def _occurrences(examples: DataFrame, cues: list[str]) -> np.ndarray:
+    """A row of packed bits for each family of examples, telling which cues it has."""
+
+    def describe(texts: list[bytes]) -> tuple[list[bytes], list[bytes]]:
+        marks = [np.packbits([cue in own for cue in cues]).tobytes() for own in map(_cues_in, texts)]
+        return marks, [_band_keys(text).tobytes() for text in texts]
+
+    described = text_function(lambda: describe, "marks binary, bands binary")("text")
+    return _by_family(*zip(*(row for (row,) in examples.select(described).collect())))
+
+
+def _worth_listing(candidates: list[Row]) -> list[int]:
+    """The positions of the words, and of the stems that have more examples than any longer cue."""
+    longer: dict[str, int] = {}
+    for cue, toxic, _ in candidates:
+        for stem in cues_of({cue.removesuffix(STEM_MARK)}) - {cue, cue.removesuffix(STEM_MARK)}:
+            longer[stem] = max(longer.get(stem, 0), toxic)
+    return [at for at, row in enumerate(candidates) if row.toxic > longer.get(row.cue, 0)]
+
+
+def _decision_list(
+    candidates: list[Row], marks: np.ndarray, n_clean: int, chance: float
 ) -> dict[str, float]:
-    """The cues whose evidence exceeds `chance` beside those taken before, with their weights.
+    """The cues whose evidence exceeds `chance`, among all families or the unexplained ones.
 
-    A cue qualifies among the examples that nothing explains yet, or among those that the cue it
-    overlaps most leaves over.
+    Half of it is enough for a relative of a listed cue, since few cues are such relatives.
     """
 
-    def purity(row: Row) -> float:
-        return row.toxic / (row.toxic + row.clean + _SCEPTICISM)
-
-    def precedence(pair: tuple[Row, int]) -> tuple:
-        cue = pair[0].cue
-        return -purity(pair[0]), cue.endswith(STEM_MARK), -len(cue), cue
-
-    weights, taken, explained = {}, [], 0
-    for row, own in sorted(zip(candidates, marks), key=precedence):
-        done = explained.bit_count()
-        unexplained = (own & ~explained).bit_count(), (n_toxic - done) / (n_examples - done)
-        overlap = max(((own & other).bit_count() for other in taken), default=0)
-        left_over = row.toxic - overlap, n_toxic / n_examples
-        if any(_evidence(n, row.clean, rate) > chance for n, rate in (unexplained, left_over)):
-            weights[row.cue] = purity(row)
-            taken.append(own)
-            explained |= own
+    def holders(at: int) -> np.ndarray:
+        return (marks[:, at // 8] & (128 >> at % 8)) != 0
+
+    def evidence(own: np.ndarray, among: np.ndarray, clean: int) -> float:
+        return _evidence((own & among).sum(), clean, among.sum() / (among.sum() + n_clean))
+
+    support = [int(holders(at).sum()) for at in range(len(candidates))]
+    purity = [own / (own + row.clean + _SCEPTICISM) for own, row in zip(support, candidates)]
+    weights, roots, everyone = {}, set(), np.ones(len(marks), bool)
+    unexplained = everyone.copy()
+    for at in sorted(_worth_listing(candidates), key=lambda at: -purity[at]):
+        own, (cue, _, clean) = holders(at), candidates[at]
+        root = cue[: STEM_LENGTHS[0]]
+        needed = chance / 2 if root in roots else chance
+        if max(evidence(own, everyone, clean), evidence(own, unexplained, clean)) > needed:
+            roots.add(root)
+            new = int((own & unexplained).sum())
+            weights[cue] = (new + purity[at]) / (new + clean + 1)
+            unexplained &= ~own
     return weights

@@ -31,7 +31,9 @@ def test_a_query_matches_its_sql(spark, small, query, sql):
 def test_toxicity_on_held_out_labels(spark, medium):
     rows = beside(queries.score_toxicity(spark, medium), medium, "FROM labels")
     rates = rows[rows.held_out].groupby("toxic").predicted.mean()
-    assert rates[0] < 0.01 and rates[1] > 0.95
+    assert rates[0] < 0.01 and rates[1] >= 0.95
+    # Some junk texts have kept the label of the text they were made from, but none of its insults.
+    assert rows[rows.held_out & (rows.toxic == 1) & (rows.quality == 1)].predicted.mean() > 0.98
 
 
 def test_quality_is_accurate_and_calibrated_on_held_out_labels(spark, medium):
