@@ -26,7 +26,7 @@ from monthwise.llm.tasks import text_function
 METADATA_COLUMNS = ("source", "lang")
 
 _CALIBRATION_STRIDE = 5
-_PENALTY = 0.1
+_PENALTY, _CALIBRATION_PENALTY = 0.1, 5.0
 _NEWTON_STEPS = 25
 
 
@@ -44,7 +44,9 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def _fit_logistic(
+    inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray, penalty: float = _PENALTY
+) -> np.ndarray:
     """Weights, with the intercept last, that a ridge penalty draws towards the prior ones."""
     design = np.column_stack((inputs, np.ones(len(inputs), np.float32)))
     weights = prior.astype(np.float64)
@@ -52,13 +54,13 @@ def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray) ->
     def loss(trial: np.ndarray) -> float:
         log_odds = (design @ trial.astype(design.dtype)).astype(np.float64)
         misfit = np.logaddexp(0, log_odds) - labels * log_odds
-        return misfit.sum() + _PENALTY / 2 * np.square(trial - prior).sum()
+        return misfit.sum() + penalty / 2 * np.square(trial - prior).sum()
 
     for _ in range(_NEWTON_STEPS):
         chances = _probability(design @ weights.astype(design.dtype))
-        slope = design.T @ (chances - labels).astype(design.dtype) + _PENALTY * (weights - prior)
+        slope = design.T @ (chances - labels).astype(design.dtype) + penalty * (weights - prior)
         scaled = design * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + _PENALTY * np.eye(len(weights)), slope)
+        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), slope)
         if slope @ step < 1e-2:
             break
         weights = min((weights - share * step for share in (1, 0.5, 0.1, 0.01)), key=loss)
@@ -166,5 +168,6 @@ def _nominate(
 
 def _calibrated(weights: np.ndarray, log_odds: np.ndarray, truth: np.ndarray) -> np.ndarray:
     """Platt scaling, folded into the weights. With few examples it stays near no change."""
-    scale, shift = _fit_logistic(log_odds[:, None], truth, np.array([1.0, 0.0]))
+    unchanged = np.array([1.0, 0.0])
+    scale, shift = _fit_logistic(log_odds[:, None], truth, unchanged, _CALIBRATION_PENALTY)
     return np.append(weights[:-1] * scale, weights[-1] * scale + shift)

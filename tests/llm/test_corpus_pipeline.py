@@ -19,7 +19,7 @@ def write_tables(spark, folder, docs, items):
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, output):
     chance = random.Random(5)
-    first, own, item = prose(chance, 300), prose(chance, 200), prose(chance, 30)
+    first, own, item = prose(chance, 300), f"{prose(chance, 200)} end", prose(chance, 30)
     texts = [
         first,
         # An insult made up for the test.
