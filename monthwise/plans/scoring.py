@@ -47,10 +47,14 @@ def score_with_baseline(
 def score_with_model(
     records: DataFrame, model_folder: str, output: str, files: int | None = None
 ) -> JobResult:
-    """Score every record with a saved model, forwarding its zip."""
+    """Score every record with a saved model, forwarding its zip and channel.
+
+    A record without a positive value in its context gets null lists.
+    """
     model = load_model(records.sparkSession, model_folder)
     series = forecaster.model_inputs(spread(records))
-    return write_predictions(forecaster.score(series, model, ["record_id", "zip"]), output, files)
+    scores = forecaster.score(series, model, ["record_id", "zip", "channel"])
+    return write_predictions(scores, output, files)
 
 
 def compare_with_actuals(
