@@ -1,44 +1,53 @@
 """Comparable markets: the zips whose recent monthly changes correlate most.
 
-Centred and scaled to unit length, correlation is a dot product. The vectors are filed into
-k-means cells, and each zip searches only its nearest cells (an inverted-file index). How many
-cells that takes is measured on a sample of zips against an exact search, so the recall holds on
-any data and at any size.
+Centred and scaled to unit length, correlation is a dot product. A pass orders the vectors by a
+locality-sensitive code, cuts that order into cells of one size, and compares the members of each
+cell. Every pass has other random directions, and passes are added until a sample of zips has
+found the wanted share of its true neighbours.
+
+No cell grows with the data, however they cluster, and no task needs a table of centres. The
+number of passes grows with about the cube root of the zips on pure noise, and more slowly on real
+markets.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.core.execution import checkpoint
-from monthwise.core.frames import no_rows, top_per_group, union_all
-from monthwise.core.skew import Measured, measure
-from monthwise.functions.arrays import counting
+from monthwise.core.execution import checkpoint, settle
+from monthwise.core.frames import join_large, no_rows, top_per_group
+from monthwise.core.ranking import rank_within
+from monthwise.core.skew import Measured, join_lookup, measure
 from monthwise.models.batches import Columns, as_lists, as_matrix, map_groups, map_series
 from monthwise.operators.series import values_in
 from monthwise.settings import TIMELINE, Timeline
 
-# Cells are made for at most about CELL_SIZE zips, as long as their centres fit in a task.
-CELL_SIZE = 2_000
-MAX_CELLS = 32_768
-# A crowded cell is searched in tiles of about this many candidates and seeking zips.
-TILE_CANDIDATES = 4_000
-TILE_SEEKERS = 20_000
+CELL_SIZE = 64
 RECALL_SAMPLE = 400
 
-_SEEKERS_AT_ONCE = 512
+# A code has 15 digits of four bits: the nearest of eight orthogonal directions, and its sign.
+_DIGITS, _DIRECTIONS, _DIGIT_BITS = 15, 8, 4
+_FIRST_PASSES, _PASSES_AT_ONCE = 4, 32
+_TOLERANCE = 1e-11
 _VECTORS = "zip string, target array<double>"
 _MATCHES = "zip string, neighbour_zip string, similarity double"
 
 
+@dataclass(frozen=True)
+class Search:
+    """The matches found, and the number of pairs that were compared for them."""
+
+    matches: DataFrame
+    compared: int
+
+
 def _unit_changes(block: pa.RecordBatch) -> Columns:
     """The changes of complete series that vary, centred and scaled to unit length."""
     changes = np.diff(as_matrix(block["target"]), axis=1)
@@ -49,131 +58,98 @@ def _unit_changes(block: pa.RecordBatch) -> Columns:
     return {"zip": block["zip"].filter(varying), "target": as_lists(unit)}
 
 
-def _remoteness(vectors: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
-    """Per vector and centre, the squared distance less the vector's own squared length."""
-    return np.einsum("ij,ij->i", centres, centres) - 2 * as_matrix(vectors["target"]) @ centres.T
-
-
-def _closest(
-    seekers: pa.RecordBatch, candidates: pa.RecordBatch, count: int
-) -> tuple[np.ndarray, np.ndarray, Columns]:
-    """The seeker row, the candidate row and the match, for each seeker's best candidates.
-
-    There is one more than `count`, since a seeker may find itself.
-    """
-    count = min(count + 1, len(candidates))
-    found, similarity = np.zeros((len(seekers), count), int), np.zeros((len(seekers), count))
-    wanted, offered = as_matrix(seekers["target"]), as_matrix(candidates["target"])
-    for start in range(0, len(seekers) if count else 0, _SEEKERS_AT_ONCE):
-        rows = slice(start, start + _SEEKERS_AT_ONCE)
-        products = wanted[rows] @ offered.T
-        found[rows] = np.argpartition(products, -count, axis=1)[:, -count:]
-        similarity[rows] = np.take_along_axis(products, found[rows], axis=1)
-    seeker, candidate = np.arange(len(seekers)).repeat(count), found.ravel()
-    matches = {
-        "zip": seekers["zip"].take(seeker),
-        "neighbour_zip": candidates["zip"].take(candidate),
-        "similarity": similarity.ravel().clip(-1, 1),
+def _closest(seekers: pa.RecordBatch, candidates: pa.RecordBatch, count: int) -> Columns:
+    """Each seeker's `count` best candidates, which may include itself."""
+    count = min(count, len(candidates))
+    products = as_matrix(seekers["target"]) @ as_matrix(candidates["target"]).T
+    found = np.argpartition(products, -count, axis=1)[:, -count:]
+    return {
+        "zip": seekers["zip"].take(np.arange(len(seekers)).repeat(count)),
+        "neighbour_zip": candidates["zip"].take(found.ravel()),
+        "similarity": np.take_along_axis(products, found, axis=1).ravel().clip(-1, 1),
     }
-    return seeker, candidate, matches
-
-
-def _search_tile(tile: pa.RecordBatch, count: int) -> Columns:
-    seeks = tile["seeks"].to_numpy(zero_copy_only=False)
-    _, _, matches = _closest(tile.filter(seeks), tile.filter(~seeks), count)
-    return matches
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
-    others = matches.where(F.col("zip") != F.col("neighbour_zip"))
-    return top_per_group(others, ["zip"], [F.desc("similarity"), "neighbour_zip"], count)
-
-
-def _with_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add `cells`, the numbers of each vector's `count` nearest centres."""
-
-    def file_block(block: pa.RecordBatch) -> Columns:
-        cells = np.argpartition(_remoteness(block, centres), count - 1, axis=1)[:, :count]
-        return {"zip": block["zip"], "target": block["target"], "cells": as_lists(cells)}
-
-    return map_series(vectors, file_block, f"{_VECTORS}, cells array<bigint>")
-
-
-def _cell_centres(candidates: Measured) -> np.ndarray:
-    cells = math.ceil(max(2, math.sqrt(candidates.rows) / 2, candidates.rows / CELL_SIZE))
-    kmeans = KMeans(k=min(cells, MAX_CELLS), initMode="random", maxIter=2, seed=0, solver="row")
-    points = candidates.frame.select(array_to_vector("target").alias("features"))
-    return np.array(kmeans.fit(points).clusterCenters())
-
-
-def _cells_to_search(
-    vectors: DataFrame, filed: DataFrame, centres: np.ndarray, count: int, recall: float
-) -> int:
-    """The number of nearest cells that holds the share `recall` of a sample's true neighbours."""
-    drawn = vectors.orderBy(F.xxhash64("zip")).limit(RECALL_SAMPLE).toArrow()
+    return top_per_group(matches, ["zip"], [F.desc("similarity"), "neighbour_zip"], count)
+
+
+def _code(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """A number for each vector, of which near ones tend to share the leading digits."""
+    random, width = np.random.default_rng(seed), vectors.shape[1]
+    drawn = random.normal(size=(math.ceil(_DIGITS * _DIRECTIONS / width), width, width))
+    directions = np.hstack(np.linalg.qr(drawn).Q)[:, : _DIGITS * _DIRECTIONS]
+    along = (vectors @ directions).reshape(-1, _DIGITS, _DIRECTIONS)
+    digits = np.concatenate([along, -along], axis=2).argmax(axis=2)
+    return digits @ (1 << _DIGIT_BITS * np.arange(_DIGITS)[::-1])
+
+
+def _search_cells(vectors: Measured, centre: np.ndarray, passes: range, count: int) -> DataFrame:
+    def coded(block: pa.RecordBatch) -> Columns:
+        around = as_matrix(block["target"]) - centre
+        return {
+            "zip": pa.concat_arrays([block["zip"]] * len(passes)),
+            "pass": np.repeat(passes, len(block)),
+            "code": np.concatenate([_code(around, seed) for seed in passes]),
+        }
+
+    codes = measure(map_series(vectors.frame, coded, "zip string, pass int, code bigint"))
+    cell = F.floor((F.col("rank") - 1) / vectors.rows * math.ceil(vectors.rows / CELL_SIZE))
+    cells = rank_within(codes, ["pass"], ["code", "zip"]).select("zip", "pass", cell.alias("cell"))
+    members = join_large(cells, vectors.frame, "zip")
+    return map_groups(members, ["pass", "cell"], lambda own: _closest(own, own, count), _MATCHES)
+
+
+def nearest(vectors: Measured, count: int, recall: float) -> Search:
+    """For each unit vector (`zip`, `target`), itself and about `recall` of its `count` nearest."""
+    matches = no_rows(vectors.frame.sparkSession, _MATCHES)
+    if not vectors.rows:
+        return Search(matches, 0)
+    drawn = vectors.frame.orderBy(F.xxhash64("zip")).limit(RECALL_SAMPLE).toArrow()
     (sample,) = drawn.combine_chunks().to_batches()
-
-    def search_block(block: pa.RecordBatch) -> Columns:
-        seeker, candidate, matches = _closest(sample, block, count)
-        return {**matches, "seeker": seeker, "cell": block["cells"].flatten().take(candidate)}
-
-    exact = _best(map_series(filed, search_block, f"{_MATCHES}, seeker int, cell int"), count)
-    distances = _remoteness(sample, centres)
-    depths = [
-        np.count_nonzero(distances[seeker] <= distances[seeker, cell])
-        for seeker, cell in exact.select("seeker", "cell").collect()
-    ]
-    return int(np.quantile(depths or [1], recall, method="higher"))
-
-
-def _tiles(seekers: DataFrame, filed: DataFrame) -> DataFrame:
-    """Seekers and candidates by cell and tile.
-
-    Each lands in one strip of its cell's grid of tiles and is copied along that strip, so every
-    seeker meets every candidate of the cell exactly once.
-    """
-    seeks, height, width, copy = map(F.col, ("seeks", "height", "width", "copy"))
-    sides = [seekers.withColumn("seeks", F.lit(True)), filed.withColumn("seeks", F.lit(False))]
-    rows = union_all(sides).select("zip", "target", seeks, F.explode("cells").alias("cell"))
-    # At most MAX_CELLS rows of three numbers.
-    grids = rows.groupBy("cell").agg(
-        (F.floor(F.count_if(seeks) / TILE_SEEKERS) + 1).alias("height"),
-        (F.floor(F.count_if(~seeks) / TILE_CANDIDATES) + 1).alias("width"),
-    )
-    copies = F.when(seeks, width).otherwise(height)
-    tile_row = F.when(seeks, F.pmod(F.xxhash64("zip"), height)).otherwise(copy)
-    tile_column = F.when(seeks, copy).otherwise(F.pmod(F.xxhash64("zip"), width))
-    return (
-        rows.join(F.broadcast(grids), "cell")
-        .withColumn("copy", F.explode(counting(0, copies - 1)))
-        .select("cell", (tile_row * width + tile_column).alias("tile"), "zip", "target", seeks)
-    )
+    centre, listed = as_matrix(sample["target"]).mean(axis=0), min(count + 1, vectors.rows)
+    exact = _best(map_series(vectors.frame, partial(_closest, sample, count=listed), _MATCHES), listed)
+    floors = F.broadcast(checkpoint(exact.groupBy("zip").agg(F.min("similarity").alias("floor"))))
+
+    done, wanted = 0, _FIRST_PASSES if vectors.rows > CELL_SIZE else 1
+    while done < wanted:
+        passes = range(done, done := min(wanted, done + _PASSES_AT_ONCE))
+        found = matches.union(_search_cells(vectors, centre, passes, listed)).repartition("zip")
+        pairs = found.groupBy("zip", "neighbour_zip").agg(F.max("similarity").alias("similarity"))
+        matches = settle(_best(pairs, listed).drop("place"))
+        true = matches.join(floors, "zip").where(F.col("similarity") >= F.col("floor") - _TOLERANCE)
+        missed = (len(sample) * listed - true.count()) / max(len(sample) * (listed - 1), 1)
+        if missed <= 1 - recall:
+            break
+        # Each pass misses a neighbour with about the same chance, whatever the others did.
+        needed = done * math.log(max(1 - recall, 1e-3)) / math.log(min(missed, 0.99))
+        wanted = max(done + 1, math.ceil(1.1 * needed))
+    return Search(matches, vectors.rows * (done * min(CELL_SIZE, vectors.rows) + len(sample)))
 
 
 def similar_series(
     panel: DataFrame,
     count: int = 5,
     months: int = 36,
-    recall: float = 0.92,
+    recall: float = 0.87,
     timeline: Timeline = TIMELINE,
 ) -> DataFrame:
     """For each zip, the `count` others whose last `months` changes in training correlate most.
 
-    Only zips that have all those changes take part. About the share `recall` of the true
+    Only zips that have all those changes take part. At least about the share `recall` of the true
     neighbours is found; the reported similarities are exact.
     """
     window = range(timeline.last_train - months, timeline.last_train + 1)
-    vectors = checkpoint(map_series(values_in(panel, window), _unit_changes, _VECTORS))
+    shape = F.transform("target", lambda part: F.rint(part * 1e12).cast("bigint")).cast("string")
+    vectors = map_series(values_in(panel, window), _unit_changes, _VECTORS)
+    vectors = checkpoint(vectors.withColumn("shape", F.md5(shape)))
     # Ties go to the smaller zip, so of many zips with one shape only the first few can ever be
-    # chosen. All of them still seek neighbours.
-    shapes = vectors.withColumn("shape", F.transform("target", lambda part: F.rint(part * 1e12)))
-    candidates = measure(top_per_group(shapes, ["shape"], ["zip"], count + 1).drop("shape"))
-    if candidates.rows < 2:
-        matches = no_rows(panel.sparkSession, _MATCHES)
-    else:
-        centres = _cell_centres(candidates)
-        filed = checkpoint(_with_cells(candidates.frame, centres, 1))
-        depth = _cells_to_search(vectors, filed, centres, count, recall)
-        tiles = _tiles(checkpoint(_with_cells(vectors, centres, depth)), filed)
-        matches = map_groups(tiles, ["cell", "tile"], partial(_search_tile, count=count), _MATCHES)
-    return _best(matches, count).select("zip", "place", "neighbour_zip", "similarity")
+    # chosen. All of them share what the first one finds.
+    candidates = measure(top_per_group(vectors, ["shape"], ["zip"], count + 1))
+    search = nearest(candidates.narrowed(candidates.frame.select("zip", "target")), count, recall)
+    firsts = candidates.frame.where(F.col("place") == 1).select("zip", "shape")
+    found = F.collect_list(F.struct("neighbour_zip", "similarity")).alias("found")
+    by_shape = measure(join_large(search.matches, firsts, "zip").groupBy("shape").agg(found))
+    shared = join_lookup(vectors.drop("target"), by_shape, ["shape"]).select("zip", F.inline("found"))
+    others = shared.where(F.col("zip") != F.col("neighbour_zip"))
+    return _best(others, count).select("zip", "place", "neighbour_zip", "similarity")

@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from monthwise.core.skew import measure
 from monthwise.functions.months import format_month, parse_month
 from monthwise.models import neighbours
 from monthwise.models.autoregression import fit_pooled_growth
@@ -174,9 +175,22 @@ def test_similar_series_finds_most_true_neighbours(spark, data_dir):
     assert neighbour_recall(found, observations(data_dir)) >= 0.88
 
 
-def test_similar_series_copes_with_many_copies_and_crowded_cells(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_CANDIDATES", 7)
-    monkeypatch.setattr(neighbours, "TILE_SEEKERS", 30)
+def test_compared_pairs_grow_far_more_slowly_than_all_pairs(spark):
+    compared = []
+    for size in (2500, 10_000):
+        noise = np.random.default_rng(0).normal(size=(size, 12))
+        units = noise / np.linalg.norm(noise, axis=1, keepdims=True)
+        rows = frame(spark, "zip string, target array<double>", zip(map(str, range(size)), units))
+        search = neighbours.nearest(measure(rows), count=5, recall=0.87)
+        fifth = np.sort(units[:1000] @ units.T, axis=1)[:, -6]
+        found = search.matches.where("int(zip) < 1000 AND zip != neighbour_zip").collect()
+        assert sum(row.similarity >= fifth[int(row.zip)] - 1e-9 for row in found) >= 0.8 * 5000
+        compared.append(search.compared)
+    assert compared[1] < 6.5 * compared[0]
+
+
+def test_similar_series_copes_with_many_copies_and_small_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 40)
     walks = np.random.default_rng(0).integers(-50, 50, (150, 37)).cumsum(axis=1).astype(float)
     walks[:50] = walks[0] * np.arange(1, 51)[:, None]
     series = {f"{at:05d}": dict(enumerate(walk, CUTOFF - 36)) for at, walk in enumerate(walks)}
