@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from monthwise.cli.options import (
+    CELL_OPTIONS,
     PANEL_OPTIONS,
+    SEARCH_OPTIONS,
     SPEC_OPTIONS,
     STREAM_OPTIONS,
     TIMELINE_OPTIONS,
     Inputs,
 )
+from monthwise.functions.spellings import COMMON_SPELLINGS, HEADER_SPELLINGS
 from monthwise.operators.categories import CategoryIndex
 from monthwise.operators.datasets import encode_rows, event_series
 from monthwise.operators.predictions import OUTPUT_SUFFIX
@@ -23,13 +27,17 @@ from monthwise.plans import (
     end_to_end,
     maintenance,
     preparation,
+    refresh,
     releases,
+    repair,
     scoring,
     summaries,
     training,
     tuning,
 )
+from monthwise.plans.records import import_records
 from monthwise.queries import catalog
+from monthwise.settings import CHANNELS, Timeline, WideSpec
 from monthwise.sources.sinks import write_json_lines, write_parquet
 from monthwise.streaming.errors import ForecastErrors
 from monthwise.streaming.feed import read_feed, read_line_feed
@@ -62,11 +70,36 @@ def run_all(inputs: Inputs, options: Namespace) -> Report:
     ).report
 
 
-@command("--wide", "--holidays", "--output", "--files")
+@command("--wide", "--holidays", "--output", "--files", "--wide-key", "--labels", "--spellings")
 def prepare_panel(inputs: Inputs, options: Namespace) -> Report:
     """Turn a wide file into the long monthly panel with holiday counts."""
-    wide, holidays = inputs.wide(), inputs.holidays()
-    return preparation.prepare_panel(wide, holidays, options.output, options.files).report
+    spellings = tuple(options.spellings or HEADER_SPELLINGS)
+    spec = WideSpec(options.wide_key, tuple(options.labels), spellings)
+    wide, holidays = inputs.wide(spec), inputs.holidays()
+    return preparation.prepare_panel(wide, holidays, options.output, options.files, spec).report
+
+
+@command(*PANEL_OPTIONS, "--holidays", "--output", "--series", "--time", "--target", "--spellings")
+def repair_panel(inputs: Inputs, options: Namespace) -> Report:
+    """Store a long panel with its zips and months put right."""
+    spec, spellings = inputs.spec(), options.spellings or COMMON_SPELLINGS
+    panel = inputs.panel(spec)
+    return repair.repair_panel(panel, inputs.holidays(), options.output, spec, spellings).report
+
+
+@command("--wide", "--holidays", "--output", "--wide-key", "--spellings")
+def repair_wide_panel(inputs: Inputs, options: Namespace) -> Report:
+    """Store as a long panel a wide file whose month headers mix several spellings."""
+    spec = WideSpec(options.wide_key, (), tuple(options.spellings or COMMON_SPELLINGS))
+    wide, holidays = inputs.wide(spec), inputs.holidays()
+    return repair.repair_wide_panel(wide, holidays, options.output, spec.key, spec.spellings).report
+
+
+@command("--records", "--channels", "--output")
+def load_records(inputs: Inputs, options: Namespace) -> Report:
+    """Load JSON-lines records, with bare or quoted numbers, into a table."""
+    channels = options.channels or CHANNELS
+    return import_records(inputs.spark, options.records, options.output, channels).report
 
 
 @command("--releases", "--output")
@@ -93,11 +126,11 @@ def build_index(inputs: Inputs, options: Namespace) -> Report:
     return summaries.build_category_index(inputs.panel(), options.output, inputs.timeline()).report
 
 
-@command(*PANEL_OPTIONS, "--index?", "--output", *TIMELINE_OPTIONS)
+@command(*PANEL_OPTIONS, "--index?", "--output", *SPEC_OPTIONS, *TIMELINE_OPTIONS)
 def encode_panel(inputs: Inputs, options: Namespace) -> Report:
     """Store the panel's rows with their split, series start and category codes."""
     index = CategoryIndex.load(inputs.spark, options.index) if options.index else None
-    rows = encode_rows(inputs.panel(), inputs.timeline(), index)
+    rows = encode_rows(inputs.panel(inputs.spec()), inputs.timeline(), index, inputs.spec())
     return {"encoded": write_parquet(rows, options.output, "encoded")}
 
 
@@ -110,11 +143,12 @@ def build_datasets(inputs: Inputs, options: Namespace) -> Report:
     ).report
 
 
-@command(*PANEL_OPTIONS, "--holidays", "--output", "--files", *TIMELINE_OPTIONS)
+@command(*PANEL_OPTIONS, "--holidays", "--output", "--files", *CELL_OPTIONS, *TIMELINE_OPTIONS)
 def build_aligned_datasets(inputs: Inputs, options: Namespace) -> Report:
     """Write train, test and batch records in which list position equals month."""
+    spec, holidays = inputs.spec(), inputs.holidays()
     return datasets.build_aligned_datasets(
-        inputs.panel(), inputs.holidays(), options.output, inputs.timeline(), options.files
+        inputs.panel(spec), holidays, options.output, inputs.timeline(), options.files, spec
     ).report
 
 
@@ -145,9 +179,7 @@ def train(inputs: Inputs, options: Namespace) -> Report:
     ).report
 
 
-@command(
-    "--records", "--output", "--family", "--ranges", "--trials", "--parallel", *TIMELINE_OPTIONS
-)
+@command("--records", "--output", *SEARCH_OPTIONS, "--parallel", *TIMELINE_OPTIONS)
 def tune(inputs: Inputs, options: Namespace) -> Report:
     """Run or resume a Bayesian search for the settings with the least test RMSE."""
     return tuning.tune_forecaster(
@@ -158,13 +190,29 @@ def tune(inputs: Inputs, options: Namespace) -> Report:
         options.trials,
         options.parallel,
         inputs.timeline(),
+        dict(options.set),
     ).report
 
 
+@command(
+    *PANEL_OPTIONS,
+    *("--updates", "--holidays?", "--calendar?", "--output", "--horizon", "--context"),
+    *SPEC_OPTIONS,
+    *SEARCH_OPTIONS,
+)
+def refresh_forecasts(inputs: Inputs, options: Namespace) -> Report:
+    """Update the panel, tune on its last months, refit on all and publish the coming ones."""
+    spec, timeline = inputs.spec(), Timeline(horizon=options.horizon, context=options.context)
+    tables = inputs.panel(replace(spec, features=())), inputs.updates(spec), inputs.calendar()
+    fixed, ranges = dict(options.set), dict(options.ranges)
+    search = refresh.ModelSearch(options.family, fixed, ranges, options.trials)
+    return refresh.refresh_forecasts(*tables, options.output, spec, search, timeline).report
+
+
 @command("--records", "--channels", "--model?", "--output", "--files", *TIMELINE_OPTIONS)
 def score(inputs: Inputs, options: Namespace) -> Report:
     """Write a prediction record for every series record."""
-    records, output = inputs.records(*options.channels), options.output
+    records, output = inputs.records(*options.channels or ["batch"]), options.output
     if options.model:
         return scoring.score_with_model(records, options.model, output, options.files).report
     return scoring.score_with_baseline(records, output, inputs.timeline(), options.files).report

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from monthwise.functions.months import CADENCES
 from monthwise.models.registry import FAMILIES
 from monthwise.models.search import Range
+from monthwise.operators.calendar import monthly_calendar
 from monthwise.operators.predictions import OUTPUT_SUFFIX
 from monthwise.queries import catalog
-from monthwise.settings import CHANNELS, PANEL, TIMELINE, PanelSpec, Timeline
+from monthwise.settings import CHANNELS, PANEL, TIMELINE, WIDE, PanelSpec, Timeline, WideSpec
 from monthwise.sources import files
 from monthwise.sources.tables import read_parquet
 
@@ -52,6 +53,7 @@ def _choice(about: str, default: Any, **more: Any) -> dict[str, Any]:
 OPTIONS: dict[str, dict[str, Any]] = {
     "--wide": _path("wide CSV with a column per month"),
     "--holidays": _path("calendar CSV with a date and holiday_name"),
+    "--calendar": _path("CSV with the time column and the features, also of coming months"),
     "--releases": _path("folder of wide CSV files, each with its release date in its path"),
     "--panel": _path("long panel CSV"),
     "--records": _path("folder with a JSON-lines folder per channel"),
@@ -75,13 +77,20 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--target": _choice("column to forecast", PANEL.target),
     "--categories": _choice("static label columns", PANEL.categories, nargs="*"),
     "--features": _choice("dynamic feature columns", PANEL.features, nargs="*"),
+    "--wide-key": _choice("column of the wide file that holds the zip", WIDE.key),
+    "--labels": _choice("columns of the wide file to keep", WIDE.labels, nargs="*"),
+    "--spellings": {"nargs": "+", "help": "accepted forms of dates, such as yyyy-M or M/d/yyyy"},
     "--key": {"required": True, "nargs": "+", "help": "columns that together name a series"},
     "--encode": _choice("key columns whose codes go into cat", (), nargs="*"),
     "--cadence": _choice("length of a period", "day", choices=CADENCES),
-    "--channels": _choice("channels to score", ["batch"], nargs="+", choices=CHANNELS),
+    "--channels": {
+        "nargs": "+",
+        "choices": CHANNELS,
+        "help": "channels to score (default: batch) or to load (default: all)",
+    },
     "--suffix": _choice("ending of the files that hold predictions", OUTPUT_SUFFIX),
     "--family": _choice("kind of model", "ridge", choices=FAMILIES),
-    "--set": _choice("model settings", [], nargs="+", type=parse_setting, metavar="NAME=NUMBER"),
+    "--set": _choice("fixed settings", [], nargs="+", type=parse_setting, metavar="NAME=NUMBER"),
     "--ranges": {
         "default": [],
         "nargs": "+",
@@ -100,7 +109,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 TIMELINE_OPTIONS = ("--cutoff", "--horizon", "--context")
-SPEC_OPTIONS = ("--series", "--time", "--target", "--categories", "--features")
+CELL_OPTIONS = ("--series", "--time", "--target", "--categories")
+SPEC_OPTIONS = (*CELL_OPTIONS, "--features")
+SEARCH_OPTIONS = ("--family", "--set", "--ranges", "--trials")
 PANEL_OPTIONS = ("--panel", "--multiline")
 STREAM_OPTIONS = ("--feed", "--output", "--every", "--files-per-batch")
 
@@ -117,11 +128,19 @@ class Inputs:
 
     def spec(self) -> PanelSpec:
         given = self.options
-        labels, features = tuple(given.categories), tuple(given.features)
+        labels, features = (tuple(getattr(given, name, ())) for name in ("categories", "features"))
         return PanelSpec(given.series, given.time, given.target, labels, features)
 
-    def wide(self) -> DataFrame:
-        return self._read(self.options.wide, "region_values", files.read_wide_csv)
+    def wide(self, spec: WideSpec = WIDE) -> DataFrame:
+        return self._read(self.options.wide, None, partial(files.read_wide_csv, spec=spec))
+
+    def calendar(self) -> DataFrame:
+        """The monthly features: a table of them, or the counts of the holidays."""
+        if bool(self.options.calendar) == bool(self.options.holidays):
+            raise ValueError("give either --calendar or --holidays")
+        if self.options.holidays:
+            return monthly_calendar(self.holidays(), self.options.time)
+        return self._read(self.options.calendar, None, files.read_text_csv)
 
     def holidays(self) -> DataFrame:
         return self._read(self.options.holidays, "holidays", files.read_calendar_csv)
@@ -142,8 +161,9 @@ class Inputs:
         reader = partial(files.read_lines, pattern=f"*{self.options.suffix}")
         return self._read(self.options.predictions, "forecast_lines", reader)
 
-    def updates(self) -> DataFrame:
-        return read_parquet(self.spark, self.options.updates, "value_updates")
+    def updates(self, spec: PanelSpec = PANEL) -> DataFrame:
+        table = "value_updates" if spec == PANEL else None
+        return read_parquet(self.spark, self.options.updates, table)
 
     def forecasts(self) -> DataFrame:
         return read_parquet(self.spark, self.options.forecasts, "trial_forecasts")

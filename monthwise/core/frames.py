@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from monthwise.functions.arrays import constant_list
 from monthwise.functions.columns import ColumnOrName, quoted, scratch_name
@@ -133,3 +135,19 @@ def in_time_order(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
         ranges.append(later.where(moment.isNull() | (moment <= cut)))
         later = rows.where(moment > cut)
     return [*ranges, later]
+
+
+def content_digest(*frames: DataFrame) -> str:
+    """A digest of the frames' columns and rows, whatever their order, files or partitions."""
+    digest = hashlib.sha256()
+    for rows in frames:
+        # Spark's hash passes over nulls, so their places are hashed too, and lists as text.
+        names = [quoted(field.name) for field in rows.schema]
+        values = (
+            name if isinstance(field.dataType, AtomicType) else f"string({name})"
+            for name, field in zip(names, rows.schema)
+        )
+        nulls = ", ".join(f"isnull({name})" for name in names)
+        total = f"sum(cast(xxhash64({', '.join(values)}, array({nulls})) AS decimal(38)))"
+        digest.update(repr((rows.dtypes, *rows.selectExpr(f"{total} AS total").first())).encode())
+    return digest.hexdigest()

@@ -6,9 +6,8 @@ month, such as a series or a monthly calendar, has that bound however large the
 
 from __future__ import annotations
 
-import datetime
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.arrays import constant_list
 from monthwise.functions.columns import ColumnOrName, as_column
+from monthwise.functions.spellings import HEADER_SPELLINGS, parse_date
 from monthwise.functions.text import zero_padded
 
 YEAR = 12
@@ -25,7 +25,6 @@ MONTH_PATTERN = "[0-9]{4}-(0[1-9]|1[0-2])"
 DATE_PATTERN = MONTH_PATTERN + "-[0-9]{2}"
 
 _MONTH_ENDINGS = [f"-{month:02d}" for month in range(1, YEAR + 1)]
-_MONTH_HEADER = re.compile(r"m_[0-9]{4}_[0-9]{2}_[0-9]{2}|[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 def parse_month(label: str) -> int:
@@ -40,16 +39,12 @@ def format_month(number: int) -> str:
     return f"{number // YEAR:04d}-{number % YEAR + 1:02d}"
 
 
-def month_columns(names: Iterable[str]) -> dict[str, int]:
+def month_columns(
+    names: Iterable[str], spellings: Sequence[str] = HEADER_SPELLINGS
+) -> dict[str, int]:
     """The month number of each column named after a real date, like m_1996_01_31 or 1996-01-31."""
-    months = {}
-    for name in filter(_MONTH_HEADER.fullmatch, names):
-        try:
-            day = datetime.date.fromisoformat(name.removeprefix("m_").replace("_", "-"))
-        except ValueError:
-            continue
-        months[name] = parse_month(day.isoformat())
-    return months
+    days = {name: parse_date(name, spellings) for name in names}
+    return {name: parse_month(day.isoformat()) for name, day in days.items() if day}
 
 
 def is_month(text: ColumnOrName) -> Column:

@@ -14,8 +14,8 @@ NULL_WORDS = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null"]
 
 # Quantifiers are possessive so that lines of any length match without backtracking or recursion.
 _FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
-_DECIMAL = "[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_CELL = "|".join([_DECIMAL, *NULL_WORDS])
+DECIMAL = "[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_CELL = "|".join([DECIMAL, *NULL_WORDS])
 
 
 def zero_padded(text: Column, width: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.core.execution import checkpoint
-from monthwise.core.frames import join_large, join_null_safe
+from monthwise.core.frames import join_null_safe
 from monthwise.core.skew import join_lookup, measure
 from monthwise.functions.arrays import counting
 from monthwise.functions.metrics import pooled_mean
@@ -18,7 +18,6 @@ from monthwise.operators.series import (
     nearby,
     observed_elements,
     observed_spans,
-    series_labels,
 )
 
 
@@ -54,9 +53,7 @@ def impute(panel: DataFrame, prior_zips: float = 3.0, max_growth: float = 0.2) -
     its state's path. Its distance from the path is interpolated across gaps, and held constant
     before its first and after its last observation.
     """
-    series = checkpoint(
-        join_large(monthly_series(panel, positive=True), series_labels(panel, ["state"]), "zip")
-    )
+    series = checkpoint(monthly_series(panel, positive=True, labels=["state"]))
     paths = measure(_peer_paths(series, prior_zips, max_growth))
 
     # Places on the path: of an observation, of the next one, and of the month to estimate.

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.core.frames import join_large
 from monthwise.functions.months import month_start
 from monthwise.models.batches import (
     Batches,
@@ -26,7 +25,7 @@ from monthwise.models.batches import (
     map_batches,
     map_groups,
 )
-from monthwise.operators.series import monthly_series, series_labels
+from monthwise.operators.series import monthly_series
 from monthwise.settings import TIMELINE, Timeline
 
 _ENTRIES = "state string, early int, late int, shared double, weight double, excess double"
@@ -120,8 +119,7 @@ def state_index(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
     It is null if no chain of zips links the month to the cut-off. `residual` is the state's
     largest mean error of any month, which is zero at the least-squares solution.
     """
-    states = series_labels(panel, ["state"]).dropna()
-    series = join_large(monthly_series(panel, positive=True), states, "zip").drop("zip")
+    series = monthly_series(panel, positive=True, labels=["state"]).dropna().drop("zip")
     entries = (
         map_batches(series, _entries_by_state, _ENTRIES)
         .groupBy("state", "early", "late")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.core.frames import join_large
 from monthwise.core.ranking import exact_quantile
 from monthwise.core.skew import join_lookup, measure
-from monthwise.functions.arrays import counting, length, sorted_quantile
+from monthwise.functions.arrays import counting, length, present, sorted_quantile
 from monthwise.functions.columns import ColumnOrInt
-from monthwise.functions.months import YEAR, month_label, month_or_null, month_start
+from monthwise.functions.months import YEAR, format_month, month_label, month_or_null, month_start
 from monthwise.functions.numbers import finite_or_null
 from monthwise.functions.seasonal import (
     known_changes,
@@ -18,7 +17,7 @@ from monthwise.functions.seasonal import (
     seasonal_changes,
     seasonal_path,
 )
-from monthwise.operators.series import observations, series_labels, series_of_every_zip
+from monthwise.operators.series import monthly_series, observations, series_of_every_zip
 from monthwise.settings import QUANTILES, TIMELINE, Timeline
 
 
@@ -114,21 +113,15 @@ def trend_forecast(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame
 
 def _last_year_of_training(panel: DataFrame, timeline: Timeline) -> DataFrame:
     """Per zip: its `state`, whether it `is_long`, its growth `factor`, and its last value."""
-    cutoff, month = timeline.last_train, F.col("month")
-
-    def value_in(wanted: int) -> Column:
-        return F.max(F.when(month == wanted, F.col("value")))
-
-    return (
-        observations(panel, last=cutoff, positive=True)
-        .groupBy("zip")
-        .agg(
-            (F.count("*") >= timeline.context).alias("is_long"),
-            (value_in(cutoff) / value_in(cutoff - YEAR)).alias("factor"),
-            F.max_by("value", month).alias("last_value"),
-            (cutoff - F.max(month)).alias("age"),
-        )
-        .transform(join_large, series_labels(panel, ["state"], cutoff), "zip")
+    training = panel.where(F.col("year_month") <= format_month(timeline.last_train))
+    origin = timeline.last_train - F.col("start")
+    return monthly_series(training, positive=True, labels=["state"]).select(
+        "zip",
+        "state",
+        (present("target") >= timeline.context).alias("is_long"),
+        (F.get("target", origin) / F.get("target", origin - YEAR)).alias("factor"),
+        F.element_at("target", -1).alias("last_value"),
+        (origin + 1 - F.array_size("target")).alias("age"),
     )
 
 

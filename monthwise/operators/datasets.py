@@ -44,16 +44,23 @@ def split_rows(panel: DataFrame, timeline: Timeline = TIMELINE) -> dict[str, Dat
     return {name: rows.drop("month") for name, rows in splits.items()}
 
 
-def label_digest(panel: DataFrame, timeline: Timeline) -> DataFrame:
+def label_digest(
+    panel: DataFrame, timeline: Timeline, categories: Sequence[str] = PANEL.categories
+) -> DataFrame:
     """The part of the panel's digest that codes and series starts are made from."""
-    digest = panel_digest(panel, PANEL.categories, timeline)
-    return digest.select("zip", *PANEL.categories, "is_train", "row_count", "first_month")
+    digest = panel_digest(panel, categories, timeline)
+    return digest.select("zip", *map(quoted, categories), "is_train", "row_count", "first_month")
 
 
-def _series_codes(digest: DataFrame, index: CategoryIndex, name: str) -> DataFrame:
-    """Per zip, a list with the least code of each category among its rows."""
-    least = F.array(*(F.min(named(index_column(category))) for category in index.sizes))
-    return index.apply(digest).groupBy("zip").agg(least.cast("array<int>").alias(name))
+def _series_codes(digest: DataFrame, **lists: tuple[CategoryIndex, Column]) -> DataFrame:
+    """Per zip, named lists with the least code of each category among the rows of a condition."""
+    aggregates = []
+    for name, (index, counts) in lists.items():
+        columns = {index_column(one): f"_{name}_{at}" for at, one in enumerate(index.sizes)}
+        digest = index.apply(digest).withColumnsRenamed(columns)
+        least = F.array(*(F.min(F.when(counts, F.col(column))) for column in columns.values()))
+        aggregates.append(least.cast("array<int>").alias(name))
+    return digest.groupBy("zip").agg(*aggregates)
 
 
 def _records(
@@ -69,25 +76,30 @@ def _records(
 
 
 def encode_rows(
-    panel: DataFrame, timeline: Timeline = TIMELINE, index: CategoryIndex | None = None
+    panel: DataFrame,
+    timeline: Timeline = TIMELINE,
+    index: CategoryIndex | None = None,
+    spec: PanelSpec = PANEL,
 ) -> DataFrame:
     """Panel rows with series start, split, category codes and a target hidden after the cut-off.
 
     The codes come from a saved `index`, or else from one fitted on the training rows.
     """
-    digest = measure(label_digest(panel, timeline))
-    index = index or CategoryIndex.fit(digest.frame, PANEL.categories, train_rows())
+    panel = spec.standardize(panel)
+    digest = measure(label_digest(panel, timeline, spec.categories))
+    index = index or CategoryIndex.fit(digest.frame, spec.categories, train_rows())
     starts = digest.frame.groupBy("zip").agg(month_label(F.min("first_month")).alias("mindate"))
     is_train = F.col("year_month") <= format_month(timeline.last_train)
-    return index.apply(join_lookup(keyed_rows(panel), digest.narrowed(starts), ["zip"])).select(
+    encoded = index.apply(join_lookup(keyed_rows(panel), digest.narrowed(starts), ["zip"])).select(
         "zip",
         "year_month",
         "mindate",
         split_name(is_train).alias("split_name"),
         F.when(is_train, finite_or_null("median_value")).alias("target"),
-        *PANEL.features,
-        *map(index_column, index.sizes),
+        *map(quoted, spec.features),
+        *(quoted(index_column(name)) for name in index.sizes),
     )
+    return spec.restore(encoded)
 
 
 def packed_datasets(
@@ -101,12 +113,10 @@ def packed_datasets(
     `aligned_datasets` has neither drawback.
     """
     train_index, full_index = train_and_full_index(digest, spec.categories)
-    train_codes = _series_codes(digest.where("is_train"), train_index, "train_cat")
-    series = checkpoint(
-        series_with_features(panel, spec.features)
-        .transform(join_large, _series_codes(digest, full_index, "full_cat"), "zip")
-        .transform(join_large, train_codes, "zip", "left")
+    codes = _series_codes(
+        digest, train_cat=(train_index, F.col("is_train")), full_cat=(full_index, F.lit(True))
     )
+    series = checkpoint(join_large(series_with_features(panel, spec.features), codes, "zip"))
     train_months = timeline.first_forecast - F.col("start")
     lists = [quoted(name) for name in ("target", *spec.features)]
     target, *features = (F.array_compact(name) for name in lists)
@@ -120,20 +130,21 @@ def packed_datasets(
 
 
 def aligned_datasets(
-    panel: DataFrame, holidays: DataFrame, timeline: Timeline = TIMELINE
+    panel: DataFrame, holidays: DataFrame, timeline: Timeline = TIMELINE, spec: PanelSpec = PANEL
 ) -> Channels:
     """Records in which list position equals month.
 
     A series starts at its first observation, gaps hold null, the feature comes from the calendar,
     and all channels share one index fitted on the training rows.
     """
-    digest = checkpoint(label_digest(panel, timeline))
-    index = CategoryIndex.fit(digest, PANEL.categories, train_rows())
+    panel = replace(spec, features=()).standardize(panel)
+    digest = checkpoint(label_digest(panel, timeline, spec.categories))
+    index = CategoryIndex.fit(digest, spec.categories, train_rows())
     start, end = F.col("start"), timeline.last_forecast
     all_months, train_months = end + 1 - start, timeline.first_forecast - start
     series = checkpoint(
         monthly_series(panel, last=end)
-        .transform(join_large, _series_codes(digest, index, "cat"), "zip")
+        .transform(join_large, _series_codes(digest, cat=(index, F.lit(True))), "zip")
         .withColumn("target", padded("target", all_months))
         .withColumn("feature", F.slice(holiday_list(holidays, 0, end), start + 1, all_months))
     )

@@ -9,7 +9,7 @@ from monthwise.core.frames import add_once, explode_positions, spread, union_all
 from monthwise.core.skew import Measured, join_lookup, measure
 from monthwise.functions.arrays import head, present
 from monthwise.functions.columns import ColumnOrName, is_true
-from monthwise.functions.months import is_month, month_of_date, month_start
+from monthwise.functions.months import format_month, is_month, month_of_date, month_start
 from monthwise.operators.profiling import observed_months
 from monthwise.operators.series import keyed_rows
 from monthwise.settings import QUANTILES, TIMELINE, Timeline
@@ -20,6 +20,9 @@ FORECAST_KEY = "SageMakerOutput"
 MEDIAN_LEVEL = "0.5"
 
 _JSON_OBJECT = "map<string, variant>"
+_LEVELS_PATH = f".{FORECAST_KEY}.quantiles"
+_MEMBERS = f"zip variant, {FORECAST_KEY} struct<quantiles: {_JSON_OBJECT}>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER_LIST = "^ARRAY<(VOID|BIGINT|DOUBLE|DECIMAL[(0-9,)]+)>$"
 
 
@@ -34,27 +37,39 @@ def _is_number_list(variant: Column) -> Column:
     return is_true(F.schema_of_variant(variant).rlike(_NUMBER_LIST))
 
 
+def _member(path: str, kind: str) -> Column:
+    return F.try_variant_get("json", f"$[0]{path}", kind)
+
+
 def parse_lines(lines: DataFrame, suffix: str = OUTPUT_SUFFIX) -> DataFrame:
     """Add `is_output`, `well_formed`, `zip` (if it is text) and `levels`, the quantiles object.
 
     Lines are parsed as variants, which keep JSON types apart where `from_json` would turn a
     number into a zip. The parser ignores whatever follows the first value, so each line is put
     in a list before its own hash: only a line that is exactly one value leaves the hash second.
+    Variants refuse a repeated member name, so what they refuse gets a second reading.
     """
     seal = F.xxhash64("line")
     sealed = F.concat(F.lit("["), "line", F.lit(","), seal.cast("string"), F.lit("]"))
     is_one_value = F.equal_null(F.try_variant_get("json", "$[1]", "bigint"), seal)
-    opened = add_once(
-        add_once(lines, json=F.try_parse_json(sealed)),
-        well_formed=is_one_value & F.try_variant_get("json", "$[0]", _JSON_OBJECT).isNotNull(),
-        key=F.try_variant_get("json", "$[0].zip", "variant"),
-        levels=F.try_variant_get("json", f"$[0].{FORECAST_KEY}.quantiles", _JSON_OBJECT),
+    texts = F.when(F.isnull("json"), F.from_json(sealed, "array<string>", _STRICT_JSON))
+    repeats = is_true((F.get("texts", 1) == seal.cast("string")) & F.get("texts", 0).startswith("{"))
+    opened = (
+        add_once(lines, json=F.try_parse_json(sealed))
+        .transform(add_once, texts=texts)
+        .transform(add_once, again=F.when(repeats, F.from_json("line", _MEMBERS)))
+        .transform(
+            add_once,
+            well_formed=repeats | is_one_value & _member("", _JSON_OBJECT).isNotNull(),
+            key=F.coalesce(_member(".zip", "variant"), "again.zip"),
+            levels=F.coalesce(_member(_LEVELS_PATH, _JSON_OBJECT), f"again{_LEVELS_PATH}"),
+        )
     )
     has_text_key = F.col("well_formed") & (F.schema_of_variant("key") == "STRING")
     return (
         opened.withColumn("is_output", F.col("file_name").endswith(suffix))
         .withColumn("zip", F.when(has_text_key, F.col("key").cast("string")))
-        .drop("json", "key")
+        .drop("json", "texts", "again", "key")
     )
 
 
@@ -148,7 +163,8 @@ def attach_predictions(
     else:
         # A zip may be hot on both sides, which adaptive execution splits only in an inner join.
         # The rows without a forecast are found apart, and the long history is never shuffled.
-        recent = rows.where(F.isnotnull("position"))
+        first, last = map(format_month, (timeline.first_forecast, timeline.last_forecast))
+        recent = rows.where(F.col("year_month").between(first, last) & F.isnotnull("position"))
         reach = medians.frame.groupBy("zip").agg(F.max(F.array_size("median")).alias("reach"))
         missed = join_lookup(recent, measure(reach), ["zip"]).where(
             F.col("position") >= F.zeroifnull("reach")

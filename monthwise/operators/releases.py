@@ -39,12 +39,12 @@ REJECTED_COLUMNS = {
     "reason": "string",
     "line": "string",
 }
-# The merged panel has a row per zip and year (`block`): what each release stated for the twelve
+# The merged panel has a row per zip and year (`block`): what each file stated for the twelve
 # months, and what follows from that for each of them.
 MERGED_COLUMNS = {
     "zip": "string",
     "block": "int",
-    "statements": "array<struct<release_date: date, stated: array<double>>>",
+    "statements": "array<struct<release_date: date, file_name: string, stated: array<double>>>",
     "merged": "array<struct<median_value: double, release_date: date, revisions: int>>",
 }
 
@@ -135,20 +135,36 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def release_statements(checked: DataFrame) -> DataFrame:
-    """What a release has `stated` per zip and year.
+    """Per zip and year, the list of what each of a release's files has `stated`.
 
     That is each month's greatest value, NaN if its cells are all empty, or null if it has none.
     """
     cells = _cell_rows(checked).withColumn("stated", F.coalesce("value", F.lit(math.nan)))
     # NaN sorts above every number, so the least negated value is NaN only if all of them are.
     negated = cells.withColumn("stated", -F.col("stated"))
-    years = period_blocks(negated, ["zip", "release_date"], ["stated"], combine="min")
-    statement = F.struct("release_date", F.transform("stated", lambda v: -v).alias("stated"))
-    return add_once(years, statement=statement).select("zip", "block", "statement")
+    years = period_blocks(negated, ["zip", "release_date", "file_name"], ["stated"], combine="min")
+    stated = F.transform("stated", lambda value: -value).alias("stated")
+    statement = F.struct("release_date", "file_name", stated)
+    return years.groupBy("zip", "block").agg(F.collect_list(statement).alias("arrived"))
+
+
+def _by_release(statements: Column) -> Column:
+    """Sorted statements of files, joined into one for each release."""
+
+    def greater(one: Column, other: Column) -> Column:
+        return -F.least(-one, -other)
+
+    def joined(date: Column) -> Column:
+        own = F.filter(statements, lambda one: one["release_date"] == date)["stated"]
+        rest = F.slice(own, 2, F.array_size(own))
+        stated = F.aggregate(rest, F.get(own, 0), lambda sofar, more: F.zip_with(sofar, more, greater))
+        return F.struct(date.alias("release_date"), stated.alias("stated"))
+
+    return F.transform(F.array_distinct(statements["release_date"]), joined)
 
 
 def _merged_month(slot: Column) -> Column:
-    """The newest of the `statements` on one month, and how often they changed; null if none."""
+    """The newest of the `releases` on one month, and how often they changed; null if none."""
 
     def restate(so_far: Column, statement: Column) -> Column:
         value = F.get(statement["stated"], slot)
@@ -161,19 +177,27 @@ def _merged_month(slot: Column) -> Column:
         return F.nvl2(value, restated, so_far)
 
     unstated = F.get(F.lit(None).cast(MERGED_COLUMNS["merged"]), 0)
-    return F.aggregate("statements", unstated, restate)
+    return F.aggregate("releases", unstated, restate)
 
 
 def merge_statements(statements: DataFrame, stored: DataFrame) -> DataFrame:
     """Fold one release's statements into the stored rows of the same zips and years.
 
-    A row keeps the statement of every release, so an older release that is loaded late takes its
-    place in the count of revisions without displacing the newest value.
+    A row keeps the statement of every file. So a release's late file adds to its others, a file
+    that is loaded again replaces itself, and an older release that is loaded late takes its place
+    in the count of revisions without displacing the newest value.
     """
-    earlier = F.coalesce("statements", F.array())
+
+    def stands(old: Column) -> Column:
+        same_release = old["release_date"] == F.get("arrived", 0)["release_date"]
+        return ~(same_release & F.array_contains("arrived.file_name", old["file_name"]))
+
+    earlier = F.coalesce(F.filter("statements", stands), F.array())
     return (
         statements.join(stored, ["zip", "block"], "left")
-        .withColumn("statements", F.sort_array(F.concat(earlier, F.array("statement"))))
+        .transform(add_once, kept=F.sort_array(F.concat(earlier, "arrived")))
+        .transform(add_once, releases=_by_release(F.col("kept")))
+        .withColumn("statements", F.col("kept"))
         .withColumn("merged", F.transform(counting(0, YEAR - 1), _merged_month))
         .select(*MERGED_COLUMNS)
     )

@@ -12,9 +12,11 @@ from monthwise.functions.arrays import constant_list
 from monthwise.functions.columns import ColumnOrName, quoted
 from monthwise.functions.months import QUARTER, YEAR, format_month, month_columns, month_start
 from monthwise.functions.numbers import count_present, finite_or_null, sum_present
+from monthwise.functions.spellings import HEADER_SPELLINGS
 from monthwise.functions.text import pad_zip
 from monthwise.operators.calendar import with_holiday_count
 from monthwise.operators.series import period_blocks, valued_rows
+from monthwise.settings import WIDE, WideSpec
 
 
 def _cell_list(expressions: Iterable[str]) -> Column:
@@ -29,17 +31,28 @@ def _cell_rows(wide: DataFrame, keep: Sequence[ColumnOrName], cells: Column) ->
     return rows.withColumn("cell", F.nanvl("cell", F.lit(None)))
 
 
-def unpivot_months(wide: DataFrame, keep: Sequence[ColumnOrName]) -> DataFrame:
-    """One row per wide row and month column: `keep`, `month`, `year_month` and `median_value`.
+def ignored_columns(
+    wide: DataFrame, used: Iterable[str], spellings: Sequence[str] = HEADER_SPELLINGS
+) -> list[str]:
+    """The columns that are neither used as labels nor readable as months."""
+    months, labels = month_columns(wide.columns, spellings), set(map(str.lower, used))
+    return [name for name in wide.columns if name not in months and name.lower() not in labels]
+
+
+def unpivot_months(
+    wide: DataFrame, keep: Sequence[ColumnOrName], spellings: Sequence[str] = HEADER_SPELLINGS
+) -> DataFrame:
+    """A row per cell: `keep`, its column's `heading`, `month`, `year_month` and `median_value`.
 
     Empty cells stay, as null. The cells go through one list instead of `DataFrame.unpivot`, which
     would generate a separate projection for each of the hundreds of months.
     """
-    months = month_columns(wide.columns)
+    months = month_columns(wide.columns, spellings)
     if not months:
         raise ValueError("the wide table has no month columns")
     numbers = list(months.values())
     dates = {
+        "heading": F.get(constant_list(months, "string"), "position"),
         "month": F.get(constant_list(numbers, "int"), "position"),
         "year_month": F.get(constant_list(map(format_month, numbers), "string"), "position"),
     }
@@ -47,15 +60,18 @@ def unpivot_months(wide: DataFrame, keep: Sequence[ColumnOrName]) -> DataFrame:
     return rows.withColumns(dates).withColumnRenamed("cell", "median_value").drop("position")
 
 
-def long_panel(wide: DataFrame, holidays: DataFrame, null_with_target: bool = True) -> DataFrame:
+def long_panel(
+    wide: DataFrame, holidays: DataFrame, null_with_target: bool = True, spec: WideSpec = WIDE
+) -> DataFrame:
     """The long panel of a wide table, with zero-padded zips and each month's holiday count.
 
     By default the count is null where the value is, so that lists that skip nulls stay in step.
     """
-    require_columns(wide.columns, ["regionname", "city", "state"], "the wide table")
-    cells = unpivot_months(wide, [pad_zip("regionname").alias("zip"), "city", "state"])
+    require_columns(wide.columns, [spec.key, *spec.labels], "the wide table")
+    labels = list(map(quoted, spec.labels))
+    cells = unpivot_months(wide, [pad_zip(quoted(spec.key)).alias("zip"), *labels], spec.spellings)
     rows = with_holiday_count(cells, holidays, "median_value" if null_with_target else None)
-    return rows.select("zip", "city", "state", "year_month", "median_value", "cnt_holidays")
+    return rows.select("zip", *labels, "year_month", "median_value", "cnt_holidays")
 
 
 def observed_cells(wide: DataFrame) -> DataFrame:

@@ -106,33 +106,56 @@ def dense_series(
     columns: Sequence[str],
     period: str = "month",
     combine: str = "max",
+    labels: Sequence[str] = (),
 ) -> DataFrame:
-    """Per key, `start` and one list per column.
+    """Per key, `start`, one list per column and the least value of each label.
 
     A list has an element for every period from the key's first row to its last. Periods without
-    a value hold null.
+    a value hold null. Rows without a period count only for the labels.
     """
-    gathered = (
-        period_blocks(cells, key, columns, period, combine)
-        # Partial lists would be no smaller than their blocks, so the blocks are moved as they are.
-        .repartition(*map(quoted, key))
-        .groupBy(*map(quoted, key))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("block", *map(quoted, columns)))).alias("blocks"),
-            F.min("start").alias("start"),
-            F.max("stop").alias("stop"),
-        )
+    names, least = list(map(quoted, key)), [F.min(named(name)).alias(name) for name in labels]
+    extent = F.min("start").alias("start"), F.max("stop").alias("stop")
+    # Partial lists would be no smaller than their blocks, so the blocks are moved as they are.
+    blocks = period_blocks(cells, [*key, *labels], columns, period, combine).repartition(*names)
+    if labels:
+        merged = (_slotwise(combine, name).alias(name) for name in columns)
+        blocks = blocks.groupBy(*names, "block").agg(*merged, *extent, *least)
+    block = F.when(F.isnotnull("block"), F.struct("block", *map(quoted, columns)))
+    gathered = blocks.groupBy(*names).agg(
+        F.sort_array(F.collect_list(block)).alias("blocks"), *extent, *least
     )
     lists = {name: _joined_blocks(name) for name in columns}
-    return add_once(gathered, **lists).drop("blocks", "stop")
+    return add_once(gathered.where(F.isnotnull("start")), **lists).drop("blocks", "stop")
+
+
+def _slotwise(combine: str, column: str) -> Column:
+    slots = (f"{combine}(get({quoted(column)}, {slot}))" for slot in range(YEAR))
+    return F.expr(f"array({', '.join(slots)})")
+
+
+def _month_if(wanted: Column, first: int | None, last: int | None) -> Column:
+    month = F.col("month")
+    return F.when(wanted & month.between(first or 0, month if last is None else last), month)
 
 
 def monthly_series(
-    panel: DataFrame, first: int | None = None, last: int | None = None, positive: bool = False
+    panel: DataFrame,
+    first: int | None = None,
+    last: int | None = None,
+    positive: bool = False,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
-    """`zip`, `start` and `target`, from each zip's first observation in the range to its last."""
-    cells = valued_rows(panel, first, last, positive).withColumn("target", F.col("median_value"))
-    return dense_series(cells, ["zip"], ["target"])
+    """`zip`, `start` and `target`, from each zip's first observation in the range to its last.
+
+    `labels` are as in `series_labels`, but come from the same scan.
+    """
+    if labels:
+        valued = (is_positive if positive else is_finite)("median_value")
+        rows = keyed_rows(panel).withColumn("month", _month_if(valued, first, last))
+    else:
+        rows = valued_rows(panel, first, last, positive)
+    cells = rows.withColumn("target", F.col("median_value"))
+    return dense_series(cells, ["zip"], ["target"], labels=labels)
 
 
 def series_of_every_zip(panel: DataFrame, first: int, last: int) -> DataFrame:
@@ -144,17 +167,26 @@ def series_of_every_zip(panel: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def series_with_features(
-    panel: DataFrame, features: Sequence[str], last: int | None = None, positive: bool = False
+    panel: DataFrame,
+    features: Sequence[str],
+    last: int | None = None,
+    positive: bool = False,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """`target` and a list per feature, from each zip's first row to its last, valued or not."""
     usable = positive_or_null if positive else finite_or_null
-    cells = keyed_rows(panel, last=last).select(
+    if labels:
+        rows = keyed_rows(panel).withColumn("month", _month_if(F.lit(True), None, last))
+    else:
+        rows = keyed_rows(panel, last=last)
+    cells = rows.select(
         "zip",
         "month",
+        *map(quoted, labels),
         usable("median_value").alias("target"),
         *(finite_or_null(named(name).cast("double")).alias(name) for name in features),
     )
-    return dense_series(cells, ["zip"], ["target", *features])
+    return dense_series(cells, ["zip"], ["target", *features], labels=labels)
 
 
 def values_in(panel: DataFrame, months: Sequence[int], positive: bool = False) -> DataFrame:
@@ -164,9 +196,9 @@ def values_in(panel: DataFrame, months: Sequence[int], positive: bool = False) -
     return rows.groupBy("zip").agg(_pivoted("max", "median_value", "month", months).alias("target"))
 
 
-def series_labels(panel: DataFrame, labels: Sequence[str], last: int | None = None) -> DataFrame:
+def series_labels(panel: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Each zip's least non-null value of every label column."""
-    counts = keyed_rows(panel, last=last).groupBy("zip", *labels).count()
+    counts = keyed_rows(panel).groupBy("zip", *labels).count()
     # A minimum over text sorts its input. Using the count keeps Spark from dropping the hash
     # aggregate above, which leaves about one row per zip to sort.
     seen = counts.where(F.col("count") > 0)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.core.frames import add_once, join_large
+from monthwise.core.frames import add_once
 from monthwise.functions.arrays import counting, total
 from monthwise.functions.months import YEAR
 from monthwise.functions.numbers import count_present, sum_present
@@ -17,7 +17,6 @@ from monthwise.operators.series import (
     nearby,
     observed_elements,
     position_date,
-    series_labels,
     series_with_features,
 )
 from monthwise.settings import TIMELINE, Timeline
@@ -84,11 +83,12 @@ def decompose(panel: DataFrame) -> DataFrame:
 
 def growth_by_holidays(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
     """Mean and spread of monthly log growth in training, per state and holiday count."""
-    series = series_with_features(panel, ["cnt_holidays"], timeline.last_train, positive=True)
+    last = timeline.last_train
+    series = series_with_features(panel, ["cnt_holidays"], last, positive=True, labels=["state"])
     (month_before,) = nearby([-1])
     holidays = F.get("cnt_holidays", "position").cast("int")
     return (
-        observed_elements(join_large(series, series_labels(panel, ["state"]), "zip"))
+        observed_elements(series)
         .where(month_before.isNotNull() & holidays.isNotNull())
         .withColumn("growth", F.ln(F.col("value") / month_before))
         .groupBy("state", holidays.alias("cnt_holidays"))

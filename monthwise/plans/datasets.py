@@ -90,9 +90,10 @@ def build_aligned_datasets(
     output: str,
     timeline: Timeline = TIMELINE,
     files: int | None = None,
+    spec: PanelSpec = PANEL,
 ) -> JobResult:
     """Verify and write `train`, `test` and `batch` records in which position equals month."""
-    channels = datasets.aligned_datasets(panel, holidays, timeline)
+    channels = datasets.aligned_datasets(panel, holidays, timeline, spec)
     counts = verify_alignment(channels, timeline)
     return finish(_write_channels(channels, output, files), output, records=counts)
 

@@ -6,13 +6,11 @@ them with a declared schema, and fails on the first line that does not fit.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.core.execution import checkpoint
-from monthwise.core.frames import join_large
+from monthwise.core.frames import content_digest, join_large
 from monthwise.core.skew import measure
 from monthwise.functions.metrics import rmse
 from monthwise.operators import predictions
@@ -89,11 +87,6 @@ def _compare(stages: Stages, holidays: DataFrame, timeline: Timeline) -> Manifes
     return comparison.metrics
 
 
-def _identify(timeline: Timeline, *inputs: DataFrame) -> str:
-    files = "\n".join(name for rows in inputs for name in sorted(rows.inputFiles()))
-    return f"{timeline} {hashlib.sha256(files.encode()).hexdigest()}"
-
-
 def run_all_stages(
     wide: DataFrame,
     holidays: DataFrame,
@@ -103,16 +96,17 @@ def run_all_stages(
 ) -> JobResult:
     """Write `prepared`, `datasets`, `scored` and `compared`, and report the test RMSE.
 
-    A run starts at the first unfinished stage. Another timeline or other input files start it
-    from the beginning; for new content under the same file names, pass `resume=False`.
+    A run starts at the first unfinished stage. Another timeline, or any change in the content of
+    the inputs, starts it from the beginning.
     """
-    stages = Stages(wide.sparkSession, output, _identify(timeline, wide, holidays), resume)
+    inputs = f"{timeline} {content_digest(wide, holidays)}"
+    stages = Stages(wide.sparkSession, output, inputs, resume)
 
     def prepare() -> Manifest:
         return prepare_panel(wide, holidays, f"{output}/prepared").report
 
     def assemble() -> Manifest:
-        panel = _read_panel(stages)
+        panel = checkpoint(_read_panel(stages).drop("cnt_holidays"))
         return build_aligned_datasets(panel, holidays, f"{output}/datasets", timeline).report
 
     def score() -> Manifest:

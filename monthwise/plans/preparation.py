@@ -10,16 +10,21 @@ from monthwise.core.frames import union_all
 from monthwise.functions.months import month_columns
 from monthwise.operators.calendar import calendar_report
 from monthwise.operators.quality import validate_rows
-from monthwise.operators.reshape import long_panel
+from monthwise.operators.reshape import ignored_columns, long_panel
 from monthwise.plans.job import JobResult, finish, log
+from monthwise.settings import WIDE, WideSpec
 from monthwise.sources.sinks import store, write_csv
 
 
 def prepare_panel(
-    wide: DataFrame, holidays: DataFrame, output: str, files: int | None = None
+    wide: DataFrame,
+    holidays: DataFrame,
+    output: str,
+    files: int | None = None,
+    spec: WideSpec = WIDE,
 ) -> JobResult:
     """Write the long panel of a wide table, with holiday counts, as CSV to `panel`."""
-    panel = long_panel(wide, holidays)
+    panel = long_panel(wide, holidays, spec=spec)
     path, calendar = together(
         wide.sparkSession,
         lambda: write_csv(panel, output, "panel", files),
@@ -27,7 +32,11 @@ def prepare_panel(
     )
     if unreadable := calendar["unreadable_calendar_dates"]:
         log.warning("%d calendar rows have no readable date and count nowhere", unreadable)
-    return finish(panel, output, panel=path, months=len(month_columns(wide.columns)), **calendar)
+    months = len(month_columns(wide.columns, spec.spellings))
+    ignored = ignored_columns(wide, [spec.key, *spec.labels], spec.spellings)
+    if dates := [name for name in ignored if any(map(str.isdigit, name))]:
+        log.warning("columns were ignored that may be months: %s", ", ".join(dates))
+    return finish(panel, output, panel=path, months=months, ignored_columns=ignored, **calendar)
 
 
 def validate_panel(panel: DataFrame, output: str) -> JobResult:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.core.execution import checkpoint, together
+from monthwise.core.execution import together
 from monthwise.core.frames import no_rows
 from monthwise.core.skew import Measured, measure
 from monthwise.operators import releases
@@ -19,11 +18,11 @@ from monthwise.sources.stored_table import StoredTable
 from monthwise.sources.tables import schema_text
 
 
-def _headers_and_dates(lines: DataFrame, required: Sequence[str]) -> tuple[Measured, list[str]]:
+def _headers_and_dates(lines: DataFrame) -> tuple[Measured, list[str]]:
     """The files' headers, and the release dates in order. The calendar bounds their number."""
     headers, dates = together(
         lines.sparkSession,
-        lambda: releases.file_headers(lines, required),
+        lambda: releases.file_headers(lines),
         lambda: lines.select("release_date").distinct().collect(),
     )
     return headers, sorted(str(row.release_date) for row in dates)
@@ -50,7 +49,7 @@ def ingest_releases(lines: DataFrame, output: str) -> JobResult:
     Both tables are partitioned by release, and loading one replaces only its own partitions.
     """
     spark = lines.sparkSession
-    headers, dates = _headers_and_dates(lines, list(releases.KEY_HEADERS))
+    headers, dates = _headers_and_dates(lines)
     loads = (partial(_ingest_release, lines, headers, output, date) for date in dates)
     counts = dict(zip(dates, together(spark, *loads)))
     path, schema = f"{output}/cells", schema_text(releases.CELL_COLUMNS)
@@ -65,23 +64,30 @@ def merged_panel_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def merge_releases(lines: DataFrame, output: str) -> JobResult:
-    """Merge the releases that are not yet in `panel` into it, one by one; the newest wins.
+    """Merge the releases that are new or have changed into `panel`, one by one; the newest wins.
 
     Lines that cannot be read go to `skipped`.
     """
     spark = lines.sparkSession
-    panel = merged_panel_table(spark, output)
-    skipped = StoredTable(spark, f"{output}/skipped", releases.REJECTED_COLUMNS)
-    headers, dates = _headers_and_dates(lines, ["zip"])
-    pending = [date for date in dates if not (panel.has(date) and skipped.has(date))]
-    for date in pending:
+    panel, place = merged_panel_table(spark, output), ["file_name", "line_no"]
+    skipped = StoredTable(spark, f"{output}/skipped", releases.REJECTED_COLUMNS, place)
+    content = F.md5(F.sum(F.xxhash64(*place, "line").cast("decimal(38)")).cast("string"))
+    headers, contents = together(
+        spark,
+        lambda: releases.file_headers(lines, ["zip"]),
+        lambda: lines.groupBy(F.col("release_date").cast("string")).agg(content).collect(),
+    )
+    done = []
+    for date, digest in sorted(contents):
+        earlier = [load for load in panel.loads if load.startswith(date)]
+        if earlier and earlier[-1].endswith(digest):
+            continue
         release = lines.where(F.col("release_date") == date)
-        checked = checkpoint(releases.check_lines(release, headers))
-        stored = panel.matching(checked.select("zip").distinct(), ["statements"])
-        merged = releases.merge_statements(releases.release_statements(checked), stored)
-        together(
-            spark,
-            partial(panel.put, merged, date),
-            partial(skipped.put, releases.rejected_lines(checked), date),
-        )
-    return finish(releases.merged_cells(panel.read(["merged"])), output, merged_releases=pending)
+        checked = measure(releases.check_lines(release, headers), rejected=F.count("reason"))
+        if checked.metrics["rejected"]:
+            skipped.put(releases.rejected_lines(checked.frame))
+        stored = panel.matching(checked.frame.select("zip").distinct(), ["statements"])
+        merged = releases.merge_statements(releases.release_statements(checked.frame), stored)
+        panel.put(merged, f"{date}-{len(earlier)}-{digest}")
+        done.append(date)
+    return finish(releases.merged_cells(panel.read(["merged"])), output, merged_releases=done)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.operators import backtest, baseline
+from monthwise.operators import backtest, baseline, hierarchy
 from monthwise.operators.datasets import from_end_of_data
 from monthwise.queries import common_sql
-from monthwise.queries.common_sql import CUTOFF, OBSERVED, POSITIVE, first_day
+from monthwise.queries.common_sql import CUTOFF, OBSERVED, PLACES, POSITIVE, first_day
 from monthwise.sources.tables import read_table
 
 _YEARLY_BASELINE = common_sql.baseline(
@@ -146,3 +146,35 @@ SELECT zip, {first_day("k")} AS month_of,
     last_v * pow(yearly_factor, (k - last_k) / 12) AS predicted
 FROM short
 """
+
+
+def reconcile_forecast_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baselines of all zips, cities, states and the country, adjusted so that their means agree."""
+    return hierarchy.reconcile(read_table(spark, data_dir, "zip_months"))
+
+
+RECONCILE_FORECAST_HIERARCHY_SQL = f"""
+WITH {OBSERVED}, {PLACES},
+members AS (
+    SELECT zip, state, city FROM observed JOIN places USING (zip)
+    WHERE k BETWEEN {CUTOFF} - 12 AND {CUTOFF} AND state IS NOT NULL AND city IS NOT NULL
+    GROUP BY ALL HAVING count(*) = 13),
+belongs AS (SELECT *, unnest([[], [state], [state, city], [state, city, zip]]) AS node FROM members),
+series AS (SELECT node, k, avg(v) AS v FROM belongs JOIN observed USING (zip) GROUP BY ALL),
+drifts AS (
+    SELECT a.node, quantile_disc(a.v - b.v, 0.5) AS drift
+    FROM series a JOIN series b ON b.node = a.node AND b.k = a.k - 12
+    WHERE a.k BETWEEN {CUTOFF} - 144 AND {CUTOFF} GROUP BY ALL),
+bases AS (
+    SELECT node, k + unnest([12, 24, 36]) AS k, v + drift AS base
+    FROM series JOIN drifts USING (node) WHERE series.k BETWEEN {CUTOFF} - 11 AND {CUTOFF}),
+sums AS (SELECT zip, state, city, k, sum(base) AS t FROM belongs JOIN bases USING (node) GROUP BY ALL),
+solved AS (
+    SELECT zip, k, t - avg(t) OVER (PARTITION BY k, state, city) / 2
+        - avg(t) OVER (PARTITION BY k, state) / 6 - avg(t) OVER (PARTITION BY k) / 12 AS x
+    FROM sums)
+SELECT ['country', 'state', 'city', 'zip'][len(node) + 1] AS level, node[1] AS state,
+    node[2] AS city, node[3] AS zip, {first_day("k")} AS month_of, count(*) AS zips,
+    any_value(base) AS base, avg(x) AS reconciled
+FROM belongs JOIN bases USING (node) JOIN solved USING (zip, k) GROUP BY node, k
+"""

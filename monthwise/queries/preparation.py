@@ -8,7 +8,16 @@ from monthwise.core.execution import new_work_folder
 from monthwise.operators import reshape
 from monthwise.plans.preparation import prepare_panel
 from monthwise.plans.releases import ingest_releases, merge_releases
-from monthwise.queries.common_sql import CALENDAR, OBSERVED, WIDE_CELLS, first_day, label, padded
+from monthwise.plans.repair import repair_panel
+from monthwise.queries.common_sql import (
+    CALENDAR,
+    MONTH_FORM,
+    OBSERVED,
+    WIDE_CELLS,
+    first_day,
+    label,
+    padded,
+)
 from monthwise.sources.tables import read_table, read_tables
 
 
@@ -151,3 +160,47 @@ SELECT zip, {first_day("q * 3")} AS quarter_start, months, mean_value, closing_v
     (SELECT coalesce(sum(holidays), 0) FROM calendar WHERE k // 3 = q)::int AS cnt_holidays
 FROM quarters
 """
+
+
+def repair_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored row per zip and month, after rescuing zips and months that are written otherwise."""
+    panel, holidays = read_tables(spark, data_dir, "zip_months", "holidays")
+    return repair_panel(panel, holidays, new_work_folder(spark, "repaired")).rows
+
+
+def _spelled_month(column: str) -> str:
+    """The yyyy-MM of a real date in one of the common spellings, or null."""
+    text, year, part = f"trim({column}, ' ')", "([0-9]{4})", "([0-9]{1,2})"
+    forms = {
+        f"{year}[-/]{part}": r"\1-\2-1",
+        f"{year}([0-9][0-9])": r"\1-\2-1",
+        f"{year}-{part}-{part}": r"\1-\2-\3",
+        f"{year}/{part}/{part}": r"\1-\2-\3",
+        f"{year}([0-9][0-9])([0-9][0-9])": r"\1-\2-\3",
+        f"{part}/{part}/{year}": r"\3-\1-\2",
+    }
+    cases = " ".join(
+        f"WHEN regexp_full_match({text}, '{form}') THEN regexp_replace({text}, '{form}', '{order}')"
+        for form, order in forms.items()
+    )
+    day = f"try_cast(CASE {cases} END AS date)"
+    return f"if(year({day}) > 0, strftime({day}, '%Y-%m'), NULL)"
+
+
+REPAIR_PANEL_KEYS_SQL = f"""
+WITH readable AS (
+    SELECT {padded("trim(zip, ' ')")} AS code, {_spelled_month("year_month")} AS month,
+        code IS DISTINCT FROM zip OR NOT regexp_full_match(year_month, {MONTH_FORM}) AS repaired,
+        if(isfinite(median_value), median_value, NULL) AS v
+    FROM zip_months),
+cells AS (
+    SELECT code, month, coalesce(max(v) FILTER (NOT repaired), max(v)) AS v,
+        count(*) AS source_rows, count(*) FILTER (repaired) AS repaired_rows
+    FROM readable WHERE month IS NOT NULL GROUP BY code, month),
+calendar AS (
+    SELECT {_spelled_month("holiday_date")} AS month, count(holiday_name)::int AS holidays
+    FROM holidays GROUP BY 1)
+SELECT code AS zip, month AS year_month, v AS median_value,
+    if(v IS NULL, NULL, coalesce(holidays, 0)) AS cnt_holidays, source_rows, repaired_rows
+FROM cells LEFT JOIN calendar USING (month)
+"""

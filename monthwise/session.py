@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,16 +34,31 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_CHANGING_SETTINGS = threading.Lock()
 
-def fill_in_defaults(spark: SparkSession) -> None:
-    """Give a session the task sizes and the state store that suit panels, where it has set none."""
+
+def fill_in_defaults(spark: SparkSession) -> list[str]:
+    """Set the task sizes and the state store that suit panels where unset, and name what was set."""
     context, defaults = spark.sparkContext, dict(_DEFAULT_SETTINGS)
     if context.master.startswith("local["):
         # Adaptive execution cannot merge a stream's state partitions, and one machine needs few.
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+@contextmanager
+def borrowed_defaults(spark: SparkSession) -> Iterator[None]:
+    """`fill_in_defaults` just while a stream starts and takes its own copy of the settings."""
+    with _CHANGING_SETTINGS:
+        filled = fill_in_defaults(spark)
+        try:
+            yield
+        finally:
+            for name in filled:
+                spark.conf.unset(name)
 
 
 def build_session(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from monthwise.functions.columns import named
 from monthwise.functions.months import parse_month
+from monthwise.functions.spellings import HEADER_SPELLINGS
 
 # The forecast quantiles: column name and level in percent.
 QUANTILES = {"p10": 10, "p50": 50, "p90": 90}
@@ -19,6 +20,7 @@ CHANNELS = ("train", "test", "batch")
 COMPLETED = "Completed"
 FAILED = "Failed"
 IN_PROGRESS = "InProgress"
+STOPPED = "Stopped"
 
 
 @dataclass(frozen=True)
@@ -73,15 +75,30 @@ class PanelSpec:
         text = dict.fromkeys((self.series, self.time, *self.categories), "string")
         return text | dict.fromkeys((self.target, *self.features), "double")
 
-    def standardize(self, panel: DataFrame) -> DataFrame:
-        """Give key, month and target the names that all operators use."""
+    def standardize(self, panel: DataFrame, *others: str) -> DataFrame:
+        """Give key, month and target the names that all operators use, and keep the `others`."""
         return panel.select(
             named(self.series).cast("string").alias("zip"),
-            named(self.time).alias("year_month"),
+            named(self.time).cast("string").alias("year_month"),
             named(self.target).cast("double").alias("median_value"),
-            *map(named, self.categories + self.features),
+            *map(named, self.categories + self.features + others),
         )
 
+    def restore(self, rows: DataFrame) -> DataFrame:
+        """Give key, month and target their own names back, where the rows have them."""
+        own = {"zip": self.series, "year_month": self.time, "median_value": self.target}
+        return rows.toDF(*(own.get(name, name) for name in rows.columns))
+
+
+@dataclass(frozen=True)
+class WideSpec:
+    """The columns of a wide table: its key, the labels to keep, and how months are headed."""
+
+    key: str = "regionname"
+    labels: tuple[str, ...] = ("city", "state")
+    spellings: tuple[str, ...] = HEADER_SPELLINGS
+
 
 TIMELINE = Timeline()
 PANEL = PanelSpec()
+WIDE = WideSpec()

@@ -11,13 +11,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthwise.core.frames import add_once, require_columns
+from monthwise.core.frames import add_once, require_columns, union_all
 from monthwise.core.ranking import rank_within
 from monthwise.core.skew import join_lookup, measure
 from monthwise.functions.columns import named, quoted
 from monthwise.functions.months import DATE_PATTERN, month_columns, real_date
 from monthwise.functions.text import without_null_words
-from monthwise.settings import CHANNELS, PANEL, PanelSpec
+from monthwise.settings import CHANNELS, PANEL, WIDE, PanelSpec, WideSpec
+from monthwise.sources.record_lines import parse_records
 from monthwise.sources.sinks import CSV_DIALECT
 from monthwise.sources.tables import TABLE_COLUMNS, schema_text
 
@@ -30,8 +31,8 @@ RECORD_SCHEMA = (
 # would turn a quoted "" into null as well.
 _UNUSED_NULL_WORD = "\x01"
 
-# A record id holds the line number in this many low bits, and the rank of its file above them.
-_LINE_BITS = 36
+# A record id holds its line number, above that its file's rank, and above that its channel's.
+_LINE_BITS, _FILE_BITS = 36, 24
 
 
 def read_csv(
@@ -52,10 +53,15 @@ def _header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**CSV_DIALECT).csv(path).columns
 
 
-def _label(name: str) -> Column:
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with whichever columns its header names, all as text."""
+    return read_csv(spark, path, dict.fromkeys(_header(spark, path), "string"))
+
+
+def _label(name: str, key: str) -> Column:
     """A label column under its lower-case name. A postal code stays whatever it spells."""
     text = named(name)
-    return (text if name.lower() == "regionname" else without_null_words(text)).alias(name.lower())
+    return (text if name.lower() == key.lower() else without_null_words(text)).alias(name.lower())
 
 
 def _number(cell: Column) -> Column:
@@ -64,14 +70,14 @@ def _number(cell: Column) -> Column:
     return F.when(text.isNotNull(), F.coalesce(text.try_cast("double"), failure))
 
 
-def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_wide_csv(spark: SparkSession, path: str, spec: WideSpec = WIDE) -> DataFrame:
     """A wide file with labels as text and months as numbers. Its header names the months."""
     header = _header(spark, path)
-    require_columns(header, ["regionname"], path)
-    months = month_columns(header)
+    require_columns(header, [spec.key], path)
+    months = month_columns(header, spec.spellings)
     texts = read_csv(spark, path, dict.fromkeys(header, "string"))
     return add_once(texts, _cells=F.transform(F.array(*map(quoted, months)), _number)).select(
-        *(_label(name) for name in header if name not in months),
+        *(_label(name, spec.key) for name in header if name not in months),
         *(F.get("_cells", at).alias(name) for at, name in enumerate(months)),
     )
 
@@ -128,22 +134,26 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return shifted.withColumn("line_no", F.col("row_id") + F.col("shift"))
 
 
-def read_records(spark: SparkSession, folder: str, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """The series records in the channels' JSON-lines folders.
+def read_record_lines(spark: SparkSession, folder: str, channel: str) -> DataFrame:
+    """Each line of a channel's folder as a series record, or with its text and a `reason`.
 
     `record_id` ascends with file name and line, so that of two records of a zip the later wins.
     """
-    paths = [f"{folder}/{channel}" for channel in channels]
-    lines = number_lines(with_origin(spark.read.json(paths, RECORD_SCHEMA, mode="FAILFAST")))
-    names = measure(lines.select(F.lit(folder).alias("folder"), "file_name").distinct())
-    file_ranks = names.narrowed(rank_within(names, ["folder"], ["file_name"]).drop("folder"))
-    derived = {
-        "record_id": F.shiftleft("rank", _LINE_BITS) + F.col("line_no"),
-        "channel": F.element_at(F.split("file_name", "/"), -2),
-        "start_month": F.col("start"),
-    }
-    records = join_lookup(lines, file_ranks, ["file_name"]).withColumns(derived)
-    return records.select(*TABLE_COLUMNS["series_records"])
+    parsed = parse_records(with_origin(spark.read.text(f"{folder}/{channel}").toDF("line")))
+    lines = number_lines(parsed.withColumn("line", F.nvl2("reason", "line", F.lit(None))))
+    names = measure(lines.select(F.lit(channel).alias("channel"), "file_name").distinct())
+    file_ranks = names.narrowed(rank_within(names, ["channel"], ["file_name"]))
+    file_no = F.col("rank") + (sorted(CHANNELS).index(channel) << _FILE_BITS)
+    record_id = F.shiftleft(file_no, _LINE_BITS) + F.col("line_no")
+    return join_lookup(lines, file_ranks, ["file_name"]).withColumn("record_id", record_id)
+
+
+def read_records(spark: SparkSession, folder: str, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """The series records in the channels' JSON-lines folders. Numbers may be bare or quoted."""
+    lines = union_all(read_record_lines(spark, folder, channel) for channel in channels)
+    failure = F.raise_error(F.format_string("%s: %s, line %d", "reason", "file_name", "line_no"))
+    is_record = F.when(F.isnull("reason"), True).when(F.trim("line") == "", False).otherwise(failure)
+    return lines.where(is_record).select(*TABLE_COLUMNS["series_records"])
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

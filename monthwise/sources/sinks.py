@@ -24,10 +24,12 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A file with line breaks inside quotes is read by one task, so files are kept to about 100 MB.
+CSV_ROWS_PER_FILE = 2_000_000
 
 
 def _write(
-    rows: DataFrame, folder: str, name: str, files: int | None, **options: str | bool
+    rows: DataFrame, folder: str, name: str, files: int | None, **options: str | int
 ) -> str:
     spark, path = rows.sparkSession, f"{folder}/{name}"
     writer = (rows.repartition(files) if files else rows).write
@@ -44,7 +46,8 @@ def _write(
 
 def write_csv(rows: DataFrame, folder: str, name: str, files: int | None = None) -> str:
     """Write CSV with a header line."""
-    return _write(rows, folder, name, files, format="csv", **CSV_DIALECT)
+    limit = 0 if files else CSV_ROWS_PER_FILE
+    return _write(rows, folder, name, files, format="csv", maxRecordsPerFile=limit, **CSV_DIALECT)
 
 
 def write_json_lines(rows: DataFrame, folder: str, name: str, files: int | None = None) -> str:

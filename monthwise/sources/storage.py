@@ -46,6 +46,16 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
+def partition_values(spark: SparkSession, tables: str, column: str) -> dict[str, list[str]]:
+    """The values of a partition column in each of the tables that a pattern matches, by name."""
+    system, pattern = _locate(spark, f"{tables}/{column}=*")
+    values: dict[str, list[str]] = {}
+    for status in system.globStatus(pattern) or []:
+        *_, table, partition = status.getPath().toString().split("/")
+        values.setdefault(table, []).append(partition.removeprefix(f"{column}="))
+    return values
+
+
 def write_document(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Store a report, a manifest or a model's parameters as one JSON file."""
     system, location = _locate(spark, path)

@@ -3,25 +3,57 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthwise.core.frames import join_null_safe, latest_per_key, no_rows
-from monthwise.sources.storage import finished_children
+from monthwise.sources import storage
 from monthwise.sources.tables import schema_text
 
-_SNAPSHOT = "snapshot"
+BUCKETS_SETTING = "spark.monthwise.tableBuckets"
+
+_BUCKET = "_bucket"
+_FOLD = "fold-from-"
+
+
+class _Load(NamedTuple):
+    """A child folder and the buckets that it has rows of."""
+
+    child: str
+    buckets: frozenset[int]
+
+    @property
+    def number(self) -> int:
+        return int(self.child.partition("_")[0])
+
+    @property
+    def name(self) -> str:
+        return self.child.split("_", 2)[2]
+
+    @property
+    def first(self) -> int:
+        """The number of the first load that this one stands for, in its own buckets."""
+        return int(self.name.removeprefix(_FOLD)) if self.name.startswith(_FOLD) else self.number
+
+
+# For each bucket, some of its loads in order.
+_Parts = Mapping[int, Sequence[_Load]]
 
 
 class StoredTable:
     """Each load is a new child folder, and counts once Spark has marked its write as complete.
 
     A stopped load therefore leaves the table as it was. With a `key`, a load's rows replace
-    earlier rows of the same key; without one, loads append. Every `fold_every` loads a keyed
-    table is folded into a snapshot, which keeps reads short. Nothing is ever deleted.
+    earlier rows of the same key; without one, loads append.
+
+    A keyed table is cut into buckets by its first key column, and a batch reads and writes only
+    the buckets that it touches. Their number is fixed by the first load: the session's
+    `spark.monthwise.tableBuckets`, or one per core. A bucket with more than `fold_every` loads is
+    folded, which keeps reads short. Nothing is ever deleted.
 
     A table has one writer at a time. An instance sees the loads that were complete when it was
     made, and its own.
@@ -40,40 +72,53 @@ class StoredTable:
         self.columns = dict(columns)
         self.key = list(key)
         self.fold_every = fold_every
-        self._children = finished_children(spark, folder)
-
-    def has(self, load: str) -> bool:
-        """Whether a load of this name is complete."""
-        return load in map(_load_name, self._children)
+        self._loads: list[_Load] = []
+        self._live: dict[int, list[_Load]] = {}
+        values = storage.partition_values(spark, f"{folder}/*", _BUCKET)
+        for child in storage.finished_children(spark, folder):
+            self._add(child, values.get(child, ()))
+        self._buckets = self._count_buckets()
+
+    @property
+    def loads(self) -> list[str]:
+        """The names of the complete loads, in order."""
+        return [load.name for load in self._loads]
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows, with all columns or with the key and the named ones.
 
-        The oldest load, usually by far the largest, is only filtered and never grouped.
+        A bucket's oldest load, usually by far the largest, is only filtered and never grouped.
         """
-        live = self._live()
-        if not self.key or len(live) < 2:
-            return self._scan(live, columns).drop("_load")
-        oldest, changes = self._scan(live[:1], columns), self._scan(live[1:], columns)
+        later = {bucket: loads[1:] for bucket, loads in self._live.items()}
+        if not self.key or not any(later.values()):
+            return self._scan(self._live, columns).drop("_load")
+        oldest = self._scan({bucket: loads[:1] for bucket, loads in self._live.items()}, columns)
+        changes = self._scan(later, columns)
         kept = join_null_safe(oldest, changes.select(*self.key), self.key, "left_anti")
-        return kept.drop("_load").unionByName(self._newest(changes, len(live) - 1))
+        return kept.drop("_load").unionByName(self._newest(changes, later))
 
     def matching(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Like `read`, for the rows that agree with a row of `wanted`, which holds key columns."""
-        live = self._live()
-        found = join_null_safe(self._scan(live, columns), wanted, wanted.columns, "left_semi")
-        return self._newest(found, len(live))
+        """Like `read`, for the rows that agree with a row of `wanted`.
+
+        That holds the first key column and any further ones.
+        """
+        parts = self._touched_by(wanted)
+        found = join_null_safe(self._scan(parts, columns), wanted, wanted.columns, "left_semi")
+        return self._newest(found, parts)
 
     def put(self, rows: DataFrame, load: str | None = None) -> None:
         """Store rows, at most one per key; columns that they lack are null.
 
         A named load that is already complete is skipped.
         """
-        if load is not None and self.has(load):
+        if load in self.loads:
             return
         self._write(rows, load or "load")
-        if self.key and len(self._live()) > self.fold_every:
-            self._write(self.read(), _SNAPSHOT)
+        long = {bucket: own for bucket, own in self._live.items() if len(own) > self.fold_every}
+        if long:
+            parts = long if self.key else {bucket: _small_tail(own) for bucket, own in long.items()}
+            first = min(loads[0].first for loads in parts.values())
+            self._write(self._newest(self._scan(parts), parts), f"{_FOLD}{first}")
 
     def put_newer(self, rows: DataFrame, version: Sequence[str], load: str | None = None) -> None:
         """Store those rows, one per non-null key, whose version is above any stored for the key.
@@ -81,7 +126,7 @@ class StoredTable:
         Loads can then come in any order and any number of times.
         """
         held = (
-            self._scan(self._live(), version)
+            self._scan(self._touched_by(rows), version)
             .where(F.isnotnull(version[0]))
             .join(rows, self.key, "left_semi")
             .withColumnsRenamed({name: f"_held_{name}" for name in (*self.key, *version)})
@@ -90,33 +135,77 @@ class StoredTable:
         not_newer = F.struct(*version) <= F.struct(*(f"_held_{name}" for name in version))
         self.put(rows.join(held, [*same_key, not_newer], "left_anti"), load)
 
-    def _live(self) -> list[str]:
-        """The last snapshot and the loads after it."""
-        folds = (at for at, child in enumerate(self._children) if _load_name(child) == _SNAPSHOT)
-        return self._children[max(folds, default=0) :]
-
-    def _scan(self, children: Sequence[str], only: Sequence[str] | None = None) -> DataFrame:
+    def _count_buckets(self) -> int:
+        if not self._loads:
+            cores = str(self.spark.sparkContext.defaultParallelism)
+            return int(self.spark.conf.get(BUCKETS_SETTING, cores)) if self.key else 1
+        layout = storage.read_document(self.spark, f"{self.folder}/_layout.json")
+        if layout is None:
+            raise ValueError(f"{self.folder} has loads but no _layout.json; load it anew elsewhere")
+        return layout["buckets"]
+
+    def _bucket(self) -> Column:
+        if not self.key:
+            return F.lit(0)
+        leading = F.col(self.key[0]).cast(self.columns[self.key[0]])
+        return F.pmod(F.xxhash64(leading), F.lit(self._buckets))
+
+    def _touched_by(self, rows: DataFrame) -> _Parts:
+        if not self._live or self._buckets == 1:
+            return self._live
+        touched = {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+        return {bucket: loads for bucket, loads in self._live.items() if bucket in touched}
+
+    def _scan(self, parts: _Parts, only: Sequence[str] | None = None) -> DataFrame:
         names = self.columns if only is None else [*self.key, *only]
         schema = schema_text({name: self.columns[name] for name in names} | {"_load": "int"})
-        if not children:
+        folders: dict[_Load, list[str]] = {}
+        for bucket, loads in parts.items():
+            for load in loads:
+                folders.setdefault(load, []).append(f"{load.child}/{_BUCKET}={bucket}")
+        paths = [
+            f"{self.folder}/{path}"
+            for load, own in folders.items()
+            for path in (own if len(own) < len(load.buckets) else [load.child])
+        ]
+        if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{c}" for c in children))
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _newest(self, rows: DataFrame, loads: int) -> DataFrame:
-        if self.key and loads > 1:
+    def _newest(self, rows: DataFrame, parts: _Parts) -> DataFrame:
+        if self.key and any(len(loads) > 1 for loads in parts.values()):
             rows = latest_per_key(rows, self.key, ["_load"])
         return rows.drop("_load")
 
-    def _write(self, rows: DataFrame, load: str) -> None:
-        number = int(self._children[-1].partition("_")[0]) + 1 if self._children else 0
+    def _write(self, rows: DataFrame, name: str) -> None:
+        if not self._loads:
+            layout = {"buckets": self._buckets}
+            storage.write_document(self.spark, f"{self.folder}/_layout.json", layout)
+        number = self._loads[-1].number + 1 if self._loads else 0
         # The random part keeps a new attempt apart from what a stopped one left behind.
-        child = f"{number:010d}_{uuid.uuid4().hex[:8]}_{load}"
+        child = f"{number:010d}_{uuid.uuid4().hex[:8]}_{name}"
         typed = rows.to(StructType.fromDDL(schema_text(self.columns)))
-        writer = typed.withColumn("_load", F.lit(number)).write
+        placed = typed.withColumns({"_load": F.lit(number), _BUCKET: self._bucket()})
+        writer = (placed.hint("rebalance", _BUCKET) if self._buckets > 1 else placed).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{child}")
-        self._children.append(child)
+        writer.parquet(f"{self.folder}/{child}", partitionBy=_BUCKET)
+        values = storage.partition_values(self.spark, f"{self.folder}/{child}", _BUCKET)
+        self._add(child, values.get(child, ()))
+
+    def _add(self, child: str, buckets: Iterable[str]) -> None:
+        load = _Load(child, frozenset(map(int, buckets)))
+        self._loads.append(load)
+        for bucket in load.buckets:
+            kept = (one for one in self._live.get(bucket, ()) if one.number < load.first)
+            self._live[bucket] = [*kept, load]
 
 
-def _load_name(child: str) -> str:
-    return child.split("_", 2)[2]
+def _small_tail(loads: Sequence[_Load]) -> Sequence[_Load]:
+    """The last loads, back to one that stands for more than all after it together.
+
+    Folding only these rewrites an appended row a logarithmic number of times.
+    """
+    start, end = len(loads) - 2, loads[-1].number + 1
+    while start and loads[start].first - loads[start - 1].first <= end - loads[start].first:
+        start -= 1
+    return loads[start:]

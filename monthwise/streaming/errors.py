@@ -20,7 +20,7 @@ from monthwise.settings import TIMELINE, Timeline
 from monthwise.sources.stored_table import StoredTable
 from monthwise.streaming.job import StreamJob
 
-_KEY = ["trial_id", "year_month"]
+_KEY = ["year_month", "trial_id"]
 _SUMS = ["pairs", "absolute", "squared"]
 _ERROR_COLUMNS = {
     "trial_id": "bigint",
@@ -89,7 +89,8 @@ class ForecastErrors(StreamJob):
         super().__init__(spark, output)
         self.timeline = timeline
         latest = latest_forecasts(forecasts, timeline=timeline)
-        self.forecasts = StoredTable(spark, f"{output}/forecasts", dict(latest.dtypes))
+        columns = dict(latest.dtypes)
+        self.forecasts = StoredTable(spark, f"{output}/forecasts", columns, ["zip", "trial_id"])
         self.forecasts.put(latest, "initial")
         self.actuals = StoredTable(spark, f"{output}/actuals", CELL_COLUMNS, CELL)
         self.errors = StoredTable(spark, f"{output}/errors", _ERROR_COLUMNS, _KEY)
@@ -99,11 +100,13 @@ class ForecastErrors(StreamJob):
         held = self.actuals.matching(arrived.select(*CELL))
         with cached(_changed_values(arrived, held)) as changes:
             earlier = self.errors.matching(changes.select("year_month").distinct(), ["sums"])
-            corrections = _corrections(changes, self.forecasts.read(), self.timeline)
+            forecasts = self.forecasts.matching(changes.select("zip").distinct())
+            corrections = _corrections(changes, forecasts, self.timeline)
             terms = corrections.unionByName(earlier.select(*_KEY, F.inline("sums")))
             # In this order, a replay after a stop between the two loads finds the same changes.
             self.errors.put(_scores(terms), load)
             self.actuals.put(changes, load)
 
     def result(self) -> DataFrame:
-        return self.errors.read(["pairs", "rmse", "mae"]).where(F.col("pairs") > 0)
+        scores = ["pairs", "rmse", "mae"]
+        return self.errors.read(scores).where("pairs > 0").select("trial_id", "year_month", *scores)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.core.execution import cached
+from monthwise.session import borrowed_defaults
 
 
 class StreamJob(ABC):
@@ -32,13 +33,9 @@ class StreamJob(ABC):
         is there now is done.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(self._consume)
-            .option("checkpointLocation", f"{self.output}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.outputMode("update").foreachBatch(self._consume)
+        with borrowed_defaults(self.spark):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/progress")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Consume all that the stream holds now, and return the result."""

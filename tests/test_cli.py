@@ -70,12 +70,15 @@ def test_the_stages_chain_through_their_files(run, supplier_files, tmp_path):
     assert {line["zip"] for line in json_in(tmp_path / "learned/predictions")} == {"00501", "90210"}
 
 
-def test_one_command_runs_all_stages_and_only_what_has_changed(run, supplier_files):
+def test_one_command_runs_all_stages_and_only_what_has_changed(run, supplier_files, tmp_path):
     command = f"run-all {supplier_files} --output @/all {TIMELINE}"
     report = run(command)
     assert (report["test_pairs"], report["test_rmse"]) == (4, 0)
     assert len(forecast_rows(report["comparison"])) == 4
     assert run(command)["stages_run"] == []
+    wide = tmp_path / "releases" / "2020-03-19" / "wide.csv"
+    wide.write_text(wide.read_text().replace("92500", "92502"))
+    assert run(command)["test_rmse"] == pytest.approx(2**0.5)
     assert run(f"{command} --horizon 1")["test_pairs"] == 2
 
 
@@ -95,6 +98,65 @@ def test_datasets_are_built_from_any_columns(run, tmp_path):
     ]
 
 
+def test_month_headers_and_holidays_may_mix_spellings(spark, run, tmp_path):
+    header = "Code,2016-01,2017-01-31,2/28/2017,201703,2/30/2017,Town"
+    write_lines(tmp_path / "wide.csv", header, "00501,1,2,3,4,5,Alder")
+    write_lines(tmp_path / "days.csv", "date,holiday_name", "2/1/2017,Feast", "soon,Fair")
+    given = "--wide @/wide.csv --holidays @/days.csv --wide-key Code"
+    report = run(f"repair-wide-panel {given} --output @/repaired")
+    assert report["ignored_columns"] == ["2/30/2017", "town"]
+    assert report["unreadable_calendar_dates"] == 1
+    assert rows_of(spark.read.parquet(report["panel"]).drop("zip", "source_rows")) == [
+        ("2016-01", 1, 0, 0),
+        ("2017-01", 2, 0, 1),
+        ("2017-02", 3, 1, 1),
+        ("2017-03", 4, 0, 1),
+    ]
+    report = run(f"prepare-panel {given} --labels Town --spellings yyyy-M M/d/yyyy --output @/long")
+    assert (report["months"], len(report["ignored_columns"])) == (2, 3)
+
+
+def test_a_panel_with_other_column_names_is_repaired(spark, run, supplier_files, tmp_path):
+    cells = ["00501,2020-01,1", " 501,2020/1,9", "501,20200229,5", "501,20190229,7"]
+    write_lines(tmp_path / "sales.csv", "shop,period,net.sales", *cells)
+    columns = "--series shop --time period --target net.sales"
+    report = run(f"repair-panel --panel @/sales.csv --holidays @/holidays.csv {columns} --output @")
+    repaired = spark.read.parquet(report["panel"])
+    assert repaired.columns[:3] == ["shop", "period", "net.sales"]
+    assert rows_of(repaired) == [("00501", "2020-01", 1, 1, 2, 1), ("00501", "2020-02", 5, 0, 1, 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine")) == [("501", "20190229", 7)]
+
+
+def test_records_with_quoted_numbers_load_channel_by_channel(spark, run, tmp_path):
+    sound = '{"zip":"01","target":["1.0",2,"2.5E5",null,"NaN"],"dynamic_feat":[["3"],null,[]]}'
+    # Lines that are corrupted on purpose, with the reason that each gets.
+    unsound = {
+        '{"zip":"02","target":[1': "no_json_object",
+        "[1]": "no_json_object",
+        "null": "no_json_object",
+        "{} {}": "no_json_object",
+        '{"target":5}': "wrong_shape",
+        '{"target":["pending"]}': "bad_number",
+        '{"target":["1,2"]}': "bad_number",
+        '{"dynamic_feat":[["1d"]]}': "bad_number",
+        '{"cat":["x"]}': "bad_number",
+    }
+    write_lines(tmp_path / "in" / "train" / "a.json", sound, *unsound)
+    write_lines(tmp_path / "in" / "test" / "a.json", "{}", "{}")
+    report = run("load-records --records @/in --channels train test --output @/out")
+    assert report["channels"]["train"] == {"loaded": 1, "quarantined": len(unsound)}
+    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine"), "line", "reason")) == unsound
+
+    write_lines(tmp_path / "in" / "test" / "a.json", '{"zip":"03","target":[],"cat":[1,2]}')
+    run("load-records --records @/in --channels test --output @/out")
+    assert rows_of(spark.read.parquet(report["records"]), "zip", "target", "cat", "dynamic_feat") == [
+        ("01", [1, 2, 250_000, None, None], None, [[3], None, []]),
+        ("03", [], [1, 2], None),
+    ]
+    with pytest.raises(Exception, match="no_json_object: .*a.json, line 2"):
+        run("score --records @/in --channels train --output @/scored")
+
+
 def test_a_saved_index_encodes_a_later_panel(spark, run):
     index = run("build-index --panel %/zip_months.parquet --output @")
     report = run("encode-panel --panel %/zip_months.parquet --index @/index --output @")
@@ -111,6 +173,8 @@ def test_a_saved_index_encodes_a_later_panel(spark, run):
         "upsert-panel --panel %/zip_months.parquet --updates %/value_updates.parquet",
         "refresh-records --panel %/zip_months.parquet --updates %/value_updates.parquet",
         "publish-forecasts --forecasts %/trial_forecasts.parquet --trial-table %/tuning_trials.*",
+        "refresh-forecasts --panel %/zip_months.parquet --updates %/value_updates.parquet "
+        "--holidays %/holidays.parquet --set half_life=12 --trials 1",
         "stream-intake --feed %/value_updates.* --holidays %/holidays.parquet",
         "stream-monitor --feed %/value_updates.*",
         "stream-latest --feed %/value_updates.*",

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from monthwise.core import execution, frames, ranking, skew
 from monthwise.session import fill_in_defaults
+from monthwise.streaming.feed import replay_table
+from monthwise.streaming.series import LatestValues
 from tests.helpers import frame, rows_of, session_settings
 
 
@@ -32,8 +34,9 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, large_data_plans, ho
     assert rows_of(joined) == rows_of(frames.join_null_safe(skewed, lookup, ["key"], how))
 
 
-def test_a_hot_key_is_dealt_to_several_tasks(spark, large_data_plans):
-    rows = spark.range(4000, numPartitions=8).select(F.lit("hot").alias("key"))
+@pytest.mark.parametrize(("partitions", "content"), [(16, "0"), (1, "id")])
+def test_a_hot_key_is_dealt_to_several_tasks(spark, large_data_plans, partitions, content):
+    rows = spark.range(4000, numPartitions=partitions).selectExpr("'hot' AS key", content)
     lookup = skew.measure(frame(spark, "key string, label int", [("hot", 1)]))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = skew.join_lookup(execution.checkpoint(rows), lookup, ["key"])
@@ -103,6 +106,23 @@ def test_defaults_never_replace_the_sessions_own_settings(spark):
         assert spark.conf.get(name) == "8m"
 
 
+def test_reading_and_streaming_leave_the_session_as_it_was(spark, tiny, output):
+    session = spark.newSession()
+    before = session.conf.getAll
+    LatestValues(session, output).catch_up(replay_table(session, tiny, "value_updates", batches=1))
+    assert session.conf.getAll == before
+
+
+def test_a_digest_ignores_order_but_notices_any_change(spark):
+    def digest(*rows):
+        return frames.content_digest(frame(spark, "a int, b int, list array<int>", rows))
+
+    one, other = (1, None, [1, None]), (2, 2, None)
+    assert digest(one, other) == digest(other, one)
+    changed = [[one], [one, one], [(None, 1, [1, None])], [(1, None, [None, 1])], []]
+    assert len({digest(*rows) for rows in changed}) == len(changed)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

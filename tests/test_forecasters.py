@@ -8,10 +8,11 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from monthwise import Timeline
 from monthwise.models import forecaster, likelihood, neural, registry
-from monthwise.models.neural_training import fit_network
+from monthwise.models.neural_training import fit_network, window_ends
 from monthwise.models.search import Range, propose
 from monthwise.operators.predictions import quantile_rows
 from monthwise.plans.scoring import score_with_model
@@ -35,6 +36,9 @@ SELECT zip, step, naive, if(isfinite(later[n + step]), later[n + step], NULL) AS
 FROM steps WHERE naive IS NOT NULL
 """
 
+HAS_CONTEXT = "exists(slice(reverse(target), 1, 145), x -> x > 0 AND x < double('inf')) IS TRUE"
+STEADY = (1000 * 1.01 ** np.arange(100)).tolist()
+
 for_both_families = pytest.mark.parametrize(
     ("family", "settings"), [("ridge", {}), ("neural", {"epochs": 2})]
 )
@@ -51,7 +55,7 @@ def beside_actuals(forecast, data_dir):
 
 @pytest.mark.parametrize(
     ("family", "data_dir"),
-    [("ridge", "small"), ("ridge", "medium"), ("neural", "medium")],
+    [("ridge", "small"), ("ridge", "medium"), ("neural", "small")],
     indirect=["data_dir"],
 )
 def test_forecasts_beat_the_last_value_and_intervals_cover(spark, output, family, data_dir):
@@ -79,12 +83,13 @@ def test_awkward_records_train_and_a_saved_model_scores_them_alike(
     assert rows_of(scored.rows, "record_id", "zip") == rows_of(records, "record_id", "zip")
     used = forecaster.training_series(records, Timeline()).frame.select("record_id")
     again = scored.rows.join(used, "record_id").selectExpr("zip", "p90[35]")
-    first = trained.rows.where("step = 36").select("zip", "p90")
-    assert dict(again.collect()) == pytest.approx(dict(first.collect()), rel=1e-4)
+    first = dict(trained.rows.where("step = 36").select("zip", "p90").collect())
+    again = dict(again.dropna().collect())
+    assert again == pytest.approx({code: first[code] for code in again}, rel=1e-4)
 
     lines = read_lines(spark, scored.report["predictions"], "*.json")
     dated = quantile_rows(lines, suffix=".json")
-    assert dated.count() == 3 * 36 * records.where("zip IS NOT NULL").count()
+    assert dated.count() == 3 * 36 * records.where(f"zip IS NOT NULL AND {HAS_CONTEXT}").count()
 
 
 @for_both_families
@@ -111,8 +116,7 @@ def test_a_forecast_looks_back_no_further_than_its_context(spark, tiny, output,
 
 
 def test_ridge_continues_steady_growth_past_a_spike_and_a_gap(spark, output):
-    steady = (1000 * 1.01 ** np.arange(100)).tolist()
-    targets = enumerate([steady, [*steady[:-1], 9e9], [*steady[:-2], None, None]])
+    targets = enumerate([STEADY, [*STEADY[:-1], 9e9], [*STEADY[:-2], None, None]])
     rows = [(at, str(at), "train", "2000-01", target, None, None) for at, target in targets]
     forecast = train_forecaster(frame(spark, "series_records", rows), output).rows
     medians = [row.p50 for row in forecast.where("step = 5").collect()]
@@ -156,8 +160,31 @@ def test_a_stopped_search_resumes_and_records_diverged_trials(spark, tiny, outpu
     assert [trial.status for trial in search.rows.collect()] == ["Completed", "Failed", "Completed"]
     best = json.loads(search.rows.where("is_best").first().settings)
     assert registry.load_model(spark, f"{output}/model").settings.memory == best["memory"]
-    with pytest.raises(ValueError, match="other settings"):
-        tune_forecaster(records, output, "neural")
+
+
+def test_a_search_is_resumed_only_with_the_same_data_and_parameters(spark, tiny, output):
+    records = read_table(spark, tiny, "series_records")
+    same = {"ranges": {"memory": Range(3, 9, whole=True)}, "fixed": {"half_life": 7}, "trials": 1}
+    best = tune_forecaster(records, output, **same).report["best"]
+    assert best["fixed"] == {"half_life": 7}
+    assert registry.load_model(spark, f"{output}/model").settings.half_life == 7
+    assert tune_forecaster(records.repartition(3), output, **same).report["best"] == best
+    changes = {
+        "data": {"records": records.withColumn("target", F.reverse("target"))},
+        "ranges": {"ranges": {"memory": Range(24, 36, whole=True)}},
+        "fixed settings": {"fixed": {}},
+        "timeline": {"timeline": Timeline(context=20)},
+    }
+    for name, change in changes.items():
+        with pytest.raises(ValueError, match=f"with other {name}$"):
+            tune_forecaster(**{"records": records, "output": output, **same, **change})
+
+
+def test_a_trial_that_its_time_limit_cuts_is_stopped_and_never_best(spark, tiny, output):
+    assert neural.NeuralSettings().max_seconds is None
+    records = read_table(spark, tiny, "series_records")
+    search = tune_forecaster(records, output, "neural", trials=1, fixed={"max_seconds": 0})
+    assert rows_of(search.rows, "status", "is_best") == [("Stopped", False)]
 
 
 def test_the_network_is_tuned_within_its_ranges(spark, tiny, output):
@@ -171,21 +198,96 @@ def test_the_network_is_tuned_within_its_ranges(spark, tiny, output):
         assert len(model.parameters["recurrent"]) == settings["num_cells"]
 
 
-def test_the_network_scores_every_record_that_has_a_value(spark, tiny):
-    scores = learning.score_with_neural_forecaster(spark, tiny).collect()
-    valued = database(tiny).sql(
-        """SELECT record_id, coalesce(len([x FOR x IN target IF isfinite(x) AND x > 0]), 0) > 0
-        FROM series_records"""
+def test_training_lowers_the_networks_test_error(spark, medium, output):
+    trained = learning.train_neural_forecaster(spark, medium)
+    records = read_table(spark, medium, "series_records")
+    untrained = train_forecaster(records, output, "neural", {"epochs": 0})
+    after, before = (beside_actuals(rows, medium) for rows in (trained, untrained.rows))
+    assert after.test_rmse.max() < untrained.report["test_rmse"]
+    assert (after.p50 - after.actual).abs().median() < (before.p50 - before.actual).abs().median()
+    assert 0.6 < after.actual.between(after.p10, after.p90).mean() < 0.97
+
+
+def test_the_other_training_queries_are_complete(spark, tiny):
+    beside_actuals(learning.train_global_forecaster(spark, tiny), tiny)
+    trials = learning.tune_neural_forecaster(spark, tiny).collect()
+    assert [trial.status for trial in trials] == ["Completed"] * 4
+    assert min(trials, key=lambda trial: trial.rmse).is_best
+
+
+def test_the_network_scores_every_record_that_has_a_value_in_its_context(spark, tiny):
+    scores = learning.score_with_neural_forecaster(spark, tiny)
+    complete = F.expr("(size(array_compact(p50)) = 36) IS TRUE")
+    records, kept = read_table(spark, tiny, "series_records"), ["record_id", "zip", "channel"]
+    assert rows_of(scores, *kept, complete) == rows_of(records, *kept, F.expr(HAS_CONTEXT))
+
+
+def forecasts_of(spark, output, family, settings, trained_on, scored):
+    """Forecasts of (target, cat, features) by a model that was trained on others."""
+
+    def records(entries):
+        rows = [(at, str(at), "train", "2000-01", *entry) for at, entry in enumerate(entries)]
+        return frame(spark, "series_records", rows)
+
+    model = train_forecaster(records(trained_on), output, family, settings).report["model"]
+    return sorted(score_with_model(records(scored), model, f"{output}/scored").rows.collect())
+
+
+@for_both_families
+def test_trailing_gaps_move_the_median_on_and_widen_the_interval(spark, output, family, settings):
+    noise = np.exp(np.random.default_rng(0).normal(0, 0.002, (20, 100)).cumsum(axis=1))
+    known = [((row * STEADY).tolist(), None, None) for row in noise * 100]
+    steady = [100 * value for value in STEADY]
+    targets = [(steady + [None] * gaps, None, None) for gaps in (0, 40, 145)]
+    whole, gapped, ended = forecasts_of(spark, output, family, settings, known, targets)
+    assert gapped.p50 == pytest.approx(1e5 * 1.01 ** np.arange(140, 176), rel=0.05)
+    assert gapped.p50 == sorted(set(gapped.p50))
+    assert gapped.p90[0] / gapped.p10[0] - 1 > 3 * (whole.p90[0] / whole.p10[0] - 1)
+    assert ended.p50 is None
+
+
+def test_series_that_ended_before_the_context_get_one_pooled_forecast(spark, output):
+    targets = enumerate([STEADY, [5.0] + [None] * 145, [9e6] + [None] * 145])
+    rows = [(at, str(at), "train", "2000-01", target, None, None) for at, target in targets]
+    forecast = train_forecaster(frame(spark, "series_records", rows), output).rows
+    assert set(rows_of(forecast.where("zip > '0'"), "p10", "p50", "p90")) == {(5, STEADY[-1], 9e6)}
+
+
+def test_every_code_category_and_feature_has_an_effect_of_its_own(spark, output):
+    flat, raised = [0.0] * 136, [0.0, 9.0] * 68
+    known = [(STEADY, [0, 0, 0], [flat, raised]), (STEADY[::-1], [0, 1024, 7], [flat, flat])]
+    codes = [[0, 0, 0], [0, 1024, 0], [0, 0, 7], [0, -1, 0], [0, 1023, 0]]
+    probes = [(STEADY, cat, [flat, flat]) for cat in codes] + known[:1]
+    found = forecasts_of(spark, output, "neural", {"epochs": 8}, known, probes)
+    medians = [tuple(row.p50) for row in found]
+    assert medians[3] == medians[4] and len(set(medians)) == 5
+
+
+def test_the_batch_size_matters_on_many_partitions(spark, small):
+    series = forecaster.training_series(read_table(spark, small, "series_records"), Timeline())
+    spread = series.frame.repartition(32, "zip").sortWithinPartitions("zip")
+    one, other = (
+        fit_network(spread, neural.NeuralSettings(0.002, size, 4, 1, patience=None), Timeline())
+        for size in (175, 300)
     )
-    assert {row.record_id: None not in row.p50 for row in scores} == dict(valued.fetchall())
+    assert not np.allclose(one.parameters["output"], other.parameters["output"])
+
+
+def test_a_sweep_takes_every_window_once():
+    logs = np.where(np.random.default_rng(0).random((7, 60)) < 0.6, 1.0, np.nan)
+    shares = (zip(*window_ends(logs, 0, 3, range(first, first + 4), 8)) for first in (0, 4))
+    known = ~np.isnan(logs)
+    windows = [(row, at) for row, at in np.argwhere(known) if known[row, at + 1 : at + 4].any()]
+    assert sorted(window for share in shares for window in share) == windows
 
 
-def test_training_stops_early_and_keeps_the_best_epoch(spark, tiny):
+def test_training_stops_early_and_goes_on_from_the_best_epoch(spark, tiny):
     series = forecaster.training_series(read_table(spark, tiny, "series_records"), Timeline()).frame
-    reckless = neural.NeuralSettings(learning_rate=5.0, patience=2, num_cells=4, local_epochs=1)
-    model = fit_network(series, reckless, Timeline())
-    assert (model.training["best_epoch"], model.training["epochs_run"]) == (0, 2)
-    assert not model.parameters["output"].any()
+    reckless = neural.NeuralSettings(5.0, num_cells=4, patience=2, sweep_epochs=1, anchoring=0)
+    training = fit_network(series, reckless, Timeline()).training
+    losses = {epoch: loss for epoch, loss in training["validation_losses"].items() if epoch}
+    assert training["epochs_run"] == training["best_epoch"] + 2 < reckless.epochs
+    assert losses[training["best_epoch"]] == min(losses.values())
 
 
 def test_bayesian_search_closes_in_on_a_minimum():
@@ -220,11 +322,13 @@ def test_gradients_match_finite_differences():
     random, timeline = np.random.default_rng(1), Timeline(horizon=4, context=30)
     logs = np.log(200_000) + random.normal(0, 0.004, (3, 34)).cumsum(axis=1)
     logs[1, [4, 31]] = np.nan
+    features = [[[1.0, 3.0] * 16, [2.0] * 40], [[1.0, 3.0] * 16], None]
     block = pa.record_batch(
-        {"start": [3, 4, 5], "cat": [[0, 1], [0, 2], None], "feature": [[1.0, 3.0] * 16] * 3}
+        {"start": [3, 4, 5], "cat": [[0, 1], [0, 2], None], "dynamic_feat": features}
     )
-    windows = neural.cut_windows(block, np.full(3, 30), logs[:, :30], logs[:, 30:])
-    initial = neural.initial_weights(neural.NeuralSettings(num_cells=3), timeline)
+    layout = neural.Layout(2, 2, np.array([0, 2**32 + 1]))
+    windows = neural.cut_windows(block, layout, np.arange(3), np.full(3, 30), *np.hsplit(logs, [30]))
+    initial = neural.initial_weights(neural.NeuralSettings(num_cells=3), timeline, layout)
     weights = {name: array + random.normal(0, 0.2, array.shape) for name, array in initial.items()}
     for name, gradient in neural.loss_gradient(weights, windows).items():
         nudge = random.normal(0, 1e-3, gradient.shape)
@@ -238,8 +342,9 @@ def test_gradients_match_finite_differences():
 def test_dropped_cells_pass_on_no_gradient():
     random, timeline = np.random.default_rng(1), Timeline(horizon=2, context=13)
     logs = np.log(200_000) + random.normal(0, 0.004, (1, 15)).cumsum(axis=1)
-    block = pa.record_batch({"start": [0], "cat": [[0, 0]], "feature": [[1.0]]})
-    windows = neural.cut_windows(block, np.full(1, 13), logs[:, :13], logs[:, 13:])
-    weights = neural.initial_weights(neural.NeuralSettings(num_cells=3), timeline)
+    block = pa.record_batch({"start": [0], "cat": [[0, 0]], "dynamic_feat": [[[1.0]]]})
+    layout = neural.Layout(0, 0, np.zeros(0, int))
+    windows = neural.cut_windows(block, layout, np.arange(1), np.full(1, 13), *np.hsplit(logs, [13]))
+    weights = neural.initial_weights(neural.NeuralSettings(num_cells=3), timeline, layout)
     gradient = neural.loss_gradient(weights, windows, kept=np.array([[1.5, 0, 1.5]]))
     assert gradient["output"].any(axis=1).tolist() == [True, False, True]

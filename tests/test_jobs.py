@@ -129,6 +129,19 @@ def test_releases_merge_in_any_order_and_resume_after_a_stop(spark, awkward, out
     assert "broken_quoting" in reasons_in(spark, f"{output}/skipped")
 
 
+def test_a_late_or_corrected_file_of_a_release_is_merged(spark, output):
+    def merge(lines):
+        result = releases.merge_releases(lines, output)
+        return len(result.report["merged_releases"]), rows_of(result.rows, "zip", "median_value")
+
+    first = release(spark, 1, "1,A,AA,10", "cut")
+    late = release(spark, 1, "1,A,AA,7", "2,A,AA,20").withColumn("file_name", F.lit("late.csv"))
+    merge(first)
+    assert merge(late) == merge(first.union(late)) == (1, [("00001", 10), ("00002", 20)])
+    assert merge(late.union(first))[0] == 0
+    assert merge(release(spark, 1, "1,A,AA,5")) == (1, [("00001", 7), ("00002", 20)])
+
+
 def test_an_upsert_survives_disorder_a_stop_and_a_replay(spark, awkward, output):
     panel, feed = read_tables(spark, awkward, "zip_months", "value_updates")
     maintenance.upsert_panel(panel, feed.where("published_at > '2020-01-01'"), output, batches=1)
@@ -149,7 +162,7 @@ def test_refreshed_records_equal_a_rebuild_however_the_feed_comes(spark, awkward
 def test_only_the_records_of_updated_zips_are_written_again(spark, awkward, output):
     panel, feed = read_tables(spark, awkward, "zip_months", "value_updates")
     maintenance.refresh_records(panel, feed.where("zip = '701'"), output)
-    last_load = max(Path(output, "records").iterdir())
+    last_load = max(Path(output, "records").glob("[0-9]*"))
     assert rows_of(spark.read.parquet(str(last_load)), "zip") == [("701",)]
 
 

@@ -46,6 +46,18 @@ def test_series_meet_their_labels_without_a_broadcast_or_another_shuffle(spark,
     assert (steps(plan, "Exchange"), steps(plan, "BroadcastExchange")) == (4, 0)
 
 
+def test_series_carry_their_labels_from_the_same_scan(spark, tiny, plan_of):
+    plan = plan_of(monthly_series(read_table(spark, tiny, "zip_months"), labels=["state", "city"]))
+    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (1, 2)
+
+
+def test_only_one_scan_of_the_large_comparison_reads_all_months(
+    spark, tiny, plan_of, large_data_plans
+):
+    plan = plan_of(catalog()["join_forecasts_to_actuals"](spark, tiny))
+    assert steps(plan, "Scan parquet") - plan.count("GreaterThanOrEqual(year_month,2018-01)") == 1
+
+
 def test_scoring_records_shuffles_nothing(spark, tiny, plan_of):
     assert not steps(plan_of(score_records(read_table(spark, tiny, "series_records"))), "Exchange")
 
@@ -57,6 +69,7 @@ def test_scoring_records_shuffles_nothing(spark, tiny, plan_of):
         "backtest_rmse",
         "best_season_per_series",
         "geography_rollup",
+        "holiday_effect",
         "profile_wide_columns",
         "rolling_origin_backtest",
         "seasonal_decomposition",

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from monthwise.sources import files, sinks, storage
-from monthwise.sources.stored_table import StoredTable
+from monthwise.sources.stored_table import BUCKETS_SETTING, StoredTable
 from tests.helpers import frame, json_in, lines_in, rows_of, session_settings, write_lines
 
 
@@ -105,6 +106,11 @@ def test_a_document_cut_short_counts_as_absent(spark, tmp_path):
     assert storage.read_document(spark, write_lines(tmp_path / "cut.json", '{"zip":')) is None
 
 
+def folders_of(rows):
+    """The folders that the rows are read from."""
+    return {Path(name.removeprefix("file://")).parent for name in rows.inputFiles()}
+
+
 class TestStoredTable:
     @pytest.fixture(autouse=True)
     def _session(self, spark, output):
@@ -122,7 +128,28 @@ class TestStoredTable:
         for n, key in enumerate(["a", None, "b", "a", None]):
             table.put(self.rows((key, n)))
         assert rows_of(self.table().read()) == [("a", 3), ("b", 2), (None, 4)]
-        assert len({Path(name).parent for name in table.read().inputFiles()}) <= 2
+        assert max(Counter(folder.name for folder in folders_of(table.read())).values()) <= 2
+
+    def test_a_batch_of_one_key_reads_and_folds_only_its_bucket(self):
+        with session_settings(self.spark, {BUCKETS_SETTING: "5"}):
+            self.table().put(self.rows(*((str(n), n) for n in range(100))))
+        table = self.table(fold_every=2)
+        for n in (-1, -2):
+            table.put(self.rows(("7", n)))
+        found = self.table().matching(self.rows(("7", 0)).select("key"))
+        assert rows_of(found) == [("7", -2)]
+        assert folders_of(found) == set(Path(self.folder).glob("*fold*/_bucket=*"))
+        assert (len(folders_of(found)), len(folders_of(table.read()))) == (1, 5)
+        assert dict(table.read().collect()) == {str(n): n for n in range(100)} | {"7": -2}
+
+    def test_appended_loads_are_compacted_without_rewriting_all_of_them(self):
+        table = self.table(key=(), fold_every=3)
+        for n in range(7):
+            table.put(self.rows(("a", n)), f"batch-{n}")
+        table.put(self.rows(("a", 0)), "batch-0")
+        stored = self.table(key=()).read()
+        assert rows_of(stored) == [("a", n) for n in range(7)]
+        assert len(folders_of(stored)) == 2
 
     def test_a_named_load_is_appended_once(self):
         for load in ("first", "first", "second"):
