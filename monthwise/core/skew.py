@@ -26,6 +26,8 @@ DEFAULT_GROUP_ROWS = 100_000
 # A key outside the hottest 100,000 holds less than a 100,000th of the rows and is joined unsalted.
 MAX_SALTED_KEYS = 100_000
 
+# Salts are hashed to tasks, so it takes several for each task to even out their loads.
+_SALTS_PER_TASK = 8
 _HASHED_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -113,7 +115,7 @@ def _hot_keys(rows: DataFrame, fingerprint: Column) -> DataFrame:
     """The fingerprints of keys with too many rows for one task, and over how many to deal them."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit = group_row_limit(rows)
-    ways = F.least(F.ceil(F.col("count") / limit), F.lit(tasks)).cast("int")
+    ways = F.least(F.ceil(F.col("count") / limit), F.lit(tasks * _SALTS_PER_TASK)).cast("int")
     return checkpoint(
         rows.groupBy(fingerprint)
         .count()

@@ -108,7 +108,8 @@ def nearest(vectors: Measured, count: int, recall: float) -> Search:
     drawn = vectors.frame.orderBy(F.xxhash64("zip")).limit(RECALL_SAMPLE).toArrow()
     (sample,) = drawn.combine_chunks().to_batches()
     centre, listed = as_matrix(sample["target"]).mean(axis=0), min(count + 1, vectors.rows)
-    exact = _best(map_series(vectors.frame, partial(_closest, sample, count=listed), _MATCHES), listed)
+    scan = partial(_closest, sample, count=listed)
+    exact = _best(map_series(vectors.frame, scan, _MATCHES), listed)
     floors = F.broadcast(checkpoint(exact.groupBy("zip").agg(F.min("similarity").alias("floor"))))
 
     done, wanted = 0, _FIRST_PASSES if vectors.rows > CELL_SIZE else 1
@@ -150,6 +151,6 @@ def similar_series(
     firsts = candidates.frame.where(F.col("place") == 1).select("zip", "shape")
     found = F.collect_list(F.struct("neighbour_zip", "similarity")).alias("found")
     by_shape = measure(join_large(search.matches, firsts, "zip").groupBy("shape").agg(found))
-    shared = join_lookup(vectors.drop("target"), by_shape, ["shape"]).select("zip", F.inline("found"))
-    others = shared.where(F.col("zip") != F.col("neighbour_zip"))
+    shared = join_lookup(vectors.drop("target"), by_shape, ["shape"])
+    others = shared.select("zip", F.inline("found")).where(F.col("zip") != F.col("neighbour_zip"))
     return _best(others, count).select("zip", "place", "neighbour_zip", "similarity")

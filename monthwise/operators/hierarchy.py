@@ -94,13 +94,14 @@ def reconcile(panel: DataFrame, timeline: Timeline = TIMELINE) -> DataFrame:
     shared = F.transform("pull", lambda pull: pull / len(_KEYS))
     nodes["country"] = nodes["country"].withColumn("reconciled", shared)
     for height, (level, above) in reversed(list(enumerate(zip(_KEYS, _AREAS), 1))):
-        key = _KEYS[above]
-        parents = nodes[above].select(*key, "reconciled", "mean_pull").toDF(*key, "parent", "siblings")
-        beside = join_lookup(nodes[level], measure(parents), key)
+        handed_down = F.col("reconciled").alias("parent"), F.col("mean_pull").alias("siblings")
+        parents = measure(nodes[above].select(*_KEYS[above], *handed_down))
+        beside = join_lookup(nodes[level], parents, _KEYS[above])
         nodes[level] = beside.withColumn("reconciled", _departure(height))
 
     rows = union_all(own.withColumn("level", F.lit(level)) for level, own in nodes.items())
-    values = (F.get(name, (F.col("step") - 1) % YEAR).alias(name) for name in ("base", "reconciled"))
+    slot = (F.col("step") - 1) % YEAR
+    values = (F.get(name, slot).alias(name) for name in ("base", "reconciled"))
     month_of = baseline.step_date(timeline).alias("month_of")
     return baseline.with_steps(rows, timeline).select(
         "level", "state", "city", "zip", month_of, "zips", *values

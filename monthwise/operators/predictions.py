@@ -53,7 +53,8 @@ def parse_lines(lines: DataFrame, suffix: str = OUTPUT_SUFFIX) -> DataFrame:
     sealed = F.concat(F.lit("["), "line", F.lit(","), seal.cast("string"), F.lit("]"))
     is_one_value = F.equal_null(F.try_variant_get("json", "$[1]", "bigint"), seal)
     texts = F.when(F.isnull("json"), F.from_json(sealed, "array<string>", _STRICT_JSON))
-    repeats = is_true((F.get("texts", 1) == seal.cast("string")) & F.get("texts", 0).startswith("{"))
+    first, second = F.get("texts", 0), F.get("texts", 1)
+    repeats = is_true(first.startswith("{") & (second == seal.cast("string")))
     opened = (
         add_once(lines, json=F.try_parse_json(sealed))
         .transform(add_once, texts=texts)

@@ -151,13 +151,13 @@ def release_statements(checked: DataFrame) -> DataFrame:
 def _by_release(statements: Column) -> Column:
     """Sorted statements of files, joined into one for each release."""
 
-    def greater(one: Column, other: Column) -> Column:
-        return -F.least(-one, -other)
+    def greater(year: Column, same_year: Column) -> Column:
+        return F.zip_with(year, same_year, lambda one, other: -F.least(-one, -other))
 
     def joined(date: Column) -> Column:
         own = F.filter(statements, lambda one: one["release_date"] == date)["stated"]
         rest = F.slice(own, 2, F.array_size(own))
-        stated = F.aggregate(rest, F.get(own, 0), lambda sofar, more: F.zip_with(sofar, more, greater))
+        stated = F.aggregate(rest, F.get(own, 0), greater)
         return F.struct(date.alias("release_date"), stated.alias("stated"))
 
     return F.transform(F.array_distinct(statements["release_date"]), joined)

@@ -38,12 +38,13 @@ def repaired_panel(dated: DataFrame, holidays: DataFrame) -> DataFrame:
     """
     code, value = pad_zip(F.trim("zip")), finite_or_null("median_value")
     sound = F.equal_null(code, F.col("zip")) & is_month("year_month")
+    trusted = F.when(F.col("sound"), F.col("value"))
     cells = (
         dated.where(F.isnotnull("month"))
         .select(code.alias("zip"), "month", value.alias("value"), sound.alias("sound"))
         .groupBy("zip", "month")
         .agg(
-            F.coalesce(F.max(F.when(F.col("sound"), F.col("value"))), F.max("value")).alias("value"),
+            F.coalesce(F.max(trusted), F.max("value")).alias("value"),
             F.count("*").alias("source_rows"),
             F.count_if(~F.col("sound")).alias("repaired_rows"),
         )

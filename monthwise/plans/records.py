@@ -32,7 +32,7 @@ def _load_channel(spark: SparkSession, folder: str, output: str, channel: str) -
 def import_records(
     spark: SparkSession, folder: str, output: str, channels: Sequence[str] = CHANNELS
 ) -> JobResult:
-    """Load the channels' JSON-lines folders into `series_records.parquet`, for training and scoring.
+    """Load the channels' JSON-lines folders into the table `series_records.parquet`.
 
     Lines that cannot be read go to `quarantine`. Both tables are partitioned by channel, and
     loading a channel replaces only its own partitions.

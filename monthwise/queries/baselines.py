@@ -159,7 +159,8 @@ members AS (
     SELECT zip, state, city FROM observed JOIN places USING (zip)
     WHERE k BETWEEN {CUTOFF} - 12 AND {CUTOFF} AND state IS NOT NULL AND city IS NOT NULL
     GROUP BY ALL HAVING count(*) = 13),
-belongs AS (SELECT *, unnest([[], [state], [state, city], [state, city, zip]]) AS node FROM members),
+belongs AS (
+    SELECT *, unnest([[], [state], [state, city], [state, city, zip]]) AS node FROM members),
 series AS (SELECT node, k, avg(v) AS v FROM belongs JOIN observed USING (zip) GROUP BY ALL),
 drifts AS (
     SELECT a.node, quantile_disc(a.v - b.v, 0.5) AS drift
@@ -168,7 +169,8 @@ drifts AS (
 bases AS (
     SELECT node, k + unnest([12, 24, 36]) AS k, v + drift AS base
     FROM series JOIN drifts USING (node) WHERE series.k BETWEEN {CUTOFF} - 11 AND {CUTOFF}),
-sums AS (SELECT zip, state, city, k, sum(base) AS t FROM belongs JOIN bases USING (node) GROUP BY ALL),
+sums AS (
+    SELECT zip, state, city, k, sum(base) AS t FROM belongs JOIN bases USING (node) GROUP BY ALL),
 solved AS (
     SELECT zip, k, t - avg(t) OVER (PARTITION BY k, state, city) / 2
         - avg(t) OVER (PARTITION BY k, state) / 6 - avg(t) OVER (PARTITION BY k) / 12 AS x

@@ -163,7 +163,7 @@ FROM quarters
 
 
 def repair_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One stored row per zip and month, after rescuing zips and months that are written otherwise."""
+    """One stored row per zip and month, after rescuing keys that are written otherwise."""
     panel, holidays = read_tables(spark, data_dir, "zip_months", "holidays")
     return repair_panel(panel, holidays, new_work_folder(spark, "repaired")).rows
 

@@ -38,7 +38,7 @@ _CHANGING_SETTINGS = threading.Lock()
 
 
 def fill_in_defaults(spark: SparkSession) -> list[str]:
-    """Set the task sizes and the state store that suit panels where unset, and name what was set."""
+    """Set the task sizes and the state store that suit panels where unset, and name them."""
     context, defaults = spark.sparkContext, dict(_DEFAULT_SETTINGS)
     if context.master.startswith("local["):
         # Adaptive execution cannot merge a stream's state partitions, and one machine needs few.

@@ -152,7 +152,8 @@ def read_records(spark: SparkSession, folder: str, channels: Sequence[str] = CHA
     """The series records in the channels' JSON-lines folders. Numbers may be bare or quoted."""
     lines = union_all(read_record_lines(spark, folder, channel) for channel in channels)
     failure = F.raise_error(F.format_string("%s: %s, line %d", "reason", "file_name", "line_no"))
-    is_record = F.when(F.isnull("reason"), True).when(F.trim("line") == "", False).otherwise(failure)
+    is_blank = F.trim("line") == ""
+    is_record = F.when(F.isnull("reason"), True).when(is_blank, False).otherwise(failure)
     return lines.where(is_record).select(*TABLE_COLUMNS["series_records"])
 
 

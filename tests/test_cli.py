@@ -145,11 +145,13 @@ def test_records_with_quoted_numbers_load_channel_by_channel(spark, run, tmp_pat
     write_lines(tmp_path / "in" / "test" / "a.json", "{}", "{}")
     report = run("load-records --records @/in --channels train test --output @/out")
     assert report["channels"]["train"] == {"loaded": 1, "quarantined": len(unsound)}
-    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine"), "line", "reason")) == unsound
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert dict(rows_of(quarantine, "line", "reason")) == unsound
 
     write_lines(tmp_path / "in" / "test" / "a.json", '{"zip":"03","target":[],"cat":[1,2]}')
     run("load-records --records @/in --channels test --output @/out")
-    assert rows_of(spark.read.parquet(report["records"]), "zip", "target", "cat", "dynamic_feat") == [
+    stored = spark.read.parquet(report["records"])
+    assert rows_of(stored, "zip", "target", "cat", "dynamic_feat") == [
         ("01", [1, 2, 250_000, None, None], None, [[3], None, []]),
         ("03", [], [1, 2], None),
     ]

@@ -327,7 +327,8 @@ def test_gradients_match_finite_differences():
         {"start": [3, 4, 5], "cat": [[0, 1], [0, 2], None], "dynamic_feat": features}
     )
     layout = neural.Layout(2, 2, np.array([0, 2**32 + 1]))
-    windows = neural.cut_windows(block, layout, np.arange(3), np.full(3, 30), *np.hsplit(logs, [30]))
+    context, later = np.hsplit(logs, [30])
+    windows = neural.cut_windows(block, layout, np.arange(3), np.full(3, 30), context, later)
     initial = neural.initial_weights(neural.NeuralSettings(num_cells=3), timeline, layout)
     weights = {name: array + random.normal(0, 0.2, array.shape) for name, array in initial.items()}
     for name, gradient in neural.loss_gradient(weights, windows).items():
@@ -344,7 +345,8 @@ def test_dropped_cells_pass_on_no_gradient():
     logs = np.log(200_000) + random.normal(0, 0.004, (1, 15)).cumsum(axis=1)
     block = pa.record_batch({"start": [0], "cat": [[0, 0]], "dynamic_feat": [[[1.0]]]})
     layout = neural.Layout(0, 0, np.zeros(0, int))
-    windows = neural.cut_windows(block, layout, np.arange(1), np.full(1, 13), *np.hsplit(logs, [13]))
+    context, later = np.hsplit(logs, [13])
+    windows = neural.cut_windows(block, layout, np.arange(1), np.full(1, 13), context, later)
     weights = neural.initial_weights(neural.NeuralSettings(num_cells=3), timeline, layout)
     gradient = neural.loss_gradient(weights, windows, kept=np.array([[1.5, 0, 1.5]]))
     assert gradient["output"].any(axis=1).tolist() == [True, False, True]

@@ -1,4 +1,4 @@
-"""Results that were worked out by hand: ties, gaps, zero and negative actuals, crossed quantiles."""
+"""Results worked out by hand: ties, gaps, zero and negative actuals, crossed quantiles."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import pytest
 from pytest import approx
 
 from monthwise.operators import accuracy, gaps, geography, hierarchy, intervals, predictions, trends
+from monthwise.settings import COMPLETED, STOPPED
 from tests.helpers import NAN, frame, panel_rows, rows_of
 
 
@@ -65,7 +66,7 @@ def test_the_worst_series_with_their_worst_months(scored):
 
 
 def test_tied_trials_rank_by_id_and_unfinished_ones_not_at_all(spark):
-    runs = {5: ("Completed", 13.0), 4: ("Completed", 7.0), 3: ("Stopped", 10.0), 2: ("Completed", NAN)}
+    runs = {5: (COMPLETED, 13.0), 4: (COMPLETED, 7.0), 3: (STOPPED, 10.0), 2: (COMPLETED, NAN)}
     began = datetime.datetime(2020, 1, 1)
     trials = [(at, "", status, 0.1, 1, 1, 1, began, None, None) for at, (status, _) in runs.items()]
     forecasts = [(at, at, "a", None, [median], None) for at, (_, median) in runs.items()]
@@ -144,7 +145,8 @@ def test_a_restated_region_counts_once_and_a_metro_spans_states(spark):
 
 def test_a_gap_over_the_new_year_is_found_and_filled(spark):
     panel = panel_of(spark, ("a", "2000-10", [None, 3.0, None, NAN, -3.0, 0.0, None]))
-    assert rows_of(gaps.series_gaps(panel)) == [("a", date(2000, 12, 1), date(2001, 1, 1), 2, 3, -3)]
+    (gap,) = rows_of(gaps.series_gaps(panel))
+    assert gap == ("a", date(2000, 12, 1), date(2001, 1, 1), 2, 3, -3)
     filled = [row[2:] for row in sorted(gaps.fill_gaps(panel).collect())]
     assert filled == [(True, 3, 3), (False, 3, 1), (False, 3, -1), (True, -3, -3), (True, 0, 0)]
 
@@ -161,7 +163,8 @@ def test_a_spike_is_more_than_twice_or_less_than_half_the_median(spark):
 def test_a_repeated_member_name_leaves_a_line_well_formed(spark):
     forecast = f'"{predictions.FORECAST_KEY}":{{"quantiles":{{"0.5":{[1.5] * 36}}}}}'
     repeats = f'{{"note":1,"note":2,"zip":"01",{forecast}}}'
-    texts = [repeats, f"{repeats} x", repeats[:-1], f"[{repeats}]", repeats.replace('"zip"', "'zip'")]
+    # All but the first are corrupted on purpose.
+    texts = [repeats, f"{repeats} x", repeats[:-1], f"[{repeats}]", repeats.replace('"', "'")]
     lines = frame(spark, "forecast_lines", [("a.json.out", *line) for line in enumerate(texts)])
     assert rows_of(predictions.audit_files(lines), "complete", "malformed") == [(1, 4)]
     assert predictions.quantile_rows(lines).count() == 36
@@ -176,7 +179,8 @@ def test_reconciled_forecasts_solve_the_weighted_least_squares_problem(spark):
     nodes = forecast.where("month_of = '2019-05-01'").collect()
 
     def holds(node, code, city, state):
-        return node.zip in (None, code) and node.city in (None, city) and node.state in (None, state)
+        labels = (node.zip, code), (node.city, city), (node.state, state)
+        return all(label in (None, own) for label, own in labels)
 
     members = np.array([[holds(node, one[0], *one[3:]) for one in series] for node in nodes])
     zips = members.sum(axis=1)
