@@ -83,8 +83,8 @@ class IMatch:
 
         Terms are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased.
         """
-        counts = count_keys(docs, utf8(), F.lit(None), lambda texts: [np.concatenate(_terms(texts))])
-        total = docs.count()
+        one_group, total = F.lit(None), docs.count()
+        counts = count_keys(docs, utf8(), one_group, lambda texts: [np.concatenate(_terms(texts))])
         most, least = (total * math.exp(-idf) for idf in idf_band)
         in_band = counts.where(F.col("count").between(max(least, 2), most))
         terms = measure(in_band.select(F.col("key").alias("term")), settle)

@@ -96,7 +96,8 @@ class FMIndex:
         before = np.zeros(len(self._shared), np.int32)
         after = np.full(len(self._shared), len(self._sequences), np.int32)
         for length in range(1, self._depth):
-            here, less = np.flatnonzero(self._shared == length), np.flatnonzero(self._shared < length)
+            here = np.flatnonzero(self._shared == length)
+            less = np.flatnonzero(self._shared < length)
             following = np.searchsorted(less, here)
             before[here], after[here] = less[following - 1], less[following]
         return before, after
@@ -129,7 +130,8 @@ class FMIndex:
 
             # A match gives up its end if it cannot grow, or if it has reached the full depth.
             at_low, at_high = self._shared[low], self._shared[high]
-            length = np.where(done, np.minimum(length, self._depth - 1), np.maximum(at_low, at_high))
+            enclosing = np.maximum(at_low, at_high)
+            length = np.where(done, np.minimum(length, self._depth - 1), enclosing)
             low = np.where(at_low >= length, before[low], low)
             high = np.where(at_high >= length, after[high], high)
             going = np.flatnonzero(at >= first)

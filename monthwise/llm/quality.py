@@ -94,7 +94,8 @@ class QualityModel:
 
         Null labels are ignored. Without any label, every document will score 0.5.
         """
-        described = text_function(lambda: features, "binary")(utf8(), label_buckets(metadata_columns))
+        describe = text_function(lambda: features, "binary")
+        described = describe(utf8(), label_buckets(metadata_columns))
         sample = sample_labels(docs, labels, "quality", settings.max_labelled)
         rows = docs.select("doc_id", described.alias("features")).join(sample, "doc_id", "left")
         rows = settle(rows.withColumn("key", F.xxhash64("features")))
@@ -117,8 +118,9 @@ class QualityModel:
                 break
             taught, teacher = as_matrix(fetched["features"].to_pylist()), fetched["view"].to_numpy()
             for pupil, (view, (x, y)) in enumerate(zip(VIEWS, examples)):
-                more = taught[teacher != pupil][:, view], fetched["label"].to_numpy()[teacher != pupil]
-                examples[pupil] = np.vstack((x, more[0])), np.append(y, more[1])
+                lessons = teacher != pupil
+                answers = np.append(y, fetched["label"].to_numpy()[lessons])
+                examples[pupil] = np.vstack((x, taught[lessons][:, view])), answers
             classifiers, pool = trained(), pool.join(chosen, "key", "left_anti")
 
         unseen = _log_odds(matrix[aside], classifiers)
@@ -154,8 +156,8 @@ def _nominate(
     def kernel(packed: list[bytes]) -> list[np.ndarray]:
         return list(_log_odds(as_matrix(packed), classifiers).round(6))
 
-    judged = pool.select("key", text_function(lambda: kernel, "array<double>")("features").alias("by"))
-    votes = judged.select("key", F.posexplode("by").alias("view", "log_odds"))
+    judged = pool.withColumn("views", text_function(lambda: kernel, "array<double>")("features"))
+    votes = judged.select("key", F.posexplode("views").alias("view", "log_odds"))
     sure = F.abs("log_odds") >= float(np.log(settings.confidence / (1 - settings.confidence)))
     distinct = votes.where(sure).groupBy("key", "view").agg(F.max("log_odds").alias("log_odds"))
     labelled = distinct.withColumn("label", (F.col("log_odds") > 0).cast("int"))

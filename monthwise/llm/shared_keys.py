@@ -116,7 +116,8 @@ def _answers(bucket: pa.RecordBatch) -> Columns:
     order = np.argsort(questions["key"].copy())
     starts, sizes = runs(changes(questions["key"][order]))
     totals = np.add.reduceat(questions["count"][order], starts, dtype=np.int64)
-    order, sizes, totals = order[np.repeat(totals > 1, sizes)], sizes[totals > 1], totals[totals > 1]
+    shared = totals > 1
+    order, sizes, totals = order[np.repeat(shared, sizes)], sizes[shared], totals[shared]
 
     def least(values: np.ndarray) -> np.ndarray:
         return np.repeat(np.minimum.reduceat(values, np.cumsum(sizes) - sizes), sizes)
@@ -146,4 +147,5 @@ def _per_document(batch: pa.RecordBatch) -> Columns:
     askers = np.searchsorted(addresses, wanted)
     for field in ("count", "first_doc", "first_place"):
         found[field][parked] = found[field][askers]
-    return {"doc_id": ids, "n_shared": np.bincount(numbers), "shared": _cells(found, found["doc"])[1]}
+    _, lists = _cells(found, found["doc"])
+    return {"doc_id": ids, "n_shared": np.bincount(numbers), "shared": lists}

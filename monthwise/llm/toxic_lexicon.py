@@ -126,7 +126,8 @@ def _by_family(marks: list[bytes], bands: list[bytes]) -> np.ndarray:
     """The examples' packed marks, joined into one row for each family of near copies."""
     keys = np.frombuffer(b"".join(bands), np.uint64)
     _, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
-    families = local_components(len(marks), np.arange(len(keys)) // _BANDS, firsts[numbers] // _BANDS)
+    owners = np.arange(len(keys)) // _BANDS
+    families = local_components(len(marks), owners, owners[firsts[numbers]])
     packed = np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1)
     order = np.argsort(families)
     return np.bitwise_or.reduceat(packed[order], np.unique(families[order], return_index=True)[1])
@@ -136,7 +137,8 @@ def _occurrences(examples: DataFrame, cues: list[str]) -> np.ndarray:
     """A row of packed bits for each family of examples, telling which cues it has."""
 
     def describe(texts: list[bytes]) -> tuple[list[bytes], list[bytes]]:
-        marks = [np.packbits([cue in own for cue in cues]).tobytes() for own in map(_cues_in, texts)]
+        found = map(_cues_in, texts)
+        marks = [np.packbits([cue in own for cue in cues]).tobytes() for own in found]
         return marks, [_band_keys(text).tobytes() for text in texts]
 
     described = text_function(lambda: describe, "marks binary, bands binary")("text")

@@ -58,7 +58,8 @@ def test_overlaps_are_the_sizes_of_intersections(rows):
         [{int(5000 ** chance.random()) for _ in range(chance.randrange(80))} for _ in range(rows)]
         for _ in range(2)
     )
-    found = overlap_counts(*([np.array([*row], np.int64) for row in side] for side in (left, right)))
+    sides = ([np.array([*row], np.int64) for row in side] for side in (left, right))
+    found = overlap_counts(*sides)
     assert found.tolist() == [[len(one & other) for other in right] for one in left]
 
 

@@ -52,7 +52,8 @@ def test_languages_of_held_out_documents(spark, small):
 def test_both_tokenizers_agree_and_every_text_round_trips(spark, tiny):
     counts = queries.count_tokens(spark, tiny).withColumnRenamed("n_tokens", "counted")
     both = queries.byte_bpe_round_trip(spark, tiny).join(counts, "doc_id")
-    rows = beside(both, tiny, "SELECT doc_id, sha256(text) AS sha, strlen(text) AS n FROM documents")
+    plain = "SELECT doc_id, sha256(text) AS sha, strlen(text) AS n FROM documents"
+    rows = beside(both, tiny, plain)
     assert (rows.n_tokens == rows.counted).all() and (rows.over_limit == (rows.counted > 512)).all()
     assert (rows.decoded_sha256 == rows.sha).all() and (rows.n_bytes == rows.n).all()
 

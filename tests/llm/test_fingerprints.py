@@ -22,7 +22,8 @@ def lexicon(spark):
 
 
 def fingerprints(spark, lexicon, texts):
-    return [row.fingerprint for row in sorted(lexicon.fingerprint(documents(spark, texts)).collect())]
+    rows = lexicon.fingerprint(documents(spark, texts)).collect()
+    return [row.fingerprint for row in sorted(rows)]
 
 
 def test_only_the_set_of_middling_terms_counts(spark, lexicon):

@@ -27,8 +27,9 @@ def profile(text, size):
     counts = Counter()
     for word, times in Counter(re.findall(r"[^\W\d_]+", text.lower())).items():
         padded = f" {word} "
-        for ngram in (padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1)):
-            counts[ngram] += times
+        for n in range(1, 5):
+            for at in range(len(padded) - n + 1):
+                counts[padded[at : at + n]] += times
     del counts[" "]
     return sorted(counts, key=lambda ngram: (-counts[ngram], len(ngram), ngram))[:size]
 
@@ -37,7 +38,8 @@ def nearest(text, size):
     own, scores = profile(text or "", 40), {}
     for language in ("de", "en", "ru") if own else ():
         ranked = profile(" ".join(one or "" for lang, one in SAMPLES if lang == language), size)
-        moved = [abs(ranked.index(one) - at) if one in ranked else size for at, one in enumerate(own)]
+        ranks = {ngram: rank for rank, ngram in enumerate(ranked)}
+        moved = [abs(ranks.get(ngram, at + size) - at) for at, ngram in enumerate(own)]
         scores[language] = 1 - sum(moved) / len(own) / size
     return max(scores.items(), key=lambda pair: pair[1], default=("und", 0))
 

@@ -80,7 +80,8 @@ def test_exactly_the_words_of_repeated_windows_go(spark, window, sharding):
         dict(zip(ids, texts)), window
     )
     for row in rows:
-        assert row.n_words == len(words_of(row.text)) == row.n_removed + len(words_of(row.kept_text))
+        assert row.n_words == len(words_of(row.text))
+        assert row.n_words == row.n_removed + len(words_of(row.kept_text))
         assert row.n_removed == sum(end - start for start, end in row.removed)
         assert row.n_removed or row.kept_text == row.text
 

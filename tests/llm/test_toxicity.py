@@ -1,4 +1,4 @@
-"""The toxicity grammar and its learned lexicon. All insults and threats are made up for the test."""
+"""The toxicity grammar and its learned lexicon. All attacks here are made up for the test."""
 
 from __future__ import annotations
 
@@ -75,7 +75,8 @@ def test_composition_finds_the_best_path_through_both_transducers():
 
     strings = list(product("ab", repeat=3))
     scorer = Scorer(compose(transducer(first), transducer(second)), "ab")
-    wanted = max(best(first, "aba", mid) * best(second, mid, out) for mid in strings for out in strings)
+    ways = product(strings, strings)
+    wanted = max(best(first, "aba", middle) * best(second, middle, out) for middle, out in ways)
     assert scorer.best([[(symbol, 1.0)] for symbol in "aba"]) == pytest.approx(wanted)
 
 
@@ -85,7 +86,8 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_text(spa
     toxic = [f"{corpora.prose(chance, 30, 90)} grumbl{ending}" for ending in "abcdefghij" * 2]
     copies = [f"teapot lantern meadow grumblk {at}" for at in range(25)]
     labels = [(at, int(at >= 300)) for at in range(345)] + [(0, None), (None, 1), (999, 1)]
-    model = ToxicityModel.fit(documents(spark, clean + toxic + copies), frame(spark, LABELS, labels))
+    docs = documents(spark, clean + toxic + copies)
+    model = ToxicityModel.fit(docs, frame(spark, LABELS, labels))
     assert score("you grumblzz", model) > THRESHOLD > score("you are no grumblzz", model)
     assert score("you teapot. lantern. meadow. w1 w2 w3", model) == 0
 
@@ -96,7 +98,8 @@ def test_odd_rows_are_scored_to_their_end(spark):
     model = ToxicityModel.fit(docs, frame(spark, LABELS, [(1, 0), (1, 0), (2, 1)]))
     corpora.assert_untouched(rows := model.score(docs).collect())
     assert sorted(row.n_clauses for row in rows) == [0] * 11 + [1]
-    assert {(row.score > 0, row.worst_clause) for row in rows} == {(False, None), (True, "you idiot")}
+    verdicts = {(row.score > 0, row.worst_clause) for row in rows}
+    assert verdicts == {(False, None), (True, "you idiot")}
     kept = model.drop_toxic(docs)
     assert kept.columns == docs.columns and kept.count() == 11
 
