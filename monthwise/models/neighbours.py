@@ -34,6 +34,7 @@ RECALL_SAMPLE = 400
 
 # A code has 15 digits of four bits: the nearest of eight orthogonal directions, and its sign.
 _DIGITS, _DIRECTIONS, _DIGIT_BITS = 15, 8, 4
+_FINE_BITS, _FINE_BITS_PER_HALVING = 62, 3
 _FIRST_PASSES, _PASSES_AT_ONCE = 4, 32
 _TOLERANCE = 1e-11
 _VECTORS = "zip string, target array<double>"
@@ -84,6 +85,14 @@ def _code(vectors: np.ndarray, seed: int) -> np.ndarray:
     return digits @ (1 << _DIGIT_BITS * np.arange(_DIGITS)[::-1])
 
 
+def _fine_code(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """The side of ever narrower random stripes, which orders vectors that `_code` cannot part."""
+    random, bits = np.random.default_rng([seed, 1]), np.arange(_FINE_BITS)
+    along = vectors @ random.normal(size=(vectors.shape[1], _FINE_BITS))
+    stripes = along * 2 ** (bits / _FINE_BITS_PER_HALVING) + random.uniform(0, 2, _FINE_BITS)
+    return (np.floor(stripes).astype(np.int64) & 1) @ (1 << bits[::-1])
+
+
 def _search_cells(vectors: Measured, centre: np.ndarray, passes: range, count: int) -> DataFrame:
     def coded(block: pa.RecordBatch) -> Columns:
         around = as_matrix(block["target"]) - centre
@@ -91,12 +100,13 @@ def _search_cells(vectors: Measured, centre: np.ndarray, passes: range, count: i
             "zip": pa.concat_arrays([block["zip"]] * len(passes)),
             "pass": np.repeat(passes, len(block)),
             "code": np.concatenate([_code(around, seed) for seed in passes]),
+            "fine": np.concatenate([_fine_code(around, seed) for seed in passes]),
         }
 
-    codes = measure(map_series(vectors.frame, coded, "zip string, pass int, code bigint"))
+    codes = map_series(vectors.frame, coded, "zip string, pass int, code bigint, fine bigint")
+    ranked = rank_within(measure(codes), ["pass"], ["code", "fine", "zip"])
     cell = F.floor((F.col("rank") - 1) / vectors.rows * math.ceil(vectors.rows / CELL_SIZE))
-    cells = rank_within(codes, ["pass"], ["code", "zip"]).select("zip", "pass", cell.alias("cell"))
-    members = join_large(cells, vectors.frame, "zip")
+    members = join_large(ranked.select("zip", "pass", cell.alias("cell")), vectors.frame, "zip")
     return map_groups(members, ["pass", "cell"], lambda own: _closest(own, own, count), _MATCHES)
 
 

@@ -189,6 +189,15 @@ def test_compared_pairs_grow_far_more_slowly_than_all_pairs(spark):
     assert compared[1] < 6.5 * compared[0]
 
 
+def test_similar_series_tells_apart_the_members_of_a_tight_cluster(spark):
+    walks = np.random.default_rng(0).normal(size=(600, 37)).cumsum(axis=1)
+    walks[:300] = 10_000 * walks[0] + walks[:300]
+    series = {f"{at:05d}": dict(enumerate(walk, CUTOFF - 36)) for at, walk in enumerate(walks)}
+    rows = [row for code in series for row in panel_rows(code, "2014-12", series[code].values())]
+    found = neighbours.similar_series(frame(spark, "zip_months", rows))
+    assert neighbour_recall(found, series) >= 0.8
+
+
 def test_similar_series_copes_with_many_copies_and_small_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_SIZE", 40)
     walks = np.random.default_rng(0).integers(-50, 50, (150, 37)).cumsum(axis=1).astype(float)
