@@ -12,6 +12,10 @@ product can hold a link, and only those are computed:
 3. Each block is cut into tiles of bounded size, which are multiplied in separate tasks. A tile
    returns a row per document, with its number of links and one document it is connected to.
 
+Counting the links within a large group of near copies takes all its tiles, whose number grows with
+the group's square. Finding the group does not: one strip of tiles connects most of it, and only
+the tiles of the rows that remain outside are multiplied afterwards.
+
 No link is lost. The only approximation is that shingles are compared by 64-bit hashes.
 """
 
@@ -91,9 +95,12 @@ class Similarity:
 
 
 def jaccard_join(
-    docs: DataFrame, similarity: Similarity = Similarity(), strip_entries: int = STRIP_ENTRIES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    count_links: bool = True,
+    strip_entries: int = STRIP_ENTRIES,
 ) -> DataFrame:
-    """`doc_id`, `n_shingles`, `component_id` and `n_links` for each document.
+    """`doc_id`, `n_shingles`, `component_id` and, if they are counted, `n_links` per document.
 
     `component_id` is the least id reachable by links, and `n_links` counts the directly linked
     documents, exact copies included. Rows without an id are left out. Rows that share an id are
@@ -106,8 +113,13 @@ def jaccard_join(
     classes = settle(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
     rows = _matrix_rows(texts, _candidates(texts, sets, classes, similarity), similarity)
-    found = settle(_multiply(_tiles(rows, strip_entries), similarity))
-    components = connected_components(found.select("doc_id", "root")).toDF("doc_id", "component")
+    members = _members(rows)
+    tiles, tall = _tiles(members, strip_entries, all_strips=count_links)
+    found = _multiply(tiles, similarity, count_links)
+    components = _components(found)
+    if tall and not count_links:
+        tiles, _ = _tiles(_unsettled(members, tall, components), strip_entries, all_strips=True)
+        components = _components(found.union(_multiply(tiles, similarity, count_links)))
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
 
     joined = join_large(join_large(classes, links, "doc_id", "left"), components, "doc_id", "left")
@@ -116,12 +128,13 @@ def jaccard_join(
         F.coalesce("component", "doc_id").alias("component"),
         (F.zeroifnull("links") + F.col("copies") - 1).alias("links"),
     )
-    return join_lookup(sets.frame, measure(per_class, settle), ["digest"]).select(
+    result = join_lookup(sets.frame, measure(per_class, settle), ["digest"]).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component", "doc_id").alias("component_id"),
         F.zeroifnull("links").alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -129,7 +142,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Documents without words stay, as do rows without an id and all rows of an id that stays.
     """
-    groups = jaccard_join(docs, similarity)
+    groups = jaccard_join(docs, similarity, count_links=False)
     return without(docs, groups.where(F.col("component_id") != F.col("doc_id")))
 
 
@@ -182,36 +195,67 @@ def _matrix_rows(texts: DataFrame, candidates: Measured, similarity: Similarity)
         return zip(*map(blocks_of, packed, sizes))
 
     assign = text_function(lambda: blocks, "as_smaller array<bigint>, as_larger array<bigint>")
-    rows = with_fields(join_large(shared, candidates.frame, "doc_id"), assign("shared", "n_shingles"))
+    sized = join_large(shared, candidates.frame, "doc_id")
+    rows = with_fields(sized, assign("shared", "n_shingles"))
     return settle(rows.where(F.array_size("as_larger") > 0))
 
 
-def _tiles(rows: DataFrame, strip_entries: int) -> DataFrame:
-    """A row for each tile that a matrix row is in, on the smaller side, the larger side or both."""
+def _members(rows: DataFrame) -> DataFrame:
+    """A row for each block of a matrix row, telling on which sides of the product it stands."""
     smaller = F.array_contains("as_smaller", F.col("block"))
-    members = rows.withColumn("block", F.explode("as_larger")).withColumn("smaller", smaller)
+    sides = {"part": F.lit(0), "smaller": smaller, "larger": F.lit(True)}
+    return rows.withColumn("block", F.explode("as_larger")).withColumns(sides)
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.select("doc_id", "root")).toDF("doc_id", "component")
+
+
+def _unsettled(members: DataFrame, blocks: Measured, components: DataFrame) -> DataFrame:
+    """The blocks' members, in two parts that leave out the pairs within the largest component."""
+    chosen = join_lookup(members, blocks, ["block"], "left_semi")
+    labelled = join_large(chosen, components, "doc_id", "left")
+    known = settle(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+    sizes = known.groupBy("block", "component").count().groupBy("block")
+    largest = sizes.agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    outside, first = F.col("component") != F.col("largest"), F.col("part") == 0
+    return (
+        join_lookup(known, measure(largest, settle), ["block"])
+        .withColumn("part", F.explode(F.lit([0, 1])))
+        .withColumns({"smaller": F.col("smaller") & (outside == first), "larger": outside | first})
+    )
+
 
-    def strips(member: Column) -> Column:
+def _tiles(
+    members: DataFrame, strip_entries: int, all_strips: bool
+) -> tuple[DataFrame, Measured | None]:
+    """A row for each tile that a member is in, and the blocks whose later strips were left out."""
+
+    def strips(side: str) -> Column:
         weight = F.least(F.col("n_shared") + _ROW_SURCHARGE, F.lit(strip_entries))
-        return F.ceil(F.sum(F.when(member, weight)) / strip_entries)
+        return F.ceil(F.sum(F.when(F.col(side), weight)) / strip_entries)
 
-    shapes = members.groupBy("block").agg(
-        strips(F.col("smaller")).alias("height"), strips(F.lit(True)).alias("width"), F.count("*")
-    )
-    useful = shapes.where((F.col("height") > 0) & (shapes[3] > 1)).drop(shapes[3])
-    placed = join_lookup(members, measure(useful, settle), ["block"], "inner")
-
-    width = F.col("width")
-    down, across = (F.pmod(F.xxhash64("doc_id"), F.col(side)) for side in ("height", "width"))
-    in_column = F.sequence(across, F.col("height") * width - 1, width)
-    in_row = F.sequence(down * width, down * width + width - 1)
-    numbers = F.when(F.col("smaller"), F.array_union(in_column, in_row)).otherwise(in_column)
-    return placed.withColumn("tile", F.explode(numbers)).withColumns(
-        {
-            "smaller": F.col("smaller") & (F.floor(F.col("tile") / width) == down),
-            "larger": F.col("tile") % width == across,
-        }
+    smaller, larger, height, width = map(F.col, ("smaller", "larger", "height", "width"))
+    counted = members.groupBy("block", "part").agg(
+        strips("smaller").alias("height"), strips("larger").alias("width"), F.count("*").alias("n")
     )
+    useful = counted.where((height * width > 0) & (F.col("n") > 1)).drop("n")
+    shapes = measure(useful, settle, tall=F.count_if(height > 1))
+    placed, left_out = join_lookup(members, shapes, ["block", "part"], "inner"), None
+
+    down, across = (F.pmod(F.xxhash64("doc_id"), side) for side in (height, width))
+    if shapes.metrics["tall"] and not all_strips:
+        left_out = shapes.narrowed(shapes.frame.where(height > 1).select("block"))
+        placed = placed.withColumns({"smaller": smaller & (down == 0), "height": F.lit(1)})
+    in_column = F.when(larger, F.sequence(across, height * width - 1, width)).otherwise(F.array())
+    in_row = F.when(smaller, F.sequence(down * width, (down + 1) * width - 1)).otherwise(F.array())
+    sides = {
+        "smaller": smaller & (F.floor(F.col("tile") / width) == down),
+        "larger": larger & (F.col("tile") % width == across),
+        "tile": 2 * F.col("tile") + F.col("part"),
+    }
+    tiles = placed.withColumn("tile", F.explode(F.array_union(in_column, in_row)))
+    return tiles.withColumns(sides), left_out
 
 
 class _Member(NamedTuple):
@@ -227,7 +271,7 @@ class _Member(NamedTuple):
     as_larger: list[int]
 
 
-def _multiply(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _multiply(tiles: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     def multiply(batches: Batches) -> Iterator[Columns]:
         members, results = map(_Member._make, rows_in(batches)), []
         for _, tile in groupby(members, lambda member: (member.block, member.tile)):
@@ -239,12 +283,12 @@ def _multiply(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             yield dict(zip(("doc_id", "root", "links"), zip(*results)))
 
     def earlier(blocks: str) -> Column:
-        return F.filter(blocks, lambda block: block < F.col("block"))
+        return F.filter(blocks, lambda block: F.lit(count_links) & (block < F.col("block")))
 
     trimmed = tiles.withColumns({name: earlier(name) for name in ("as_smaller", "as_larger")})
     dealt = trimmed.select(*_Member._fields).repartition("block", "tile")
     ordered = dealt.sortWithinPartitions("block", "tile", "n_shingles", "doc_id")
-    return map_batches(ordered, multiply, "doc_id bigint, root bigint, links bigint")
+    return settle(map_batches(ordered, multiply, "doc_id bigint, root bigint, links bigint"))
 
 
 def _links_in_tile(members: list[_Member], similarity: Similarity) -> list[tuple[int, int, int]]:

@@ -190,8 +190,9 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, where 85% of 4-word shingles make a link."""
-    return jaccard_join(read_documents(spark, data_dir), Similarity(ngram=4, percent=85))
+    """Each document's group, where sharing 85% of their 4-word shingles links two documents."""
+    similarity = Similarity(ngram=4, percent=85)
+    return jaccard_join(read_documents(spark, data_dir), similarity, count_links=False)
 
 
 GROUP_SIMILAR_DOCUMENTS_SQL = r"""
@@ -223,7 +224,6 @@ WITH RECURSIVE split AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT reach.doc_id, partner FROM reach JOIN links ON links.doc_id = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """

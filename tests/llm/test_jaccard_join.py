@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from monthwise.llm import jaccard_join as module
 from monthwise.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from tests.helpers import rows_of
 from tests.llm import corpora
@@ -33,7 +34,9 @@ def all_pairs(texts, similarity):
 def assert_joins_like_all_pairs(spark, texts, similarity, **options):
     ids = random.Random(0).sample(range(-1000, 2**50), len(texts))
     found = rows_of(jaccard_join(documents(spark, texts, ids), similarity, **options))
-    assert sorted(found) == sorted(all_pairs(dict(zip(ids, texts)), similarity))
+    columns = 4 if options.get("count_links", True) else 3
+    wanted = (row[:columns] for row in all_pairs(dict(zip(ids, texts)), similarity))
+    assert sorted(found) == sorted(wanted)
 
 
 @pytest.mark.parametrize(
@@ -50,6 +53,27 @@ def test_hot_groups_without_any_broadcast(spark, large_data_plans):
     assert_joins_like_all_pairs(spark, texts, Similarity(), strip_entries=6000)
 
 
+def test_groups_are_the_same_without_counting_links(spark):
+    texts, options = corpora.copies_and_quotes(4), {"count_links": False, "strip_entries": 1000}
+    assert_joins_like_all_pairs(spark, texts, Similarity(4, 85), **options)
+
+
+def test_finding_a_large_group_multiplies_few_of_its_tiles(spark, monkeypatch):
+    multiply, tiles = module._multiply, []
+
+    def counting(rows, *others):
+        tiles.append(rows.select("block", "tile").distinct().count())
+        return multiply(rows, *others)
+
+    monkeypatch.setattr(module, "_multiply", counting)
+    original = corpora.prose(random.Random(0), 90)
+    docs = documents(spark, [f"{original} copy{number}" for number in range(1000)])
+    groups = jaccard_join(docs, count_links=False, strip_entries=30_000)
+    assert set(rows_of(groups, "component_id")) == {(0,)}
+    # The group has 20 strips, and so 400 tiles.
+    assert tiles[0] == 20 and sum(tiles) <= 100
+
+
 def test_the_threshold_itself_links(spark):
     def text(name, first, last):
         return " ".join(f"{name}{at}" for at in range(first, last))
@@ -61,8 +85,8 @@ def test_the_threshold_itself_links(spark):
 
 
 def test_one_document_per_group_stays_whatever_the_ids(spark):
-    texts, ids = ["same", "Same", "same", "other", "same", "", "", None], [None, 1, 1, 2, 2, 3, 4, 5]
-    docs = corpora.with_clashing_columns(documents(spark, texts, ids))
+    texts = ["same", "Same", "same", "other", "same", "", "", None]
+    docs = corpora.with_clashing_columns(documents(spark, texts, [None, 1, 1, 2, 2, 3, 4, 5]))
     corpora.assert_untouched(rows := drop_near_duplicates(docs).collect())
     assert sorted((row.doc_id for row in rows), key=str) == [1, 1, 3, 4, 5, None]
 
