@@ -7,12 +7,10 @@ folder supplies `documents`, `labels` and `benchmark`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from monthwise.core.execution import new_work_folder
-from monthwise.functions.columns import scratch_name
 from monthwise.llm import byte_bpe
-from monthwise.llm.corpus import read, read_documents, utf8
+from monthwise.llm.corpus import read, read_documents
 from monthwise.llm.decontamination import drop_contaminated
 from monthwise.llm.jaccard_join import Similarity, drop_near_duplicates
 from monthwise.llm.queries import RANK_FILE, training_labels
@@ -44,9 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens` and `round_trips`: whether the ids decode to the text."""
-    ranks, decoded = vocabulary_path(RANK_FILE), scratch_name("decoded")
-    checked = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks, decoded)
-    return checked.withColumn("round_trips", F.col(decoded) == utf8()).drop(decoded)
+    return byte_bpe.encode(docs, vocabulary_path(RANK_FILE), verify=True)
 
 
 STAGES = [

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.columns import ColumnOrName, as_column
-from monthwise.llm.corpus import utf8
+from monthwise.llm.corpus import utf8, with_fields
 from monthwise.llm.tasks import Kernel, text_function
 from monthwise.llm.vocabulary import read_vocabulary
 
@@ -79,26 +79,36 @@ class ByteBpe:
             return None
 
 
-def encode(docs: DataFrame, rank_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame, rank_file: str, verify: bool = False, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
     """Add `token_ids` (packed) and `n_tokens`, exactly as tiktoken encodes each whole text.
 
     A null or empty text has no tokens. Special strings are ordinary text, and bytes that are no
-    UTF-8 count as U+FFFD.
+    UTF-8 count as U+FFFD. `verify` also adds `round_trips`: whether the ids decode to the text's
+    bytes. Unlike a `decode` that follows, it needs no second Python process for every task.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_vocabulary(rank_file))
 
     def start() -> Kernel:
         codec = ByteBpe(ranks.value, chunk_chars)
-        return lambda texts: [codec.encode(text.decode(errors="replace")) for text in texts]
 
-    encoded = docs.withColumn("token_ids", text_function(start, "binary")(utf8()))
-    return encoded.withColumn("n_tokens", F.floor(F.octet_length("token_ids") / TOKEN_ID.itemsize))
+        def fields(texts: list[bytes]) -> Iterator[list]:
+            yield (packed := [codec.encode(text.decode(errors="replace")) for text in texts])
+            yield [len(ids) // TOKEN_ID.itemsize for ids in packed]
+            if verify:
+                yield [codec.decode(ids) == text for ids, text in zip(packed, texts)]
 
+        return fields
 
-def decode(rows: DataFrame, rank_file: str, name: str = "decoded") -> DataFrame:
-    """Add the raw bytes of `token_ids`, which may begin or end inside a character.
+    returns = "token_ids binary, n_tokens bigint" + (", round_trips boolean" if verify else "")
+    return with_fields(docs, text_function(start, returns)(utf8()))
 
-    They are null where the ids are null, cut short or unknown to the vocabulary.
+
+def decode(rows: DataFrame, rank_file: str) -> DataFrame:
+    """Add `decoded`, the raw bytes of `token_ids`, which may begin or end inside a character.
+
+    It is null where the ids are null, cut short or unknown to the vocabulary.
     """
     ranks = rows.sparkSession.sparkContext.broadcast(read_vocabulary(rank_file))
 
@@ -106,7 +116,7 @@ def decode(rows: DataFrame, rank_file: str, name: str = "decoded") -> DataFrame:
         codec = ByteBpe(ranks.value)
         return lambda packed: list(map(codec.decode, packed))
 
-    return rows.withColumn(name, text_function(start, "binary")("token_ids"))
+    return rows.withColumn("decoded", text_function(start, "binary")("token_ids"))
 
 
 def id_list(token_ids: ColumnOrName = "token_ids") -> Column:

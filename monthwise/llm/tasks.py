@@ -32,6 +32,8 @@ def in_portions(
         # The surcharge bounds the number of rows as well.
         for rows in portions(pc.binary_length(texts).fill_null(0).to_numpy() + 64, capacity):
             yield [column[rows].to_pylist() for column in (texts, *others)]
+    # The process outlives its task, and would otherwise keep the memory of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def columns_of(batches: Batches) -> Iterator[list[pa.Array]]:
