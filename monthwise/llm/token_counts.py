@@ -32,8 +32,10 @@ from monthwise.sources import storage
 Counter = Callable[[list[bytes]], np.ndarray]
 
 _CACHE_SCHEMA = "digest binary, n_tokens bigint"
-# The more text is counted together, the more of its words are repeats.
-_BYTES_COUNTED_TOGETHER = 2**23
+# The options that make an added token depend on its neighbours.
+_CONTEXT_OPTIONS = ("lstrip", "rstrip", "single_word")
+_PIECES_REMEMBERED = 600_000
+_BYTES_COUNTED_TOGETHER = 2**22
 _BYTES_ENCODED_TOGETHER = 2**18
 
 
@@ -49,24 +51,48 @@ def _in_small_calls(encode: Callable[[list[str]], list]) -> Counter:
     return count
 
 
+def _piece_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte after the first, whether a token must start there, whatever the text around.
+
+    That is so for a blank or line feed after a visible character, for a letter after such a line
+    feed, and for a comma or full stop after an ASCII letter.
+    """
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    ends_visible = (data > ord(" ")) & (data <= ord("~"))
+    # No two-byte character from U+00C0 on is white space.
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    following = data[1:]
+    single_break = ends_visible[:-1] & (following == ord("\n"))
+    starts = single_break | ends_visible[:-1] & (following == ord(" "))
+    starts[1:] |= single_break[:-1] & letter[2:]
+    return starts | letter[:-1] & ((following == ord(",")) | (following == ord(".")))
+
+
 def _by_distinct_words(count: Counter) -> Counter:
-    """Cut texts before each blank that follows visible ASCII, and count each piece only once."""
+    """Cut texts into pieces that are tokenized independently, and count each piece only once."""
+    known: dict[bytes, int] = {}
 
     def count_texts(texts: list[bytes]) -> np.ndarray:
         data, bounds = np.frombuffer(b"".join(texts), np.uint8), offsets_of(sizes_of(texts))
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+        cut[1:-1] = _piece_starts(data)
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
-        pieces = byte_strings(data, cuts).dictionary_encode()
-        totals = offsets_of(count(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()])
+        encoded = byte_strings(data, cuts).dictionary_encode()
+        pieces = encoded.dictionary.to_pylist()
+        if len(known) > _PIECES_REMEMBERED:
+            known.clear()
+        new = [piece for piece in pieces if piece not in known]
+        known.update(zip(new, count(new).tolist()))
+        counts = np.fromiter(map(known.get, pieces), np.int64, len(pieces))
+        totals = offsets_of(counts[encoded.indices.to_numpy()])
         return np.diff(totals[np.searchsorted(cuts, bounds)])
 
     return count_texts
 
 
 def _words_are_independent(settings: dict) -> bool:
-    """Whether no token of this tokenizer can reach from a word over the blank after it."""
+    """Whether the tokenizer splits by the GPT-2 pattern, on which `_piece_starts` relies."""
     splitter = settings["pre_tokenizer"] or {}
     return (
         settings["normalizer"] is None
@@ -74,7 +100,7 @@ def _words_are_independent(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            set(token["content"]) & set(" \n,.") or any(map(token.get, _CONTEXT_OPTIONS))
             for token in settings["added_tokens"]
         )
     )

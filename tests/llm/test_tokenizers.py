@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import random
 from pathlib import Path
 
 import numpy as np
@@ -93,6 +94,15 @@ def test_counts_are_those_of_the_library(spark, output, name):
     assert [row.n_tokens for row in rows] == [len(encode(row.text or "")) for row in rows]
 
 
+def test_counting_piece_by_piece_changes_no_count(spark, output):
+    chance, path = random.Random(0), vocabulary_path(TOKENIZER_FILE)
+    parts = [*"asZ1  \n\n\t\r.,'!é\x85\xa0\u2003中", "<|endoftext|>", "the"]
+    texts = ["".join(chance.choices(parts, k=12)) for _ in range(5000)]
+    rows = TokenCountCache(spark, output, path).count(documents(spark, texts)).docs.collect()
+    encode = library_counter(path)
+    assert [row.text for row in rows if row.n_tokens != len(encode(row.text))] == []
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, output, large_data_plans):
     cache = TokenCountCache(spark, output, vocabulary_path(TOKENIZER_FILE))
     assert cache.count(documents(spark, [])).docs.collect() == []
