@@ -13,7 +13,6 @@ import numpy as np
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from monthwise.functions.columns import ColumnOrName, as_column
 from monthwise.llm.corpus import utf8, with_fields
