@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -79,12 +80,28 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in `place`.
 
-    Spark applies such a limit inside every task before it shuffles, so hot groups are harmless.
+    Spark applies a limit of up to 1,000 inside every task before it shuffles, so a hot group costs
+    `count` rows for each task that holds some of it.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def top_per_large_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int
+) -> DataFrame:
+    """`top_per_group` for a few groups that each lie in all tasks of a shuffle.
+
+    The tasks' leaders first meet in heats. Of n tasks, a heat and the final each hear from about
+    the square root of n, where a single step would bring the leaders of all n together.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heat = scratch_name("heat")
+    entered = rows.withColumn(heat, F.spark_partition_id() % math.isqrt(tasks))
+    finalists = top_per_group(entered, [*group, heat], order, count).drop(heat)
+    return top_per_group(finalists, group, order, count)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An equi-join on like-named columns in which null matches null."""
     aliases = {name: scratch_name("right") for name in key}

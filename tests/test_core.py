@@ -53,6 +53,14 @@ def test_only_a_lookup_that_measures_small_is_broadcast(spark):
             assert measured.fits_broadcast is fits
 
 
+@pytest.mark.parametrize("count", [1, 30, 1001])
+def test_leaders_chosen_in_heats_are_those_of_the_whole_group(skewed, count):
+    choice = ["key"], [F.desc("value")], count
+    found = frames.top_per_large_group(skewed.repartition(8), *choice)
+    assert found.columns == ["key", "value", "place"]
+    assert rows_of(found) == rows_of(frames.top_per_group(skewed, *choice))
+
+
 def test_crowded_groups_are_ranked_like_a_window_would(skewed, large_data_plans):
     group = Window.partitionBy("key")
     expected = skewed.select("*", F.rank().over(group.orderBy("value")), F.count("*").over(group))
