@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.core.execution import settle
-from monthwise.core.frames import top_per_group
+from monthwise.core.frames import top_per_large_group
 from monthwise.core.skew import measure
 from monthwise.llm.arrays import distinct, find
 from monthwise.llm.corpus import utf8, with_fields
@@ -91,7 +91,7 @@ class LanguageProfiles:
         labelled = docs.where(F.col(language).isNotNull())
         counts = count_keys(labelled, utf8(), F.col(language), ngrams)
         order = [F.desc("count"), F.col("key") < 0, "key"]
-        listed = measure(top_per_group(counts, ["group"], order, size), settle)
+        listed = measure(top_per_large_group(counts, ["group"], order, size), settle)
         if listed.rows > MAX_PROFILE_ROWS:
             raise ValueError(f"column {language} has too many values to be a language")
         table = listed.frame.toArrow()
