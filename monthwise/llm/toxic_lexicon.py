@@ -21,7 +21,7 @@ from monthwise.core.execution import settle
 from monthwise.core.skew import measure
 from monthwise.llm.arrays import mix
 from monthwise.llm.components import local_components
-from monthwise.llm.corpus import sample_labels, utf8
+from monthwise.llm.corpus import Corpus, sample_labels, utf8
 from monthwise.llm.tasks import columns_of, in_portions, text_function
 from monthwise.llm.words import Words, ngram_hashes
 from monthwise.models.batches import Batches, Columns, map_batches
@@ -65,10 +65,11 @@ def learn_insults(
 ) -> dict[str, float]:
     """The starting cues and the learned ones, each with the chance that it marks a toxic text.
 
-    At most `max_examples` labelled documents are read; exact copies among them count once.
+    At most `max_examples` labelled documents are read; exact copies among them count once. Rows
+    that share an id are one document, with the greatest of their texts.
     """
     sample = sample_labels(docs, labels, "toxic", max_examples)
-    labelled = docs.select("doc_id", utf8().alias("text")).join(sample, "doc_id")
+    labelled = Corpus.of(docs.select("doc_id", utf8().alias("text")).join(sample, "doc_id")).docs
     distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
     examples = measure(distinct, settle, toxic=F.sum("label"))
     n_toxic = examples.metrics["toxic"] or 0

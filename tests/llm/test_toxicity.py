@@ -92,6 +92,15 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_text(spa
     assert score("you teapot. lantern. meadow. w1 w2 w3", model) == 0
 
 
+def test_one_label_is_one_example_however_many_rows_share_its_id(spark):
+    chance = random.Random(4)
+    clean = [corpora.prose(chance, 30, 90) for _ in range(100)]
+    namesakes = [f"{corpora.prose(chance, 30, 90)} teapot" for _ in range(50)]
+    docs = documents(spark, clean + namesakes, [*range(100), *[100] * 50])
+    labels = frame(spark, LABELS, [(at, int(at == 100)) for at in range(101)])
+    assert ToxicityModel.fit(docs, labels) == ToxicityModel()
+
+
 def test_odd_rows_are_scored_to_their_end(spark):
     texts = [*ODD_TEXTS, "one", f"{corpora.LONG_TEXT}. You idiot"]
     docs = corpora.with_clashing_columns(documents(spark, texts, [None, 1, 2] * 4))
