@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.core.execution import settle
-from monthwise.core.frames import top_per_group
+from monthwise.core.frames import top_per_large_group
 from monthwise.llm.corpus import sample_labels, utf8, with_fields
 from monthwise.llm.quality_views import VIEWS, as_matrix, features, label_buckets
 from monthwise.llm.tasks import text_function
@@ -162,7 +162,7 @@ def _nominate(
     distinct = votes.where(sure).groupBy("key", "view").agg(F.max("log_odds").alias("log_odds"))
     labelled = distinct.withColumn("label", (F.col("log_odds") > 0).cast("int"))
     order = [F.abs("log_odds").desc(), "key"]
-    ranked = top_per_group(labelled, ["view", "label"], order, settings.per_round)
+    ranked = top_per_large_group(labelled, ["view", "label"], order, settings.per_round)
     good = round(settings.per_round * good_share)
     places = F.when(F.col("label") == 1, good).otherwise(settings.per_round - good)
     return settle(ranked.where(F.col("place") <= places).select("key", "view", "label"))
