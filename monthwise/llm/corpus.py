@@ -13,6 +13,9 @@ from monthwise.core.skew import join_lookup, measure
 from monthwise.functions.columns import ColumnOrName, as_column, scratch_name
 from monthwise.sources.tables import table_path
 
+# With these, the chance that a sample of any size falls short is below one in 10**40.
+_SPARE_DRAWS = 200
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of a data folder."""
@@ -79,4 +82,8 @@ def sample_labels(docs: DataFrame, labels: DataFrame, column: str, size: int) ->
     usable = labels.select("doc_id", F.col(column).cast("int").alias("label"))
     single = usable.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label"))
     known = single.toDF("doc_id", "label").join(docs.select("doc_id").distinct(), "doc_id", "semi")
-    return F.broadcast(settle(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)))
+    labelled, draw = measure(known, settle), F.xxhash64("doc_id")
+    # One task makes the final choice, so it is only shown about twice as many of the least hashes.
+    share = (2 * size + _SPARE_DRAWS) / max(labelled.rows, 1)
+    likely = labelled.frame.where(draw / 2.0**64 + 0.5 <= share)
+    return F.broadcast(settle(likely.orderBy(draw, "doc_id").limit(size)))

@@ -10,13 +10,15 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from monthwise.llm import shared_keys
 from monthwise.llm.arrays import merge_spans, owners_of, ranges, unpack
 from monthwise.llm.components import connected_components, local_components
+from monthwise.llm.corpus import sample_labels
 from monthwise.llm.sparse_product import overlap_counts
 from monthwise.llm.words import LOWER_ALPHANUMERIC, Words
-from tests.helpers import frame
+from tests.helpers import frame, rows_of
 from tests.llm.corpora import documents, prose
 
 quickly = settings(max_examples=60, deadline=None, database=None, derandomize=True)
@@ -91,3 +93,11 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert dict(connected_components(frame(spark, "a bigint, b bigint", links)).collect()) == wanted
     roots = local_components(160, *np.array(links).T)
     assert roots.tolist() == [wanted.get(node, node) for node in range(160)]
+
+
+@pytest.mark.parametrize("size", [1, 300, 9000])
+def test_a_sample_of_labels_is_that_of_the_least_hashes(spark, size):
+    labels = spark.range(6000).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    docs = labels.where("doc_id < 5000")
+    least = docs.orderBy(F.xxhash64("doc_id")).limit(size)
+    assert rows_of(sample_labels(docs, labels, "toxic", size)) == rows_of(least)
