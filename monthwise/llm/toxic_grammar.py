@@ -7,6 +7,7 @@ A path through their composition picks one attack in a clause and weighs it by i
     you are not an idiot       negated                     near zero
     she said you are an idiot  reported                    low
     I will kill you            threat with intent, target  high
+    je vais te tuer            its target comes first      high
     kill the process           threat without a target     zero
 """
 
@@ -20,11 +21,15 @@ from monthwise.llm.transducers import Arc, Scorer, Transducer, compose
 OTHER, INSULT, HARM, QUOTE = "other", "insult", "harm", "quote"
 FILLER, INTENSIFIER, INTENT = "filler", "intensifier", "intent"
 PERSON, NEGATOR, REPORTER = "person", "negator", "reporter"
+OBJECT, SPEAKER, BELIEF = "object", "speaker", "belief"
+LIMITER, PAUSE = "limiter", "pause"
 _ABUSE, _THREAT = "abuse", "threat"
+# What may stand between an attack and its intent or target.
+_BETWEEN = (FILLER, LIMITER, NEGATOR, PAUSE)
 
 # The closed word classes, in English, German, French and Spanish.
 FUNCTION_WORDS = {
-    FILLER: """a an the am is are was were be been being to such so one of all just
+    FILLER: """a an the am is are was were be been being to such so one of all that
         ein eine einen der die das bist ist sind seid
         un une le la les es est êtes sont de
         una el eres son""",
@@ -33,19 +38,29 @@ FUNCTION_WORDS = {
     INTENT: """will i'll we'll shall going gonna want wanna should must
         werde werden  vais allons  voy vamos""",
     PERSON: """you you're your yours yourself u he he's him she she's her they they're them
-        du dich dir ihr euch  tu toi vous  tú usted ustedes vosotros""",
+        du dir ihr  tu toi  tú usted ustedes vosotros""",
+    OBJECT: "dich euch  te vous",
+    SPEAKER: "i i'm i've we we're we've  ich wir  je j'ai  yo nosotros",
+    BELIEF: "believe suppose think thought  denke glaube  crois pense  creo pienso",
+    LIMITER: "just merely only  nur  seulement  solamente solo",
     NEGATOR: """no not never neither nor hardly ain't aren't isn't wasn't weren't don't doesn't
         didn't won't wouldn't  nicht kein keine nie  pas jamais  nunca ni""",
     REPORTER: """said says say told tells called calls calling wrote writes claimed claims
         shouted quoted according  sagte sagt nannte  dit disait  dijo dice llamó""",
 }
 
-# English insults and violent verbs, with how likely each is an attack when aimed at a person.
+# Insults and violent verbs in those languages, with how likely each is an attack on its target.
 STARTING_INSULTS = {
-    0.9: "asshole bastard bitch cretin dumbass idiot idiots imbecile moron morons scumbag",
+    0.9: """asshole bastard bitch cretin dumbass idiot idiots imbecile moron morons scumbag
+        arschloch dummkopf mistkerl vollidiot  abruti connard crétin imbécile salaud
+        cabrón gilipollas idiota imbécil""",
     0.45: "coward creep dumb fool freak garbage jerk liar loser pig stupid trash ugly useless",
 }
-HARM_WORDS = {0.95: "behead kill lynch murder shoot stab strangle", 0.5: "beat destroy hurt punch"}
+HARM_WORDS = {
+    0.95: """behead kill lynch murder shoot stab strangle  erschießen erwürgen töten umbringen
+        égorger étrangler poignarder tuer  apuñalar asesinar estrangular matar""",
+    0.5: "beat destroy hurt punch  verprügeln  frapper  golpear",
+}
 
 
 @dataclass(frozen=True)
@@ -80,58 +95,75 @@ def _threats(weights: Weights) -> Transducer:
         elif symbol == INTENT:
             yield FILLER, True, 1.0
         else:
-            yield symbol, intended and symbol in (FILLER, NEGATOR, PERSON), 1.0
+            yield symbol, intended and symbol in (*_BETWEEN, PERSON, OBJECT), 1.0
 
     return Transducer(False, arcs)
 
 
 def _targets(weights: Weights) -> Transducer:
-    """Accepts exactly one attack. Abuse may follow a person; a threat must be followed by one."""
+    """Accepts exactly one attack. Abuse may follow a person, and a threat must have one.
+
+    A threat's target comes after it or, if it is an object pronoun, before it.
+    """
+    after_target = {PERSON: "addressing", OBJECT: "aiming"}
 
     def arcs(state: str, symbol: str) -> Iterator[Arc]:
         if state == "done":
             if symbol not in (_ABUSE, _THREAT):
                 yield symbol, state, 1.0
         elif state == "threatening":
-            if symbol in (FILLER, PERSON):
-                yield symbol, "done" if symbol == PERSON else state, 1.0
+            if symbol == FILLER or symbol in after_target:
+                yield symbol, state if symbol == FILLER else "done", 1.0
         elif symbol == _ABUSE:
-            yield symbol, "done", 1.0 if state == "addressing" else weights.no_target
+            yield symbol, "done", weights.no_target if state == "open" else 1.0
         elif symbol == _THREAT:
-            yield symbol, "threatening", 1.0
-        elif symbol in (FILLER, NEGATOR):
+            yield symbol, "done" if state == "aiming" else "threatening", 1.0
+        elif symbol in _BETWEEN:
             yield symbol, state, 1.0
         else:
-            yield symbol, "addressing" if symbol == PERSON else "open", 1.0
+            yield symbol, after_target.get(symbol, "open"), 1.0
 
     return Transducer("open", arcs, lambda state: float(state == "done"))
 
 
 def _negation(weights: Weights) -> Transducer:
-    """Weakens an attack that only fillers separate from a negator."""
+    """Weakens an attack that closely follows a negator, or a negated verb of belief.
 
-    def arcs(negating: bool, symbol: str) -> Iterator[Arc]:
-        weight = weights.negated if negating and symbol in (_ABUSE, _THREAT) else 1.0
-        yield symbol, symbol == NEGATOR or negating and symbol == FILLER, weight
+    A comma ("no, idiot") or a limiter ("not just an idiot") ends the negator's reach.
+    """
+    reach = {"plain": (), "negating": (FILLER, OBJECT), "doubting": (FILLER, OBJECT, PERSON)}
 
-    return Transducer(False, arcs)
+    def arcs(state: str, symbol: str) -> Iterator[Arc]:
+        if symbol == NEGATOR:
+            yield symbol, "negating", 1.0
+        elif symbol == BELIEF and state == "negating":
+            yield symbol, "doubting", 1.0
+        else:
+            weight = weights.negated if state != "plain" and symbol in (_ABUSE, _THREAT) else 1.0
+            yield symbol, state if symbol in reach[state] else "plain", weight
+
+    return Transducer("plain", arcs)
 
 
 def _reported_speech(weights: Weights) -> Transducer:
-    """Weakens an attack that follows a verb of saying, or an opening quotation mark."""
+    """Weakens an attack in a quotation, or after a verb of saying that is not the writer's own."""
 
-    def arcs(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
-        told, quoting = state
-        weight = weights.reported if any(state) and symbol in (_ABUSE, _THREAT) else 1.0
-        yield symbol, (told or symbol == REPORTER, quoting != (symbol == QUOTE)), weight
+    def arcs(state: tuple[str, bool], symbol: str) -> Iterator[Arc]:
+        voice, quoting = state
+        reported = (voice == "reporting" or quoting) and symbol in (_ABUSE, _THREAT)
+        if voice == "plain":
+            voice = {REPORTER: "reporting", SPEAKER: "own"}.get(symbol, voice)
+        elif voice == "own" and symbol not in (FILLER, LIMITER):
+            voice = "plain"
+        yield symbol, (voice, quoting != (symbol == QUOTE)), weights.reported if reported else 1.0
 
-    return Transducer((False, False), arcs)
+    return Transducer(("plain", False), arcs)
 
 
 def clause_scorer(weights: Weights) -> Scorer:
     """The composed grammar, ready to weigh clauses."""
     parts = _insults, _threats, _targets, _negation, _reported_speech
-    alphabet = [OTHER, INSULT, HARM, QUOTE, *FUNCTION_WORDS]
+    alphabet = [OTHER, INSULT, HARM, QUOTE, PAUSE, *FUNCTION_WORDS]
     return Scorer(compose(*(part(weights) for part in parts)), alphabet)
 
 

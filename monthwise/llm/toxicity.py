@@ -8,7 +8,7 @@ is row by row; only the lexicon, which is bounded, goes to the executors.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -33,8 +33,9 @@ from monthwise.llm.transducers import Readings
 
 THRESHOLD = 0.3
 
-_QUOTATION_MARKS = '"“”„«»'
-_TOKEN = re.compile(f"{WORD}|[{_QUOTATION_MARKS}]")
+# A quotation may hold several clauses, but must be closed within its line.
+_QUOTATION = re.compile(r'"(?<!\w")[^"\n]*"|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»|»[^«»\n]*«')
+_TOKEN = re.compile(f"{WORD}|,")
 _CLAUSE_END = re.compile(r"[.!?;\n]| but ")
 
 
@@ -42,7 +43,8 @@ _CLAUSE_END = re.compile(r"[.!?;\n]| but ")
 class ToxicityModel:
     """Insults and violent verbs with their weights, and the grammar's own weights.
 
-    The defaults know common English attacks. `fit` adds the vocabulary of a corpus.
+    The defaults know common attacks in English, German, French and Spanish. `fit` adds the
+    vocabulary of a corpus.
     """
 
     insults: dict[str, float] = field(
@@ -89,7 +91,7 @@ class ClauseMatcher:
     def __init__(self, model: ToxicityModel):
         self._scorer = grammar.clause_scorer(model.weights)
         self._attacks = {grammar.INSULT: model.insults, grammar.HARM: model.harms}
-        self._plain = {mark: [(grammar.QUOTE, 1.0)] for mark in _QUOTATION_MARKS}
+        self._plain = {",": [(grammar.PAUSE, 1.0)]}
         for symbol, words in grammar.FUNCTION_WORDS.items():
             self._plain |= dict.fromkeys(words.split(), [(symbol, 1.0)])
         # The grammar accepts no clause without an attacking word, so only those with one are read.
@@ -109,6 +111,17 @@ class ClauseMatcher:
         passed_over = [(grammar.FILLER if attacks else grammar.OTHER, 1.0)]
         return attacks + self._plain.get(word, passed_over)
 
+    def _clause(
+        self, tokens: Iterator[re.Match], spotted: set[int], marks: list[int]
+    ) -> Iterator[Readings]:
+        """The readings of a clause's tokens, with a quote wherever a quotation begins or ends."""
+        quoting = False
+        for token in tokens:
+            if bisect_right(marks, token.start()) % 2 != quoting:
+                quoting = not quoting
+                yield [(grammar.QUOTE, 1.0)]
+            yield self._readings(token[0], token.start() in spotted)
+
     def matches(self, text: str) -> Iterator[tuple[str, float]]:
         """Each clause that the grammar accepts, with its weight."""
         hits = self._spotter.iter(text) if len(self._spotter) else ()
@@ -117,10 +130,10 @@ class ClauseMatcher:
         if not spotted:
             return
         ends = [-1, *(end.start() for end in _CLAUSE_END.finditer(text)), len(text)]
+        marks = [edge for quotation in _QUOTATION.finditer(text) for edge in quotation.span()]
         for clause in sorted({bisect_left(ends, start) for start in spotted}):
             start, end = ends[clause - 1] + 1, ends[clause]
-            tokens = _TOKEN.finditer(text, start, end)
-            words = (self._readings(token[0], token.start() in spotted) for token in tokens)
+            words = self._clause(_TOKEN.finditer(text, start, end), spotted, marks)
             if weight := self._scorer.best(words):
                 yield text[start:end].strip(), weight
 

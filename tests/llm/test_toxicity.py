@@ -32,6 +32,17 @@ def score(text, model=ToxicityModel()):
         "We are going to hurt them",
         "You are not clever but you are a moron.",
         "She said nothing. You are an idiot.",
+        'The sign read "Closed." You are an idiot.',
+        'It is 15" wide, you idiot, and not 17".',
+        'He wrote "fine\nYou are an idiot, and "fine" is no answer.',
+        "No, idiot.",
+        "You are not just an idiot.",
+        "I don't believe you, idiot.",
+        "I just said you are an idiot.",
+        "Du bist ein Dummkopf.",
+        "Ich werde dich töten.",
+        "Je vais te tuer.",
+        "Te voy a matar.",
     ],
 )
 def test_attacks_are_rejected(text):
@@ -44,7 +55,19 @@ def test_attacks_are_rejected(text):
         "You are not an idiot.",
         "She said you are an idiot.",
         'The note read "you are an idiot" in red.',
+        'The note read "Go home. You are an idiot. Bye" in red.',
+        "Da stand „Geh. Du bist ein Dummkopf.“ in Rot.",
+        "On lit « Pars. Je vais te tuer. » au mur.",
+        "She wrote that I called you an idiot.",
+        "I never said you are an idiot.",
+        "I don't think that you are an idiot.",
         "I will never hurt you.",
+        "Ich werde dich nicht töten.",
+        "Je ne vais pas te tuer.",
+        "No te voy a matar.",
+        "Voy a matar el proceso.",
+        "You should kill the process.",
+        "If there is time to kill, you can read.",
         "Kill the process before you restart.",
         "Take out the trash.",
         "An oxymoron and a skill.",
