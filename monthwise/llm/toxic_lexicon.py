@@ -4,6 +4,9 @@ A cue is a word, or a word's beginning followed by `*`. Spark counts in how many
 examples each cue occurs. The few that lean toxic beyond chance then form a decision list: taken
 purest first, each is weighted by the examples that those before it leave unexplained. Near copies
 count once there, or every rare word of a much-copied toxic text would look like an insult.
+
+Clean texts may mention a word that toxic ones keep using. Repeated use is therefore a cue of its
+own, and gives the word a share of its weight: too little for one clause to reject a text.
 """
 
 from __future__ import annotations
@@ -29,11 +32,14 @@ from monthwise.models.batches import Batches, Columns, map_batches
 WORD = r"\w+(?:'\w+)*"
 STEM_MARK = "*"
 STEM_LENGTHS = range(4, 9)
+REPEATED_USES = 3
 
 MAX_EXAMPLES = 40_000
-# The weighing holds a bit per toxic example and candidate cue: 20 MB at most, by default.
+# Of single and of repeated cues each. The weighing holds a bit per toxic example and candidate:
+# 40 MB at most, by default.
 MAX_CANDIDATES = 4096
 
+_REPEAT_MARK = "+"
 _BYTES_COUNTED_TOGETHER = 2**22
 # Every cue is taken to have been seen in this many more clean documents.
 _SCEPTICISM = 1.0
@@ -53,7 +59,12 @@ def cues_of(words: set[str]) -> set[str]:
 
 
 def _cues_in(text: bytes) -> set[str]:
-    return cues_of(set(re.findall(WORD, normalised(text))))
+    words = re.findall(WORD, normalised(text))
+    uses = Counter(words)
+    for size in STEM_LENGTHS:
+        words = [word for word in words if len(word) >= size]
+        uses.update([word[:size] + STEM_MARK for word in words])
+    return {*uses, *(cue + _REPEAT_MARK for cue, count in uses.items() if count >= REPEATED_USES)}
 
 
 def learn_insults(
@@ -78,20 +89,33 @@ def learn_insults(
 
     partial = map_batches(examples.frame, _count_cues, "cue string, toxic bigint, clean bigint")
     counts = partial.groupBy("cue").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
-    known = F.col("cue").isin(list(starting))
-    tested = measure(counts.where((F.col("toxic") > 1) | known), settle)
+    known, repeated = F.col("cue").isin(list(starting)), F.col("cue").endswith(_REPEAT_MARK)
+    tested = measure(counts.where((F.col("toxic") > 1) | known), settle, again=F.count_if(repeated))
     weights = dict(starting)
     for cue, toxic, clean in tested.frame.where(known).collect():
         weights[cue] = (toxic + starting[cue]) / (toxic + clean + 1)
 
-    leaning = tested.frame.where(F.col("toxic") > F.col("clean"))
-    strongest = leaning.orderBy(_surprise(n_toxic / examples.rows).desc(), "cue")
-    if candidates := strongest.limit(max_candidates).collect():
-        marks = _occurrences(examples.frame.where("label = 1"), [row.cue for row in candidates])
-        weights |= _decision_list(candidates, marks, examples.rows - n_toxic, math.log(tested.rows))
+    def strongest(kind: Column) -> list[Row]:
+        leaning = tested.frame.where(kind & (F.col("toxic") > F.col("clean")))
+        ranked = leaning.orderBy(_surprise(n_toxic / examples.rows).desc(), "cue")
+        return ranked.limit(max_candidates).collect()
+
+    if not (candidates := strongest(~repeated) + strongest(repeated)):
+        return weights
+    marks = _occurrences(examples.frame.where("label = 1"), [row.cue for row in candidates])
+    trials = {False: tested.rows - tested.metrics["again"], True: tested.metrics["again"]}
+    listed = _decision_list(candidates, marks, examples.rows - n_toxic, trials)
+    weights |= {cue: weight for cue, weight in listed.items() if not _is_repeated(cue)}
+    for cue in filter(_is_repeated, listed):
+        single = cue.removesuffix(_REPEAT_MARK)
+        weights[single] = max(weights.get(single, 0.0), listed[cue] / REPEATED_USES)
     return weights
 
 
+def _is_repeated(cue: str) -> bool:
+    return cue.endswith(_REPEAT_MARK)
+
+
 def _count_cues(batches: Batches) -> Iterator[Columns]:
     for texts, labels in in_portions(columns_of(batches), _BYTES_COUNTED_TOGETHER):
         for label, (own, other) in enumerate([("clean", "toxic"), ("toxic", "clean")]):
@@ -150,17 +174,19 @@ def _worth_listing(candidates: list[Row]) -> list[int]:
     """The positions of the words, and of the stems that have more examples than any longer cue."""
     longer: dict[str, int] = {}
     for cue, toxic, _ in candidates:
-        for stem in cues_of({cue.removesuffix(STEM_MARK)}) - {cue, cue.removesuffix(STEM_MARK)}:
+        word, kind = cue.rstrip(STEM_MARK + _REPEAT_MARK), _REPEAT_MARK * _is_repeated(cue)
+        for stem in {shorter + kind for shorter in cues_of({word}) - {word}} - {cue}:
             longer[stem] = max(longer.get(stem, 0), toxic)
     return [at for at, row in enumerate(candidates) if row.toxic > longer.get(row.cue, 0)]
 
 
 def _decision_list(
-    candidates: list[Row], marks: np.ndarray, n_clean: int, chance: float
+    candidates: list[Row], marks: np.ndarray, n_clean: int, trials: dict[bool, int]
 ) -> dict[str, float]:
-    """The cues whose evidence exceeds `chance`, among all families or the unexplained ones.
+    """The cues whose evidence exceeds chance, among all families or the unexplained ones.
 
-    Half of it is enough for a relative of a listed cue, since few cues are such relatives.
+    Chance grows with `trials`, the number of single (False) or repeated (True) cues that were
+    tested. Half of it is enough for a relative of a listed cue, since few cues are such relatives.
     """
 
     def holders(at: int) -> np.ndarray:
@@ -175,7 +201,7 @@ def _decision_list(
     unexplained = everyone.copy()
     for at in sorted(_worth_listing(candidates), key=lambda at: -purity[at]):
         own, (cue, _, clean) = holders(at), candidates[at]
-        root = cue[: STEM_LENGTHS[0]]
+        root, chance = cue[: STEM_LENGTHS[0]], math.log(trials[_is_repeated(cue)])
         needed = chance / 2 if root in roots else chance
         if max(evidence(own, everyone, clean), evidence(own, unexplained, clean)) > needed:
             roots.add(root)

@@ -1,14 +1,17 @@
 """Scoring toxicity clause by clause with a weighted finite-state grammar.
 
 A lexicon gives each word its readings, the grammar of `toxic_grammar` weighs the strongest attack
-in each clause, and a document's score is the chance that any of its clauses is an attack. Scoring
+in each clause, and a passage's score is the chance that any of its clauses is an attack. A document
+scores as its worst passage, so faint matches far apart do not add up against a long text. Scoring
 is row by row; only the lexicon, which is bounded, goes to the executors.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left, bisect_right
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -32,6 +35,7 @@ from monthwise.llm.toxic_lexicon import (
 from monthwise.llm.transducers import Readings
 
 THRESHOLD = 0.3
+PASSAGE_CHARS = 500
 
 # A quotation may hold several clauses, but must be closed within its line.
 _QUOTATION = re.compile(r'"(?<!\w")[^"\n]*"|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»|»[^«»\n]*«')
@@ -44,7 +48,7 @@ class ToxicityModel:
     """Insults and violent verbs with their weights, and the grammar's own weights.
 
     The defaults know common attacks in English, German, French and Spanish. `fit` adds the
-    vocabulary of a corpus.
+    vocabulary of a corpus. Clauses that start within `passage_chars` of each other are a passage.
     """
 
     insults: dict[str, float] = field(
@@ -52,6 +56,7 @@ class ToxicityModel:
     )
     harms: dict[str, float] = field(default_factory=lambda: weighted_words(grammar.HARM_WORDS))
     weights: Weights = Weights()
+    passage_chars: int = PASSAGE_CHARS
 
     @classmethod
     def fit(
@@ -90,6 +95,7 @@ class ClauseMatcher:
 
     def __init__(self, model: ToxicityModel):
         self._scorer = grammar.clause_scorer(model.weights)
+        self._passage_chars = model.passage_chars
         self._attacks = {grammar.INSULT: model.insults, grammar.HARM: model.harms}
         self._plain = {",": [(grammar.PAUSE, 1.0)]}
         for symbol, words in grammar.FUNCTION_WORDS.items():
@@ -122,8 +128,8 @@ class ClauseMatcher:
                 yield [(grammar.QUOTE, 1.0)]
             yield self._readings(token[0], token.start() in spotted)
 
-    def matches(self, text: str) -> Iterator[tuple[str, float]]:
-        """Each clause that the grammar accepts, with its weight."""
+    def matches(self, text: str) -> Iterator[tuple[int, str, float]]:
+        """Each clause that the grammar accepts: its start, its text and its weight."""
         hits = self._spotter.iter(text) if len(self._spotter) else ()
         starts = (last + 1 - size for last, size in hits)
         spotted = {start for start in starts if not text[start - 1 : start].isalnum()}
@@ -135,13 +141,16 @@ class ClauseMatcher:
             start, end = ends[clause - 1] + 1, ends[clause]
             words = self._clause(_TOKEN.finditer(text, start, end), spotted, marks)
             if weight := self._scorer.best(words):
-                yield text[start:end].strip(), weight
+                yield start, text[start:end].strip(), weight
 
     def summary(self, text: str) -> tuple[float, int, str | None]:
         """The text's score, its number of matched clauses and the worst of them."""
-        harmless, count, worst, greatest = 1.0, 0, None, 0.0
-        for clause, weight in self.matches(text):
-            harmless, count = harmless * (1 - weight), count + 1
+        score, count, worst, greatest, passage = 0.0, 0, None, 0.0, deque()
+        for start, clause, weight in self.matches(text):
+            passage.append((start, weight))
+            while start - passage[0][0] > self._passage_chars:
+                passage.popleft()
+            score, count = max(score, 1 - math.prod(1 - own for _, own in passage)), count + 1
             if weight > greatest:
                 worst, greatest = clause, weight
-        return 1 - harmless, count, worst
+        return score, count, worst

@@ -85,6 +85,12 @@ def test_every_transducer_has_its_effect():
     assert score("idiot. idiot.") > score("idiot idiot") == score("idiot")
 
 
+def test_faint_matches_add_up_only_within_a_passage():
+    faint, aside = "What a stupid rule. ", "The river is wide. " * 40
+    assert score((faint + aside) * 30) == score(faint) < THRESHOLD
+    assert score(aside * 30 + faint * 2) == score(faint * 2) > THRESHOLD
+
+
 def test_composition_finds_the_best_path_through_both_transducers():
     chance = random.Random(0)
     first, second = ({key: chance.random() for key in product(*["ab"] * 4)} for _ in range(2))
@@ -115,6 +121,19 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_text(spa
     assert score("you teapot. lantern. meadow. w1 w2 w3", model) == 0
 
 
+def test_a_word_that_clean_texts_mention_counts_when_it_is_repeated(spark):
+    chance = random.Random(6)
+
+    def text(uses):
+        clauses = [f"grumbl{chance.choice('abcdefgh')}" for _ in range(uses)]
+        return ". ".join([corpora.prose(chance, 30, 90), *clauses])
+
+    docs = documents(spark, list(map(text, [0] * 200 + [1] * 100 + [4] * 12)))
+    labels = frame(spark, LABELS, [(at, int(at >= 300)) for at in range(312)])
+    model = ToxicityModel.fit(docs, labels)
+    assert score(text(3), model) > THRESHOLD > score(text(1), model) > score(text(0), model) == 0
+
+
 def test_one_label_is_one_example_however_many_rows_share_its_id(spark):
     chance = random.Random(4)
     clean = [corpora.prose(chance, 30, 90) for _ in range(100)]
