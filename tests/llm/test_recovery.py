@@ -16,14 +16,19 @@ from tests.helpers import rows_of, session_settings
 
 # Spark gives up on a stage at its fourth failure, and a join reads two shuffles.
 LOSSES_PER_SHUFFLE = 1
+# A loss that comes after a shuffle's last read does nothing, so a short query may escape them all.
+ATTEMPTS = 12
 
 
 @contextmanager
-def losing_shuffle_output(spark):
-    """Make Spark forget one task's output of each finished shuffle, at some moment of its use."""
+def losing_shuffle_output(spark, seed):
+    """Make Spark forget one task's output of each finished shuffle, at some moment of its use.
+
+    Yields a set that collects the shuffles whose lost output was computed again.
+    """
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     tracker, host = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
-    chance, done, losses, redone = random.Random(0), threading.Event(), Counter(), set()
+    chance, done, losses, redone = random.Random(seed), threading.Event(), Counter(), set()
 
     def shuffles():
         return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
@@ -44,11 +49,10 @@ def losing_shuffle_output(spark):
     with ThreadPoolExecutor(1) as pool:
         losing = pool.submit(lose, shuffles())
         try:
-            yield
+            yield redone
         finally:
             done.set()
     losing.result()
-    assert redone, "no lost output was computed again"
 
 
 @pytest.mark.parametrize(
@@ -65,5 +69,9 @@ def losing_shuffle_output(spark):
 def test_lost_shuffle_output_changes_no_result(spark, tiny, query):
     undisturbed = rows_of(query(spark, tiny))
     many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, many_tasks), losing_shuffle_output(spark):
-        assert rows_of(query(spark, tiny)) == undisturbed
+    for attempt in range(ATTEMPTS):
+        with session_settings(spark, many_tasks), losing_shuffle_output(spark, attempt) as redone:
+            assert rows_of(query(spark, tiny)) == undisturbed
+        if redone:
+            break
+    assert redone, "no lost output was computed again"
