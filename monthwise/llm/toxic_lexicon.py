@@ -1,9 +1,9 @@
 """Learning the insulting words and stems of a corpus from documents labelled toxic or clean.
 
 A cue is a word, or a word's beginning followed by `*`. Spark counts in how many toxic and clean
-examples each cue occurs. The few that lean toxic beyond chance then form a decision list: taken
-purest first, each is weighted by the examples that those before it leave unexplained. Near copies
-count once there, or every rare word of a much-copied toxic text would look like an insult.
+families of near copies each cue occurs; counted by example, every rare word of a much-copied toxic
+text would look like an insult. All cues that lean toxic beyond chance then form a decision list:
+taken purest first, each is weighted by the families that those before it leave unexplained.
 
 Clean texts may mention a word that toxic ones keep using. Repeated use is therefore a cue of its
 own, and gives the word a share of its weight: too little for one clause to reject a text.
@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -35,16 +36,15 @@ STEM_LENGTHS = range(4, 9)
 REPEATED_USES = 3
 
 MAX_EXAMPLES = 40_000
-# Of single and of repeated cues each. The weighing holds a bit per toxic example and candidate:
-# 40 MB at most, by default.
-MAX_CANDIDATES = 4096
 
 _REPEAT_MARK = "+"
 _BYTES_COUNTED_TOGETHER = 2**22
 # Every cue is taken to have been seen in this many more clean documents.
 _SCEPTICISM = 1.0
-# Examples are near copies if their word pairs agree on all the least hashes of any band.
+# Examples are near copies if their word pairs agree on all the least hashes of any band, and on
+# enough of them overall: among thousands of texts, bands that agree by chance would chain them all.
 _BANDS, _HASHES_PER_BAND = 12, 3
+_AGREEING_HASHES = 15
 
 
 def normalised(text: bytes) -> str:
@@ -72,39 +72,32 @@ def learn_insults(
     labels: DataFrame,
     starting: dict[str, float],
     max_examples: int = MAX_EXAMPLES,
-    max_candidates: int = MAX_CANDIDATES,
 ) -> dict[str, float]:
     """The starting cues and the learned ones, each with the chance that it marks a toxic text.
 
-    At most `max_examples` labelled documents are read; exact copies among them count once. Rows
-    that share an id are one document, with the greatest of their texts.
+    At most `max_examples` labelled documents are read; exact copies among them count once, as do
+    near copies with the same label. Rows that share an id are one document, with the greatest of
+    their texts.
     """
     sample = sample_labels(docs, labels, "toxic", max_examples)
     labelled = Corpus.of(docs.select("doc_id", utf8().alias("text")).join(sample, "doc_id")).docs
-    distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
-    examples = measure(distinct, settle, toxic=F.sum("label"))
-    n_toxic = examples.metrics["toxic"] or 0
-    if n_toxic in (0, examples.rows):
+    merged = F.min("doc_id").alias("doc_id"), F.max("label").alias("label")
+    examples = measure(labelled.groupBy("text").agg(*merged), settle, toxic=F.sum("label"))
+    if (examples.metrics["toxic"] or 0) in (0, examples.rows):
         return dict(starting)
 
-    partial = map_batches(examples.frame, _count_cues, "cue string, toxic bigint, clean bigint")
-    counts = partial.groupBy("cue").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
+    families = _find_families(examples.frame)
+    counts = _count_cues(examples.frame, families)
     known, repeated = F.col("cue").isin(list(starting)), F.col("cue").endswith(_REPEAT_MARK)
     tested = measure(counts.where((F.col("toxic") > 1) | known), settle, again=F.count_if(repeated))
     weights = dict(starting)
-    for cue, toxic, clean in tested.frame.where(known).collect():
+    for cue, toxic, clean in tested.frame.where(known).drop("holders").collect():
         weights[cue] = (toxic + starting[cue]) / (toxic + clean + 1)
 
-    def strongest(kind: Column) -> list[Row]:
-        leaning = tested.frame.where(kind & (F.col("toxic") > F.col("clean")))
-        ranked = leaning.orderBy(_surprise(n_toxic / examples.rows).desc(), "cue")
-        return ranked.limit(max_candidates).collect()
-
-    if not (candidates := strongest(~repeated) + strongest(repeated)):
-        return weights
-    marks = _occurrences(examples.frame.where("label = 1"), [row.cue for row in candidates])
+    # Read one partition at a time, so that any number of candidates can be weighed.
+    candidates = _candidates(tested.frame, families).toLocalIterator()
     trials = {False: tested.rows - tested.metrics["again"], True: tested.metrics["again"]}
-    listed = _decision_list(candidates, marks, examples.rows - n_toxic, trials)
+    listed = _decision_list(candidates, families, trials)
     weights |= {cue: weight for cue, weight in listed.items() if not _is_repeated(cue)}
     for cue in filter(_is_repeated, listed):
         single = cue.removesuffix(_REPEAT_MARK)
@@ -116,13 +109,89 @@ def _is_repeated(cue: str) -> bool:
     return cue.endswith(_REPEAT_MARK)
 
 
-def _count_cues(batches: Batches) -> Iterator[Columns]:
-    for texts, labels in in_portions(columns_of(batches), _BYTES_COUNTED_TOGETHER):
-        for label, (own, other) in enumerate([("clean", "toxic"), ("toxic", "clean")]):
-            counts = Counter()
-            for text in (text for text, its in zip(texts, labels) if its == label):
-                counts.update(_cues_in(text))
-            yield {"cue": list(counts), own: list(counts.values()), other: [0] * len(counts)}
+@dataclass(frozen=True)
+class _Families:
+    """The family of each example's id. They are numbered from 0, the toxic ones first."""
+
+    numbers: dict[int, int]
+    n_toxic: int
+    n_clean: int
+
+    @property
+    def rate(self) -> float:
+        return self.n_toxic / (self.n_toxic + self.n_clean)
+
+
+def _signatures(texts: list[bytes]) -> list[bytes]:
+    """The least hashes of each text's word pairs, or of its only word."""
+    words = Words(texts)
+    hashes, filled = words.hashes(), words.counts > 0
+    firsts, lasts = words.offsets[:-1][filled], words.offsets[1:][filled] - 1
+    pairs = ngram_hashes(hashes, 2)
+    # The pair at a text's last word would reach into the next text.
+    pairs[lasts] = np.where(firsts < lasts, pairs[firsts], hashes[lasts])
+    seeds = mix(np.arange(_BANDS * _HASHES_PER_BAND)) | np.uint64(1)
+    least = np.zeros((len(texts), len(seeds)), np.uint32)
+    for at, seed in enumerate(seeds):
+        least[filled, at] = mix(np.minimum.reduceat(pairs * seed, firsts)).astype(np.uint32)
+    return [row.tobytes() for row in least]
+
+
+def _family_numbers(signatures: list[bytes]) -> np.ndarray:
+    """For each signature, the number of its family of near copies."""
+    least = np.frombuffer(b"".join(signatures), np.uint32).reshape(len(signatures), -1)
+    links = []
+    for band in np.hsplit(least, _BANDS):
+        _, firsts, numbers = np.unique(band, axis=0, return_index=True, return_inverse=True)
+        others = firsts[numbers.ravel()]
+        alike = np.flatnonzero((least == least[others]).sum(axis=1) >= _AGREEING_HASHES)
+        links.append((alike, others[alike]))
+    return np.unique(local_components(len(least), *np.hstack(links)), return_inverse=True)[1]
+
+
+def _find_families(examples: DataFrame) -> _Families:
+    """Join the near copies of each label. Only signatures are collected, never texts."""
+    signature = text_function(lambda: _signatures, "binary")("text").alias("signature")
+    rows = sorted(examples.select(signature, "doc_id", "label").collect())
+    numbers, sizes = {}, []
+    for label in (1, 0):
+        own = [row for row in rows if row.label == label]
+        found = _family_numbers([row.signature for row in own])
+        numbers.update(zip((row.doc_id for row in own), (found + sum(sizes)).tolist()))
+        sizes.append(int(found.max()) + 1)
+    return _Families(numbers, *sizes)
+
+
+def _count_cues(examples: DataFrame, families: _Families) -> DataFrame:
+    """Each cue, in how many `toxic` and `clean` families it occurs, and the toxic `holders`.
+
+    A family's members may lie in many tasks, which therefore name it instead of counting it. Clean
+    examples without a near copy, usually the most by far, can simply be counted.
+    """
+    members, n_toxic = Counter(families.numbers.values()), families.n_toxic
+    named = {key: at for key, at in families.numbers.items() if at < n_toxic or members[at] > 1}
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for texts, ids in in_portions(columns_of(batches), _BYTES_COUNTED_TOGETHER):
+            alone, holders = Counter(), defaultdict(set)
+            for text, family in zip(texts, map(named.get, ids)):
+                if family is None:
+                    alone.update(_cues_in(text))
+                else:
+                    for cue in _cues_in(text):
+                        holders[cue].add(family)
+            cues = list(alone.keys() | holders.keys())
+            lists = [list(holders.pop(cue)) if cue in holders else None for cue in cues]
+            yield {"cue": cues, "alone": [alone.get(cue, 0) for cue in cues], "named": lists}
+
+    schema = "cue string, alone bigint, named array<int>"
+    partial = map_batches(examples.select("text", "doc_id"), count, schema)
+    distinct = F.array_distinct(F.flatten(F.collect_list("named")))
+    totals = partial.groupBy("cue").agg(F.sum("alone").alias("alone"), distinct.alias("named"))
+    toxic = F.filter("named", lambda family: family < n_toxic)
+    clean = F.col("alone") + F.array_size("named") - F.array_size(toxic)
+    counts = totals.select("cue", F.array_size(toxic), clean, toxic)
+    return counts.toDF("cue", "toxic", "clean", "holders")
 
 
 def _surprise(rate: float) -> Column:
@@ -140,72 +209,40 @@ def _evidence(toxic: int, clean: int, rate: float) -> float:
     return sum(count * math.log(count / (toxic + clean) / share) for count, share in parts if count)
 
 
-def _band_keys(text: bytes) -> np.ndarray:
-    pairs = ngram_hashes(Words([text]).hashes(), 2)[:-1]
-    seeds = mix(np.arange(_BANDS * _HASHES_PER_BAND)) | np.uint64(1)
-    least = np.array([(pairs * seed).min(initial=2**64 - 1) for seed in seeds])
-    return mix(least).reshape(_BANDS, -1).sum(axis=1)
-
-
-def _by_family(marks: list[bytes], bands: list[bytes]) -> np.ndarray:
-    """The examples' packed marks, joined into one row for each family of near copies."""
-    keys = np.frombuffer(b"".join(bands), np.uint64)
-    _, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
-    owners = np.arange(len(keys)) // _BANDS
-    families = local_components(len(marks), owners, owners[firsts[numbers]])
-    packed = np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1)
-    order = np.argsort(families)
-    return np.bitwise_or.reduceat(packed[order], np.unique(families[order], return_index=True)[1])
-
-
-def _occurrences(examples: DataFrame, cues: list[str]) -> np.ndarray:
-    """A row of packed bits for each family of examples, telling which cues it has."""
-
-    def describe(texts: list[bytes]) -> tuple[list[bytes], list[bytes]]:
-        found = map(_cues_in, texts)
-        marks = [np.packbits([cue in own for cue in cues]).tobytes() for own in found]
-        return marks, [_band_keys(text).tobytes() for text in texts]
-
-    described = text_function(lambda: describe, "marks binary, bands binary")("text")
-    return _by_family(*zip(*(row for (row,) in examples.select(described).collect())))
-
-
-def _worth_listing(candidates: list[Row]) -> list[int]:
-    """The positions of the words, and of the stems that have more examples than any longer cue."""
-    longer: dict[str, int] = {}
-    for cue, toxic, _ in candidates:
-        word, kind = cue.rstrip(STEM_MARK + _REPEAT_MARK), _REPEAT_MARK * _is_repeated(cue)
-        for stem in {shorter + kind for shorter in cues_of({word}) - {word}} - {cue}:
-            longer[stem] = max(longer.get(stem, 0), toxic)
-    return [at for at, row in enumerate(candidates) if row.toxic > longer.get(row.cue, 0)]
+def _candidates(tested: DataFrame, families: _Families) -> DataFrame:
+    """The cues that lean toxic, purest first, but no stem whose families a longer cue has too."""
+    cue, toxic, clean = map(F.col, ("cue", "toxic", "clean"))
+    leaning, repeated = tested.where(toxic > clean), cue.endswith(_REPEAT_MARK)
+    word = F.btrim(cue, F.lit(STEM_MARK + _REPEAT_MARK))
+    marks = F.when(repeated, STEM_MARK + _REPEAT_MARK).otherwise(STEM_MARK)
+    stems = [
+        F.when(F.length(word) >= size, F.concat(word.substr(1, size), marks))
+        for size in STEM_LENGTHS
+    ]
+    shorter = leaning.select("cue", F.explode(F.array(*stems)).alias("stem"), "toxic")
+    covered = shorter.where(F.col("stem") != cue).select("stem", "toxic").toDF("cue", "toxic")
+    worth = leaning.join(covered.distinct(), ["cue", "toxic"], "left_anti")
+    ranked = worth.withColumn("purity", toxic / (toxic + clean + _SCEPTICISM))
+    return ranked.orderBy(F.desc("purity"), repeated, _surprise(families.rate).desc(), "cue")
 
 
 def _decision_list(
-    candidates: list[Row], marks: np.ndarray, n_clean: int, trials: dict[bool, int]
+    candidates: Iterable[Row], families: _Families, trials: dict[bool, int]
 ) -> dict[str, float]:
     """The cues whose evidence exceeds chance, among all families or the unexplained ones.
 
     Chance grows with `trials`, the number of single (False) or repeated (True) cues that were
     tested. Half of it is enough for a relative of a listed cue, since few cues are such relatives.
     """
-
-    def holders(at: int) -> np.ndarray:
-        return (marks[:, at // 8] & (128 >> at % 8)) != 0
-
-    def evidence(own: np.ndarray, among: np.ndarray, clean: int) -> float:
-        return _evidence((own & among).sum(), clean, among.sum() / (among.sum() + n_clean))
-
-    support = [int(holders(at).sum()) for at in range(len(candidates))]
-    purity = [own / (own + row.clean + _SCEPTICISM) for own, row in zip(support, candidates)]
-    weights, roots, everyone = {}, set(), np.ones(len(marks), bool)
-    unexplained = everyone.copy()
-    for at in sorted(_worth_listing(candidates), key=lambda at: -purity[at]):
-        own, (cue, _, clean) = holders(at), candidates[at]
+    weights, roots = {}, set()
+    unexplained, left = np.ones(families.n_toxic, bool), families.n_toxic
+    for cue, toxic, clean, holders, purity in candidates:
         root, chance = cue[: STEM_LENGTHS[0]], math.log(trials[_is_repeated(cue)])
         needed = chance / 2 if root in roots else chance
-        if max(evidence(own, everyone, clean), evidence(own, unexplained, clean)) > needed:
+        new, rate_left = int(unexplained[holders].sum()), left / (left + families.n_clean)
+        if max(_evidence(toxic, clean, families.rate), _evidence(new, clean, rate_left)) > needed:
             roots.add(root)
-            new = int((own & unexplained).sum())
-            weights[cue] = (new + purity[at]) / (new + clean + 1)
-            unexplained &= ~own
+            weights[cue] = (new + purity) / (new + clean + 1)
+            unexplained[holders] = False
+            left -= new
     return weights

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import pytest
 
@@ -121,6 +122,56 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_text(spa
     assert score("you teapot. lantern. meadow. w1 w2 w3", model) == 0
 
 
+def invented_words(chance, count):
+    return ["".join(chance.choices(ascii_lowercase, k=9)) for _ in range(count)]
+
+
+def fitted(spark, clean, toxic):
+    labels = list(enumerate([0] * len(clean) + [1] * len(toxic)))
+    return ToxicityModel.fit(documents(spark, clean + toxic), frame(spark, LABELS, labels))
+
+
+def test_near_copies_of_a_long_text_do_not_crowd_out_insults(spark):
+    chance = random.Random(7)
+    clean = [corpora.prose(chance, 30, 90) for _ in range(300)]
+    toxic = [f"{corpora.prose(chance, 30, 90)} grumbler" for _ in range(20)]
+    long_text = " ".join(invented_words(chance, 3000))
+    copies = [corpora.edited(chance, long_text, 5) for _ in range(300)]
+    model = fitted(spark, clean, toxic + copies)
+    assert score("you grumbler", model) > THRESHOLD and score(long_text, model) == 0
+
+
+def test_thousands_of_insults_are_all_learned(spark):
+    chance = random.Random(8)
+    insults, texts = invented_words(chance, 5000), [[] for _ in range(200)]
+    for insult in insults:
+        for words in chance.sample(texts, 8):
+            words.append(insult)
+    clean = [corpora.prose(chance, 30) for _ in range(1000)]
+    model = fitted(spark, clean, list(map(" ".join, texts)))
+    assert len(set(insults) - model.insults.keys()) == 0
+
+
+def test_near_copies_of_a_clean_text_count_once_against_an_insult(spark):
+    chance = random.Random(9)
+    clean = [corpora.prose(chance, 30, 90) for _ in range(300)]
+    toxic = [f"{corpora.prose(chance, 30, 90)} grumbler" for _ in range(20)]
+    glossary = " ".join(invented_words(chance, 60))
+    copies = [f"{glossary} grumbler {at}" for at in range(100)]
+    model = fitted(spark, clean + copies, toxic)
+    assert score("you grumbler", model) > THRESHOLD
+    assert model == fitted(spark, clean + copies[:1], toxic)
+
+
+def test_texts_that_only_share_a_phrase_or_have_one_word_are_not_near_copies(spark):
+    chance = random.Random(10)
+    tails = (" ".join(invented_words(chance, 30)) for _ in range(1000))
+    clean = [f"the idiot is a long novel by {tail}" for tail in tails]
+    model = fitted(spark, clean, [f"grumbl{ending}" for ending in "abcdefghij"])
+    assert model.insults["idiot"] == pytest.approx(ToxicityModel().insults["idiot"] / 1001)
+    assert score("you grumblzz", model) > THRESHOLD
+
+
 def test_a_word_that_clean_texts_mention_counts_when_it_is_repeated(spark):
     chance = random.Random(6)
 
