@@ -350,3 +350,28 @@ def test_dropped_cells_pass_on_no_gradient():
     weights = neural.initial_weights(neural.NeuralSettings(num_cells=3), timeline, layout)
     gradient = neural.loss_gradient(weights, windows, kept=np.array([[1.5, 0, 1.5]]))
     assert gradient["output"].any(axis=1).tolist() == [True, False, True]
+
+
+@pytest.mark.parametrize(("context", "features"), [(145, 1), (20, 2), (2, 0)])
+def test_overlapping_windows_equal_those_cut_one_by_one(context, features):
+    random, lengths, end, horizon = np.random.default_rng(2), np.array([60, 41, 9]), 55, 7
+    logs = np.log(200_000) + random.normal(0, 0.05, (3, 60)).cumsum(axis=1)
+    logs[(random.random(logs.shape) < 0.2) | (np.arange(60) < 60 - lengths[:, None])] = np.nan
+    block = pa.record_batch(
+        {
+            "start": [3, 4, 5],
+            "target": [[1.0] * length for length in lengths],
+            "cat": [[0], [5], None],
+            "dynamic_feat": [random.random((2, 50)).tolist(), [[1.0, 3.0] * 30], None],
+        }
+    )
+    layout = neural.Layout(features, 1, np.array([0, 5]))
+    rows, lasts = np.nonzero(~np.isnan(logs[:, :end]))
+    padded = np.pad(logs[:, :end], ((0, 0), (context - 1, horizon)), constant_values=np.nan)
+    cells = padded[rows[:, None], lasts[:, None] + np.arange(context + horizon)]
+    ends = lengths[rows] + lasts - 59
+    singly = neural.cut_windows(block, layout, rows, ends, *np.hsplit(cells, [context]))
+    timeline = Timeline(horizon=horizon, context=context)
+    shared = neural.WindowCutter(block, layout, timeline, logs, end).cut(rows, lasts)
+    for found, wanted in zip(shared, singly, strict=True):
+        np.testing.assert_allclose(found, wanted, rtol=1e-7)
