@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise import Timeline
-from monthwise.models import forecaster, likelihood, neural, registry
+from monthwise.models import forecaster, likelihood, neural, neural_training, registry
+from monthwise.models.batches import FAN_IN, sum_over
 from monthwise.models.neural_training import fit_network, window_ends
 from monthwise.models.search import Range, propose
 from monthwise.operators.predictions import quantile_rows
@@ -375,3 +376,34 @@ def test_overlapping_windows_equal_those_cut_one_by_one(context, features):
     shared = neural.WindowCutter(block, layout, timeline, logs, end).cut(rows, lasts)
     for found, wanted in zip(shared, singly, strict=True):
         np.testing.assert_allclose(found, wanted, rtol=1e-7)
+
+
+def series_with_own_codes(spark, count, shards):
+    """Short `model_inputs` that grow at different rates, each with a category code of its own."""
+    return spark.range(count, numPartitions=shards).selectExpr(
+        "0 AS start",
+        "transform(sequence(1, 6), month -> 1e5 * pow(1 + id % 7 / 1e3, month * month)) AS target",
+        "array(int(id)) AS cat",
+        "array(array(1d)) AS dynamic_feat",
+    )
+
+
+def test_what_training_sends_does_not_grow_with_shards_times_codes(spark, monkeypatch):
+    sent = []
+
+    def counting_sum(rows, kernel, size):
+        def filled(given):
+            yield np.array([1, np.count_nonzero(sum(kernel(given), np.zeros(size)))])
+
+        sent.append(sum_over(rows, filled, 2))
+        return sum_over(rows, kernel, size)
+
+    monkeypatch.setattr(neural_training, "sum_over", counting_sum)
+    most = max(FAN_IN, 2 * spark.sparkContext.defaultParallelism)
+    settings = neural.NeuralSettings(num_cells=1, epochs=2, sweep_epochs=1, patience=None)
+    codes = 200 * most
+    series = series_with_own_codes(spark, codes, 2 * most)
+    model = fit_network(series, settings, Timeline(horizon=2, context=13))
+    tasks, numbers = np.max(sent, axis=0)
+    assert tasks == most and numbers < 15 * codes
+    assert model.parameters["embedding"][1:].any(axis=1).mean() > 0.95
