@@ -5,9 +5,10 @@ locality-sensitive code, cuts that order into cells of one size, and compares th
 cell. Every pass has other random directions, and passes are added until a sample of zips has
 found the wanted share of its true neighbours.
 
-No cell grows with the data, however they cluster, and no task needs a table of centres. The
-number of passes grows with about the cube root of the zips on pure noise, and more slowly on real
-markets.
+Every pass moves each vector once, and the more cells there are, the more passes it takes. So only
+`CELLS` cells are cut, which grow with the data up to `MAX_CELL_SIZE`, however they cluster. Beyond
+that, at two million zips, cells are added again, and the passes grow with about the cube root of
+the zips on pure noise.
 """
 
 from __future__ import annotations
@@ -23,19 +24,22 @@ from pyspark.sql import functions as F
 
 from monthwise.core.execution import checkpoint, settle
 from monthwise.core.frames import join_large, no_rows, top_per_group
-from monthwise.core.ranking import rank_within
+from monthwise.core.ranking import number_rows
 from monthwise.core.skew import Measured, join_lookup, measure
 from monthwise.models.batches import Columns, as_lists, as_matrix, map_groups, map_series
 from monthwise.operators.series import values_in
 from monthwise.settings import TIMELINE, Timeline
 
 CELL_SIZE = 64
+CELLS = 256
+MAX_CELL_SIZE = 8192
 RECALL_SAMPLE = 400
 
 # A code has 15 digits of four bits: the nearest of eight orthogonal directions, and its sign.
 _DIGITS, _DIRECTIONS, _DIGIT_BITS = 15, 8, 4
 _FINE_BITS, _FINE_BITS_PER_HALVING = 62, 3
 _FIRST_PASSES, _PASSES_AT_ONCE = 4, 32
+_PRODUCTS_AT_ONCE = 2**19
 _TOLERANCE = 1e-11
 _VECTORS = "zip string, target array<double>"
 _MATCHES = "zip string, neighbour_zip string, similarity double"
@@ -62,15 +66,24 @@ def _unit_changes(block: pa.RecordBatch) -> Columns:
 def _closest(seekers: pa.RecordBatch, candidates: pa.RecordBatch, count: int) -> Columns:
     """Each seeker's `count` best candidates, which may include itself."""
     count = min(count, len(candidates))
-    products = as_matrix(seekers["target"]) @ as_matrix(candidates["target"]).T
-    found = np.argpartition(products, -count, axis=1)[:, -count:]
+    own, others = as_matrix(seekers["target"]), as_matrix(candidates["target"]).T
+    found, similarity = np.empty((len(own), count), np.int64), np.empty((len(own), count))
+    height = max(1, _PRODUCTS_AT_ONCE // len(candidates))
+    for tile in (slice(at, at + height) for at in range(0, len(own), height)):
+        products = own[tile] @ others
+        found[tile] = np.argpartition(products, -count, axis=1)[:, -count:]
+        similarity[tile] = np.take_along_axis(products, found[tile], axis=1)
     return {
         "zip": seekers["zip"].take(np.arange(len(seekers)).repeat(count)),
         "neighbour_zip": candidates["zip"].take(found.ravel()),
-        "similarity": np.take_along_axis(products, found, axis=1).ravel().clip(-1, 1),
+        "similarity": similarity.ravel().clip(-1, 1),
     }
 
 
+def _cell_size(vectors: int) -> int:
+    return min(max(CELL_SIZE, math.ceil(vectors / CELLS)), MAX_CELL_SIZE, vectors)
+
+
 def _best(matches: DataFrame, count: int) -> DataFrame:
     return top_per_group(matches, ["zip"], [F.desc("similarity"), "neighbour_zip"], count)
 
@@ -104,9 +117,10 @@ def _search_cells(vectors: Measured, centre: np.ndarray, passes: range, count: i
         }
 
     codes = map_series(vectors.frame, coded, "zip string, pass int, code bigint, fine bigint")
-    ranked = rank_within(measure(codes), ["pass"], ["code", "fine", "zip"])
-    cell = F.floor((F.col("rank") - 1) / vectors.rows * math.ceil(vectors.rows / CELL_SIZE))
-    members = join_large(ranked.select("zip", "pass", cell.alias("cell")), vectors.frame, "zip")
+    ordered = number_rows(codes, ["pass", "code", "fine", "zip"], ["zip", "pass"])
+    cells = math.ceil(vectors.rows / _cell_size(vectors.rows))
+    cell = F.floor(F.col("number") % vectors.rows / vectors.rows * cells)
+    members = join_large(ordered.select("zip", "pass", cell.alias("cell")), vectors.frame, "zip")
     return map_groups(members, ["pass", "cell"], lambda own: _closest(own, own, count), _MATCHES)
 
 
@@ -135,7 +149,7 @@ def nearest(vectors: Measured, count: int, recall: float) -> Search:
         # Each pass misses a neighbour with about the same chance, whatever the others did.
         needed = done * math.log(max(1 - recall, 1e-3)) / math.log(min(missed, 0.99))
         wanted = max(done + 1, math.ceil(1.1 * needed))
-    return Search(matches, vectors.rows * (done * min(CELL_SIZE, vectors.rows) + len(sample)))
+    return Search(matches, vectors.rows * (done * _cell_size(vectors.rows) + len(sample)))
 
 
 def similar_series(

@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from monthwise.core.ranking import number_rows
 from monthwise.core.skew import measure
 from monthwise.functions.months import format_month, parse_month
 from monthwise.models import neighbours
@@ -20,7 +21,7 @@ from monthwise.plans.summaries import fit_state_index
 from monthwise.queries import learning, quality
 from monthwise.queries.common_sql import KEYED, OBSERVED, PLACES
 from monthwise.sources.tables import read_table
-from tests.helpers import database, frame, panel_rows, rows_of
+from tests.helpers import database, frame, panel_rows, rows_of, session_settings
 
 CUTOFF = parse_month("2017-12")
 on_real_and_awkward = pytest.mark.parametrize("data_dir", ["small", "awkward"], indirect=True)
@@ -189,6 +190,33 @@ def test_compared_pairs_grow_far_more_slowly_than_all_pairs(spark):
     assert compared[1] < 6.5 * compared[0]
 
 
+def test_a_vector_is_moved_no_more_often_among_more_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELLS", 8)
+    search_cells, passes = neighbours._search_cells, {}
+
+    def counting_search(vectors, centre, own, count):
+        passes[vectors.rows] = own.stop
+        return search_cells(vectors, centre, own, count)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counting_search)
+    for size in (500, 8000):
+        noise = np.random.default_rng(0).normal(size=(size, 12))
+        units = noise / np.linalg.norm(noise, axis=1, keepdims=True)
+        rows = frame(spark, "zip string, target array<double>", zip(map(str, range(size)), units))
+        search = neighbours.nearest(measure(rows), count=5, recall=0.87)
+        fifth = np.sort(units[:500] @ units.T, axis=1)[:, -6]
+        found = search.matches.where("int(zip) < 500 AND zip != neighbour_zip").collect()
+        assert sum(row.similarity >= fifth[int(row.zip)] - 1e-9 for row in found) >= 0.85 * 2500
+    assert passes[8000] <= passes[500]
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    rows = spark.range(1000, numPartitions=3).selectExpr("id", "-id AS falling")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = rows_of(number_rows(rows, ["falling"], ["id"]))
+    assert dict(numbered) == {at: 999 - at for at in range(1000)}
+
+
 def test_similar_series_tells_apart_the_members_of_a_tight_cluster(spark):
     walks = np.random.default_rng(0).normal(size=(600, 37)).cumsum(axis=1)
     walks[:300] = 10_000 * walks[0] + walks[:300]
