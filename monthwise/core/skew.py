@@ -1,10 +1,11 @@
 """Joins and splits that stay balanced when one key holds a large share of the rows.
 
-Two session settings steer them. They choose a plan and never change a result.
+Three session settings steer them. They choose a plan and never change a result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -20,8 +21,10 @@ from monthwise.functions.columns import quoted, scratch_name
 
 BROADCAST_BYTES_SETTING = "spark.monthwise.maxBroadcastBytes"
 GROUP_ROWS_SETTING = "spark.monthwise.maxGroupRows"
+TASK_ROWS_SETTING = "spark.monthwise.taskRows"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 DEFAULT_GROUP_ROWS = 100_000
+DEFAULT_TASK_ROWS = 750_000
 
 # A key outside the hottest 100,000 holds less than a 100,000th of the rows and is joined unsalted.
 MAX_SALTED_KEYS = 100_000
@@ -36,6 +39,15 @@ def group_row_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def tasks_for(rows: DataFrame, count: int) -> int:
+    """How many tasks must share `count` narrow rows, so that each sorts or hashes its own easily.
+
+    Spark sizes tasks by compressed bytes, which lets one hold many millions of a panel's rows.
+    """
+    each = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(1, math.ceil(count / each))
+
+
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed rows, with upper bounds on their number and on their size in bytes."""

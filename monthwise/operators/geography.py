@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from monthwise.core.frames import add_once, aggregate_levels, require_columns
 from monthwise.core.ranking import rank_crowded, rank_ordinary, value_at_rank
-from monthwise.core.skew import measure, split_crowded
+from monthwise.core.skew import Measured, measure, split_crowded, tasks_for
 from monthwise.functions.arrays import counting, quantile_rank, sorted_median, total
 from monthwise.functions.months import YEAR, month_start
 from monthwise.functions.numbers import is_finite
@@ -22,11 +22,11 @@ _CITY_YEAR = ["state", "city", "block"]
 _CITY_MONTH = [*_CITY_YEAR, "month"]
 
 
-def _zip_years(panel: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Each zip's values per city and year: those of ordinary cities, and those of giant ones."""
+def _zip_years(panel: DataFrame) -> Measured:
+    """Each zip's values per city and year."""
     rows = valued_rows(panel.where(F.isnotnull("state") & F.isnotnull("city")))
     years = period_blocks(rows, ["state", "city", "zip"], ["median_value"]).drop("start", "stop")
-    return split_crowded(measure(years), _CITY_YEAR)
+    return measure(years)
 
 
 def _ordinary_city_months(years: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def _giant_city_months(years: DataFrame) -> DataFrame:
 
 def city_series(panel: DataFrame) -> DataFrame:
     """Per city and month: the number of zips and their least, median, mean and greatest value."""
-    ordinary, giant = _zip_years(panel)
+    ordinary, giant = split_crowded(_zip_years(panel), _CITY_YEAR)
     months = _ordinary_city_months(ordinary)
     if giant is not None:
         months = months.unionByName(_giant_city_months(giant))
@@ -83,9 +83,11 @@ def rank_in_city(panel: DataFrame) -> DataFrame:
     def zip_months(years: DataFrame) -> DataFrame:
         return year_months(years, "median_value").withColumn("descending", -F.col("value"))
 
-    ordinary, giant = _zip_years(panel)
+    blocks, cores = _zip_years(panel), panel.sparkSession.sparkContext.defaultParallelism
+    ordinary, giant = split_crowded(blocks, _CITY_YEAR)
     totals = {"zips": F.count("*"), "mean": F.avg("value")}
-    gathered = ordinary.repartition(*_CITY_YEAR)
+    # A block travels as one row, but is sorted as twelve.
+    gathered = ordinary.repartition(max(cores, tasks_for(panel, blocks.rows * YEAR)), *_CITY_YEAR)
     ranked = rank_ordinary(zip_months(gathered), _CITY_MONTH, ["descending"], **totals)
     if giant is not None:
         giants = rank_crowded(zip_months(giant), _CITY_MONTH, ["descending"], **totals)

@@ -5,12 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from monthwise.core.frames import join_large
+from monthwise.core.skew import TASK_ROWS_SETTING
 from monthwise.operators.baseline import score_records
+from monthwise.operators.geography import rank_in_city
 from monthwise.operators.series import monthly_series, series_labels
 from monthwise.queries import catalog
 from monthwise.sources.tables import read_table
+from tests.helpers import frame, panel_rows, session_settings
 
 
 @pytest.fixture
@@ -80,3 +84,12 @@ def test_one_scan_in_the_jvm_serves_all_settings_and_levels(spark, tiny, plan_of
     plan = plan_of(catalog()[name](spark, tiny))
     assert steps(plan, "Scan parquet") == 1
     assert not re.search("Join|Cartesian|Window|Python", plan)
+
+
+def test_the_rows_that_a_task_ranks_do_not_grow_with_the_panel(spark):
+    zips = (panel_rows(str(at), "2010-01", [at % 2 + 1.0] * 12, str(at // 2)) for at in range(2000))
+    panel = frame(spark, "zip_months", [row for rows in zips for row in rows])
+    with session_settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        ranked = rank_in_city(panel).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(ranked) == 24_000 and (ranked.value_rank == 3 - ranked.median_value).all()
+    assert ranked.task.value_counts().max() < 2000
