@@ -407,3 +407,16 @@ def test_what_training_sends_does_not_grow_with_shards_times_codes(spark, monkey
     tasks, numbers = np.max(sent, axis=0)
     assert tasks == most and numbers < 15 * codes
     assert model.parameters["embedding"][1:].any(axis=1).mean() > 0.95
+
+
+@pytest.mark.parametrize(("before", "steps"), [(0, 5), (1, 200), (40, 3), (500, 1500)])
+def test_weights_left_out_of_the_steps_end_where_the_steps_would_take_them(before, steps):
+    random, anchor, sizes = np.random.default_rng(0), np.zeros(50), np.logspace(-12, 0, 50)
+    earlier = neural_training._Adam.starting_at(random.normal(0, 0.01, 50))
+    for _ in range(before):
+        earlier.step(random.normal(size=50) * sizes, 0.002, anchor, 0.002)
+    stepped = neural_training._Adam(earlier.state)
+    for rate in np.linspace(0.005, 0, steps):
+        stepped.step(np.zeros(50), rate, anchor, rate)
+    coasted = neural_training._coasted(earlier.state, stepped.coasting, 50)
+    np.testing.assert_allclose(coasted.ravel(), stepped.state[1:], rtol=1e-7)
