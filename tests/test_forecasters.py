@@ -420,3 +420,23 @@ def test_weights_left_out_of_the_steps_end_where_the_steps_would_take_them(befor
         stepped.step(np.zeros(50), rate, anchor, rate)
     coasted = neural_training._coasted(earlier.state, stepped.coasting, 50)
     np.testing.assert_allclose(coasted.ravel(), stepped.state[1:], rtol=1e-7)
+
+
+def test_a_training_step_costs_the_same_however_many_codes_other_shards_have(spark, monkeypatch):
+    gradient_of, updated = neural.loss_gradient, set()
+
+    def recording_gradient(weights, *others):
+        updated.add(len(weights["embedding"]))
+        return gradient_of(weights, *others)
+
+    def local_sum(rows, kernel, size):
+        return sum(kernel(iter(rows.toArrow().combine_chunks().to_batches(7))), np.zeros(size))
+
+    settings, timeline = neural.NeuralSettings(num_cells=2, epochs=2), Timeline(horizon=2)
+    in_tasks = fit_network(series_with_own_codes(spark, 40, 4), settings, timeline)
+    monkeypatch.setattr(neural, "loss_gradient", recording_gradient)
+    monkeypatch.setattr(neural_training, "sum_over", local_sum)
+    for shards in (2, 4):
+        model = fit_network(series_with_own_codes(spark, 10 * shards, shards), settings, timeline)
+    assert updated == {11}
+    np.testing.assert_equal(model.parameters, in_tasks.parameters)
