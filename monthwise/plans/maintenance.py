@@ -42,7 +42,9 @@ def upsert_panel(panel: DataFrame, feed: DataFrame, output: str, batches: int =
     that is still to come.
     """
     spark = panel.sparkSession
-    table = StoredTable(spark, f"{output}/panel", updates.CELL_COLUMNS, updates.CELL)
+    table = StoredTable(
+        spark, f"{output}/panel", updates.CELL_COLUMNS, updates.CELL, count_initial=panel.count
+    )
     quarantine = StoredTable(spark, f"{output}/quarantine", updates.UNUSABLE_COLUMNS, ["update_id"])
     initial = observations(panel).select(
         "zip", month_label("month").alias("year_month"), F.col("value").alias("median_value")

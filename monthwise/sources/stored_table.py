@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthwise.core.frames import join_null_safe, latest_per_key, no_rows
+from monthwise.core.skew import tasks_for
 from monthwise.sources import storage
 from monthwise.sources.tables import schema_text
 
@@ -55,6 +57,9 @@ class StoredTable:
     `spark.monthwise.tableBuckets`, or one per core. A bucket with more than `fold_every` loads is
     folded, which keeps reads short. Nothing is ever deleted.
 
+    `count_initial` tells about how many rows the first load has. If they are many, several tasks
+    write each of its buckets.
+
     A table has one writer at a time. An instance sees the loads that were complete when it was
     made, and its own.
     """
@@ -66,12 +71,14 @@ class StoredTable:
         columns: Mapping[str, str],
         key: Sequence[str] = (),
         fold_every: int = 16,
+        count_initial: Callable[[], int] | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.columns = dict(columns)
         self.key = list(key)
         self.fold_every = fold_every
+        self._count_initial = count_initial
         self._loads: list[_Load] = []
         self._live: dict[int, list[_Load]] = {}
         values = storage.partition_values(spark, f"{folder}/*", _BUCKET)
@@ -94,7 +101,7 @@ class StoredTable:
             return self._scan(self._live, columns).drop("_load")
         oldest = self._scan({bucket: loads[:1] for bucket, loads in self._live.items()}, columns)
         changes = self._scan(later, columns)
-        kept = join_null_safe(oldest, changes.select(*self.key), self.key, "left_anti")
+        kept = self._without(oldest, changes.select(*self.key))
         return kept.drop("_load").unionByName(self._newest(changes, later))
 
     def matching(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -113,7 +120,8 @@ class StoredTable:
         """
         if load in self.loads:
             return
-        self._write(rows, load or "load")
+        expected_rows = self._count_initial() if self._count_initial and not self._loads else 0
+        self._write(rows, load or "load", expected_rows)
         long = {bucket: own for bucket, own in self._live.items() if len(own) > self.fold_every}
         if long:
             parts = long if self.key else {bucket: _small_tail(own) for bucket, own in long.items()}
@@ -177,7 +185,27 @@ class StoredTable:
             rows = latest_per_key(rows, self.key, ["_load"])
         return rows.drop("_load")
 
-    def _write(self, rows: DataFrame, name: str) -> None:
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows with other keys. Many keys are hashed in shares, so that nothing is sorted."""
+        tasks = tasks_for(keys, keys.count())
+        if tasks == 1:
+            return join_null_safe(rows, keys, self.key, "left_anti")
+        # With fewer shares than its own, Spark would deal them anew and then merge them.
+        tasks = max(tasks, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        # Within a struct, null equals null.
+        key = F.struct(*self.key)
+        shares = keys.select(key.alias("_key")).repartition(tasks, "_key").hint("shuffle_hash")
+        return rows.join(shares, key == F.col("_key"), "left_anti")
+
+    def _dealt(self, placed: DataFrame, expected_rows: int) -> DataFrame:
+        """Bring each bucket to few tasks. A task sorts all that it gets before it writes."""
+        ways = math.ceil(tasks_for(placed, expected_rows) / self._buckets)
+        if ways == 1 or not self.key:
+            return placed.hint("rebalance", _BUCKET) if self._buckets > 1 else placed
+        task = F.col(_BUCKET) * ways + F.pmod(F.hash(*self.key), F.lit(ways))
+        return placed.repartitionById(self._buckets * ways, task.cast("int"))
+
+    def _write(self, rows: DataFrame, name: str, expected_rows: int = 0) -> None:
         if not self._loads:
             layout = {"buckets": self._buckets}
             storage.write_document(self.spark, f"{self.folder}/_layout.json", layout)
@@ -186,7 +214,7 @@ class StoredTable:
         child = f"{number:010d}_{uuid.uuid4().hex[:8]}_{name}"
         typed = rows.to(StructType.fromDDL(schema_text(self.columns)))
         placed = typed.withColumns({"_load": F.lit(number), _BUCKET: self._bucket()})
-        writer = (placed.hint("rebalance", _BUCKET) if self._buckets > 1 else placed).write
+        writer = self._dealt(placed, expected_rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{child}", partitionBy=_BUCKET)
         values = storage.partition_values(self.spark, f"{self.folder}/{child}", _BUCKET)

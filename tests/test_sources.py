@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from monthwise.core.skew import TASK_ROWS_SETTING
 from monthwise.sources import files, sinks, storage
 from monthwise.sources.stored_table import BUCKETS_SETTING, StoredTable
 from tests.helpers import frame, json_in, lines_in, rows_of, session_settings, write_lines
@@ -151,6 +152,26 @@ class TestStoredTable:
         assert rows_of(stored) == [("a", n) for n in range(7)]
         assert len(folders_of(stored)) == 2
 
+    def test_a_large_load_is_written_in_shares_that_do_not_grow_with_it(self):
+        with session_settings(self.spark, {BUCKETS_SETTING: "2", TASK_ROWS_SETTING: "100"}):
+            rows = self.rows(*((str(n), n) for n in range(1000)))
+            self.table(count_initial=rows.count).put(rows)
+        stored = self.table().read()
+        assert dict(stored.collect()) == {str(n): n for n in range(1000)}
+        assert max(Counter(rows_of(stored.selectExpr("input_file_name()"))).values()) < 150
+        assert rows_of(self.table().matching(self.rows(("7", 0)).select("key"))) == [("7", 7)]
+
+    def test_many_changes_replace_rows_without_a_sort_of_the_table(self, capsys, large_data_plans):
+        table, first = self.table(), {str(n): n for n in range(20)} | {None: 20, "": 21}
+        changes = {"3": -3, "4": None, None: -20, "new": 0}
+        for load in (first, changes):
+            table.put(self.rows(*load.items()))
+        with session_settings(self.spark, {TASK_ROWS_SETTING: "2"}):
+            stored = table.read()
+        assert rows_of(stored) == rows_of(self.rows(*(first | changes).items()))
+        stored.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+
     def test_a_named_load_is_appended_once(self):
         for load in ("first", "first", "second"):
             self.table(key=()).put(self.rows(("a", 1)), load)
