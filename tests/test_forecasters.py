@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from monthwise import Timeline
 from monthwise.models import forecaster, likelihood, neural, neural_training, registry
-from monthwise.models.batches import FAN_IN, sum_over
+from monthwise.models.batches import FAN_IN, pool_shards, sum_over
 from monthwise.models.neural_training import fit_network, window_ends
 from monthwise.models.search import Range, propose
+from monthwise.models.workspace import Workspace
 from monthwise.operators.predictions import quantile_rows
 from monthwise.plans.scoring import score_with_model
 from monthwise.plans.training import train_forecaster
@@ -440,3 +442,70 @@ def test_a_training_step_costs_the_same_however_many_codes_other_shards_have(spa
         model = fit_network(series_with_own_codes(spark, 10 * shards, shards), settings, timeline)
     assert updated == {11}
     np.testing.assert_equal(model.parameters, in_tasks.parameters)
+
+
+@pytest.mark.parametrize(
+    ("losses", "last"), [({8: 1, 16: 2}, 16), ({8: 2, 16: 1}, 24), ({8: 3, 16: 2, 24: 1}, 32)]
+)
+def test_the_search_trains_each_epoch_once_and_none_after_its_last(monkeypatch, losses, last):
+    trained = []
+
+    def scripted_run(work, inputs, epochs):
+        trained.extend(epochs)
+        return losses.get(epochs.start, 9), work
+
+    monkeypatch.setattr(neural_training._LocalEpochs, "run", scripted_run)
+    work = neural_training._LocalEpochs(neural.NeuralSettings(), Timeline(), None, None, 36)
+    _, training = neural_training._best_sweep(None, work)
+    assert training["epochs_run"] == last and trained == list(range(last))
+
+
+@pytest.mark.parametrize("share", [1, 5, 6, 7])
+def test_no_core_can_get_more_than_its_share_of_the_shards(spark, share):
+    cores = spark.sparkContext.defaultParallelism
+    shards = (share - 1) * cores + 1
+    pooled = pool_shards(spark.range(shards, numPartitions=shards))
+    numbers, tasks = zip(*pooled.select("shard", F.spark_partition_id()).collect())
+    assert numbers == tuple(range(shards))
+    assert np.bincount(tasks).max() * math.ceil(len(set(tasks)) / cores) == share
+
+
+def weights_and_windows(count, seed=0):
+    """Weights in single precision, and `count` windows of a random walk, as in training."""
+    random, layout = np.random.default_rng(seed), neural.Layout(1, 1, np.array([0]))
+    logs = np.log(200_000) + random.normal(0, 0.004, (1, count + 1)).cumsum(axis=1)
+    block = pa.record_batch(
+        {"start": [0], "target": np.exp(logs).tolist(), "cat": [[0]], "dynamic_feat": [[[1.0]]]}
+    )
+    cutter = neural.WindowCutter(block, layout, Timeline(), logs, count + 1)
+    initial = neural.initial_weights(neural.NeuralSettings(), Timeline(), layout)
+    weights = {
+        name: (array + random.normal(0, 0.02, array.shape)).astype(np.float32)
+        for name, array in initial.items()
+    }
+    return weights, cutter.cut(np.zeros(count, int), np.arange(count))
+
+
+def test_very_old_windows_cause_no_subnormal_arithmetic():
+    weights, windows = weights_and_windows(20)
+    recent = np.arange(20)[:, None] >= 10
+    with np.errstate(under="raise"):
+        gradient = neural.loss_gradient(weights, windows, 1.0, np.where(recent, 1, 0.5**110))
+    np.testing.assert_equal(gradient, neural.loss_gradient(weights, windows, 1.0, 1.0 * recent))
+    whole, faint = (neural.loss_gradient(weights, windows, 1.0, share) for share in (1, 0.5**30))
+    np.testing.assert_equal({name: part * 2**30 for name, part in faint.items()}, whole)
+
+
+def test_mini_batches_share_their_memory_but_not_their_results():
+    space = Workspace()
+    for seed, count in enumerate([200, 200, 7, 200]):
+        batch = weights_and_windows(count, seed)
+        shared = neural.loss_gradient(*batch, 1.0, 1.0, space)
+        np.testing.assert_equal(shared, neural.loss_gradient(*batch))
+    tracemalloc.start()
+    try:
+        neural.loss_gradient(*batch, 1.0, 1.0, space)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1_000_000
