@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise import Timeline
-from monthwise.models import forecaster, likelihood, neural, neural_training, registry
+from monthwise.models import cleaning, forecaster, likelihood, neural, neural_training, registry
 from monthwise.models.batches import FAN_IN, pool_shards, sum_over
 from monthwise.models.neural_training import fit_network, window_ends
 from monthwise.models.search import Range, propose
@@ -509,3 +509,36 @@ def test_mini_batches_share_their_memory_but_not_their_results():
     finally:
         tracemalloc.stop()
     assert peak < 1_000_000
+
+
+def test_finding_a_blocks_codes_does_not_copy_all_codes():
+    layout = neural.Layout(0, 1, 2 * np.arange(1_000_000))
+    cat = pa.array([[0], [3], [1_999_998], [2_000_000], [None], None])
+    assert layout.embedding_rows(cat).ravel().tolist() == [1, 0, 1_000_000, 0, 0, 0]
+    tracemalloc.start()
+    try:
+        layout.embedding_rows(cat)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < layout.codes.nbytes / 10
+
+
+def test_spikes_are_found_without_a_median_for_every_calm_month(monkeypatch):
+    random, sort, sorted_rows = np.random.default_rng(3), np.sort, []
+    values = 1e5 * np.exp(random.normal(0, 0.02, (40, 100)).cumsum(axis=1))
+    values *= random.choice([1, 1.28, 10, np.nan], values.shape, p=[0.79, 0.005, 0.005, 0.2])
+    logs, wanted = np.log(values), np.log(values)
+    for row, at in np.argwhere(~np.isnan(logs)):
+        around = sorted(log for log in logs[row, max(at - 3, 0) : at + 4] if not math.isnan(log))
+        if abs(logs[row, at] - around[len(around) // 2]) > cleaning.SPIKE_SIZE:
+            wanted[row, at] = np.nan
+
+    def counting_sort(array, axis):
+        sorted_rows.append(array.size // array.shape[axis])
+        return sort(array, axis)
+
+    monkeypatch.setattr(np, "sort", counting_sort)
+    np.testing.assert_equal(cleaning.clean_logs(values), wanted)
+    assert np.isnan(wanted).sum() > np.isnan(values).sum()
+    assert sum(sorted_rows) < values.size / 5
